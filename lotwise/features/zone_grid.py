@@ -1,0 +1,73 @@
+"""A grid that tells which few centres can be nearest to the points of each cell."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+# The grid covers the cells up to this many steps from a centre, so 25 cells per centre at most.
+_REACH = 2
+# A cell with more candidates than this is left off the grid, which bounds the grid's size.
+_MAX_CANDIDATES = 64
+_BLOCK = 1024
+_MIN_STEP = 1e-4
+
+
+@dataclass(frozen=True)
+class ZoneGrid:
+    """Cell ``cells[i]`` has the centres ``members[offsets[i]:offsets[i + 1]]`` as candidates.
+
+    A point lies in the cell ``floor(coordinates / step)``. Points in no listed cell have to be
+    compared with all centres.
+    """
+
+    step: float
+    cells: np.ndarray
+    offsets: np.ndarray
+    members: np.ndarray
+
+    @classmethod
+    def around(cls, centres: np.ndarray) -> "ZoneGrid":
+        step = _typical_spacing(centres)
+        on_earth = centres[(np.abs(centres) <= 360).all(axis=1)]
+        steps = np.arange(-_REACH, _REACH + 1)
+        around = np.stack(np.meshgrid(steps, steps), axis=-1).reshape(-1, 2)
+        homes = np.floor(on_earth / step).astype(np.int64)
+        cells = np.unique((homes[:, None] + around).reshape(-1, 2), axis=0)
+
+        listed, sizes, members = [], [], []
+        for block in _blocks(cells):
+            possible = _can_be_nearest((block + 0.5) * step, step / 2, centres)
+            selective = possible.sum(axis=1) <= _MAX_CANDIDATES
+            listed.append(block[selective])
+            sizes.append(possible[selective].sum(axis=1))
+            members.append(possible[selective].nonzero()[1])
+        offsets = np.concatenate([[0], *sizes]).cumsum().astype(np.int32)
+        return cls(step, np.concatenate(listed), offsets, np.concatenate(members))
+
+
+def _blocks(points: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(points, len(points) // _BLOCK + 1)
+
+
+def _gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Absolute differences, indexed by axis, point and centre."""
+    return np.stack([np.abs(points[:, [axis]] - centres[:, axis]) for axis in (0, 1)])
+
+
+def _typical_spacing(centres: np.ndarray) -> float:
+    """The median distance from a centre to the next, kept between 10 m and one degree."""
+    nearest = []
+    for block in _blocks(centres):
+        distances = np.hypot(*_gaps(block, centres))
+        nearest.append(distances.min(axis=1, where=distances > 0, initial=1.0))
+    return max(float(np.median(np.concatenate(nearest))), _MIN_STEP)
+
+
+def _can_be_nearest(middles: np.ndarray, radius: float, centres: np.ndarray) -> np.ndarray:
+    """A centre is out if it is farther from all of a cell than another is from its worst corner."""
+    # Widened a little, since rounding may put a point on an edge into either cell.
+    radius *= 1.001
+    gaps = _gaps(middles, centres)
+    at_best = (np.maximum(gaps - radius, 0) ** 2).sum(axis=0)
+    at_worst = ((gaps + radius) ** 2).sum(axis=0)
+    return at_best <= at_worst.min(axis=1, keepdims=True)

@@ -1,0 +1,31 @@
+"""Adding rows to a stored table at most once per key, however often they are delivered."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lotwise.operators.lookup import Lookup, size_in_bytes
+from lotwise.sources.scratch import checkpoint_and_measure
+from lotwise.sources.stored_table import StoredTable
+
+
+def unseen_rows(rows: DataFrame, table: StoredTable, key: str) -> DataFrame:
+    """One row for each ``key`` that ``table`` does not hold yet.
+
+    The table itself is the memory of what has been seen, so no retry is ever too late and nothing
+    grows in a state store. Only its key column is read, only within the range of the new keys, and
+    it is filtered by them where it lies instead of being shuffled.
+    """
+    distinct = rows.dropDuplicates([key])
+    if not table.exists():
+        return distinct
+    keys = distinct.select(key)
+    keys, measured = checkpoint_and_measure(
+        keys, size=size_in_bytes(keys), low=F.min(key), high=F.max(key)
+    )
+    stored = table.read().select(key).where(F.col(key).between(measured["low"], measured["high"]))
+    seen = Lookup(keys, measured["size"]).attach(stored, [key], "inner")
+    return distinct.join(seen, key, "left_anti")
+
+
+def append_unseen(rows: DataFrame, table: StoredTable, key: str) -> None:
+    table.append(unseen_rows(rows, table, key))

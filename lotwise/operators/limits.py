@@ -1,0 +1,21 @@
+"""Size limits that choose between a direct plan and a distributed one. Results never differ."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+TASK_ROWS_SETTING = "spark.lotwise.maxRowsPerTask"
+BROADCAST_BYTES_SETTING = "spark.lotwise.maxBroadcastBytes"
+
+
+def max_task_rows(spark: SparkSession) -> int:
+    """How many values of one group a single task may sort."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, "250000"))
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """How large a lookup may be and still be copied to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * 2**20)))
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all of ``rows`` are within the task limit. Reading stops at the first row too many."""
+    return rows.select().offset(max_task_rows(rows.sparkSession)).isEmpty()

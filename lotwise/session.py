@@ -1,0 +1,37 @@
+"""The Spark session of the command line, and running several Spark jobs side by side."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# Preferences only: the library gives the same results in any session.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+MAX_CONCURRENT_JOBS = 8
+
+
+def build_session(
+    name: str = "lotwise", master: str | None = None, conf: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session. Without ``master``, the choice is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(conf or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once and return their results in order.
+
+    The short stages of one step then fill the cores that another leaves idle. Job groups and tags
+    are inherited, so cancelling the caller's jobs cancels these too.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in futures]

@@ -1,0 +1,97 @@
+"""The few file operations that jobs need, on whatever file system Spark is set up for."""
+
+import uuid
+from datetime import UTC, datetime
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class FileInfo(NamedTuple):
+    path: str
+    name: str
+    is_folder: bool
+    size: int
+    modified: int
+
+
+def unique_name() -> str:
+    """A name that no other run will choose, and that sorts by the time it was made."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _describe(statuses) -> list[FileInfo]:
+    return sorted(
+        FileInfo(
+            status.getPath().toString(),
+            status.getPath().getName(),
+            status.isDirectory(),
+            status.getLen(),
+            status.getModificationTime(),
+        )
+        for status in statuses or ()
+    )
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[FileInfo]:
+    """The entries of a folder, by path. A missing folder has none."""
+    system, location = _locate(spark, path)
+    return _describe(system.listStatus(location)) if system.exists(location) else []
+
+
+def glob(spark: SparkSession, pattern: str) -> list[FileInfo]:
+    """The files and folders that match a Hadoop glob, by path."""
+    system, location = _locate(spark, pattern)
+    return _describe(system.globStatus(location))
+
+
+def total_size(spark: SparkSession, path: str) -> int:
+    """Bytes in a file, or in all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. An existing file is never replaced."""
+    system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path}.{unique_name()}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"{path} has been written by another job")
+
+
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder in ``parent``. Only that folder is removed when the application ends."""
+    path = f"{parent}/temporary-{unique_name()}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path

@@ -1,0 +1,51 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+Nothing is held only on an executor, so losing one costs at most the tasks it was running.
+"""
+
+import tempfile
+import threading
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from lotwise.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_setup_lock = threading.Lock()
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The shared scratch folder. Only a local session may go without the setting."""
+    context = spark.sparkContext
+    with _setup_lock:
+        root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not root:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="lotwise-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage."""
+    scratch_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``rows`` and evaluate whole-table aggregates in the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
+    return checkpoint(observed), observation.get
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into temporary Parquet, for large results that are read by column."""
+    spark = rows.sparkSession
+    path = f"{files.create_temporary_folder(spark, scratch_root(spark))}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
