@@ -22,8 +22,12 @@ def ingest_lines(
     every: str | None = None,
 ) -> StreamingQuery:
     """Parse arriving CSV lines by the header of their file, and append each to the raw table."""
-    lots = as_first_release(FileLayouts.from_headers(headers, years).parse(lines))
-    return start(lots, warehouse.raw.append_batch, warehouse.stream_checkpoint("lines"), every)
+    layouts = FileLayouts.from_headers(headers, years)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        warehouse.raw.append_batch(as_first_release(layouts.parse(batch)), batch_id)
+
+    return start(lines, store, warehouse.stream_checkpoint("lines"), every)
 
 
 def screen_lots(
