@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotwise.cleaning.screening import KEPT, plausible_lots, requirements, with_verdict
 from lotwise.cleaning.trimming import trim, trim_bounds, with_trim_outcome
 from lotwise.functions.numbers import percent
+from lotwise.functions.property import price_per_m2
 from lotwise.operators.ordering import first_per_key
 from lotwise.settings import CleaningRules
 
@@ -41,7 +42,8 @@ class Cleaning:
     def funnel(self) -> DataFrame:
         """The lots before and after each step, all counted in one scan."""
         filters = [*requirements(self.lots, self.rules), "trim"]
-        outcomes = with_trim_outcome(with_verdict(self.lots, self.rules), self.bounds).withColumn(
+        screened = with_verdict(self.lots, self.rules).withColumn("prix_m2", price_per_m2())
+        outcomes = with_trim_outcome(screened, self.bounds).withColumn(
             "verdict", F.expr(f"if(verdict = '{KEPT}' AND NOT within_bounds, 'trim', verdict)")
         )
         removed = {step: f"sum(if(verdict = '{step}', count, 0))" for step in filters}
@@ -56,7 +58,8 @@ class Cleaning:
             F.expr("coalesce(sum(count), 0) AS n_lots"),
             F.array(*[F.expr(f"coalesce({n}, 0)") for n in removed.values()]).alias("removed"),
         )
-        steps = totals.select("*", F.posexplode(F.lit(list(removed))).alias("i", "step")).withColumn(
+        each_step = F.posexplode(F.lit(list(removed))).alias("i", "step")
+        steps = totals.select("*", each_step).withColumn(
             "n_before", F.expr("aggregate(slice(removed, 1, i), n_lots, (n, gone) -> n - gone)")
         )
         return steps.selectExpr(

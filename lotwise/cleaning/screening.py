@@ -6,13 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.cleaning.values import with_price_per_m2, with_sale_date
-from lotwise.functions.property import in_box
+from lotwise.cleaning.values import sale_date, with_doubles, with_price_per_m2, with_sale_date
+from lotwise.functions.numbers import finite_or, is_finite
+from lotwise.functions.property import in_box, is_located
 from lotwise.schema import require_columns
 from lotwise.settings import CleaningRules
 
 KEPT = "kept"
 
+_ZERO_IF_UNKNOWN = ("nombre_pieces_principales", "surface_terrain")
 _REQUIRED_COLUMNS = (
     "date_mutation",
     "nature_mutation",
@@ -20,55 +22,57 @@ _REQUIRED_COLUMNS = (
     "code_departement",
     "type_local",
     "surface_reelle_bati",
-    "nombre_pieces_principales",
-    "surface_terrain",
+    *_ZERO_IF_UNKNOWN,
 )
 
 
-def typed_lots(lots: DataFrame) -> DataFrame:
-    """Lots with a real date, finite numbers and ``prix_m2``. Unknown rooms and land become 0."""
-    require_columns(lots, _REQUIRED_COLUMNS, "cleaning")
-    typed = with_price_per_m2(with_sale_date(lots))
-    return typed.fillna(0.0, ["nombre_pieces_principales", "surface_terrain"])
-
-
 def requirements(lots: DataFrame, rules: CleaningRules) -> dict[str, Column]:
-    """What a typed lot must meet, by name and in the order of checking. Null counts as failure.
+    """What a lot must meet, by name and in the order of checking. Null counts as failure.
 
-    The ``gps`` rule is left out for a table without coordinates.
+    They test the stored numbers, not cleaned ones, so that the ranges reach the Parquet scan.
+    Unknown rooms and land count as 0. The ``gps`` rule is left out for a table without coordinates.
     """
+    require_columns(lots, _REQUIRED_COLUMNS, "cleaning")
     price, surface = F.col("valeur_fonciere"), F.col("surface_reelle_bati")
+    rooms, land = (finite_or(name, 0.0) for name in _ZERO_IF_UNKNOWN)
     checks = {
-        "cast": F.isnotnull("date_mutation") & price.isNotNull(),
+        "cast": is_finite(price) & sale_date(lots).isNotNull(),
         "nature": F.col("nature_mutation").isin(*rules.natures),
         "type": F.col("type_local").isin(*rules.types),
-        "missing": surface.isNotNull() & F.isnotnull("code_departement"),
+        "missing": is_finite(surface) & F.isnotnull("code_departement"),
         "surface": surface.between(*rules.surface),
         "price": price.between(*rules.price),
-        "rooms": F.col("nombre_pieces_principales") <= rules.max_rooms,
-        "price_m2": F.col("prix_m2").between(*rules.price_m2),
-        "land_ratio": F.try_divide("surface_terrain", surface) <= rules.max_land_ratio,
+        "rooms": rooms <= rules.max_rooms,
+        "price_m2": F.try_divide(price, surface).between(*rules.price_m2),
+        "land_ratio": F.try_divide(land, surface) <= rules.max_land_ratio,
     }
     if {"latitude", "longitude"} <= set(lots.columns):
-        unlocated = F.isnull("latitude") | F.isnull("longitude")
+        unlocated = ~is_located().eqNullSafe(True)
         checks["gps"] = reduce(operator.or_, map(in_box, rules.territories), unlocated)
     return checks
 
 
 def with_verdict(lots: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """All lots, typed, with ``verdict``: the first requirement that a lot fails, else ``kept``."""
+    """All lots with their ``verdict``: the first requirement that they fail, else ``kept``."""
     failures = [
         F.when(~holds.eqNullSafe(True), name) for name, holds in requirements(lots, rules).items()
     ]
-    return typed_lots(lots).withColumn("verdict", F.coalesce(*failures, F.lit(KEPT)))
+    return with_doubles(lots).withColumn("verdict", F.coalesce(*failures, F.lit(KEPT)))
 
 
 def plausible_lots(lots: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """The typed lots that meet every requirement, as a plain filter that Spark can push down."""
-    return typed_lots(lots).where(reduce(operator.and_, requirements(lots, rules).values()))
+    """The lots that meet every requirement, with a real date, finite numbers and ``prix_m2``."""
+    kept = with_doubles(lots).where(_meets_all(lots, rules))
+    return with_price_per_m2(with_sale_date(kept)).fillna(0.0, _ZERO_IF_UNKNOWN)
 
 
 def rejected_lots(lots: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The other lots with their ``verdict``. They keep their raw values, to show what was wrong."""
-    judged = with_verdict(lots.withColumn("_raw", F.struct("*")), rules)
-    return judged.where(F.col("verdict") != KEPT).select("_raw.*", "verdict")
+    return with_verdict(lots, rules).where(~_meets_all(lots, rules).eqNullSafe(True))
+
+
+def _meets_all(lots: DataFrame, rules: CleaningRules) -> Column:
+    checks = requirements(lots, rules)
+    # Parsing the date costs the most, so it is left for the lots that pass everything else.
+    readable = checks.pop("cast")
+    return reduce(operator.and_, checks.values()) & readable

@@ -9,28 +9,37 @@ from lotwise.functions.property import price_per_m2
 from lotwise.schema import RAW_NUMBER_COLUMNS
 
 
+def with_doubles(rows: DataFrame) -> DataFrame:
+    """Make the raw number columns doubles, whatever they are stored as. Bad text becomes null."""
+    converted = {
+        name: parse_number(name) if kind == "string" else F.col(name).cast("double")
+        for name, kind in rows.dtypes
+        if name in RAW_NUMBER_COLUMNS and kind != "double"
+    }
+    return rows.withColumns(converted) if converted else rows
+
+
 def with_usable_numbers(rows: DataFrame) -> DataFrame:
-    """Make the raw number columns finite doubles or null, whatever type they are stored in.
+    """Make the raw number columns finite doubles or null.
 
     Spark orders NaN above every number, so it would otherwise pass all lower limits.
     """
-    kinds = dict(rows.dtypes)
+    present = [name for name in rows.columns if name in RAW_NUMBER_COLUMNS]
+    return with_doubles(rows).withColumns({name: finite(name) for name in present})
 
-    def usable(name: str) -> Column:
-        return parse_number(name) if kinds[name] == "string" else finite(F.col(name).cast("double"))
 
-    return rows.withColumns({name: usable(name) for name in RAW_NUMBER_COLUMNS if name in kinds})
+def sale_date(rows: DataFrame) -> Column:
+    """``date_mutation`` as a date, or null where it is unreadable text."""
+    stored = F.col("date_mutation")
+    is_text = dict(rows.dtypes)["date_mutation"] == "string"
+    return parse_date(stored) if is_text else stored.cast("date")
 
 
 def with_sale_date(rows: DataFrame) -> DataFrame:
-    """Make ``date_mutation`` a date, or null where it is unreadable text."""
-    kind = dict(rows.dtypes).get("date_mutation", "date")
-    if kind == "date":
+    """Make ``date_mutation`` a date, if the table has one."""
+    if "date_mutation" not in rows.columns:
         return rows
-    stored = F.col("date_mutation")
-    return rows.withColumn(
-        "date_mutation", parse_date(stored) if kind == "string" else stored.cast("date")
-    )
+    return rows.withColumn("date_mutation", sale_date(rows))
 
 
 def with_price_per_m2(rows: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ class IncomeProxy:
 
     @classmethod
     def fit(cls, sales: DataFrame, typical: DataFrame) -> "IncomeProxy":
-        """Learn incomes from the prices of ``sales``, and stand-ins from where ``typical`` ones lie.
+        """Learn incomes from ``sales``, and stand-ins from where the ``typical`` sales lie.
 
         A département stands in with the median income over its typical sales in known communes.
         Failing that, the median over all that are filled so far is used. Both are medians over

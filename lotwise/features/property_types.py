@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators.lookup import Lookup
 from lotwise.operators.ordering import with_position
-from lotwise.sources.scratch import checkpoint
+from lotwise.sources.scratch import checkpoint_and_count
 
 
 @dataclass(frozen=True)
@@ -18,8 +18,8 @@ class TypeClasses:
 
     @classmethod
     def fit(cls, sales: DataFrame) -> "TypeClasses":
-        types = checkpoint(sales.select("type_local").dropna().distinct())
-        numbered = with_position(types, ["type_local"], "place")
+        types, n_types = checkpoint_and_count(sales.select("type_local").dropna().distinct())
+        numbered = with_position(types, ["type_local"], "place", n_types)
         return cls(Lookup.of(numbered.selectExpr("type_local", "int(place - 1) AS type_number")))
 
     def encode(self, rows: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ class TypeClasses:
         return numbered.withColumn("type_local_encoded", number).drop("type_number")
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Like :meth:`encode`, but also tell whether the type is ``known``, and rename it if not."""
+        """Like :meth:`encode`, but tell whether the type is ``known``, and rename it if not."""
         first_class = self.classes.table.select(F.min("type_local")).scalar()
         known = F.isnotnull("type_number")
         conformed = {

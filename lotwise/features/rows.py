@@ -18,12 +18,13 @@ def with_row_features(sales: DataFrame, base_year: int = BASE_YEAR) -> DataFrame
 
     The price features are left out for properties that have no price yet.
     """
+    land_ratio = F.try_divide("surface_terrain", "surface_reelle_bati")
     features = {
         "annee": F.year("date_mutation"),
         "mois": F.month("date_mutation"),
         "trimestre": F.quarter("date_mutation"),
         "annee_relative": F.year("date_mutation") - base_year,
-        "ratio_terrain_bati": finite_or(F.try_divide("surface_terrain", "surface_reelle_bati"), 0.0),
+        "ratio_terrain_bati": finite_or(land_ratio, 0.0),
         "log_surface": F.log1p("surface_reelle_bati"),
     }
     if "valeur_fonciere" in sales.columns:

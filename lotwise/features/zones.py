@@ -3,18 +3,16 @@
 Distances are squared differences in plain degrees.
 """
 
-import json
 import logging
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.features.zone_grid import ZoneGrid
+from lotwise.functions.nearest import nearest_centre
 from lotwise.functions.property import is_located
 from lotwise.operators.spread import spread_for_training
 from lotwise.settings import ZoneSettings
@@ -25,18 +23,17 @@ log = logging.getLogger(__name__)
 NO_ZONE = -1
 
 # Centres are model parameters that every executor holds, so their number has to be bounded.
-MAX_ZONES = 20_000
+MAX_ZONES = 100_000
 
 _MIN_POINTS_PER_ZONE = 10
 _FEWEST_ZONES = 50
 _LIBRARY_ITERATIONS = 8
 # Points in the same cell of this many degrees, about 100 m, are fitted as one weighted point.
 _POOLING_CELL = 0.001
-_CENTRES_TYPE = "array<struct<zone: bigint, latitude: double, longitude: double>>"
 
 
 class Zones:
-    """A set of centres: their numbers, and their ``(latitude, longitude)`` as rows of an array."""
+    """Zone numbers in ascending order, and a row of ``(latitude, longitude)`` for each."""
 
     def __init__(self, spark: SparkSession, numbers: np.ndarray, centres: np.ndarray):
         self.spark = spark
@@ -60,69 +57,32 @@ class Zones:
         return self.spark.createDataFrame(pa.table(columns))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``geo_cluster``, the nearest centre, or -1 for a row without two finite coordinates."""
+        """Add ``geo_cluster``, the nearest centre, or -1 without two finite coordinates."""
         return self.assign_with_distance(rows).drop("sq_distance")
 
     def assign_with_distance(self, rows: DataFrame) -> DataFrame:
-        """Add ``geo_cluster`` and ``sq_distance``. Ties go to the lowest number.
+        """Add ``geo_cluster`` and ``sq_distance``, without a shuffle. Ties go to the lowest zone.
 
-        A row is compared only with the few centres that can be nearest within its grid cell, and
-        with all centres if it lies off the grid. The result is exact, and rows are not shuffled.
+        A row that is already marked -1 stays so: the coordinates it has are stand-ins.
         """
-        if not len(self.numbers):
-            return rows.withColumns(
-                {"geo_cluster": F.expr(f"{NO_ZONE}L"), "sq_distance": F.expr("double(NULL)")}
-            )
-        cell = {
-            "_cell_row": F.floor(F.col("latitude") / self._grid.step),
-            "_cell_column": F.floor(F.col("longitude") / self._grid.step),
-        }
-        candidates = F.when(is_located(), F.coalesce("_candidates", self._all_centres()))
-        nearest = F.expr(
-            """array_min(transform(_candidates, c -> named_struct(
-                'distance', (latitude - c.latitude) * (latitude - c.latitude)
-                            + (longitude - c.longitude) * (longitude - c.longitude),
-                'zone', c.zone)))"""
-        )
+        latitude = F.col("latitude")
+        if "geo_cluster" in rows.columns:
+            latitude = F.when(~F.col("geo_cluster").eqNullSafe(NO_ZONE), latitude)
+        if len(self.numbers):
+            nearest = nearest_centre(latitude, "longitude", self.numbers, self.centres)
+        else:
+            nearest = F.expr("struct(bigint(NULL) AS id, double(NULL) AS sq_distance)")
         outcome = {
-            "geo_cluster": F.expr(f"coalesce(_nearest.zone, {NO_ZONE})"),
-            "sq_distance": F.col("_nearest.distance"),
+            "geo_cluster": F.expr(f"coalesce(_nearest.id, {NO_ZONE})"),
+            "sq_distance": F.col("_nearest.sq_distance"),
         }
-        return (
-            rows.withColumns(cell)
-            .join(F.broadcast(self._cells), list(cell), "left")
-            .withColumn("_candidates", candidates)
-            .withColumn("_nearest", nearest)
-            .withColumns(outcome)
-            .drop(*cell, "_candidates", "_nearest")
-        )
+        return rows.withColumn("_nearest", nearest).withColumns(outcome).drop("_nearest")
 
     def describe(self, sales: DataFrame) -> DataFrame:
         """The centres that have sales, with ``n_sales`` and ``cost``, their squared distances."""
         members = _members(self, sales).select("geo_cluster", "n_sales", "cost")
         return F.broadcast(self.table()).join(members, "geo_cluster")
 
-    @cached_property
-    def _grid(self) -> ZoneGrid:
-        return ZoneGrid.around(self.centres)
-
-    @cached_property
-    def _cells(self) -> DataFrame:
-        grid = self._grid
-        columns = {
-            "_cell_row": grid.cells[:, 0],
-            "_cell_column": grid.cells[:, 1],
-            "_candidates": pa.ListArray.from_arrays(grid.offsets, self._records().take(grid.members)),
-        }
-        return self.spark.createDataFrame(pa.table(columns))
-
-    def _all_centres(self) -> Column:
-        return F.from_json(F.lit(json.dumps(self._records().to_pylist())), _CENTRES_TYPE)
-
-    def _records(self) -> pa.StructArray:
-        names = ["zone", "latitude", "longitude"]
-        return pa.StructArray.from_arrays([self.numbers, *self.centres.T], names)
-
 
 def fit_zones(sales: DataFrame, settings: ZoneSettings = ZoneSettings()) -> Zones:
     """Cluster the located sales. With too few of them, fewer zones are fitted, with a warning.

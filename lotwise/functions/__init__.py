@@ -1 +1 @@
-"""Column expressions. Each one is built from Spark SQL built-ins and runs in the JVM."""
+"""Column expressions and aggregates."""

@@ -68,4 +68,5 @@ def refresh(
     if years:
         table.replace_partitions(table.within(new, years), years)
     log.info("Clean table refreshed in the source years %s", years)
-    return differences.where("id_mutation IS NOT NULL AND change_kind != 'renumbered'").drop("years")
+    changes = differences.where("id_mutation IS NOT NULL AND change_kind != 'renumbered'")
+    return changes.drop("years")

@@ -28,7 +28,8 @@ DIAGNOSIS = "diagnosis"
 
 _PRICE, _SURFACE, _ROOMS = "valeur_fonciere", "surface_reelle_bati", "nombre_pieces_principales"
 _DATE, _TYPE, _DEPARTMENT = "date_mutation", "type_local", "code_departement"
-_CONTENTS = "section_no int, section string, stage string, status string, reason string, n_rows long"
+_CONTENTS = """section_no int, section string, stage string, status string, reason string,
+    n_rows bigint"""
 
 
 @dataclass(frozen=True)

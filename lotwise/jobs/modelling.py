@@ -105,7 +105,7 @@ def tuned_settings(warehouse: Warehouse) -> BoostingSettings:
 
 
 def estimate(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store and return the served model's estimates. Unusable requests go to a table of their own."""
+    """Store and return the served model's estimates. Unusable requests are stored apart."""
     model = PriceModel.load(warehouse.model)
     tidied = stage(estimates.tidy_requests(estimates.distinct_requests(requests)))
     answered, rejected = warehouse.table(ESTIMATES), warehouse.table(REJECTED_REQUESTS)

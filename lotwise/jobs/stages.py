@@ -32,7 +32,7 @@ class StageFailedError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Stage:
-    """``run`` does the work. ``state`` describes its inputs, settings and outputs as they are now."""
+    """``run`` does the work. ``state`` describes its current inputs, settings and outputs."""
 
     run: Callable[[], Outcome]
     state: Callable[[], tuple]

@@ -39,7 +39,8 @@ def backtest_commune_encoding(sales: DataFrame, n_folds: int = DEFAULT_FOLDS) ->
     )
 
     def earlier(rows: DataFrame, *keys: str) -> DataFrame:
-        blocks = Window.partitionBy(*keys).orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*keys).orderBy("fold")
+        blocks = in_order.rowsBetween(Window.unboundedPreceding, -1)
         sums = {name: F.coalesce(F.sum(name).over(blocks), F.lit(0)) for name in ("n", "total")}
         return rows.withColumns(sums).where("fold > 0")
 

@@ -3,7 +3,7 @@
 import datetime
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.features.income import INCOME
@@ -94,14 +94,14 @@ def answer(tidied: DataFrame, model: PriceModel) -> DataFrame:
     return estimated.unionByName(rejected, allowMissingColumns=True)
 
 
-def estimate_one(home: Property, model: PriceModel) -> Row:
+def estimate_one(home: Property, model: PriceModel) -> DataFrame:
     """Estimate a single property, by the same path as a table of requests."""
     request = (0, datetime.datetime.now(datetime.UTC), *astuple(home))
     tidied = tidy_requests(literal_table(model.lookups.zones.spark, [request], REQUEST_SCHEMA))
     rejection = rejected_requests(tidied).first()
     if rejection:
         raise ValueError(f"Cannot estimate this property: {rejection.problem}")
-    return estimate(tidied, model).drop("request_id").first()
+    return estimate(tidied, model).drop("request_id")
 
 
 def _problem() -> Column:

@@ -25,7 +25,8 @@ def input_importance(model: Bundle) -> DataFrame:
     used = splits.groupBy("position").agg(
         F.count("*").alias("n_splits"), F.avg("saving").alias("gain"), F.avg("rows").alias("cover")
     )
-    inputs = literal_table(model.spark, enumerate(details["inputs"]), "position int, feature string")
+    names = enumerate(details["inputs"])
+    inputs = literal_table(model.spark, names, "position int, feature string")
     share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy()))
     return (
         inputs.join(used, "position", "left")

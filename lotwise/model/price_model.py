@@ -1,4 +1,4 @@
-"""The price model: boosted trees on the log price per m², and the lookups they were trained with."""
+"""The price model: boosted trees on the log price per m², together with their lookups."""
 
 from dataclasses import asdict, dataclass
 from typing import Any

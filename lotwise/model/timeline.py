@@ -87,15 +87,15 @@ class Timeline:
         if not day_of:
             return cuts
         chosen = sorted(set(day_of.values()))
-        ends_among_chosen = dict(zip(chosen, accumulate(self._sizes[day] for day in chosen)))
+        chosen_ends = dict(zip(chosen, accumulate(self._sizes[day] for day in chosen)))
         position_of = {
-            position - self._ends[day] + ends_among_chosen[day]: position
+            position - self._ends[day] + chosen_ends[day]: position
             for position, day in day_of.items()
         }
         on_chosen_days = self.sales.select("date_mutation", "id_mutation").where(
             F.col("date_mutation").isin([self.days[day] for day in chosen])
         )
-        numbered = with_position(on_chosen_days, _time_order(), "place")
+        numbered = with_position(on_chosen_days, _time_order(), "place", chosen_ends[chosen[-1]])
         found = numbered.where(F.col("place").isin(list(position_of))).collect()
         return cuts | {position_of[place]: Cut(date, sale_id) for date, sale_id, place in found}
 
@@ -130,7 +130,7 @@ def with_split_labels(sales: DataFrame) -> DataFrame:
     def side(share: float, later: str) -> Column:
         return F.when(F.col("row_position") <= share_of(n_sales, share), "train").otherwise(later)
 
-    return with_position(sales, _time_order(), "row_position").withColumns(
+    return with_position(sales, _time_order(), "row_position", n_sales).withColumns(
         {
             "final_split": side(TRAINING_SHARE, "validation"),
             "holdout_split": side(BEFORE_HOLDOUT_SHARE, "test"),

@@ -17,5 +17,5 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all of ``rows`` are within the task limit. Reading stops at the first row too many."""
+    """Whether ``rows`` are within the task limit. Reading stops at the first row too many."""
     return rows.select().offset(max_task_rows(rows.sparkSession)).isEmpty()

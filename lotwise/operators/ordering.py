@@ -2,24 +2,25 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.operators.limits import fits_one_task
+from lotwise.operators.limits import max_task_rows
 from lotwise.operators.lookup import Lookup
-from lotwise.sources.scratch import checkpoint_and_measure, stage
+from lotwise.sources.scratch import checkpoint_and_count, stage
 
 Order = Sequence[Column | str]
 
 
-def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1 in ``order``, which should leave no ties.
+def with_position(rows: DataFrame, order: Order, name: str, n_rows: int) -> DataFrame:
+    """Number all ``n_rows`` rows from 1 in ``order``, which should leave no ties.
 
     A large input is sorted in ranges. Each range numbers its own rows, and only the sizes of the
     ranges are added up in one place.
     """
-    if fits_one_task(rows):
+    if n_rows <= max_task_rows(rows.sparkSession):
         return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     serials = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
@@ -46,13 +47,11 @@ def top(rows: DataFrame, order: Order, size: int) -> DataFrame:
 
 def top_lists(rows: DataFrame, label: str, orders: dict[str, Order], size: int) -> DataFrame:
     """One :func:`top` list per named order, told apart by the column ``label``."""
-    first, *others = [
+    lists = [
         top(rows, order, size).select(F.lit(name).alias(label), "*")
         for name, order in orders.items()
     ]
-    for other in others:
-        first = first.unionByName(other)
-    return first
+    return reduce(DataFrame.unionByName, lists)
 
 
 def first_per_key(
@@ -79,17 +78,18 @@ def exact_sample(rows: DataFrame, key: Sequence[str], size: int, seed: int) -> D
     candidates; without it every task would send ``size`` rows to the final selection.
     """
     candidates = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *key))
-    if not fits_one_task(rows):
-        candidates = _lowest_draws(candidates, size)
+    n_rows = rows.count()
+    if n_rows > max_task_rows(rows.sparkSession):
+        candidates = _lowest_draws(candidates, n_rows, size)
     return candidates.orderBy("_draw", *key).limit(size).drop("_draw")
 
 
-def _lowest_draws(rows: DataFrame, size: int) -> DataFrame:
-    share = (size + 8 * math.sqrt(size) + 32) / rows.count()
+def _lowest_draws(rows: DataFrame, n_rows: int, size: int) -> DataFrame:
+    share = (size + 8 * math.sqrt(size) + 32) / n_rows
     while share < 1:
-        lowest = rows.where(F.col("_draw") < int((share - 0.5) * 2**64))
-        lowest, measured = checkpoint_and_measure(lowest, rows=F.count("*"))
-        if measured["rows"] >= size:
+        threshold = int((share - 0.5) * 2**64)
+        lowest, found = checkpoint_and_count(rows.where(F.col("_draw") < threshold))
+        if found >= size:
             return lowest
         share *= 2
     return rows

@@ -1,6 +1,14 @@
 """The results of the feature queries, stated in DuckDB SQL."""
 
-from lotwise.plans.tables_sql import INCOME, PRICED_SALES, SALES_IN_TIME, log1p, usable, zoned
+from lotwise.plans.tables_sql import (
+    INCOME,
+    PRICED_SALES,
+    SALES_IN_TIME,
+    log1p,
+    never_empty,
+    usable,
+    zoned,
+)
 
 _EARLIER = f"(SELECT * FROM {SALES_IN_TIME} WHERE place <= total * 85 // 100)"
 _LATER = f"(SELECT * FROM {SALES_IN_TIME} WHERE place > total * 85 // 100)"
@@ -104,13 +112,16 @@ IMPUTE_COORDINATES = f"""
 
 HOLDOUT_FEATURE_MATRIX = model_inputs(_LATER, _EARLIER)
 
+_ALL_INPUTS = f"({model_inputs(PRICED_SALES, PRICED_SALES)})"
+
 FEATURE_CORRELATION_MATRIX = f"""
     WITH cells AS (
         FROM (SELECT id_mutation, COLUMNS(* EXCLUDE (id_mutation))::DOUBLE
-              FROM ({model_inputs(PRICED_SALES, PRICED_SALES)}))
+              FROM {never_empty(_ALL_INPUTS)})
         UNPIVOT INCLUDE NULLS (x FOR name IN (COLUMNS(* EXCLUDE (id_mutation)))))
     SELECT a.name AS column_a, b.name AS column_b,
            CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x)
                 THEN nullif(corr(a.x, b.x), 'nan') END AS pearson
-    FROM cells a JOIN cells b ON a.id_mutation = b.id_mutation AND a.name < b.name
+    FROM cells a
+    JOIN cells b ON a.id_mutation IS NOT DISTINCT FROM b.id_mutation AND a.name < b.name
     GROUP BY a.name, b.name"""

@@ -7,6 +7,7 @@ from lotwise.plans.tables_sql import (
     SCORED,
     histogram,
     log1p,
+    never_empty,
     real_date,
     usable,
 )
@@ -32,14 +33,14 @@ DESCRIBE_NUMERIC_COLUMNS = f"""
            quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
            quantile_cont(x, 0.9) AS p90, quantile_cont(x, 0.95) AS p95,
            quantile_cont(x, 0.99) AS p99, quantile_cont(x, 0.999) AS p999, max(x) AS max_value
-    FROM {LOTS} UNPIVOT INCLUDE NULLS (x FOR column_name IN ({_NUMBERS}))
+    FROM {never_empty(LOTS)} UNPIVOT INCLUDE NULLS (x FOR column_name IN ({_NUMBERS}))
     GROUP BY column_name"""
 
 DESCRIBE_TEXT_COLUMNS = f"""
     SELECT column_name, sum(n)::BIGINT AS n, count(x) AS n_unique,
            first(x ORDER BY n DESC, x) AS top_value, max(n) AS top_count
     FROM (SELECT column_name, x, count(x) AS n
-          FROM mutation_lots UNPIVOT INCLUDE NULLS (x FOR column_name IN ({_TEXTS}))
+          FROM {never_empty(LOTS)} UNPIVOT INCLUDE NULLS (x FOR column_name IN ({_TEXTS}))
           GROUP BY ALL)
     GROUP BY column_name"""
 
@@ -124,7 +125,7 @@ TARGET_MOMENTS = f"""
     SELECT series, count(x) AS n, avg(x) AS mean_value, stddev_samp(x) AS std_value,
            CASE WHEN count(x) >= 3 THEN if(min(x) < max(x), skewness(x), 0) END AS skew,
            CASE WHEN count(x) >= 4 THEN if(min(x) < max(x), kurtosis(x), 0) END AS kurt
-    FROM (SELECT prix_m2, y AS log_prix_m2 FROM {PRICED_SALES} UNION ALL SELECT NULL, NULL)
+    FROM (SELECT prix_m2, y AS log_prix_m2 FROM {never_empty(PRICED_SALES)})
     UNPIVOT INCLUDE NULLS (x FOR series IN (prix_m2, log_prix_m2))
     GROUP BY series"""
 

@@ -23,6 +23,11 @@ def usable(table: str) -> str:
               FROM {table}))"""
 
 
+def never_empty(table: str) -> str:
+    """A table and one row of nulls, so that every column survives an ``UNPIVOT INCLUDE NULLS``."""
+    return f"(FROM {table} UNION ALL BY NAME SELECT NULL AS id_mutation)"
+
+
 def real_date(text: str) -> str:
     return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                      AND {text} >= '0001' THEN try_cast({text} AS DATE) END"""

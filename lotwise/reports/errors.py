@@ -16,7 +16,7 @@ from lotwise.operators.histograms import histogram, stack_series
 from lotwise.operators.ordering import top, top_lists, with_position
 from lotwise.operators.quantiles import summarise
 from lotwise.sources.literals import literal_table
-from lotwise.sources.scratch import checkpoint
+from lotwise.sources.scratch import checkpoint, checkpoint_and_count
 
 # Segments with fewer rows than these are too noisy to list, to rank, and to rank by bias.
 MIN_SEGMENT_ROWS = 50
@@ -25,6 +25,8 @@ MIN_BIAS_ROWS = 200
 
 ACCURACY = ("rmse", "mae", "r2", "mape")
 
+_TAILS = {"p01": 0.01, "p99": 0.99}
+
 
 def scored_log(estimates: DataFrame) -> DataFrame:
     """The rows of an estimate log that have a finite guess and a positive price paid."""
@@ -79,16 +81,16 @@ def best_and_worst_departments(scored: DataFrame, size: int = 10) -> DataFrame:
         "best": ["rmse", "code_departement"],
         "worst": [F.desc("rmse"), F.desc("code_departement")],
     }
-    return top_lists(departments, "side", orders, size)
+    return top_lists(checkpoint(departments), "side", orders, size)
 
 
 def department_bias(scored: DataFrame) -> DataFrame:
     """Départements ranked from the furthest off, and from most overestimated to most under."""
     measures = error_measures("rmse", "mape", "biais", digits=2)
-    departments = _by_department(scored, MIN_RANKED_ROWS, measures)
+    departments, count = checkpoint_and_count(_by_department(scored, MIN_RANKED_ROWS, measures))
     too_small = F.col("n") < MIN_BIAS_ROWS
-    ranked = with_position(departments, [F.desc("mape"), "code_departement"], "mape_rank")
-    ranked = with_position(ranked, [too_small, "biais", "code_departement"], "bias_rank")
+    ranked = with_position(departments, [F.desc("mape"), "code_departement"], "mape_rank", count)
+    ranked = with_position(ranked, [too_small, "biais", "code_departement"], "bias_rank", count)
     return ranked.withColumns(
         {
             "mape_rank": F.col("mape_rank").cast("int"),
@@ -113,7 +115,8 @@ def worst_predictions(scored: DataFrame, size: int = 20) -> DataFrame:
     shown = ["id_mutation", "type_local", "code_departement", "surface_reelle_bati"]
     shown += ["y_true", "y_pred"]
     rows = scored.withColumn("surface_reelle_bati", finite("surface_reelle_bati")).select(shown)
-    order = [F.expr("try_divide(abs(y_true - y_pred), y_true)").desc(), *map(F.asc_nulls_last, shown)]
+    relative_error = F.expr("try_divide(abs(y_true - y_pred), y_true)")
+    order = [relative_error.desc(), *map(F.asc_nulls_last, shown)]
     return with_residuals(top(rows, order, size)).drop("abs_pct")
 
 
@@ -121,7 +124,7 @@ def residual_histograms(scored: DataFrame) -> DataFrame:
     """Residuals in full and between their 1% and 99% quantiles, and percent errors up to ±100."""
     errors = with_residuals(scored).withColumn("pct_error", clamp("pct_error", -100.0, 100.0))
     measured = {"residual": "residual", "pct_error": "pct_error"}
-    spans = summarise(stack_series(errors, measured), ["series"], "value", {"p01": 0.01, "p99": 0.99})
+    spans = summarise(stack_series(errors, measured), ["series"], "value", _TAILS)
     scales = spans.selectExpr(
         "series AS measured",
         """stack(3,
@@ -140,7 +143,7 @@ def residual_spread(scored: DataFrame) -> DataFrame:
         """stack(4, 'pred', y_pred, 'residual', residual, 'pooled', y_true, 'pooled', y_pred)
            AS (series, value)"""
     )
-    tails = summarise(values, ["series"], "value", {"p01": 0.01, "p99": 0.99})
+    tails = summarise(values, ["series"], "value", _TAILS)
     wanted = [("pred", "p99"), ("residual", "p01"), ("residual", "p99"), ("pooled", "p99")]
     limits = [
         F.expr(f"max(if(series = '{series}', {tail}, NULL)) AS {series}_{tail}")
@@ -163,4 +166,4 @@ def _by_department(scored: DataFrame, min_rows: int, measures: list[Column]) ->
         .groupBy("code_departement")
         .agg(F.count("*").alias("n"), *measures)
     )
-    return checkpoint(departments.where(F.col("n") >= min_rows))
+    return departments.where(F.col("n") >= min_rows)

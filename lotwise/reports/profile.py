@@ -50,14 +50,12 @@ COVERAGE_COLUMNS = {
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """The columns that have nulls or NaN, with how many. Infinities and blank text are values."""
-    tests = [
-        f"`{name}` IS NULL OR isnan(`{name}`)" if kind in ("double", "float") else f"`{name}` IS NULL"
-        for name, kind in rows.dtypes
-    ]
-    counts = rows.selectExpr(
-        "count(*) AS _rows",
-        *[f"count_if({test}) AS `{name}`" for name, test in zip(rows.columns, tests)],
-    )
+
+    def n_missing(name: str, kind: str) -> str:
+        is_nan = f"isnan(`{name}`)" if kind in ("double", "float") else "false"
+        return f"count_if(`{name}` IS NULL OR {is_nan}) AS `{name}`"
+
+    counts = rows.selectExpr("count(*) AS _rows", *[n_missing(*column) for column in rows.dtypes])
     return (
         counts.unpivot("_rows", None, "column_name", "n_missing")
         .where("n_missing > 0")

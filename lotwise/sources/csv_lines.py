@@ -42,7 +42,8 @@ class FileLayouts:
             lambda name: F.array_position("_names", name).cast("int") - 1,
         )
         named = _with_fields(usable, "header_text", width, "_names")
-        return cls(Lookup.of(named.select("file_id", "annee_source", positions.alias("_at"))), width)
+        layouts = named.select("file_id", "annee_source", positions.alias("_at"))
+        return cls(Lookup.of(layouts), width)
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Raw lots: ``line_id``, the raw columns and ``annee_source``.
@@ -82,13 +83,14 @@ class FileLayouts:
 
     def _texts(self, lines: DataFrame) -> DataFrame:
         known = self.files.attach(lines.where("trim(line_text) != ''"), ["file_id"], "inner")
-        picked = _with_fields(known, "line_text", self.width, "_fields").selectExpr(
+        split = _with_fields(known, "line_text", self.width, "_fields")
+        wanted = F.transform("_at", lambda position: _unless_missing(F.get("_fields", position)))
+        return split.withColumn("_wanted", wanted).selectExpr(
             "file_id",
             "line_id",
-            *[f"get(_fields, _at[{index}]) AS {name}" for index, name in enumerate(RAW_COLUMNS)],
+            *[f"_wanted[{index}] AS {name}" for index, name in enumerate(RAW_COLUMNS)],
             "annee_source",
         )
-        return picked.withColumns({name: _unless_missing(name) for name in RAW_COLUMNS})
 
 
 def _with_fields(rows: DataFrame, text: str, width: int, name: str) -> DataFrame:
@@ -99,6 +101,5 @@ def _with_fields(rows: DataFrame, text: str, width: int, name: str) -> DataFrame
     return record.withColumn(name, F.expr(f"array({fields})"))
 
 
-def _unless_missing(name: str) -> Column:
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"if({name} IN ({tokens}), NULL, {name})")
+def _unless_missing(field: Column) -> Column:
+    return F.when(~field.isin(*MISSING_TOKENS), field)

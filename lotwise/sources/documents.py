@@ -1,7 +1,7 @@
 """Small JSON documents that keep their history: reports, receipts and table manifests."""
 
 import json
-import re
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,6 @@ from pyspark.sql.types import StructType
 
 from lotwise.sources import files
 
-_VERSION_FILE = re.compile(r"([0-9]{8})\.json")
-
 
 class Document:
     """A folder of numbered JSON files, of which the highest is current.
@@ -25,12 +23,17 @@ class Document:
         self.path = path
 
     def version(self) -> int:
-        """The number of the current version, 0 if nothing has been published."""
-        names = (entry.name for entry in files.list_folder(self.spark, self.path))
-        return max((int(m[1]) for m in map(_VERSION_FILE.fullmatch, names) if m), default=0)
+        """The number of the current version, 0 if nothing has been published.
+
+        Versions have no gaps, so a few probes find the last one however long a stream has run.
+        """
+        beyond = 1
+        while not self._is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_absent) - 1
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return not self._is_absent(1)
 
     def read(self) -> dict[str, Any]:
         return json.loads(files.read_text(self.spark, self.current_file()))
@@ -56,5 +59,8 @@ class Document:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
         return self._file(version)
 
+    def _is_absent(self, version: int) -> bool:
+        return not files.exists(self.spark, self._file(version))
+
     def _file(self, version: int) -> str:
         return f"{self.path}/{version:08d}.json"

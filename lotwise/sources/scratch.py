@@ -8,6 +8,7 @@ import threading
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise.sources import files
 
@@ -36,13 +37,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_and_measure(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate whole-table aggregates in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
     return checkpoint(observed), observation.get
 
 
+def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    computed, measured = checkpoint_and_measure(rows, n=F.count("*"))
+    return computed, measured["n"]
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into temporary Parquet, for large results that are read by column."""
     spark = rows.sparkSession

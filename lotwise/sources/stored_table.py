@@ -18,6 +18,10 @@ from lotwise.sources.literals import literal_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Once more than this many writes have left small folders, those are rewritten as one.
+MAX_SMALL_WRITES = 32
+_SMALL_FOLDER_BYTES = 64 * 2**20
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -56,17 +60,18 @@ class StoredTable:
         """Make ``rows`` the whole content."""
         self._publish(_Manifest(self.version(), rows.schema.jsonValue(), self._write(rows)))
 
-    def append(self, rows: DataFrame) -> None:
-        self._publish(self._swap(self._manifest(), rows, ()))
-
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Append a batch of the stream that feeds this table, unless it has been appended before.
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add ``rows``. A batch of the stream that feeds the table is skipped if it comes again.
 
         The batch's number is published with its rows, so the two cannot disagree.
         """
         manifest = self._manifest()
-        if manifest.last_batch != batch_id:
-            self._publish(replace(self._swap(manifest, rows, ()), last_batch=batch_id))
+        if batch_id is not None:
+            if batch_id == manifest.last_batch:
+                return
+            manifest = replace(manifest, last_batch=batch_id)
+        manifest = self._swap(manifest, rows, ())
+        self._publish(replace(manifest, folders=self._consolidated(manifest, manifest.folders)))
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int | None]) -> None:
         """Put ``rows`` in place of the given partitions. The files of the others stay in use."""
@@ -92,6 +97,14 @@ class StoredTable:
         schema = manifest.schema or rows.schema.jsonValue()
         return replace(manifest, schema=schema, folders=kept | self._write(rows))
 
+    def _consolidated(self, manifest: _Manifest, folders: dict[str, int]) -> dict[str, int]:
+        """The same rows in fewer folders, so that a long run of small batches keeps reads fast."""
+        small = {name: size for name, size in folders.items() if size < _SMALL_FOLDER_BYTES}
+        if len({name.partition("/")[0] for name in small}) <= MAX_SMALL_WRITES:
+            return folders
+        large = {name: size for name, size in folders.items() if name not in small}
+        return large | self._write(self._scan(manifest, small).hint("rebalance"))
+
     def _write(self, rows: DataFrame) -> dict[str, int]:
         folder = f"write={files.unique_name()}"
         path = f"{self._data}/{folder}"
@@ -165,7 +178,8 @@ class UpsertTable(StoredTable):
         if not manifest.version:
             self.replace(self.merge(changes.limit(0), changes))
             return
-        manifest = replace(manifest, change_folders=manifest.change_folders | self._write(changes))
+        pending = self._consolidated(manifest, manifest.change_folders | self._write(changes))
+        manifest = replace(manifest, change_folders=pending)
         self._publish(manifest)
         allowance = self.MAX_CHANGE_SHARE * sum(manifest.folders.values())
         if sum(manifest.change_folders.values()) > allowance:

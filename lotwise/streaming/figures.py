@@ -24,7 +24,9 @@ MONTHLY_ERRORS = "monthly_errors"
 LIVE_ENCODINGS = "live_encodings"
 
 
-def track_market(sales: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def track_market(
+    sales: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Volume and price per m² by month, département and type. Late sales count in their month."""
     figures = (
         priced_sales(sales)

@@ -25,7 +25,7 @@ def ingest_lines(
     layouts = FileLayouts.from_headers(headers, years)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.raw.append_batch(as_first_release(layouts.parse(batch)), batch_id)
+        warehouse.raw.append(as_first_release(layouts.parse(batch)), batch_id)
 
     return start(lines, store, warehouse.stream_checkpoint("lines"), every)
 
