@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from lotwise.operators.lookup import Lookup
 from lotwise.operators.quantiles import summarise
+from lotwise.operators.sketches import summarise_roughly
 from lotwise.settings import TrimRule
 
 _KEYS = ["code_departement"]
 
-# Approximate bounds are within 1 / accuracy of the wanted rank.
-_SKETCH_ACCURACY = 10_000
-
 
 def trim_bounds(lots: DataFrame, rule: TrimRule = TrimRule(), exact: bool = True) -> Lookup:
     """Per département: ``n``, ``cv`` in percent, ``heterogeneous``, ``low`` and ``high``.
@@ -24,16 +22,7 @@ def trim_bounds(lots: DataFrame, rule: TrimRule = TrimRule(), exact: bool = True
     """
     names = ("low", "high", "mixed_low", "mixed_high")
     quantiles = dict(zip(names, rule.quantiles + rule.mixed_quantiles))
-    if exact:
-        summary = summarise(lots, _KEYS, "prix_m2", quantiles)
-    else:
-        sketch = F.percentile_approx("prix_m2", list(quantiles.values()), _SKETCH_ACCURACY)
-        summary = lots.groupBy(_KEYS).agg(
-            F.count("prix_m2").alias("n"),
-            F.avg("prix_m2").alias("mean"),
-            F.stddev_samp("prix_m2").alias("std"),
-            *[sketch[index].alias(name) for index, name in enumerate(names)],
-        )
+    summary = (summarise if exact else summarise_roughly)(lots, _KEYS, "prix_m2", quantiles)
     cv = F.expr("coalesce(100 * try_divide(std, mean), 0D)")
     mixed = cv > rule.mixed_above_cv
     bounds = summary.select(

@@ -25,6 +25,7 @@ from lotwise.streaming.runner import arriving_files
 from lotwise.warehouse import Warehouse
 
 VIEWS = {
+    "choices": dashboard.choices,
     "totals": dashboard.totals,
     "top-departments": dashboard.top_departments,
     "quarterly-trend": dashboard.quarterly_trend,

@@ -1,6 +1,7 @@
 """A proxy for household income per commune, derived from what its homes sell for."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.numbers import clamp
 from lotwise.operators.lookup import Lookup
 from lotwise.operators.quantiles import summarise, weighted_median
+from lotwise.operators.sketches import summarise_roughly
 from lotwise.sources.scratch import checkpoint
 
 INCOME = "revenu_median_commune"
@@ -17,23 +19,16 @@ INCOME_SLOPE = 8.0
 INCOME_BASE = 5_000.0
 INCOME_RANGE = (15_000.0, 80_000.0)
 
-# An approximate median is within 1 / accuracy of the middle rank.
-_SKETCH_ACCURACY = 1_000
-
 
 def commune_incomes(sales: DataFrame, exact: bool = True) -> DataFrame:
     """Per commune: the median ``prix_m2``, the number of sales and the income proxy.
 
-    Exact medians take two or three scans of a large table; approximate ones take one.
+    Exact medians take two or three scans of a large table; approximate ones, which are within half
+    a percent of the middle rank, take one.
     """
     known = sales.where("code_commune IS NOT NULL AND prix_m2 IS NOT NULL")
-    if exact:
-        medians = summarise(known, ["code_commune"], "prix_m2", {"median": 0.5})
-    else:
-        medians = known.groupBy("code_commune").agg(
-            F.count("*").alias("n"),
-            F.percentile_approx("prix_m2", 0.5, _SKETCH_ACCURACY).alias("median"),
-        )
+    summary = summarise if exact else partial(summarise_roughly, rank_error=0.005)
+    medians = summary(known, ["code_commune"], "prix_m2", {"median": 0.5})
     return medians.select(
         "code_commune",
         F.col("median").alias("prix_m2_median_commune"),

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -73,6 +73,23 @@ def section_table(warehouse: Warehouse, name: str) -> StoredTable:
     return warehouse.table(f"{DIAGNOSIS}/{name}")
 
 
+def findings(warehouse: Warehouse) -> DataFrame:
+    """The last diagnosis as one table, with each row of each section as JSON in ``finding``.
+
+    A section that was skipped, or is empty, has one row with a null ``finding``.
+    """
+    sections = warehouse.report(DIAGNOSIS).read()["sections"]
+    contents = literal_table(warehouse.spark, [entry.values() for entry in sections], _CONTENTS)
+    rows = [
+        section_table(warehouse, entry["section"])
+        .read()
+        .selectExpr(f"{entry['section_no']} AS section_no", "to_json(struct(*)) AS finding")
+        for entry in sections
+        if entry["status"] == "done"
+    ]
+    return contents.drop("n_rows").join(reduce(DataFrame.union, rows), "section_no", "left")
+
+
 def _data_sections(stage_name: str, rows: DataFrame) -> list[Section]:
     def of_rows(name: str, report: Callable, *columns: str) -> Section:
         return Section(name, lambda: report(rows), _why_missing(rows, columns))

@@ -78,9 +78,9 @@ class Stages:
         store = self.warehouse
         evaluation = store.report(modelling.HOLDOUT_REPORT)
         return {
+            # Not the raw table's version: loading again would undo the releases merged since.
             "ingest": _Stage(
-                self._ingest,
-                lambda: ([self.source.find(year) for year in self.years], store.raw.exists()),
+                self._ingest, lambda: (self.source.fingerprint(self.years), store.raw.exists())
             ),
             "clean": _Stage(
                 self._clean, lambda: (store.raw.version(), self.rules, store.clean.version())

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from lotwise.operators.limits import max_broadcast_bytes
-from lotwise.sources.scratch import checkpoint, checkpoint_and_measure
+from lotwise.operators.limits import max_broadcast_bytes, max_task_rows
+from lotwise.sources.scratch import checkpoint_and_count, checkpoint_and_measure
 
 # Once this many of the busiest keys are set apart, no other key holds more than 0.01% of the rows.
 HOT_KEYS = 10_000
@@ -52,18 +52,24 @@ class Lookup:
         """Join the lookup to ``rows``, as a ``left`` or an ``inner`` join.
 
         A lookup within the broadcast limit is copied to the executors and ``rows`` are not
-        shuffled. Of a larger one only the entries of the busiest keys are; the remaining rows are
-        shuffled, and no key among them is frequent enough to overload a task.
+        shuffled. Of a larger one, only the entries of keys that would overload a task are copied,
+        and the rows of all other keys are joined by a shuffle.
         """
 
         def join(left: DataFrame, right: DataFrame, kind: str) -> DataFrame:
             return join_on(left, right, keys, kind, match_nulls)
 
-        if self.size <= max_broadcast_bytes(rows.sparkSession):
+        spark = rows.sparkSession
+        if self.size <= max_broadcast_bytes(spark):
             return join(rows, F.broadcast(self.table), how)
 
-        busiest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-        hot_keys = F.broadcast(checkpoint(busiest.select(*keys)))
+        sizes = rows.groupBy(*keys).count()
+        busiest = sizes.where(F.col("count") > max_task_rows(spark)).orderBy(F.desc("count"))
+        hot_keys, n_hot = checkpoint_and_count(busiest.limit(HOT_KEYS).select(*keys))
+        if not n_hot:
+            return join(rows, self.table, how)
+
+        hot_keys = F.broadcast(hot_keys)
         hot_rows = join_on(rows, hot_keys, keys, "left_semi", match_nulls=True)
         other_rows = join_on(rows, hot_keys, keys, "left_anti", match_nulls=True)
         hot_entries = F.broadcast(join(self.table, hot_keys, "left_semi"))

@@ -14,7 +14,7 @@ from lotwise.jobs import modelling
 from lotwise.model.estimates import distinct_requests
 from lotwise.model.timeline import BEFORE_HOLDOUT_SHARE, Timeline
 from lotwise.plans import tables
-from lotwise.reports.target import input_correlations
+from lotwise.reports.target import correlations_with_target, input_correlations
 from lotwise.schema import MODEL_INPUTS, TARGET
 from lotwise.warehouse import Warehouse
 
@@ -123,9 +123,17 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among the model inputs and the target, with the supplied zones."""
+    return input_correlations(_with_features(spark, data_dir))
+
+
+def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model inputs, ranked by their correlation with the target."""
+    return correlations_with_target(_with_features(spark, data_dir).select(*MODEL_INPUTS, TARGET))
+
+
+def _with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = tables.priced(spark, data_dir)
-    lookups = FeatureLookups.fit(sales, tables.supplied_zones(spark, data_dir))
-    return input_correlations(lookups.transform(sales))
+    return FeatureLookups.fit(sales, tables.supplied_zones(spark, data_dir)).transform(sales)
 
 
 def _holdout_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

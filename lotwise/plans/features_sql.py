@@ -125,3 +125,10 @@ FEATURE_CORRELATION_MATRIX = f"""
     FROM cells a
     JOIN cells b ON a.id_mutation IS NOT DISTINCT FROM b.id_mutation AND a.name < b.name
     GROUP BY a.name, b.name"""
+
+FEATURE_TARGET_CORRELATIONS = f"""
+    SELECT *, row_number() OVER (ORDER BY round(abs(pearson), 10) DESC, column_name)::INT AS rank_no
+    FROM (SELECT column_name, count(*) AS n_pairs, corr(x, log_prix_m2) AS pearson
+          FROM (SELECT COLUMNS(* EXCLUDE (id_mutation))::DOUBLE FROM {_ALL_INPUTS})
+          UNPIVOT (x FOR column_name IN (COLUMNS(* EXCLUDE (log_prix_m2))))
+          GROUP BY column_name HAVING min(x) < max(x) AND min(log_prix_m2) < max(log_prix_m2))"""

@@ -51,6 +51,11 @@ def department_heterogeneity_ranking(spark: SparkSession, data_dir: str) -> Data
     return market.most_mixed_departments(tables.priced(spark, data_dir))
 
 
+def dashboard_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The property types and years that the exploration page offers as filters."""
+    return dashboard.choices(tables.priced(spark, data_dir))
+
+
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures for every choice of one or all types and one or all years."""
     return dashboard.totals(tables.priced(spark, data_dir))

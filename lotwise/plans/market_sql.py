@@ -66,6 +66,13 @@ DEPARTMENT_HETEROGENEITY_RANKING = f"""
            code_departement, n, prix_median, cv, coalesce(cv > 80, false) AS alert
     FROM ({DEPARTMENT_PRICE_PROFILE}) QUALIFY rank_no <= 20"""
 
+DASHBOARD_CHOICES = f"""
+    SELECT 'type_local' AS dimension, type_local AS choice, count(*) AS nb_transactions
+    FROM {PRICED_SALES} GROUP BY choice
+    UNION ALL
+    SELECT 'annee', year(date_mutation)::VARCHAR AS choice, count(*)
+    FROM {PRICED_SALES} GROUP BY choice"""
+
 DASHBOARD_TOTALS = f"""
     SELECT type_local, annee, count(*) AS nb_transactions, min(date_mutation) AS first_date,
            max(date_mutation) AS last_date, median(prix_m2) AS prix_m2_median,

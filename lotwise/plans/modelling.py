@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.jobs import diagnosis, modelling
 from lotwise.model.baselines import backtest_commune_encoding
-from lotwise.model.estimates import distinct_requests, tidy_requests
+from lotwise.model.estimates import distinct_requests, rejected_requests, tidy_requests
 from lotwise.model.importance import input_importance
 from lotwise.model.price_model import PriceModel, TrainingSet
 from lotwise.model.timeline import TRAINING_SHARE, Timeline, fold_layout, with_split_labels
@@ -92,17 +92,24 @@ def normalise_estimate_requests(spark: SparkSession, data_dir: str) -> DataFrame
     return tidy_requests(distinct_requests(tables.requests(spark, data_dir)))
 
 
+def rejected_estimate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that cannot be estimated, each with what its sender has to correct."""
+    rejected = rejected_requests(normalise_estimate_requests(spark, data_dir))
+    return rejected.select("request_id", "problem")
+
+
 def estimate_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's price per m² and total price for every valid request."""
     return modelling.estimate(tables.requests(spark, data_dir), trained_warehouse(spark, data_dir))
 
 
 def diagnostic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contents of the whole diagnosis, whose sections are stored as tables."""
+    """Every finding of the whole diagnosis, on the sales if they exist and else on the lots."""
     stages = {
         "clean": ParquetTable(spark, tables.path(data_dir, "home_sales")),
         "raw": ParquetTable(spark, tables.path(data_dir, "mutation_lots")),
     }
     has_sales = stages["clean"].exists()
     warehouse = trained_warehouse(spark, data_dir) if has_sales else Warehouse.scratch(spark)
-    return diagnosis.diagnose(warehouse, stages)
+    diagnosis.diagnose(warehouse, stages)
+    return diagnosis.findings(warehouse)

@@ -52,3 +52,11 @@ NORMALISE_ESTIMATE_REQUESTS = f"""
            coalesce({finite("longitude")}, 2.5) AS longitude,
            coalesce(date_mutation, make_timestamp(epoch_us(requested_at))::DATE) AS date_mutation
     FROM trimmed"""
+
+REJECTED_ESTIMATE_REQUESTS = f"""
+    SELECT request_id,
+           CASE WHEN type_local IS NULL THEN 'no type'
+                WHEN nombre_pieces_principales IS NULL THEN 'no number of rooms'
+                WHEN code_departement IS NULL THEN 'no departement'
+                ELSE 'no positive surface' END AS problem
+    FROM ({NORMALISE_ESTIMATE_REQUESTS}) WHERE NOT valid"""

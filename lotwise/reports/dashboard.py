@@ -30,6 +30,17 @@ class Selection:
         return sales
 
 
+def choices(sales: DataFrame) -> DataFrame:
+    """The types and years that can be selected, each with its number of sales."""
+    return (
+        sales.selectExpr("type_local", "string(year(date_mutation)) AS annee")
+        .unpivot([], None, "dimension", "choice")
+        .where("choice IS NOT NULL")
+        .groupBy("dimension", "choice")
+        .agg(F.count("*").alias("nb_transactions"))
+    )
+
+
 def totals(sales: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """Headline figures for one or all selected types together with one or all selected years.
 
@@ -37,13 +48,13 @@ def totals(sales: DataFrame, selection: Selection = Selection()) -> DataFrame:
     rolled up from smaller groups, so each sale is counted in all four choices that include it.
     """
     keys = ["type_local", "annee"]
-    choices = """inline(array_distinct(array(
+    rollups = """inline(array_distinct(array(
         struct(type_local, annee), struct(type_local, NULL AS annee),
         struct(NULL AS type_local, annee), struct(NULL AS type_local, NULL AS annee))))"""
     chosen = (
         selection.apply(sales)
         .withColumn("annee", F.year("date_mutation"))
-        .selectExpr("date_mutation", "prix_m2", "surface_reelle_bati", choices)
+        .selectExpr("date_mutation", "prix_m2", "surface_reelle_bati", rollups)
     )
     periods = chosen.groupBy(keys).agg(
         F.count("*").alias("nb_transactions"),

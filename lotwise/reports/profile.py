@@ -14,6 +14,7 @@ from lotwise.functions.property import in_box, is_located
 from lotwise.operators.histograms import stack_series
 from lotwise.operators.ordering import top_lists
 from lotwise.operators.quantiles import summarise
+from lotwise.operators.sketches import summarise_roughly, task_slice
 from lotwise.schema import RAW_NUMBER_COLUMNS, RAW_TEXT_COLUMNS
 from lotwise.settings import Box
 from lotwise.sources.literals import literal_table
@@ -86,24 +87,18 @@ def describe_numbers(
 def approximate_percentiles(
     rows: DataFrame,
     columns: Sequence[str] = ("valeur_fonciere", "surface_reelle_bati", "prix_m2"),
-    accuracy: int = 10_000,
 ) -> DataFrame:
-    """Percentiles from one scan, each within ``1 / accuracy`` of its rank."""
-    probabilities = list(PERCENTILES.values())
-    sketches = with_price_per_m2(rows).agg(
-        *[
-            F.struct(
-                F.count(name).alias("n"),
-                F.percentile_approx(name, probabilities, accuracy).alias("estimates"),
-            ).alias(name)
-            for name in columns
-        ]
-    )
-    per_mille = F.lit([round(1000 * probability) for probability in probabilities])
+    """One row per column and percentile, sketched in a single scan. The counts are exact."""
+    values = stack_series(with_price_per_m2(rows), {name: name for name in columns})
+    summary = summarise_roughly(values, ["series"], "value", PERCENTILES)
+    estimates = [
+        F.struct(F.lit(round(1000 * probability)).alias("per_mille"), F.col(name).alias("estimate"))
+        for name, probability in PERCENTILES.items()
+    ]
     return (
-        sketches.unpivot([], None, "column_name", "sketch")
-        .select("*", F.posexplode(per_mille).alias("i", "per_mille"))
-        .selectExpr("column_name", "per_mille", "sketch.n", "sketch.estimates[i] AS estimate")
+        _for_every_column(summary, columns)
+        .select("column_name", "n", F.inline(F.array(*estimates)))
+        .selectExpr("column_name", "per_mille", "coalesce(n, 0) AS n", "estimate")
     )
 
 
@@ -134,18 +129,18 @@ def describe_texts(rows: DataFrame, columns: Sequence[str] = RAW_TEXT_COLUMNS) -
 def distinct_coverage(lots: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated numbers of distinct sales and places per source year, and (null year) in all.
 
-    One HyperLogLog sketch is built per year and column, and the sketches are merged for the whole
-    table. The default ``precision`` gives a standard error of 0.8%.
+    The same HyperLogLog sketches are merged once per year and once for the whole table. The
+    default ``precision`` gives a standard error of 0.8%.
     """
     # The sketch skips empty text, which is a value here, so it is given hashes instead.
-    yearly = lots.groupBy("annee_source").agg(
+    slices = lots.groupBy("annee_source", task_slice()).agg(
         F.count("*").alias("n_lots"),
         *[
             F.hll_sketch_agg(F.when(F.isnotnull(source), F.xxhash64(source)), precision).alias(name)
             for name, source in COVERAGE_COLUMNS.items()
         ],
     )
-    return yearly.rollup("annee_source").agg(
+    return slices.rollup("annee_source").agg(
         F.sum("n_lots").alias("n_lots"),
         *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in COVERAGE_COLUMNS],
     )

@@ -83,9 +83,10 @@ def correlations_with_target(
     rows: DataFrame, ignore: Sequence[str] = ("line_id",), size: int = 25
 ) -> DataFrame:
     """The numeric columns most correlated with the log price, each over the rows that have both."""
-    priced = with_price_per_m2(rows).withColumn(TARGET, F.log1p("prix_m2"))
-    names = [name for name in numeric_columns(priced) if name not in (TARGET, *ignore)]
-    numbers = priced.dropna(subset=[TARGET]).select(
+    if TARGET not in rows.columns:
+        rows = with_price_per_m2(rows).withColumn(TARGET, F.log1p("prix_m2"))
+    names = [name for name in numeric_columns(rows) if name not in (TARGET, *ignore)]
+    numbers = rows.dropna(subset=[TARGET]).select(
         TARGET, *[finite(F.col(name).cast("double")).alias(name) for name in names]
     )
     measured = [
@@ -94,7 +95,8 @@ def correlations_with_target(
     ]
     listed = numbers.agg(*measured).unpivot([], None, "column_name", "figures")
     defined = listed.select("column_name", "figures.*").dropna()
-    ranked = top(defined, [F.abs("pearson").desc(), "column_name"], size)
+    # Rounded, so that a column and a shifted copy of it tie instead of differing by noise.
+    ranked = top(defined, [F.round(F.abs("pearson"), 10).desc(), "column_name"], size)
     return ranked.select(*defined.columns, "rank_no")
 
 

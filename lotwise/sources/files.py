@@ -11,7 +11,6 @@ class FileInfo(NamedTuple):
     path: str
     name: str
     is_folder: bool
-    size: int
     modified: int
 
 
@@ -31,7 +30,6 @@ def _describe(statuses) -> list[FileInfo]:
             status.getPath().toString(),
             status.getPath().getName(),
             status.isDirectory(),
-            status.getLen(),
             status.getModificationTime(),
         )
         for status in statuses or ()

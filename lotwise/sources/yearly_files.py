@@ -44,12 +44,16 @@ class YearlyFiles:
     pattern: str = DEFAULT_PATTERN
 
     def find(self, year: int) -> list[files.FileInfo]:
-        """The files of one year."""
-        pattern = self.pattern.replace("{year}", str(year))
-        found = []
-        for match in files.glob(self.spark, f"{self.folder}/{pattern}"):
-            found += files.list_folder(self.spark, match.path) if match.is_folder else [match]
-        return [entry for entry in found if not entry.name.startswith(("_", "."))]
+        """The files, or folders of parts, of one year."""
+        return files.glob(self.spark, f"{self.folder}/{self.pattern.replace('{year}', str(year))}")
+
+    def fingerprint(self, years: Iterable[int]) -> list[tuple[str, int, int]]:
+        """Paths, times and sizes, which change when a year is added or published again."""
+        return [
+            (entry.path, entry.modified, files.total_size(self.spark, entry.path))
+            for year in years
+            for entry in self.find(year)
+        ]
 
     def read(self, years: int | Iterable[int] = DEFAULT_YEARS) -> DataFrame:
         """The raw lots of one or several years, with ``line_id`` rising by year and line.

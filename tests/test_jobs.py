@@ -75,7 +75,9 @@ def test_the_diagnosis_skips_what_lacks_columns_or_a_model(spark, warehouse):
     assert found["worst_predictions"] == "no model has been trained"
     assert found["seasonality"] == found["checklist"] == "done"
     assert diagnosis.section_table(warehouse, "summary").read().first()[:2] == ("raw", 4)
-    assert len(warehouse.report(diagnosis.DIAGNOSIS).read()["sections"]) == contents.count()
+    findings = diagnosis.findings(warehouse)
+    assert statuses(findings) == found
+    assert '"n_rows":4' in findings.where("section = 'summary'").first().finding
 
 
 def test_the_diagnosis_is_whole_with_features_and_a_model(spark, warehouse):

@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lotwise.operators import sketches
 from lotwise.operators.limits import TASK_ROWS_SETTING
 from lotwise.operators.quantiles import summarise, weighted_median
 from lotwise.sources.literals import literal_table
@@ -66,6 +67,15 @@ def test_weighted_median_equals_the_median_of_repeated_values(spark, either_plan
     assert_same_rows(weighted_median(rows, ["key"], "value", "weight"), expected)
 
 
+def test_sketches_merged_in_slices_stay_close(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_SLICE", 3)
+    rows = spark.range(0, 1_000_000, numPartitions=10)
+    found = sketches.summarise_roughly(rows, [], "id", {"low": 0.01, "median": 0.5}).first()
+    assert found[:3] == pytest.approx((1e6, 499_999.5, np.arange(1e6).std(ddof=1)), rel=1e-9)
+    assert found[3:] == pytest.approx((10_000, 500_000), abs=500)
+    assert sketches.summarise_roughly(rows.limit(0), [], "id", {"median": 0.5}).isEmpty()
+
+
 def test_a_hot_group_is_never_gathered_in_one_task(spark):
     # A third of the rows are one group, with the values 0, 3, 6 and so on.
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50)
