@@ -6,12 +6,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwise.features.clustering import fit_zones
 from lotwise.features.coordinates import MedianPoint
 from lotwise.features.encodings import Encoding, TargetEncodings
 from lotwise.features.income import IncomeProxy
 from lotwise.features.property_types import TypeClasses
 from lotwise.features.rows import with_row_features
-from lotwise.features.zones import Zones, fit_zones
+from lotwise.features.zones import Zones
 from lotwise.operators.lookup import Lookup
 from lotwise.schema import require_columns
 from lotwise.session import concurrently

@@ -1,4 +1,4 @@
-"""Micro-zones: k-means centres of the sales' coordinates, and the zone of each sale.
+"""Micro-zones: a set of centres on the map, and the zone of each sale.
 
 Distances are squared differences in plain degrees.
 """
@@ -7,16 +7,11 @@ import logging
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.nearest import nearest_centre
 from lotwise.functions.property import is_located
-from lotwise.operators.spread import spread_for_training
-from lotwise.settings import ZoneSettings
-from lotwise.sources.scratch import checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -25,12 +20,6 @@ NO_ZONE = -1
 # Centres are model parameters that every executor holds, so their number has to be bounded.
 MAX_ZONES = 100_000
 
-_MIN_POINTS_PER_ZONE = 10
-_FEWEST_ZONES = 50
-_LIBRARY_ITERATIONS = 8
-# Points in the same cell of this many degrees, about 100 m, are fitted as one weighted point.
-_POOLING_CELL = 0.001
-
 
 class Zones:
     """Zone numbers in ascending order, and a row of ``(latitude, longitude)`` for each."""
@@ -78,53 +67,21 @@ class Zones:
         }
         return rows.withColumn("_nearest", nearest).withColumns(outcome).drop("_nearest")
 
+    def members(self, sales: DataFrame) -> DataFrame:
+        """Per zone with sales: ``n_sales``, their squared distances as ``cost``, and their mean."""
+        return (
+            self.assign_with_distance(sales.where(is_located()))
+            .groupBy("geo_cluster")
+            .agg(
+                F.count("*").alias("n_sales"),
+                F.sum("sq_distance").alias("cost"),
+                F.array(F.avg("latitude"), F.avg("longitude")).alias("mean"),
+            )
+        )
+
     def describe(self, sales: DataFrame) -> DataFrame:
-        """The centres that have sales, with ``n_sales`` and ``cost``, their squared distances."""
-        members = _members(self, sales).select("geo_cluster", "n_sales", "cost")
-        return F.broadcast(self.table()).join(members, "geo_cluster")
-
-
-def fit_zones(sales: DataFrame, settings: ZoneSettings = ZoneSettings()) -> Zones:
-    """Cluster the located sales. With too few of them, fewer zones are fitted, with a warning.
-
-    Spark ML seeds the centres and does the first iterations on pooled points, whose number is
-    bounded by the map and not by the table. It cannot stop by cost, so the last iterations are
-    aggregations over the sales themselves, until moving the centres no longer pays.
-    """
-    if settings.zones > MAX_ZONES:
-        raise ValueError(f"More than {MAX_ZONES} zone centres")
-    spark = sales.sparkSession
-    located = sales.select("latitude", "longitude").where(is_located())
-    points, n_points, n_sales = _pooled(located, _POOLING_CELL)
-    k = zone_count(n_sales, settings.zones)
-    if n_points < min(n_sales, 2 * k):
-        points, n_points, _ = _pooled(located, None)
-    if n_points <= k:
-        centres = sorted(points.select("latitude", "longitude").collect())
-        return Zones(spark, np.arange(len(centres)), centres)
-
-    iterations = min(_LIBRARY_ITERATIONS, settings.max_iterations)
-    vectors = spread_for_training(points, ["latitude", "longitude"], n_points).select(
-        array_to_vector(F.array("latitude", "longitude")).alias("features"), "weight"
-    )
-    model = KMeans(k=k, seed=settings.seed, maxIter=iterations, weightCol="weight").fit(vectors)
-    centres = model.clusterCenters()
-    zones = Zones(spark, np.arange(len(centres)), centres)
-    for _ in range(settings.max_iterations - iterations):
-        moved, gain = _recentred(zones, located)
-        if gain <= settings.settled_gain:
-            break
-        zones = moved
-    return zones
-
-
-def zone_count(n_points: int, wanted: int) -> int:
-    """The number of zones that ``n_points`` located sales can support."""
-    supported = max(_FEWEST_ZONES, n_points // 100)
-    if n_points >= _MIN_POINTS_PER_ZONE * wanted or supported >= wanted:
-        return wanted
-    log.warning("Only %d located sales: fitting %d zones, not %d", n_points, supported, wanted)
-    return supported
+        """The centres that have sales, with ``n_sales`` and ``cost``."""
+        return F.broadcast(self.table()).join(self.members(sales).drop("mean"), "geo_cluster")
 
 
 def report_coverage(sales: DataFrame) -> tuple[int, int]:
@@ -132,39 +89,3 @@ def report_coverage(sales: DataFrame) -> tuple[int, int]:
     n_zoned, n_sales = sales.agg(F.count_if(is_located()), F.count("*")).first()
     log.info("%d of %d sales have a zone", n_zoned, n_sales)
     return n_zoned, n_sales
-
-
-def _pooled(located: DataFrame, cell: float | None) -> tuple[DataFrame, int, int]:
-    """One weighted point per cell, or per distinct place; their number; and their total weight."""
-    keys = [
-        (F.floor(F.col(name) / cell) if cell else F.col(name)).alias(f"_{name}")
-        for name in located.columns
-    ]
-    pooled = located.groupBy(keys).agg(
-        *[F.avg(name).alias(name) for name in located.columns], F.count("*").alias("weight")
-    )
-    points, measured = checkpoint_and_measure(
-        pooled.select(*located.columns, "weight"), points=F.count("*"), sales=F.sum("weight")
-    )
-    return points, measured["points"], measured["sales"] or 0
-
-
-def _members(zones: Zones, sales: DataFrame) -> DataFrame:
-    return (
-        zones.assign_with_distance(sales.where(is_located()))
-        .groupBy("geo_cluster")
-        .agg(
-            F.count("*").alias("n_sales"),
-            F.sum("sq_distance").alias("cost"),
-            F.array(F.avg("latitude"), F.avg("longitude")).alias("middle"),
-        )
-    )
-
-
-def _recentred(zones: Zones, located: DataFrame) -> tuple[Zones, float]:
-    """Each centre moved to the mean of its sales, and the share of the cost which that saves."""
-    numbers, sizes, costs, middles = zip(*sorted(_members(zones, located).collect()))
-    moved = Zones(zones.spark, numbers, middles)
-    shifts = moved.centres - zones.centres[np.searchsorted(zones.numbers, moved.numbers)]
-    saving = np.dot(sizes, (shifts**2).sum(axis=1))
-    return moved, saving / sum(costs) if sum(costs) else 0.0

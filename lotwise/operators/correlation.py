@@ -17,8 +17,8 @@ _MOMENTS_SCHEMA = """
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``pearson`` for each two of ``columns``, with ``column_a`` before ``column_b`` by name.
 
-    Two columns are compared over the rows where both are finite. The result is null if either is
-    constant over those rows.
+    Two columns are compared over the ``n_pairs`` rows where both are finite. The result is null if
+    either is constant over those rows.
 
     Each task reduces its rows to one set of moments per two columns by matrix products, which is
     several times faster than hundreds of SQL aggregates. Only those moments are shuffled.
@@ -40,7 +40,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
                          * sqrt(sum(squares_b + n * gap_b * gap_b))),
               NULL) AS pearson"""
     )
-    return moments.withColumns(gaps).groupBy("column_a", "column_b").agg(pearson)
+    pairs = moments.withColumns(gaps).groupBy("column_a", "column_b")
+    return pairs.agg(F.expr("bigint(sum(n)) AS n_pairs"), pearson)
 
 
 def _task_moments(names: list[str]) -> Callable[[Iterator], Iterator]:

@@ -1,9 +1,7 @@
 """Joining a table of per-key values to a large, skewed table."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +13,8 @@ from lotwise.sources.scratch import checkpoint_and_count, checkpoint_and_measure
 # Once this many of the busiest keys are set apart, no other key holds more than 0.01% of the rows.
 HOT_KEYS = 10_000
 
+_RIGHT = "_right_"
+
 
 def size_in_bytes(table: DataFrame) -> Column:
     """An aggregate that estimates the memory taken by rows of numbers, text and number arrays."""
@@ -55,33 +55,55 @@ class Lookup:
         shuffled. Of a larger one, only the entries of keys that would overload a task are copied,
         and the rows of all other keys are joined by a shuffle.
         """
-
-        def join(left: DataFrame, right: DataFrame, kind: str) -> DataFrame:
-            return join_on(left, right, keys, kind, match_nulls)
-
         spark = rows.sparkSession
         if self.size <= max_broadcast_bytes(spark):
-            return join(rows, F.broadcast(self.table), how)
+            return _broadcast_join(rows, self.table, keys, how, match_nulls)
 
         sizes = rows.groupBy(*keys).count()
         busiest = sizes.where(F.col("count") > max_task_rows(spark)).orderBy(F.desc("count"))
         hot_keys, n_hot = checkpoint_and_count(busiest.limit(HOT_KEYS).select(*keys))
         if not n_hot:
-            return join(rows, self.table, how)
+            return join_on(rows, self.table, keys, how, match_nulls)
 
-        hot_keys = F.broadcast(hot_keys)
-        hot_rows = join_on(rows, hot_keys, keys, "left_semi", match_nulls=True)
-        other_rows = join_on(rows, hot_keys, keys, "left_anti", match_nulls=True)
-        hot_entries = F.broadcast(join(self.table, hot_keys, "left_semi"))
-        return join(hot_rows, hot_entries, how).unionByName(join(other_rows, self.table, how))
+        hot_entries = _broadcast_join(self.table, hot_keys, keys, "left_semi", match_nulls=True)
+        hot_rows = _broadcast_join(rows, hot_keys, keys, "left_semi", match_nulls=True)
+        other_rows = _broadcast_join(rows, hot_keys, keys, "left_anti", match_nulls=True)
+        return _broadcast_join(hot_rows, hot_entries, keys, how, match_nulls).unionByName(
+            join_on(other_rows, self.table, keys, how, match_nulls)
+        )
 
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool = False
 ) -> DataFrame:
     """An equi-join that keeps the left side's columns in place, and can pair null with null."""
-    renamed = {key: f"_right_{key}" for key in keys}
     equals = "<=>" if match_nulls else "="
-    conditions = [F.expr(f"`{key}` {equals} `{other}`") for key, other in renamed.items()]
-    joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, conditions), how)
+    return _join(left, right, keys, how, [f"`{key}` {equals} `{_RIGHT}{key}`" for key in keys])
+
+
+def _broadcast_join(
+    rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
+) -> DataFrame:
+    """Like :func:`join_on`, for a right side whose size has been checked.
+
+    Spark probes a broadcast table about four times faster by one number than by text or by several
+    keys. So rows are paired by a hash of their keys, and the keys themselves then confirm the pair.
+    """
+    if rows.select(*keys).dtypes != small.select(*keys).dtypes:
+        return join_on(rows, F.broadcast(small), keys, how, match_nulls)
+    ours, theirs = ([f"`{side}{key}`" for key in keys] for side in ("", _RIGHT))
+    conditions = [f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})"]
+    # Written as two inequalities, because an equality would become a second join key.
+    conditions += [
+        f"(({a} <= {b} AND {a} >= {b}) OR ({match_nulls} AND {a} IS NULL AND {b} IS NULL))"
+        for a, b in zip(ours, theirs)
+    ]
+    return _join(rows, F.broadcast(small), keys, how, conditions)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, conditions: list[str]
+) -> DataFrame:
+    renamed = {key: f"{_RIGHT}{key}" for key in keys}
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*renamed.values())

@@ -172,9 +172,8 @@ def _band_brackets(
 def _split(banded: DataFrame, brackets: Lookup, keys: Sequence[str]) -> DataFrame:
     """Count the values inside ``brackets`` in finer bins, and keep the bins with wanted ranks."""
     limits = brackets.select(*keys, "_band", "_id", "_low", "_high", "_bins")
-    inside = limits.attach(banded, [*keys, "_band"], "inner", match_nulls=True).where(
-        "_value BETWEEN _low AND _high"
-    )
+    in_band = limits.attach(banded, [*keys, "_band"], "inner", match_nulls=True)
+    inside = in_band.where("_value >= _low AND _value <= _high")
     bin_of_value = F.expr("coalesce(floor((_value - _low) / (_high - _low) * _bins), _value)")
     bins = inside.groupBy("_id", bin_of_value.alias("_bin")).agg(*_bin_totals())
     running = F.sum("_size").over(Window.partitionBy("_id").orderBy("_bin"))

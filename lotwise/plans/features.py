@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwise.features.clustering import fit_zones
 from lotwise.features.coordinates import MedianPoint
 from lotwise.features.encodings import ENCODINGS, TargetEncodings
 from lotwise.features.income import INCOME, IncomeProxy, commune_incomes
 from lotwise.features.lookups import FeatureLookups
 from lotwise.features.property_types import TypeClasses
 from lotwise.features.rows import CALENDAR_FEATURES, SIZE_AND_PRICE_FEATURES, with_row_features
-from lotwise.features.zones import fit_zones, report_coverage
+from lotwise.features.zones import report_coverage
 from lotwise.functions.property import is_located
 from lotwise.jobs import modelling
 from lotwise.model.estimates import distinct_requests

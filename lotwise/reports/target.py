@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from lotwise.cleaning.values import with_price_per_m2
-from lotwise.functions.numbers import finite
-from lotwise.functions.statistics import pearson, sample_kurtosis, sample_skewness, sample_std
+from lotwise.functions.statistics import sample_kurtosis, sample_skewness, sample_std
 from lotwise.operators.correlation import correlation_matrix
 from lotwise.operators.histograms import histogram, stack_series
 from lotwise.operators.ordering import top
@@ -86,15 +85,12 @@ def correlations_with_target(
     if TARGET not in rows.columns:
         rows = with_price_per_m2(rows).withColumn(TARGET, F.log1p("prix_m2"))
     names = [name for name in numeric_columns(rows) if name not in (TARGET, *ignore)]
-    numbers = rows.dropna(subset=[TARGET]).select(
-        TARGET, *[finite(F.col(name).cast("double")).alias(name) for name in names]
+    other = F.expr(f"if(column_a = '{TARGET}', column_b, column_a) AS column_name")
+    defined = (
+        correlation_matrix(rows.dropna(subset=[TARGET]), [*names, TARGET])
+        .where(f"'{TARGET}' IN (column_a, column_b) AND pearson IS NOT NULL")
+        .select(other, "n_pairs", "pearson")
     )
-    measured = [
-        F.struct(F.count(name).alias("n_pairs"), pearson(name, TARGET).alias("pearson")).alias(name)
-        for name in names
-    ]
-    listed = numbers.agg(*measured).unpivot([], None, "column_name", "figures")
-    defined = listed.select("column_name", "figures.*").dropna()
     # Rounded, so that a column and a shifted copy of it tie instead of differing by noise.
     ranked = top(defined, [F.round(F.abs("pearson"), 10).desc(), "column_name"], size)
     return ranked.select(*defined.columns, "rank_no")
@@ -104,4 +100,4 @@ def input_correlations(features: DataFrame) -> DataFrame:
     """The correlation of each two model inputs, and of each with the target."""
     columns = (*MODEL_INPUTS, TARGET)
     require_columns(features, columns, "correlating model inputs")
-    return correlation_matrix(features, columns)
+    return correlation_matrix(features, columns).drop("n_pairs")

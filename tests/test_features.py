@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.cleaning.values import priced_sales
+from lotwise.features.clustering import fit_zones, zone_count
 from lotwise.features.coordinates import MedianPoint
 from lotwise.features.encodings import Encoding, TargetEncodings
 from lotwise.features.income import INCOME, IncomeProxy, commune_incomes
 from lotwise.features.lookups import FeatureLookups
 from lotwise.features.property_types import TypeClasses
 from lotwise.features.rows import with_row_features
-from lotwise.features.zones import Zones, fit_zones, report_coverage, zone_count
+from lotwise.features.zones import Zones, report_coverage
 from lotwise.jobs import modelling
 from lotwise.schema import MODEL_INPUTS, TARGET, MissingColumnsError
 from lotwise.settings import ZoneSettings

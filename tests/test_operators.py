@@ -39,6 +39,19 @@ def test_lookup_joins_hot_rare_unknown_and_null_keys(
     assert_same_rows(joined, [row for row in expected if how == "left" or row[1]])
 
 
+def test_keys_that_only_hash_alike_do_not_match(spark):
+    # The hash skips nulls, so these two keys collide.
+    rows = literal_table(spark, [("x", None), (None, "x")], "a string, b string")
+    table = Lookup.of(rows.where("a = 'x'").withColumn("value", F.lit(1)))
+    joined = table.attach(rows, ["a", "b"], match_nulls=True)
+    assert_same_rows(joined, [("x", None, 1), (None, "x", None)])
+
+
+def test_keys_of_different_integer_types_match(spark):
+    table = Lookup.of(spark.range(3).withColumn("value", F.col("id") * 10))
+    assert table.attach(literal_table(spark, [(2,)], "id int"), ["id"]).collect() == [(2, 20)]
+
+
 def test_a_lookup_is_broadcast_only_within_its_byte_limit(spark):
     rows = spark.range(100)
     short, long = (Lookup.of(rows.withColumn("text", F.lit("x" * size))) for size in (1, 1_000))
