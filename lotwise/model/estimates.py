@@ -77,8 +77,7 @@ def estimate(tidied: DataFrame, model: PriceModel) -> DataFrame:
     own_income = F.when(F.col("income_source") == "commune", F.col(INCOME))
     return model.predict(tidied.where("valid")).select(
         "request_id",
-        F.bround("y_pred").alias("prix_m2_estime"),
-        F.bround(F.col("y_pred") * F.col("surface_reelle_bati")).alias("prix_total_estime"),
+        *_prices(),
         F.bround(own_income).alias("revenu_median_commune_estime"),
         "geo_cluster",
         F.bround("code_departement_te", 3).alias("code_departement_te"),
@@ -87,11 +86,8 @@ def estimate(tidied: DataFrame, model: PriceModel) -> DataFrame:
 
 def answer(tidied: DataFrame, model: PriceModel) -> DataFrame:
     """One row per request, with the ``status`` ``estimated``, or ``rejected`` and no prices."""
-    estimated = estimate(tidied, model).selectExpr(
-        "request_id", "'estimated' AS status", "prix_m2_estime", "prix_total_estime"
-    )
-    rejected = tidied.where("NOT valid").selectExpr("request_id", "'rejected' AS status")
-    return estimated.unionByName(rejected, allowMissingColumns=True)
+    status = F.expr("if(valid, 'estimated', 'rejected') AS status")
+    return model.predict(tidied).select("request_id", status, *_prices())
 
 
 def estimate_one(home: Property, model: PriceModel) -> DataFrame:
@@ -104,6 +100,14 @@ def estimate_one(home: Property, model: PriceModel) -> DataFrame:
     return estimate(tidied, model).drop("request_id")
 
 
+def _prices() -> list[Column]:
+    price_m2 = F.when(F.col("valid"), F.col("y_pred"))
+    return [
+        F.bround(price_m2).alias("prix_m2_estime"),
+        F.bround(price_m2 * F.col("surface_reelle_bati")).alias("prix_total_estime"),
+    ]
+
+
 def _problem() -> Column:
     return F.expr(
         """CASE WHEN type_local IS NULL THEN 'no type'

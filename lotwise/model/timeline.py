@@ -30,6 +30,11 @@ def share_of(n_sales: int, share: float) -> int:
     return math.floor(Fraction(str(share)) * n_sales)
 
 
+def _day(date: datetime.date) -> Column:
+    """A date literal. ``lit`` cannot pass the mistyped years before 1000 that raw data may hold."""
+    return F.expr(f"DATE '{date.isoformat()}'")
+
+
 def _time_order() -> list[Column]:
     return [F.asc("date_mutation"), F.asc_nulls_last("id_mutation")]
 
@@ -45,11 +50,11 @@ class Cut:
         """Whether a sale is at or before the cut."""
         if self.date is None:
             return F.lit(False)
-        date, sale_id = F.col("date_mutation"), F.col("id_mutation")
+        date, sale_id, last_day = F.col("date_mutation"), F.col("id_mutation"), _day(self.date)
         if self.sale_id is None:
-            return date <= self.date
+            return date <= last_day
         earlier_id = sale_id.isNotNull() & (sale_id <= self.sale_id)
-        return (date < self.date) | ((date == self.date) & earlier_id)
+        return (date < last_day) | ((date == last_day) & earlier_id)
 
 
 @dataclass(frozen=True)
@@ -93,7 +98,7 @@ class Timeline:
             for position, day in day_of.items()
         }
         on_chosen_days = self.sales.select("date_mutation", "id_mutation").where(
-            F.col("date_mutation").isin([self.days[day] for day in chosen])
+            F.col("date_mutation").isin([_day(self.days[day]) for day in chosen])
         )
         numbered = with_position(on_chosen_days, _time_order(), "place", chosen_ends[chosen[-1]])
         found = numbered.where(F.col("place").isin(list(position_of))).collect()

@@ -37,8 +37,8 @@ def summarise(
 ) -> DataFrame:
     """Per group: ``n``, ``mean``, sample ``std``, ``min``, ``max`` and the named exact quantiles.
 
-    Null values are ignored, and a null key is a group like any other. Without keys there is always
-    exactly one row.
+    Null and NaN values are ignored, and a null key is a group like any other. Without keys there is
+    always exactly one row.
     """
     found = order_statistics(rows, keys, value, list(quantiles.values()))
     named = [F.expr(f"quantiles[{index}]").alias(name) for index, name in enumerate(quantiles)]
@@ -86,7 +86,7 @@ def _values(rows: DataFrame, keys: Sequence[str], value: Column | str, weight: C
     projected = rows.select(
         *keys, as_column(value).cast("double").alias("_value"), weight.alias("_weight")
     )
-    return projected.where("_value IS NOT NULL")
+    return projected.where("_value IS NOT NULL AND NOT isnan(_value)")
 
 
 def _positions(probabilities: Sequence[float]) -> str:

@@ -12,6 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.sources import files
 
+# A backlog is worked off in batches of this size, which bounds what a restart has to repeat.
+_BATCH_BYTES_PER_CORE = 2**30
+
 
 def arriving_files(
     spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None
@@ -20,6 +23,9 @@ def arriving_files(
     reader = spark.readStream.schema(schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     if files.is_file(spark, path):
         # The file source takes only folders and globs, so name the file by a glob.
         folder, slash, name = path.rpartition("/")

@@ -8,7 +8,7 @@ from lotwise.operators import sketches
 from lotwise.operators.limits import TASK_ROWS_SETTING
 from lotwise.operators.quantiles import summarise, weighted_median
 from lotwise.sources.literals import literal_table
-from tests.builders import physical_plan, session_settings
+from tests.builders import INF, NAN, physical_plan, session_settings
 from tests.comparison import assert_same_rows
 
 QUANTILES = {"q0": 0.0, "q1": 0.01, "q25": 0.25, "q50": 0.5, "q975": 0.975, "q100": 1.0}
@@ -16,7 +16,7 @@ QUANTILES = {"q0": 0.0, "q1": 0.01, "q25": 0.25, "q50": 0.5, "q975": 0.975, "q10
 
 def assert_equals_numpy(spark, groups):
     values = [(key, float(value)) for key, group in groups.items() for value in group]
-    rows = literal_table(spark, [*values, ("only nulls", None)], "key string, value double")
+    rows = literal_table(spark, [*values, ("no", None), ("no", NAN)], "key string, value double")
     expected = [
         (key, len(group), *map(float, np.quantile(group, list(QUANTILES.values()))))
         for key, group in groups.items()
@@ -53,6 +53,12 @@ def test_moments_come_with_the_quantiles(spark, either_plan):
     assert list(found.first()) == pytest.approx([500, *moments], rel=1e-12)
 
 
+def test_infinite_values_are_ranked_at_the_ends(spark, either_plan):
+    rows = literal_table(spark, zip([INF, INF, -INF, *range(10)]), "x double")
+    found = summarise(rows, [], "x", {"median": 0.5, "top": 1.0}).first()
+    assert (found.min, found.median, found.top) == (-INF, 5.0, INF)
+
+
 def test_a_table_without_values_still_gives_one_row(spark, either_plan):
     rows = literal_table(spark, [(None,)] * 20, "x double")
     assert summarise(rows, [], "x", {"median": 0.5}).collect() == [(0, *[None] * 5)]

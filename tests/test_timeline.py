@@ -45,6 +45,11 @@ def test_folds_expand_and_their_tests_end_at_the_last_sale(table, in_order, eith
         assert ids(test) == ids(in_order[fold.n_train : fold.n_train + 6])
 
 
+def test_a_cut_can_fall_on_a_mistyped_year(spark):
+    earlier, later = Timeline(sales(spark, {}, {"date_mutation": day("0202-05-10")})).split(0.5)
+    assert (ids(earlier), ids(later)) == ({"sale-00002"}, {"sale-00001"})
+
+
 def test_too_few_sales_make_no_folds(spark):
     assert fold_layout(sales(spark, *[{}] * 5)).isEmpty()
 
