@@ -39,20 +39,25 @@ class Cleaning:
         trimmed = trim(self.plausible, self.bounds)
         return first_lots(trimmed) if self._has_sale_ids else trimmed
 
-    def funnel(self) -> DataFrame:
-        """The lots before and after each step, all counted in one scan."""
+    def funnel(self, n_sales: int | None = None) -> DataFrame:
+        """The lots before and after each step, all counted in one scan.
+
+        Passing ``n_sales``, the size of the clean table, saves the shuffle that counts the sales.
+        """
         filters = [*requirements(self.lots, self.rules), "trim"]
         screened = with_verdict(self.lots, self.rules).withColumn("prix_m2", price_per_m2())
         outcomes = with_trim_outcome(screened, self.bounds).withColumn(
             "verdict", F.expr(f"if(verdict = '{KEPT}' AND NOT within_bounds, 'trim', verdict)")
         )
         removed = {step: f"sum(if(verdict = '{step}', count, 0))" for step in filters}
+        groups = outcomes.groupBy("verdict").count()
         if self._has_sale_ids:
-            sale = F.expr(f"if(verdict = '{KEPT}', id_mutation, NULL)")
-            groups = outcomes.groupBy("verdict", sale).count()
-            removed["dedupe"] = f"sum(if(verdict = '{KEPT}', count - 1, 0))"
-        else:
-            groups = outcomes.groupBy("verdict").count()
+            kept = f"verdict = '{KEPT}'"
+            if n_sales is None:
+                sale = F.expr(f"if({kept}, id_mutation, NULL)")
+                groups = outcomes.groupBy("verdict", sale).count()
+            remaining = f"count_if({kept})" if n_sales is None else n_sales
+            removed["dedupe"] = f"sum(if({kept}, count, 0)) - {remaining}"
 
         totals = groups.agg(
             F.expr("coalesce(sum(count), 0) AS n_lots"),

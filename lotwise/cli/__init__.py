@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from lotwise.cli.arguments import build_parser
 from lotwise.jobs.stages import StageFailedError
-from lotwise.session import build_session
+from lotwise.runtime.session import build_session
 from lotwise.sources.yearly_files import NoYearLoadedError
 
 log = logging.getLogger("lotwise")

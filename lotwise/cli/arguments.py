@@ -89,6 +89,8 @@ def _add_reading_commands(add: Callable[..., ArgumentParser]) -> None:
     explore.add_argument("--years", type=int, nargs="+")
     show = add(commands.show, "show or export a stored table")
     show.add_argument("table", help="such as clean, rejected_lots or diagnosis/checklist")
+    report = add(commands.report, "print a JSON report")
+    report.add_argument("name", help="such as cleaning_funnel, cross_validation or evaluation")
     sql = add(commands.sql, "run Spark SQL over the views raw, clean and features")
     sql.add_argument("statement")
     query = add(commands.query, "run a ready-made query over a folder of Parquet tables")

@@ -1,5 +1,6 @@
 """What each command does. One that returns a DataFrame has it shown, or written to ``--output``."""
 
+import json
 from argparse import Namespace
 from dataclasses import fields, replace
 
@@ -137,6 +138,11 @@ def show(spark: SparkSession, args: Namespace) -> DataFrame:
     return main_tables.get(args.table, warehouse.table(args.table)).read()
 
 
+def report(spark: SparkSession, args: Namespace) -> None:
+    document = Warehouse(spark, args.warehouse).report(args.name)
+    print(json.dumps(document.read(), indent=2, ensure_ascii=False))
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return Warehouse(spark, args.warehouse).sql(args.statement)
 

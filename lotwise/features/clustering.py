@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from lotwise.features.zones import MAX_ZONES, Zones
 from lotwise.functions.property import is_located
 from lotwise.operators.spread import spread_for_training
+from lotwise.runtime.scratch import checkpoint_and_measure
 from lotwise.settings import ZoneSettings
-from lotwise.sources.scratch import checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 

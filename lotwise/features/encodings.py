@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.lookup import Lookup, size_in_bytes
+from lotwise.runtime.scratch import checkpoint_and_measure
 from lotwise.schema import TARGET
-from lotwise.sources.scratch import checkpoint_and_measure
 
 
 @dataclass(frozen=True)

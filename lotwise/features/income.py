@@ -10,7 +10,7 @@ from lotwise.functions.numbers import clamp
 from lotwise.operators.lookup import Lookup
 from lotwise.operators.quantiles import summarise, weighted_median
 from lotwise.operators.sketches import summarise_roughly
-from lotwise.sources.scratch import checkpoint
+from lotwise.runtime.scratch import checkpoint
 
 INCOME = "revenu_median_commune"
 

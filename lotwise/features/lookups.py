@@ -14,8 +14,8 @@ from lotwise.features.property_types import TypeClasses
 from lotwise.features.rows import with_row_features
 from lotwise.features.zones import Zones
 from lotwise.operators.lookup import Lookup
+from lotwise.runtime.session import concurrently
 from lotwise.schema import require_columns
-from lotwise.session import concurrently
 from lotwise.settings import ZoneSettings
 from lotwise.sources.bundle import Bundle, require_part
 

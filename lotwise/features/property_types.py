@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators.lookup import Lookup
 from lotwise.operators.ordering import with_position
-from lotwise.sources.scratch import checkpoint_and_count
+from lotwise.runtime.scratch import checkpoint_and_count
 
 
 @dataclass(frozen=True)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from lotwise.cleaning.chain import Cleaning
 from lotwise.cleaning.releases import compare_sales
 from lotwise.cleaning.screening import rejected_lots
-from lotwise.session import concurrently
+from lotwise.runtime.scratch import stage
 from lotwise.settings import CleaningRules
-from lotwise.sources.scratch import stage
 from lotwise.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,11 +26,8 @@ def clean(
 ) -> None:
     """Write the clean table, and report the lots before and after each step."""
     cleaning = Cleaning(lots.drop("published_at"), rules, exact)
-    _, steps = concurrently(
-        warehouse.spark,
-        lambda: warehouse.clean.replace(cleaning.sales()),
-        lambda: cleaning.funnel().collect(),
-    )
+    warehouse.clean.replace(cleaning.sales())
+    steps = cleaning.funnel(warehouse.clean.read().count()).collect()
     for step in steps:
         log.info("Cleaning step %-10s %d -> %d lots", step.step, step.n_before, step.n_after)
     warehouse.report(FUNNEL_REPORT).publish({"steps": [step.asDict() for step in steps]})

@@ -13,11 +13,11 @@ from lotwise.model.importance import input_importance
 from lotwise.model.price_model import PriceModel
 from lotwise.reports import dashboard, distributions, errors, market, profile, target
 from lotwise.reports.checklist import quality_checklist
+from lotwise.runtime.literals import literal_table
+from lotwise.runtime.scratch import stage
+from lotwise.runtime.session import concurrently
 from lotwise.schema import MODEL_INPUTS, TARGET
-from lotwise.session import concurrently
 from lotwise.sources.bundle import Bundle
-from lotwise.sources.literals import literal_table
-from lotwise.sources.scratch import stage
 from lotwise.sources.stored_table import StoredTable
 from lotwise.sources.tables import Table, best_stage
 from lotwise.warehouse import Warehouse
@@ -143,6 +143,7 @@ def _model_sections(
         of_scored("overall_errors", errors.overall_errors),
         of_scored("residual_histograms", errors.residual_histograms),
         of_scored("residual_spread", errors.residual_spread),
+        of_scored("residual_scatter", errors.scatter_grids),
         of_scored("errors_by_segment", errors.errors_by_segment),
         of_scored("department_bias", errors.department_bias),
         of_scored("errors_by_price_band", errors.errors_by_price_band),

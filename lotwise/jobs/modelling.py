@@ -17,9 +17,9 @@ from lotwise.model.price_model import PriceModel
 from lotwise.model.timeline import DEFAULT_FOLDS
 from lotwise.model.tuning import rank_candidates
 from lotwise.reports.performance import fold_report, holdout_report
-from lotwise.session import concurrently
+from lotwise.runtime.scratch import stage
+from lotwise.runtime.session import concurrently
 from lotwise.settings import BoostingSettings, ZoneSettings
-from lotwise.sources.scratch import stage
 from lotwise.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -6,9 +6,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from lotwise.cleaning.releases import as_first_release
-from lotwise.operators.increments import append_unseen
-from lotwise.session import concurrently
+from lotwise.runtime.session import concurrently
 from lotwise.settings import DEFAULT_YEARS
+from lotwise.sources.increments import append_unseen
 from lotwise.sources.yearly_files import NoYearLoadedError, YearlyFiles
 from lotwise.warehouse import Warehouse
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 
 from lotwise.jobs import clean, modelling, raw
 from lotwise.model.timeline import DEFAULT_FOLDS, TRAINING_SHARE, share_of
+from lotwise.runtime.literals import literal_table
 from lotwise.settings import DEFAULT_YEARS, BoostingSettings, CleaningRules
-from lotwise.sources.literals import literal_table
 from lotwise.sources.yearly_files import YearlyFiles
 from lotwise.warehouse import Warehouse
 

@@ -7,7 +7,7 @@ from lotwise.features.encodings import COMMUNE, smoothed_mean
 from lotwise.functions.statistics import error_measures
 from lotwise.model.timeline import DEFAULT_FOLDS, Timeline
 from lotwise.operators.lookup import Lookup
-from lotwise.sources.scratch import checkpoint
+from lotwise.runtime.scratch import checkpoint
 
 
 def with_department_mean(test: DataFrame, training: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.runtime.literals import literal_table
 from lotwise.schema import MODEL_INPUTS, TARGET, require_columns
 from lotwise.settings import BoostingSettings
-from lotwise.sources.literals import literal_table
 
 log = logging.getLogger(__name__)
 

@@ -11,8 +11,8 @@ from lotwise.functions.dates import utc_date
 from lotwise.functions.numbers import finite, finite_or
 from lotwise.functions.property import tidy_code, tidy_department
 from lotwise.model.price_model import PriceModel
+from lotwise.runtime.literals import literal_table
 from lotwise.schema import REQUEST_SCHEMA, require_columns
-from lotwise.sources.literals import literal_table
 
 # A request without coordinates is placed at the middle of the mainland.
 DEFAULT_LATITUDE = 46.5

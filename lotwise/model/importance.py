@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lotwise.model.boosting import GRADIENT_SCALE
 from lotwise.model.price_model import TREES_FOLDER
+from lotwise.runtime.literals import literal_table
 from lotwise.sources.bundle import Bundle, require_part
-from lotwise.sources.literals import literal_table
 
 
 def input_importance(model: Bundle) -> DataFrame:

@@ -11,8 +11,8 @@ from lotwise.features.lookups import FeatureLookups
 from lotwise.model.boosting import FEATURES, PREDICTION, Boosting, boost, with_feature_vector
 from lotwise.model.timeline import TRAINING_SHARE, Timeline
 from lotwise.operators.spread import spread_for_training
+from lotwise.runtime.session import concurrently
 from lotwise.schema import MODEL_INPUTS, TARGET
-from lotwise.session import concurrently
 from lotwise.settings import BoostingSettings, ZoneSettings
 from lotwise.sources.bundle import Bundle, require_part
 

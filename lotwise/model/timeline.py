@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.ordering import with_position
+from lotwise.runtime.literals import literal_table
 from lotwise.schema import require_columns
-from lotwise.sources.literals import literal_table
 
 # The share of sales that trains the served model, and the share that precedes the hold-out.
 TRAINING_SHARE = 0.9

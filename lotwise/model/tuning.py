@@ -11,8 +11,8 @@ from lotwise.model.timeline import DEFAULT_FOLDS
 from lotwise.model.validation import score_candidates
 from lotwise.operators.ordering import top
 from lotwise.reports.performance import fold_spread
+from lotwise.runtime.literals import literal_table
 from lotwise.settings import BoostingSettings, ZoneSettings
-from lotwise.sources.literals import literal_table
 
 
 def settings_grid(base: BoostingSettings, **choices: Sequence) -> list[BoostingSettings]:

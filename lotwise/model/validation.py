@@ -15,10 +15,10 @@ from lotwise.model.baselines import with_department_mean
 from lotwise.model.price_model import PriceModel, TrainingSet
 from lotwise.model.timeline import BEFORE_HOLDOUT_SHARE, DEFAULT_FOLDS, Fold, Timeline
 from lotwise.reports.errors import MIN_SEGMENT_ROWS
-from lotwise.session import concurrently
+from lotwise.runtime.literals import literal_table
+from lotwise.runtime.scratch import checkpoint
+from lotwise.runtime.session import concurrently
 from lotwise.settings import BoostingSettings, ZoneSettings
-from lotwise.sources.literals import literal_table
-from lotwise.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -18,6 +18,12 @@ def stack_series(
     return stacked.where("value IS NOT NULL")
 
 
+def bin_number(value: Column | str, low: Column, high: Column, bins: Column) -> Column:
+    """The bin of a value, from 0. Values beyond the scale count at its ends."""
+    position = F.floor(bins * (clamp(value, low, high) - low) / (high - low)).cast("int")
+    return F.when(high > low, F.least(position, bins - 1)).otherwise(0)
+
+
 def value_ranges(values: DataFrame, key: str, bins: Column | int) -> DataFrame:
     """Scales for :func:`histogram` that span each key's values."""
     spans = values.groupBy(key).agg(F.min("value").alias("low"), F.max("value").alias("high"))
@@ -29,19 +35,14 @@ def histogram(
 ) -> DataFrame:
     """Count ``value`` in the bins of its key's scale, separately for each ``split_by`` group.
 
-    ``scales`` has one row per key with ``low``, ``high`` and ``bins``. Values beyond a scale count
-    at its ends, and the last bin includes ``high``. Each result row has its scale's columns, and
-    ``bin`` (from 0), ``bin_start`` and ``n``.
+    ``scales`` has one row per key with ``low``, ``high`` and ``bins``. The last bin includes
+    ``high``. Each result row has its scale's columns, and ``bin``, ``bin_start`` and ``n``.
     """
     scale = Lookup.of(scales)
-    scaled = scale.attach(values, [key], "inner").withColumn(
-        "value", clamp("value", F.col("low"), F.col("high"))
-    )
-    bin_of_value = F.expr(
-        "if(high > low, least(int(floor(bins * (value - low) / (high - low))), bins - 1), 0)"
-    )
+    bin_of_value = bin_number("value", F.col("low"), F.col("high"), F.col("bins"))
     counts = (
-        scaled.groupBy(key, *split_by, bin_of_value.alias("bin"))
+        scale.attach(values, [key], "inner")
+        .groupBy(key, *split_by, bin_of_value.alias("bin"))
         .count()
         .groupBy(key, *split_by)
         .agg(F.expr("map_from_entries(collect_list(struct(bin, count))) AS _counts"))

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from lotwise.operators.limits import max_broadcast_bytes, max_task_rows
-from lotwise.sources.scratch import checkpoint_and_count, checkpoint_and_measure
+from lotwise.runtime.limits import max_broadcast_bytes, max_task_rows
+from lotwise.runtime.scratch import checkpoint_and_count, checkpoint_and_measure
 
 # Once this many of the busiest keys are set apart, no other key holds more than 0.01% of the rows.
 HOT_KEYS = 10_000

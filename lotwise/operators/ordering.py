@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.operators.limits import max_task_rows
 from lotwise.operators.lookup import Lookup
-from lotwise.sources.scratch import checkpoint_and_count, stage
+from lotwise.runtime.limits import max_task_rows
+from lotwise.runtime.scratch import checkpoint_and_count, stage
 
 Order = Sequence[Column | str]
 

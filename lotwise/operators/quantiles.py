@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import as_column
-from lotwise.operators.limits import fits_one_task, max_task_rows
 from lotwise.operators.lookup import Lookup, size_in_bytes
-from lotwise.sources.scratch import checkpoint_and_measure
+from lotwise.runtime.limits import fits_one_task, max_task_rows
+from lotwise.runtime.scratch import checkpoint_and_measure
 
 MOMENTS = ("n", "mean", "std", "min", "max")
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lotwise.sources.scratch import checkpoint
+from lotwise.runtime.scratch import checkpoint
 
 # Iterative fits run hundreds of short stages: below this a task costs more than it computes.
 _MIN_TASK_ROWS = 20_000

@@ -47,6 +47,11 @@ def residual_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.residual_spread(_scored(spark, data_dir))
 
 
+def residual_scatter_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate against truth, and residual against estimate, counted in 50 by 50 cells."""
+    return errors.scatter_grids(_scored(spark, data_dir))
+
+
 def fold_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors per backtest fold with their mean and spread, by way of the published JSON report."""
     report = performance.fold_report(performance.errors_by_fold(_scored(spark, data_dir)))

@@ -71,6 +71,24 @@ RESIDUAL_SPREAD = f"""
            CASE WHEN count(*) >= 3 THEN if(min(e) < max(e), skewness(e), 0) END AS residual_skew
     FROM {SCORED}"""
 
+RESIDUAL_SCATTER_GRIDS = f"""
+    WITH points AS (SELECT *, (SELECT s FROM ({RESIDUAL_SPREAD}) s) AS limits FROM {SCORED}),
+    plots(plot, x, y, width, bottom, height) AS (
+        SELECT 'estimate_by_truth', t, p, limits.pooled_p99, 0, limits.pooled_p99 FROM points
+        UNION ALL
+        SELECT 'residual_by_estimate', p, e, limits.pred_p99, limits.residual_p01,
+               limits.residual_p99 - limits.residual_p01
+        FROM points)
+    SELECT *, count(*) AS n
+    FROM (SELECT plot,
+                 if(width > 0, greatest(least(floor(50 * x / width), 49), 0), 0)::INT AS x_bin,
+                 x_bin * width / 50 AS x_start,
+                 if(height > 0, greatest(least(floor(50 * (y - bottom) / height), 49), 0), 0)::INT
+                     AS y_bin,
+                 bottom + y_bin * height / 50 AS y_start
+          FROM plots)
+    GROUP BY ALL"""
+
 FOLD_METRICS_SUMMARY = f"""
     SELECT *, avg(rmse) OVER () AS rmse_mean, stddev_pop(rmse) OVER () AS rmse_std,
            avg(r2) OVER () AS r2_mean, stddev_pop(r2) OVER () AS r2_std,

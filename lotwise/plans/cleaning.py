@@ -12,8 +12,8 @@ from lotwise.functions.dates import utc_date
 from lotwise.jobs import clean, raw
 from lotwise.plans import tables
 from lotwise.reports.market import prices_by_department_and_type
+from lotwise.runtime.scratch import stage
 from lotwise.sources.csv_lines import FileLayouts
-from lotwise.sources.scratch import stage
 from lotwise.warehouse import Warehouse
 
 _LOT_FIGURES = (

@@ -11,7 +11,7 @@ from lotwise.operators.lookup import Lookup
 from lotwise.plans import tables
 from lotwise.plans.modelling import trained_warehouse
 from lotwise.reports import inventory
-from lotwise.session import concurrently
+from lotwise.runtime.session import concurrently
 from lotwise.streaming import figures, lots, requests
 from lotwise.streaming.runner import arriving_files
 from lotwise.warehouse import Warehouse

@@ -12,7 +12,7 @@ from lotwise.operators.lookup import join_on
 from lotwise.operators.ordering import top_lists
 from lotwise.operators.quantiles import summarise
 from lotwise.reports.market import median_prices
-from lotwise.sources.scratch import checkpoint
+from lotwise.runtime.scratch import checkpoint
 
 
 @dataclass(frozen=True)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from lotwise.functions.numbers import clamp, finite, is_finite, is_positive
 from lotwise.functions.property import PRICE_BANDS, price_band_number
 from lotwise.functions.statistics import error_measures, sample_skewness
-from lotwise.operators.histograms import histogram, stack_series
+from lotwise.operators.histograms import bin_number, histogram, stack_series
 from lotwise.operators.ordering import top, top_lists, with_position
 from lotwise.operators.quantiles import summarise
-from lotwise.sources.literals import literal_table
-from lotwise.sources.scratch import checkpoint, checkpoint_and_count
+from lotwise.runtime.literals import literal_table
+from lotwise.runtime.scratch import checkpoint, checkpoint_and_count
 
 # Segments with fewer rows than these are too noisy to list, to rank, and to rank by bias.
 MIN_SEGMENT_ROWS = 50
@@ -156,6 +156,34 @@ def residual_spread(scored: DataFrame) -> DataFrame:
     )
 
 
+def scatter_grids(scored: DataFrame, bins: int = 50) -> DataFrame:
+    """Estimate against truth, and residual against estimate, as counts in a grid of cells.
+
+    A scatter plot of all sales would be solid ink. The axes are those of :func:`residual_spread`,
+    points beyond them count in the outermost cells, and empty cells are left out.
+    """
+    limits = residual_spread(scored).fillna(0.0).first()
+
+    def axis(name: str, value: str, low: float, high: float) -> list[Column]:
+        number = bin_number(value, F.lit(low), F.lit(high), F.lit(bins))
+        start = low + number * (high - low) / bins
+        return [number.alias(f"{name}_bin"), start.alias(f"{name}_start")]
+
+    plots = {
+        "estimate_by_truth": (
+            *axis("x", "y_true", 0.0, limits.pooled_p99),
+            *axis("y", "y_pred", 0.0, limits.pooled_p99),
+        ),
+        "residual_by_estimate": (
+            *axis("x", "y_pred", 0.0, limits.pred_p99),
+            *axis("y", "residual", limits.residual_p01, limits.residual_p99),
+        ),
+    }
+    cells = [F.struct(F.lit(name).alias("plot"), *axes) for name, axes in plots.items()]
+    points = with_residuals(scored).select(F.inline(F.array(*cells)))
+    return points.groupBy(points.columns).agg(F.count("*").alias("n"))
+
+
 def _is_usable() -> Column:
     return is_finite("log_prix_m2_estime") & is_positive("prix_m2_paye")
 

@@ -15,10 +15,10 @@ from lotwise.operators.histograms import stack_series
 from lotwise.operators.ordering import top_lists
 from lotwise.operators.quantiles import summarise
 from lotwise.operators.sketches import summarise_roughly, task_slice
+from lotwise.runtime.literals import literal_table
+from lotwise.runtime.scratch import checkpoint
 from lotwise.schema import RAW_NUMBER_COLUMNS, RAW_TEXT_COLUMNS
 from lotwise.settings import Box
-from lotwise.sources.literals import literal_table
-from lotwise.sources.scratch import checkpoint
 from lotwise.sources.tables import select_present
 
 # The part of the map that coverage checks treat as the mainland.

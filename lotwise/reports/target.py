@@ -14,8 +14,8 @@ from lotwise.operators.correlation import correlation_matrix
 from lotwise.operators.histograms import histogram, stack_series
 from lotwise.operators.ordering import top
 from lotwise.operators.quantiles import order_statistics
+from lotwise.runtime.literals import literal_table
 from lotwise.schema import MODEL_INPUTS, TARGET, require_columns
-from lotwise.sources.literals import literal_table
 
 
 def moments(sales: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.sources import files
+from lotwise.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

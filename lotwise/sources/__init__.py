@@ -1 +1 @@
-"""Reading and writing: CSV files, stored tables, JSON documents and scratch space."""
+"""Reading and writing: CSV files, stored tables, saved models and JSON documents."""

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from lotwise.sources import files
+from lotwise.runtime import files
 from lotwise.sources.documents import Document
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.lookup import Lookup, size_in_bytes
-from lotwise.sources.scratch import checkpoint_and_measure
+from lotwise.runtime.scratch import checkpoint_and_measure
 from lotwise.sources.stored_table import StoredTable
 
 

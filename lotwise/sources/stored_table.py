@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotwise.operators.lookup import Lookup
-from lotwise.sources import files
+from lotwise.runtime import files
+from lotwise.runtime.literals import literal_table
 from lotwise.sources.documents import Document
-from lotwise.sources.literals import literal_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 

@@ -7,7 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.sources import files
+from lotwise.runtime import files
 
 log = logging.getLogger(__name__)
 

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from lotwise.operators.lookup import Lookup
 from lotwise.operators.ordering import close_gaps
-from lotwise.session import concurrently
+from lotwise.runtime import files
+from lotwise.runtime.scratch import stage
+from lotwise.runtime.session import concurrently
 from lotwise.settings import DEFAULT_YEARS
-from lotwise.sources import files
 from lotwise.sources.csv_lines import FileLayouts
-from lotwise.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +86,7 @@ class YearlyFiles:
             return None
         lines = self.spark.read.text(paths).selectExpr(
             f"{year}L AS annee_source",
-            "_metadata.file_path AS file_id",
+            f"concat('{year} ', _metadata.file_path) AS file_id",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
             "value AS line_text",
@@ -101,7 +101,7 @@ class YearlyFiles:
 
 
 def _with_line_ids(lines: DataFrame) -> DataFrame:
-    numbered = close_gaps(lines, ["annee_source", "file_id", "block"], "serial")
+    numbered = close_gaps(lines, ["file_id", "block"], "serial")
     return numbered.withColumn("line_id", F.col("annee_source") * _IDS_PER_YEAR + F.col("serial"))
 
 

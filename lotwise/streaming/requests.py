@@ -10,8 +10,8 @@ from lotwise.features.income import with_commune_income
 from lotwise.features.zones import Zones
 from lotwise.model.estimates import answer, tidy_requests
 from lotwise.model.price_model import PriceModel
-from lotwise.operators.increments import unseen_rows
 from lotwise.operators.lookup import Lookup
+from lotwise.sources.increments import unseen_rows
 from lotwise.streaming.runner import start
 from lotwise.warehouse import Warehouse
 

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lotwise.sources import files
+from lotwise.runtime import files
 
 # A backlog is worked off in batches of this size, which bounds what a restart has to repeat.
 _BATCH_BYTES_PER_CORE = 2**30

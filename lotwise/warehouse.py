@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.cleaning.chain import first_lots
 from lotwise.cleaning.releases import apply_releases
-from lotwise.sources import files
+from lotwise.runtime import files
+from lotwise.runtime.scratch import scratch_root
 from lotwise.sources.bundle import Bundle
 from lotwise.sources.documents import Document
-from lotwise.sources.scratch import scratch_root
 from lotwise.sources.stored_table import StoredTable, UpsertTable
 
 log = logging.getLogger(__name__)

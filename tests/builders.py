@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotwise import schema
+from lotwise.runtime.literals import literal_table
 from lotwise.settings import BoostingSettings
-from lotwise.sources.literals import literal_table
 
 NAN, INF = math.nan, math.inf
 

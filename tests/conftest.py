@@ -4,8 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from lotwise.operators.limits import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
-from lotwise.session import build_session
+from lotwise.runtime.limits import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
+from lotwise.runtime.session import build_session
 from lotwise.warehouse import Warehouse
 from tests.builders import session_settings
 

@@ -5,8 +5,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwise.runtime.literals import literal_table
 from lotwise.schema import LINE_SCHEMA
-from lotwise.sources.literals import literal_table
 from tests import builders
 from tests.builders import INF, NAN, day, instant
 

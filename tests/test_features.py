@@ -15,9 +15,9 @@ from lotwise.features.property_types import TypeClasses
 from lotwise.features.rows import with_row_features
 from lotwise.features.zones import Zones, report_coverage
 from lotwise.jobs import modelling
+from lotwise.runtime.literals import literal_table
 from lotwise.schema import MODEL_INPUTS, TARGET, MissingColumnsError
 from lotwise.settings import ZoneSettings
-from lotwise.sources.literals import literal_table
 from tests.builders import INF, NAN, column, day, market, physical_plan, sales
 from tests.comparison import assert_same_rows
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotwise.functions import dates, numbers, statistics
 from lotwise.functions import property as homes
 from lotwise.functions.nearest import nearest_centre
-from lotwise.sources.literals import literal_table
+from lotwise.runtime.literals import literal_table
 from tests.builders import INF, NAN, column, day, instant, session_settings
 
 

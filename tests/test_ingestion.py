@@ -9,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotwise.jobs import raw
+from lotwise.runtime.literals import literal_table
 from lotwise.schema import RAW_COLUMNS
 from lotwise.sources.csv_lines import MISSING_TOKENS, FileLayouts
-from lotwise.sources.literals import literal_table
 from lotwise.sources.yearly_files import NoYearLoadedError, YearlyFiles
 from tests.builders import column, lots, session_settings
 from tests.comparison import assert_same_rows

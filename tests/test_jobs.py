@@ -100,6 +100,7 @@ def test_the_command_line_goes_from_files_to_an_estimate(spark, files, warehouse
     home = ["--type", "Maison", "--surface", "80", "--rooms", "4", "--department", "11"]
 
     assert "evaluate" in output_of("run", files, "--year", "2022", "--folds", "0", *TINY_MODEL)
+    assert '"n_holdout"' in output_of("report", "evaluation")
     assert "prix_total_estime" in output_of("price", *home)
     assert "prix_total_estime" in output_of("estimate", asked)
     assert "Appartement" not in output_of("explore", "months", "--types", "Maison")

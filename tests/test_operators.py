@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lotwise.operators import lookup
 from lotwise.operators.correlation import correlation_matrix
 from lotwise.operators.histograms import histogram, stack_series, value_ranges
-from lotwise.operators.increments import append_unseen
-from lotwise.operators.limits import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING, fits_one_task
 from lotwise.operators.lookup import Lookup
 from lotwise.operators.ordering import exact_sample, first_per_key, top, with_position
-from lotwise.sources.literals import literal_table
+from lotwise.runtime.limits import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING, fits_one_task
+from lotwise.runtime.literals import literal_table
+from lotwise.sources.increments import append_unseen
 from tests.builders import INF, column, physical_plan, session_settings
 from tests.comparison import assert_same_rows
 

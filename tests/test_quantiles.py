@@ -5,9 +5,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lotwise.operators import sketches
-from lotwise.operators.limits import TASK_ROWS_SETTING
 from lotwise.operators.quantiles import summarise, weighted_median
-from lotwise.sources.literals import literal_table
+from lotwise.runtime.limits import TASK_ROWS_SETTING
+from lotwise.runtime.literals import literal_table
 from tests.builders import INF, NAN, physical_plan, session_settings
 from tests.comparison import assert_same_rows
 

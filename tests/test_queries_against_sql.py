@@ -4,8 +4,8 @@ from importlib import import_module
 
 import pytest
 
-from lotwise.operators.limits import TASK_ROWS_SETTING
 from lotwise.plans.catalogue import ready_made_queries
+from lotwise.runtime.limits import TASK_ROWS_SETTING
 from tests import odd_tables
 from tests.builders import physical_plan, session_settings
 from tests.comparison import assert_matches_sql

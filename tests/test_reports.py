@@ -6,7 +6,7 @@ from lotwise.cleaning.values import priced_sales
 from lotwise.reports import dashboard, distributions, errors, performance, profile
 from lotwise.reports import market as market_reports
 from lotwise.reports.checklist import quality_checklist
-from lotwise.sources.literals import literal_table
+from lotwise.runtime.literals import literal_table
 from tests.builders import INF, NAN, column, day, estimate_log, lots, market, sales
 from tests.comparison import assert_same_rows
 

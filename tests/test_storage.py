@@ -6,10 +6,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lotwise.operators.ordering import first_per_key
+from lotwise.runtime.literals import literal_table
+from lotwise.runtime.scratch import CHECKPOINT_SETTING, scratch_root, stage
 from lotwise.sources import stored_table
 from lotwise.sources.bundle import Bundle
-from lotwise.sources.literals import literal_table
-from lotwise.sources.scratch import CHECKPOINT_SETTING, scratch_root, stage
 from lotwise.sources.stored_table import StoredTable, UpsertTable
 from lotwise.sources.tables import ParquetTable, best_stage, select_present
 from tests.builders import column, physical_plan
