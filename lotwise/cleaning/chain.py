@@ -4,7 +4,7 @@ The order matters. Bounds come from screened lots, repeats included, and a sale
 its first lot that survives the trim. That lot carries the price of the whole sale.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.cleaning.screening import KEPT, plausible_lots, requirements, with_verdict
@@ -44,33 +44,36 @@ class Cleaning:
 
         Passing ``n_sales``, the size of the clean table, saves the shuffle that counts the sales.
         """
-        filters = [*requirements(self.lots, self.rules), "trim"]
         screened = with_verdict(self.lots, self.rules).withColumn("prix_m2", price_per_m2())
         outcomes = with_trim_outcome(screened, self.bounds).withColumn(
             "verdict", F.expr(f"if(verdict = '{KEPT}' AND NOT within_bounds, 'trim', verdict)")
         )
-        removed = {step: f"sum(if(verdict = '{step}', count, 0))" for step in filters}
-        groups = outcomes.groupBy("verdict").count()
-        if self._has_sale_ids:
-            kept = f"verdict = '{KEPT}'"
-            if n_sales is None:
-                sale = F.expr(f"if({kept}, id_mutation, NULL)")
-                groups = outcomes.groupBy("verdict", sale).count()
-            remaining = f"count_if({kept})" if n_sales is None else n_sales
-            removed["dedupe"] = f"sum(if({kept}, count, 0)) - {remaining}"
+        kept = F.col("verdict") == KEPT
+        count_sales = self._has_sale_ids and n_sales is None
+        per_sale = [F.when(kept, F.col("id_mutation"))] if count_sales else []
+        groups = outcomes.groupBy("verdict", *per_sale).count()
+
+        def lots_with(verdict: str) -> Column:
+            return F.expr(f"coalesce(sum(count) FILTER (WHERE verdict = '{verdict}'), 0)")
 
+        removed = {step: lots_with(step) for step in (*requirements(self.lots, self.rules), "trim")}
+        if self._has_sale_ids:
+            removed["dedupe"] = lots_with(KEPT) - (F.count_if(kept) if count_sales else n_sales)
         totals = groups.agg(
-            F.expr("coalesce(sum(count), 0) AS n_lots"),
-            F.array(*[F.expr(f"coalesce({n}, 0)") for n in removed.values()]).alias("removed"),
+            F.expr("coalesce(sum(count), 0) AS n_lots"), F.array(*removed.values()).alias("removed")
         )
-        each_step = F.posexplode(F.lit(list(removed))).alias("i", "step")
-        steps = totals.select("*", each_step).withColumn(
-            "n_before", F.expr("aggregate(slice(removed, 1, i), n_lots, (n, gone) -> n - gone)")
-        )
-        return steps.selectExpr(
-            "i + 1 AS step_no",
-            "step",
-            "n_before",
-            "n_before - removed[i] AS n_after",
-            "removed[i] AS n_removed",
-        ).withColumn("pct_removed", F.coalesce(percent("n_removed", "n_before"), F.lit(0.0)))
+        return _as_steps(totals, list(removed))
+
+
+def _as_steps(totals: DataFrame, names: list[str]) -> DataFrame:
+    """One row per step, from a row with ``n_lots`` and the array of lots that each ``removed``."""
+    steps = totals.select("*", F.posexplode(F.lit(names)).alias("i", "step")).withColumn(
+        "n_before", F.expr("aggregate(slice(removed, 1, i), n_lots, (n, gone) -> n - gone)")
+    )
+    return steps.selectExpr(
+        "i + 1 AS step_no",
+        "step",
+        "n_before",
+        "n_before - removed[i] AS n_after",
+        "removed[i] AS n_removed",
+    ).withColumn("pct_removed", F.coalesce(percent("n_removed", "n_before"), F.lit(0.0)))

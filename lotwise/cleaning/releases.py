@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.lookup import Lookup, join_on
+from lotwise.runtime.scratch import checkpoint
 
 
 def as_first_release(lots: DataFrame) -> DataFrame:
@@ -19,11 +20,10 @@ def apply_releases(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     split over deliveries, and applying the same revisions again changes nothing.
     """
     identified = revisions.where("id_mutation IS NOT NULL")
-    released = stored.where("published_at IS NOT NULL").unionByName(identified)
+    delivered = stored.where("published_at IS NOT NULL").unionByName(identified)
+    released = checkpoint(delivered.dropDuplicates(["line_id"]))
     latest = Lookup.of(released.groupBy("id_mutation").agg(F.max("published_at").alias("_latest")))
-    candidates = stored.where("published_at IS NULL").unionByName(
-        released.dropDuplicates(["line_id"])
-    )
+    candidates = stored.where("published_at IS NULL").unionByName(released)
     winners = latest.attach(candidates, ["id_mutation"]).where("published_at <=> _latest")
     return winners.drop("_latest")
 

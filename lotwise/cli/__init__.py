@@ -3,6 +3,8 @@
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from lotwise.cli.arguments import build_parser
 from lotwise.jobs.stages import StageFailedError
 from lotwise.runtime.session import build_session
@@ -10,6 +12,15 @@ from lotwise.sources.yearly_files import NoYearLoadedError
 
 log = logging.getLogger("lotwise")
 
+# Failures whose message tells the user what to correct, without a traceback.
+_USER_ERRORS = (
+    AnalysisException,
+    FileNotFoundError,
+    NoYearLoadedError,
+    StageFailedError,
+    ValueError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -19,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"lotwise {args.command}", args.master)
     try:
         result = args.run(spark, args)
-    except (FileNotFoundError, NoYearLoadedError, StageFailedError, ValueError) as error:
+    except _USER_ERRORS as error:
         log.error("%s", error)
         return 1
     if result is not None and args.output:

@@ -20,7 +20,7 @@ from lotwise.plans.catalogue import ready_made_queries
 from lotwise.reports import dashboard, market
 from lotwise.settings import QUICK_BOOSTING, BoostingSettings
 from lotwise.sources.stored_table import StoredTable
-from lotwise.sources.yearly_files import YearlyFiles
+from lotwise.sources.yearly_files import NoYearLoadedError, YearlyFiles
 from lotwise.streaming import figures, lots, requests
 from lotwise.streaming.runner import arriving_files
 from lotwise.warehouse import Warehouse
@@ -63,7 +63,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def reload(spark: SparkSession, args: Namespace) -> None:
-    raw.reload_year(_files(spark, args), Warehouse(spark, args.warehouse), args.year)
+    if not raw.reload_year(_files(spark, args), Warehouse(spark, args.warehouse), args.year):
+        raise NoYearLoadedError(f"{args.year} has not been reloaded")
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:

@@ -11,13 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.operators.lookup import Lookup, size_in_bytes
-from lotwise.runtime.scratch import checkpoint_and_measure
+from lotwise.operators.lookup import Lookup
 from lotwise.schema import TARGET
 
 
 @dataclass(frozen=True)
 class Encoding:
+    """A column to encode, the weight ``s`` of the overall mean, and the name of the result."""
+
     column: str
     smoothing: float
     output: str
@@ -66,22 +67,23 @@ class TargetEncodings:
     def from_totals(
         cls, totals: DataFrame, encodings: Sequence[Encoding] = ENCODINGS
     ) -> "TargetEncodings":
-        totals, measured = checkpoint_and_measure(totals, size=size_in_bytes(totals))
-        one_feature = totals.where(F.col("feature") == encodings[0].column)
+        """Smooth the output of :func:`category_totals`."""
+        computed = Lookup.of(totals)
+        one_feature = computed.table.where(F.col("feature") == encodings[0].column)
         global_mean = one_feature.selectExpr("sum(total) / sum(n)").first()[0]
 
         prior = F.lit(global_mean).cast("double")
         smoothing = F.coalesce(
             *[F.when(F.col("feature") == item.column, item.smoothing) for item in encodings]
         )
-        values = totals.where("category IS NOT NULL").select(
+        values = computed.where("category IS NOT NULL").select(
             "feature",
             "category",
             "n",
             smoothed_mean(F.col("total"), F.col("n"), prior, smoothing).alias("encoded"),
             prior.alias("global_mean"),
         )
-        return cls(Lookup(values, measured["size"]), global_mean, encodings)
+        return cls(values, global_mean, encodings)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add each encoding's output column. Null and unseen categories get the overall mean."""

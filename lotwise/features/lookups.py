@@ -90,6 +90,7 @@ class FeatureLookups:
 
     @classmethod
     def load(cls, bundle: Bundle) -> "FeatureLookups":
+        """The lookups that were saved last. Fails if they, or any part of them, are missing."""
         return cls.read(bundle.spark, *bundle.current())
 
     def write(self, folder: str) -> dict[str, Any]:
@@ -117,6 +118,7 @@ class FeatureLookups:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, details: dict[str, Any]) -> "FeatureLookups":
+        """The lookups that :meth:`write` put under ``folder``."""
         tables = {
             name: spark.read.schema(schema).parquet(require_part(spark, folder, name))
             for name, schema in details["schemas"].items()

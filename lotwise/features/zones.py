@@ -41,6 +41,7 @@ class Zones:
         return cls(table.sparkSession, [row[0] for row in rows], [row[1:] for row in rows])
 
     def table(self) -> DataFrame:
+        """The centres as the rows that :meth:`from_table` takes."""
         latitudes, longitudes = self.centres.T
         columns = {"geo_cluster": self.numbers, "latitude": latitudes, "longitude": longitudes}
         return self.spark.createDataFrame(pa.table(columns))

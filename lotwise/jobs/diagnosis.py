@@ -70,6 +70,7 @@ def diagnose(warehouse: Warehouse, stages: Mapping[str, Table] | None = None) ->
 
 
 def section_table(warehouse: Warehouse, name: str) -> StoredTable:
+    """Where one section of the diagnosis is stored."""
     return warehouse.table(f"{DIAGNOSIS}/{name}")
 
 

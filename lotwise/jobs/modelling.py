@@ -101,6 +101,7 @@ def tune(
 
 
 def tuned_settings(warehouse: Warehouse) -> BoostingSettings:
+    """The best settings of the last :func:`tune`."""
     return BoostingSettings(**warehouse.report(TUNING_REPORT).read()["best"])
 
 

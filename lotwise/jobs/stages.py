@@ -40,6 +40,8 @@ class _Stage:
 
 @dataclass(frozen=True)
 class Stages:
+    """The five stages over one source and warehouse. With ``n_folds`` 0 there is no backtest."""
+
     source: YearlyFiles
     warehouse: Warehouse
     years: Sequence[int] = DEFAULT_YEARS

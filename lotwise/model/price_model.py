@@ -29,6 +29,7 @@ class TrainingSet:
 
     @classmethod
     def prepare(cls, sales: DataFrame, zones: ZoneSettings = ZoneSettings()) -> "TrainingSet":
+        """Do all the work that does not depend on the boosting settings."""
         timeline = Timeline(sales)
         if timeline.size < 2:
             raise ValueError(f"Training needs at least 2 sales, and got {timeline.size}")
@@ -52,6 +53,8 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class PriceModel:
+    """A fitted model. Applying it shuffles nothing: its lookups and trees go to the rows."""
+
     lookups: FeatureLookups
     trees: GBTRegressionModel
     settings: BoostingSettings
@@ -100,6 +103,7 @@ class PriceModel:
 
     @classmethod
     def load(cls, bundle: Bundle) -> "PriceModel":
+        """The model that was saved last. Fails if it, or any of its lookups, is missing."""
         spark = bundle.spark
         folder, details = bundle.current()
         if tuple(details["inputs"]) != MODEL_INPUTS:

@@ -69,6 +69,7 @@ class Fold:
     last_test: Cut
 
     def split(self, sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The training and the test sales."""
         trains = self.last_train.includes()
         return sales.where(trains), sales.where(~trains & self.last_test.includes())
 
@@ -105,6 +106,7 @@ class Timeline:
         return cuts | {position_of[place]: Cut(date, sale_id) for date, sale_id, place in found}
 
     def cut_after(self, share: float) -> Cut:
+        """The cut after the earliest ``share`` of the sales, rounded down."""
         position = share_of(self.size, share)
         return self.cuts_at([position])[position]
 

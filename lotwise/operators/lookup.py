@@ -1,7 +1,8 @@
 """Joining a table of per-key values to a large, skewed table."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,29 +17,19 @@ HOT_KEYS = 10_000
 _RIGHT = "_right_"
 
 
-def size_in_bytes(table: DataFrame) -> Column:
-    """An aggregate that estimates the memory taken by rows of numbers, text and number arrays."""
-    parts = [str(16 + 8 * len(table.columns))]
-    for column in table.schema:
-        if isinstance(column.dataType, StringType):
-            parts.append(f"coalesce(octet_length(`{column.name}`), 0)")
-        elif isinstance(column.dataType, ArrayType):
-            parts.append(f"coalesce(8 * array_size(`{column.name}`), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
-
-
 @dataclass(frozen=True)
 class Lookup:
-    """A table that is cheap to read again, with its measured size in bytes."""
+    """A table that is cheap to read again, with its size in bytes."""
 
     table: DataFrame
     size: int
+    measured: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, table: DataFrame) -> "Lookup":
-        """Compute ``table`` once, measuring it on the way."""
-        computed, measured = checkpoint_and_measure(table, size=size_in_bytes(table))
-        return cls(computed, measured["size"])
+    def of(cls, table: DataFrame, /, **measures: Column) -> "Lookup":
+        """Compute ``table`` once. Its size, and any further aggregates, are measured on the way."""
+        computed, measured = checkpoint_and_measure(table, _size=_size_in_bytes(table), **measures)
+        return cls(computed, measured["_size"], measured)
 
     def select(self, *columns: Column | str) -> "Lookup":
         return replace(self, table=self.table.select(*columns))
@@ -81,6 +72,17 @@ def join_on(
     return _join(left, right, keys, how, [f"`{key}` {equals} `{_RIGHT}{key}`" for key in keys])
 
 
+def _size_in_bytes(table: DataFrame) -> Column:
+    """An aggregate that estimates the memory taken by rows of numbers, text and number arrays."""
+    parts = [str(16 + 8 * len(table.columns))]
+    for column in table.schema:
+        if isinstance(column.dataType, StringType):
+            parts.append(f"coalesce(octet_length(`{column.name}`), 0)")
+        elif isinstance(column.dataType, ArrayType):
+            parts.append(f"coalesce(8 * array_size(`{column.name}`), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
+
+
 def _broadcast_join(
     rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
 ) -> DataFrame:

@@ -10,7 +10,8 @@ a group with a third of a large table does not fit. Here a quantile is found by
 
 Every pass is a map-side aggregation that shuffles counts and not rows, so skew does not matter.
 Two passes serve groups of about ten million values, and three serve hundreds of billions.
-An input that fits one task as a whole is simply sorted.
+An input that fits one task as a whole is simply sorted. Since the input is read more than once,
+store it first if it is random or costly to compute.
 
 A quantile ``q`` lies at the zero-based position ``q * (n - 1)``, interpolated linearly.
 """
@@ -21,9 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import as_column
-from lotwise.operators.lookup import Lookup, size_in_bytes
+from lotwise.operators.lookup import Lookup
 from lotwise.runtime.limits import fits_one_task, max_task_rows
-from lotwise.runtime.scratch import checkpoint_and_measure
 
 MOMENTS = ("n", "mean", "std", "min", "max")
 
@@ -124,13 +124,11 @@ def _find_by_counting(
     brackets = _band_brackets(banded, keys, probabilities)
     settled = False
     while not settled:
-        planned = brackets.withColumns({"_id": F.monotonically_increasing_id(), "_bins": bins})
-        planned, measured = checkpoint_and_measure(
-            planned, size=size_in_bytes(planned), wide=F.count("_bins")
-        )
-        narrower = _split(banded, Lookup(planned, measured["size"]).where("_low < _high"), keys)
-        brackets = narrower.unionByName(planned.where("_low = _high").drop("_id", "_bins"))
-        settled = measured["wide"] == 0
+        numbered = brackets.withColumns({"_id": F.monotonically_increasing_id(), "_bins": bins})
+        current = Lookup.of(numbered, n_wide=F.count("_bins"))
+        closed = current.table.where("_low = _high").drop("_id", "_bins")
+        brackets = _split(banded, current.where("_low < _high"), keys).unionByName(closed)
+        settled = current.measured["n_wide"] == 0
 
     return (
         brackets.select(*keys, *MOMENTS, "_low", F.explode("_ranks").alias("_rank"))

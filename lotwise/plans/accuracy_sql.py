@@ -71,6 +71,7 @@ RESIDUAL_SPREAD = f"""
            CASE WHEN count(*) >= 3 THEN if(min(e) < max(e), skewness(e), 0) END AS residual_skew
     FROM {SCORED}"""
 
+# DuckDB's quantiles of equal values can differ in the last bit, hence the test against 1e-9.
 RESIDUAL_SCATTER_GRIDS = f"""
     WITH points AS (SELECT *, (SELECT s FROM ({RESIDUAL_SPREAD}) s) AS limits FROM {SCORED}),
     plots(plot, x, y, width, bottom, height) AS (
@@ -83,8 +84,8 @@ RESIDUAL_SCATTER_GRIDS = f"""
     FROM (SELECT plot,
                  if(width > 0, greatest(least(floor(50 * x / width), 49), 0), 0)::INT AS x_bin,
                  x_bin * width / 50 AS x_start,
-                 if(height > 0, greatest(least(floor(50 * (y - bottom) / height), 49), 0), 0)::INT
-                     AS y_bin,
+                 if(height > 1e-9, greatest(least(floor(50 * (y - bottom) / height), 49), 0),
+                    0)::INT AS y_bin,
                  bottom + y_bin * height / 50 AS y_start
           FROM plots)
     GROUP BY ALL"""

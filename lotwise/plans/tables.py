@@ -45,4 +45,5 @@ def estimate_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supplied_zones(spark: SparkSession, data_dir: str) -> Zones:
+    """A fixed set of micro-zone centres that was not fitted to these sales."""
     return Zones.from_table(read(spark, data_dir, "zone_centres"))

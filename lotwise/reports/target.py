@@ -74,17 +74,13 @@ def quantiles_against_normal(sales: DataFrame) -> DataFrame:
     )
 
 
-def numeric_columns(rows: DataFrame) -> list[str]:
-    return [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]
-
-
 def correlations_with_target(
     rows: DataFrame, ignore: Sequence[str] = ("line_id",), size: int = 25
 ) -> DataFrame:
     """The numeric columns most correlated with the log price, each over the rows that have both."""
     if TARGET not in rows.columns:
         rows = with_price_per_m2(rows).withColumn(TARGET, F.log1p("prix_m2"))
-    names = [name for name in numeric_columns(rows) if name not in (TARGET, *ignore)]
+    names = [name for name in _numeric_columns(rows) if name not in (TARGET, *ignore)]
     other = F.expr(f"if(column_a = '{TARGET}', column_b, column_a) AS column_name")
     defined = (
         correlation_matrix(rows.dropna(subset=[TARGET]), [*names, TARGET])
@@ -101,3 +97,7 @@ def input_correlations(features: DataFrame) -> DataFrame:
     columns = (*MODEL_INPUTS, TARGET)
     require_columns(features, columns, "correlating model inputs")
     return correlation_matrix(features, columns).drop("n_pairs")
+
+
+def _numeric_columns(rows: DataFrame) -> list[str]:
+    return [column.name for column in rows.schema if isinstance(column.dataType, NumericType)]

@@ -78,6 +78,13 @@ class BoostingSettings:
     bins: int = 256
     seed: int = SEED
 
+    def __post_init__(self):
+        # Spark ML would only object once the features have been built.
+        if min(self.max_rounds, self.patience, self.min_leaf_rows) < 1 or not 1 <= self.depth <= 30:
+            raise ValueError(f"Counts must be positive and the depth at most 30: {self}")
+        if not all(0 < share <= 1 for share in (self.rate, self.row_share, self.column_share)):
+            raise ValueError(f"The rate and the shares must be above 0 and at most 1: {self}")
+
 
 # A small model that trains in seconds, for trials and for the ready-made queries.
 QUICK_BOOSTING = BoostingSettings(max_rounds=12, depth=4, rate=0.4, bins=64)

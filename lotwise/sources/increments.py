@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.operators.lookup import Lookup, size_in_bytes
-from lotwise.runtime.scratch import checkpoint_and_measure
+from lotwise.operators.lookup import Lookup
 from lotwise.sources.stored_table import StoredTable
 
 
@@ -18,14 +17,12 @@ def unseen_rows(rows: DataFrame, table: StoredTable, key: str) -> DataFrame:
     distinct = rows.dropDuplicates([key])
     if not table.exists():
         return distinct
-    keys = distinct.select(key)
-    keys, measured = checkpoint_and_measure(
-        keys, size=size_in_bytes(keys), low=F.min(key), high=F.max(key)
-    )
-    stored = table.read().select(key).where(F.col(key).between(measured["low"], measured["high"]))
-    seen = Lookup(keys, measured["size"]).attach(stored, [key], "inner")
+    keys = Lookup.of(distinct.select(key), low=F.min(key), high=F.max(key))
+    in_range = F.col(key).between(keys.measured["low"], keys.measured["high"])
+    seen = keys.attach(table.read().select(key).where(in_range), [key], "inner")
     return distinct.join(seen, key, "left_anti")
 
 
 def append_unseen(rows: DataFrame, table: StoredTable, key: str) -> None:
+    """Append the rows with new keys. Safe to repeat."""
     table.append(unseen_rows(rows, table, key))

@@ -16,6 +16,8 @@ STAGES_BY_PREFERENCE = ("features", "clean", "raw")
 
 
 class Table(Protocol):
+    """What a stored table and a plain Parquet one have in common."""
+
     path: str
 
     def exists(self) -> bool: ...

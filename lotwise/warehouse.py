@@ -43,9 +43,11 @@ class Warehouse:
         return StoredTable(self.spark, f"{self.root}/tables/{name}")
 
     def report(self, name: str) -> Document:
+        """A JSON document, such as the fold metrics or a stage's receipt."""
         return Document(self.spark, f"{self.root}/reports/{name}")
 
     def stream_checkpoint(self, name: str) -> str:
+        """Where a stream records its progress, so that it resumes there."""
         return f"{self.root}/streams/{name}"
 
     def stages(self) -> dict[str, StoredTable]:

@@ -51,6 +51,12 @@ def test_training_stops_after_two_idle_rounds(errors, best, last):
     assert stopping_point(errors, patience=2) == (best, last)
 
 
+@pytest.mark.parametrize("mistake", [{"patience": 0}, {"depth": 31}, {"rate": 0}, {"row_share": 2}])
+def test_impossible_settings_are_refused_before_any_work(mistake):
+    with pytest.raises(ValueError, match="must be"):
+        BoostingSettings(**mistake)
+
+
 def test_early_stopping_keeps_the_best_round(prepared, warehouse):
     run = prepared.boost(OVERFITTING)
     curve = run.curve().collect()

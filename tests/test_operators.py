@@ -122,9 +122,12 @@ def test_correlations_are_pairwise_complete_like_those_of_pandas(spark):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
         found = correlation_matrix(rows, list(frame)).collect()
 
+    def n_pairs(a, b):
+        return int(np.isfinite(frame[a] + frame[b]).sum())
+
     matrix = frame.replace(INF, np.nan).corr()
     expected = [
-        (a, b, None if np.isnan(matrix[a][b]) else float(matrix[a][b]))
+        (a, b, n_pairs(a, b), None if np.isnan(matrix[a][b]) else float(matrix[a][b]))
         for a in frame
         for b in frame
         if a < b
