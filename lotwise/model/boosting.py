@@ -21,8 +21,6 @@ PREDICTION = "log_prix_m2_estime"
 # Spark fits every tree after the first to this multiple of the residual.
 GRADIENT_SCALE = 2.0
 
-_BUDGET_GROWTH = 4
-
 
 def with_feature_vector(features: DataFrame) -> DataFrame:
     """Pack the model inputs into a vector. Trees take no gaps, so any that remain become 0."""
@@ -42,6 +40,15 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(errors)
 
 
+def next_budget(fitted: int, idle: int, patience: int) -> int:
+    """How many rounds to try next, after an attempt that ended with ``idle`` ones without a gain.
+
+    Every attempt starts from the first tree, so there should be few of them, but a curve that has
+    begun to idle is about to stop.
+    """
+    return fitted * 3 // 2 if 5 * idle >= patience else fitted * 4
+
+
 @dataclass(frozen=True)
 class Boosting:
     """A finished training run, with the validation error after each round up to the stop."""
@@ -100,7 +107,7 @@ def boost(training: DataFrame, validation: DataFrame, settings: BoostingSettings
         if last - best >= settings.patience or budget == settings.max_rounds:
             log.info("Keeping %d of %d boosting rounds", best, last)
             return Boosting(trees, training, validation, errors[:last], best)
-        budget *= _BUDGET_GROWTH
+        budget = next_budget(budget, last - best, settings.patience)
 
 
 def _rmse_by_round(trees: GBTRegressionModel, rows: DataFrame) -> list[float]:

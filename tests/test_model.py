@@ -10,7 +10,7 @@ from lotwise.cleaning.values import priced_sales
 from lotwise.functions.statistics import rmse
 from lotwise.jobs import modelling
 from lotwise.model.baselines import with_department_mean
-from lotwise.model.boosting import PREDICTION, stopping_point, with_feature_vector
+from lotwise.model.boosting import PREDICTION, next_budget, stopping_point, with_feature_vector
 from lotwise.model.estimates import Property, estimate_one, tidy_requests
 from lotwise.model.importance import input_importance
 from lotwise.model.price_model import PriceModel, TrainingSet
@@ -51,6 +51,10 @@ def test_training_stops_after_two_idle_rounds(errors, best, last):
     assert stopping_point(errors, patience=2) == (best, last)
 
 
+def test_the_budget_grows_less_once_the_curve_idles():
+    assert [next_budget(400, idle, patience=50) for idle in (0, 9, 10)] == [1_600, 1_600, 600]
+
+
 @pytest.mark.parametrize("mistake", [{"patience": 0}, {"depth": 31}, {"rate": 0}, {"row_share": 2}])
 def test_impossible_settings_are_refused_before_any_work(mistake):
     with pytest.raises(ValueError, match="must be"):
