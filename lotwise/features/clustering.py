@@ -47,8 +47,9 @@ def fit_zones(sales: DataFrame, settings: ZoneSettings = ZoneSettings()) -> Zone
     located = sales.select("latitude", "longitude").where(is_located())
     pooled = _pool(located, _CELL_SIZES[0])
     k = zone_count(pooled.n_sales, settings.zones)
+    enough = max(2 * k, min(_CELLS_PER_ZONE * k, pooled.n_sales // 2))
     for finer in (*_CELL_SIZES[1:], None):
-        if pooled.n_points < min(_CELLS_PER_ZONE * k, pooled.n_sales):
+        if pooled.n_points < enough:
             pooled = _pool(located, finer)
     if pooled.n_points <= k:
         return _numbered(spark, sorted(pooled.points.drop("weight").collect()))
@@ -78,15 +79,19 @@ def _numbered(spark: SparkSession, centres: list) -> Zones:
 
 
 def _pool(located: DataFrame, cell_size: float | None) -> _Pooled:
-    """One point per cell at the mean of its sales or, without a size, one per distinct place."""
-    axes, weight = located.columns, F.count("*").alias("weight")
-    if cell_size is None:
-        points = located.groupBy(axes).agg(weight)
-    else:
-        cells = located.groupBy([F.floor(F.col(axis) / cell_size) for axis in axes])
-        points = cells.agg(*[F.avg(axis).alias(axis) for axis in axes], weight)
+    """One point in the middle of each cell with sales or, without a size, at each distinct place.
+
+    The mean of a cell's sales would differ in its last bits with the order of the rows, and that
+    is enough to change which points the seeding draws.
+    """
+    if cell_size:
+        located = located.withColumns(
+            {axis: (F.floor(F.col(axis) / cell_size) + 0.5) * cell_size for axis in located.columns}
+        )
     points, measured = checkpoint_and_measure(
-        points.select(*axes, "weight"), points=F.count("*"), sales=F.sum("weight")
+        located.groupBy(located.columns).agg(F.count("*").alias("weight")),
+        points=F.count("*"),
+        sales=F.sum("weight"),
     )
     return _Pooled(points, measured["points"], measured["sales"] or 0)
 

@@ -44,7 +44,7 @@ def score_candidates(
 ) -> DataFrame:
     """Cross-validate several settings, numbered from 1 in ``candidate``.
 
-    The folds run side by side, and all candidates share each fold's features.
+    Folds and candidates run side by side, and all candidates share each fold's features.
     """
 
     def score_fold(fold: Fold) -> list[tuple]:
@@ -61,7 +61,8 @@ def score_candidates(
             log.info("Fold %d, candidate %d: %s", fold.number, number, errors.asDict())
             return number, fold.number, fold.n_train, fold.n_test, model.rounds_kept, *errors
 
-        return [score(number, settings) for number, settings in enumerate(candidates, start=1)]
+        numbered = enumerate(candidates, start=1)
+        return concurrently(sales.sparkSession, *[partial(score, *item) for item in numbered])
 
     folds = Timeline(sales).folds(n_folds)
     scores = concurrently(sales.sparkSession, *[partial(score_fold, fold) for fold in folds])

@@ -1,9 +1,10 @@
-"""Size limits that choose between a direct plan and a distributed one. Results never differ."""
+"""Session settings that decide how work is laid out. Results never depend on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.lotwise.maxRowsPerTask"
 BROADCAST_BYTES_SETTING = "spark.lotwise.maxBroadcastBytes"
+CONCURRENT_STEPS_SETTING = "spark.lotwise.maxConcurrentSteps"
 
 
 def max_task_rows(spark: SparkSession) -> int:
@@ -16,6 +17,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * 2**20)))
 
 
+def max_concurrent_steps(spark: SparkSession) -> int:
+    """How many independent steps of a job, such as its folds, may run at once."""
+    return int(spark.conf.get(CONCURRENT_STEPS_SETTING, "8"))
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the task limit. Reading stops at the first row too many."""
     return rows.select().offset(max_task_rows(rows.sparkSession)).isEmpty()

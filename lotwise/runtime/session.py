@@ -7,6 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from lotwise.runtime.limits import max_concurrent_steps
+
 # Preferences only: the library gives the same results in any session.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -15,7 +17,6 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-MAX_CONCURRENT_JOBS = 8
 
 
 def build_session(
@@ -32,6 +33,6 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     The short stages of one step then fill the cores that another leaves idle. Job groups and tags
     are inherited, so cancelling the caller's jobs cancels these too.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(max_concurrent_steps(spark)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

@@ -103,6 +103,14 @@ def test_fitted_zones_find_separate_towns_however_the_table_is_stored(spark):
     assert again.centres == pytest.approx(zones.centres)
 
 
+def test_many_sales_give_the_same_zones_however_they_are_stored(spark):
+    points = spark.range(200_000).selectExpr(
+        "45 + xxhash64(id, 1) / 5e18 AS latitude", "2 + xxhash64(id, 2) / 5e18 AS longitude"
+    )
+    first, second = (fit_zones(rows, FEW_ZONES) for rows in (points, points.repartition(3)))
+    assert second.centres == pytest.approx(first.centres)
+
+
 def test_zones_are_fitted_within_a_single_street(spark):
     points = np.random.default_rng(1).uniform(45.0001, 45.0009, (200, 2))
     table = sales(spark, *[at(*point) for point in points])

@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -125,7 +126,8 @@ def test_an_unfinished_bundle_never_becomes_current(spark, tmp_path):
 
 
 def test_intermediate_tables_go_to_the_scratch_folder(spark):
-    assert all(scratch_root(spark) in name for name in stage(spark.range(3)).inputFiles())
+    folder = urlparse(scratch_root(spark)).path
+    assert all(folder in name for name in stage(spark.range(3)).inputFiles())
 
 
 def test_the_scratch_folder_is_the_one_that_the_cluster_names():
