@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 _MIN_SALES_PER_ZONE = 10
 _FEWEST_ZONES = 50
 _POOLED_ITERATIONS = 10
+_SEEDING_STEPS = (2, 8)
+_MAX_COPIES = 100_000
 
 # Cell sizes in degrees, about 2 km and 200 m. The first that gives each zone enough cells is used.
 _CELL_SIZES = (0.02, 0.002)
@@ -55,8 +57,7 @@ def fit_zones(sales: DataFrame, settings: ZoneSettings = ZoneSettings()) -> Zone
         return _numbered(spark, sorted(pooled.points.drop("weight").collect()))
 
     iterations = min(_POOLED_ITERATIONS, settings.max_iterations)
-    k_means = KMeans(k=k, seed=settings.seed, maxIter=iterations, weightCol="weight")
-    zones = _numbered(spark, k_means.fit(_vectors(pooled)).clusterCenters())
+    zones = _numbered(spark, _cluster(_vectors(pooled), k, iterations, settings.seed))
     for _ in range(settings.max_iterations - iterations):
         moved, saving, cost = _recentred(zones, located)
         if saving <= settings.settled_gain * cost:
@@ -97,11 +98,11 @@ def _pool(located: DataFrame, cell_size: float | None) -> _Pooled:
 
 
 def _vectors(pooled: _Pooled) -> DataFrame:
-    """Spark ML's input, with each heavy point split into copies of at most the average weight.
+    """Spark ML's input, with each heavy point split into copies that share its weight.
 
     Its seeding ignores weights, and would otherwise give a city no more centres than a field.
     """
-    copies = f"ceil(weight / {pooled.n_sales / pooled.n_points}D)"
+    copies = f"least(ceil(weight / {pooled.n_sales / pooled.n_points}D), {_MAX_COPIES})"
     split = pooled.points.selectExpr(
         "latitude",
         "longitude",
@@ -113,6 +114,16 @@ def _vectors(pooled: _Pooled) -> DataFrame:
     return spread.select(coordinates.alias("features"), "weight")
 
 
+def _cluster(vectors: DataFrame, k: int, iterations: int, seed: int) -> list[np.ndarray]:
+    """Centres from Spark ML. A few far points can use up a seeding step, so it may take more."""
+    k_means = KMeans(k=k, seed=seed, maxIter=iterations, weightCol="weight")
+    for steps in _SEEDING_STEPS:
+        centres = k_means.setInitSteps(steps).fit(vectors).clusterCenters()
+        if len(centres) == k:
+            break
+    return centres
+
+
 def _recentred(zones: Zones, located: DataFrame) -> tuple[Zones, float, float]:
     """Each centre moved to the mean of its sales, what that saves, and the cost before the move."""
     numbers, sizes, costs, means = zip(*sorted(zones.members(located).collect()))

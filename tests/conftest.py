@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from lotwise.runtime.limits import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from lotwise.runtime.session import build_session
 from lotwise.warehouse import Warehouse
+from tests import odd_tables
 from tests.builders import session_settings
 
 
@@ -34,6 +35,11 @@ def large_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+@pytest.fixture(scope="session")
+def dirty_data(spark, tmp_path_factory) -> str:
+    return odd_tables.write_folder(odd_tables.dirty_tables(spark), tmp_path_factory.mktemp("dirty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

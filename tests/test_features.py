@@ -111,6 +111,12 @@ def test_many_sales_give_the_same_zones_however_they_are_stored(spark):
     assert second.centres == pytest.approx(first.centres)
 
 
+def test_far_places_do_not_starve_a_town_of_zones(spark):
+    town = [at(*point) for point in np.random.default_rng(2).normal(45, 0.001, (3_000, 2))]
+    table = sales(spark, *town, *[at(-20.0, 55.0)] * 30, at(46.0, 45.0), at(44.0, 45.0))
+    assert fit_zones(table, ZoneSettings(zones=20)).describe(table).count() == 20
+
+
 def test_zones_are_fitted_within_a_single_street(spark):
     points = np.random.default_rng(1).uniform(45.0001, 45.0009, (200, 2))
     table = sales(spark, *[at(*point) for point in points])

@@ -25,11 +25,6 @@ UNUSUAL_SESSION = {
 }
 
 
-@pytest.fixture(scope="module")
-def dirty_data(spark, tmp_path_factory):
-    return odd_tables.write_folder(odd_tables.dirty_tables(spark), tmp_path_factory.mktemp("dirty"))
-
-
 @pytest.fixture(scope="module", params=[odd_tables.constant_tables, odd_tables.empty_tables])
 def degenerate_data(request, spark, tmp_path_factory):
     return odd_tables.write_folder(request.param(spark), tmp_path_factory.mktemp("degenerate"))

@@ -1,5 +1,6 @@
 """Queries with sketches, samples or fitted models, checked by brute force and held-out accuracy."""
 
+import json
 import math
 from statistics import NormalDist
 
@@ -11,6 +12,17 @@ from lotwise.plans import cleaning, features, modelling, profiling, streams
 from tests.comparison import assert_same_rows
 
 
+@pytest.fixture(params=["data", "dirty_data"])
+def sample_or_dirty(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["large_data", "dirty_data"])
+def large_or_dirty(request):
+    """Sketches and samples are only put to the test by more rows than they can hold."""
+    return request.getfixturevalue(request.param)
+
+
 def read(data_dir, name):
     frame = pd.read_parquet(f"{data_dir}/{name}.parquet").replace([np.inf, -np.inf], np.nan)
     frame["prix_m2"] = frame.valeur_fonciere / frame.surface_reelle_bati.replace(0, np.nan)
@@ -22,6 +34,10 @@ def priced(data_dir):
     return frame.sort_values(["date_mutation", "id_mutation"]).set_index("id_mutation")
 
 
+def by_sale(result):
+    return result.toPandas().set_index("id_mutation")
+
+
 def assert_near_rank(estimate, values, quantile, error):
     ordered = np.sort(values.dropna())
     ranks = np.array([quantile - error, quantile + error]) * len(ordered)
@@ -43,18 +59,18 @@ def baseline_rmse(training, test):
     return rmse(test.prix_m2, test.code_departement.map(means).fillna(training.prix_m2.mean()))
 
 
-def test_approximate_percentiles(spark, large_data):
-    lots = read(large_data, "mutation_lots")
-    rows = profiling.approx_price_percentiles(spark, large_data).collect()
+def test_approximate_percentiles(spark, large_or_dirty):
+    lots = read(large_or_dirty, "mutation_lots")
+    rows = profiling.approx_price_percentiles(spark, large_or_dirty).collect()
     assert len(rows) == 30
     for row in rows:
         assert row.n == lots[row.column_name].count()
         assert_near_rank(row.estimate, lots[row.column_name], row.per_mille / 1000, 0.0005)
 
 
-def test_approximate_trim_bounds(spark, large_data):
-    departments = priced(large_data).groupby("code_departement").prix_m2
-    rows = cleaning.approx_trim_bounds(spark, large_data).collect()
+def test_approximate_trim_bounds(spark, large_or_dirty):
+    departments = priced(large_or_dirty).groupby("code_departement").prix_m2
+    rows = cleaning.approx_trim_bounds(spark, large_or_dirty).collect()
     assert len(rows) == departments.ngroups
     for row in rows:
         prices = departments.get_group(row.code_departement)
@@ -65,18 +81,18 @@ def test_approximate_trim_bounds(spark, large_data):
         assert (row.n, row.n_kept) == (len(prices), prices.between(row.low, row.high).sum())
 
 
-def test_approximate_commune_incomes(spark, large_data):
-    communes = dict(list(priced(large_data).groupby("code_commune").prix_m2))
-    rows = features.approx_commune_income(spark, large_data).collect()
+def test_approximate_commune_incomes(spark, large_or_dirty):
+    communes = dict(list(priced(large_or_dirty).groupby("code_commune").prix_m2))
+    rows = features.approx_commune_income(spark, large_or_dirty).collect()
     assert len(rows) == len(communes)
     for code, n_sales, median, income in rows:
         assert_near_rank(median, communes[code], 0.5, 0.005)
         assert (n_sales, income) == (len(communes[code]), np.clip(8 * median + 5e3, 15e3, 80e3))
 
 
-def test_approximate_distinct_counts(spark, large_data):
-    lots = read(large_data, "mutation_lots")
-    rows = profiling.approx_distinct_coverage(spark, large_data).collect()
+def test_approximate_distinct_counts(spark, large_or_dirty):
+    lots = read(large_or_dirty, "mutation_lots")
+    rows = profiling.approx_distinct_coverage(spark, large_or_dirty).collect()
     assert {row.annee_source for row in rows} == {None, *lots.annee_source}
     for year, n_lots, *estimates in rows:
         part = lots[lots.annee_source == year] if year else lots
@@ -85,38 +101,38 @@ def test_approximate_distinct_counts(spark, large_data):
         assert estimates == pytest.approx(list(exact.nunique()), rel=0.05, abs=2)
 
 
-def test_the_sample_of_lots_is_uniform(spark, large_data):
-    eligible = read(large_data, "mutation_lots").dropna(subset="prix_m2").set_index("line_id")
-    sample = profiling.price_surface_sample(spark, large_data).toPandas().set_index("line_id")
-    assert sample.index.nunique() == len(sample) == 30_000
+def test_the_sample_of_lots_is_uniform(spark, large_or_dirty):
+    eligible = read(large_or_dirty, "mutation_lots").dropna(subset="prix_m2").set_index("line_id")
+    sample = profiling.price_surface_sample(spark, large_or_dirty).toPandas().set_index("line_id")
+    assert sample.index.nunique() == len(sample) == min(30_000, len(eligible))
     drawn = eligible.loc[sample.index]
     assert sample.equals(drawn[sample.columns])
     assert_similar_shares(drawn.code_departement, eligible.code_departement)
     assert_similar_shares(drawn.annee_source, eligible.annee_source)
 
 
-def test_the_sample_for_the_map_is_uniform(spark, large_data):
-    eligible = priced(large_data).dropna(subset=["latitude", "longitude"])
-    sample = profiling.gps_map_sample(spark, large_data).toPandas().set_index("id_mutation")
-    assert sample.index.nunique() == len(sample) == 50_000
+def test_the_sample_for_the_map_is_uniform(spark, large_or_dirty):
+    eligible = priced(large_or_dirty).dropna(subset=["latitude", "longitude"])
+    sample = by_sale(profiling.gps_map_sample(spark, large_or_dirty))
+    assert sample.index.nunique() == len(sample) == min(50_000, len(eligible))
     drawn = eligible.loc[sample.index]
     assert np.allclose(sample.log_prix_m2, np.log1p(drawn.prix_m2))
     assert sample.mainland.equals(drawn.latitude.between(41, 51) & drawn.longitude.between(-5, 10))
     assert_similar_shares(drawn.code_departement, eligible.code_departement)
 
 
-def test_normal_quantile_points(spark, data, either_plan):
-    logs = np.log1p(priced(data).prix_m2)
+def test_normal_quantile_points(spark, sample_or_dirty, either_plan):
+    logs = np.log1p(priced(sample_or_dirty).prix_m2)
     normal = NormalDist(logs.mean(), logs.std())
     expected = [
         (step, float(logs.quantile(q)), NormalDist().inv_cdf(q), normal.inv_cdf(q))
         for step in range(1, 1000)
         for q in [step / 1000]
     ]
-    assert_same_rows(profiling.target_qq_points(spark, data), expected)
+    assert_same_rows(profiling.target_qq_points(spark, sample_or_dirty), expected)
 
 
-@pytest.mark.parametrize(("scale", "k"), [("small_data", 50), ("data", 500)])
+@pytest.mark.parametrize(("scale", "k"), [("dirty_data", 50), ("small_data", 50), ("data", 500)])
 def test_fitted_zones_have_settled(spark, request, scale, k):
     data_dir = request.getfixturevalue(scale)
     points = read(data_dir, "home_sales")[["latitude", "longitude"]].dropna()
@@ -131,9 +147,9 @@ def test_fitted_zones_have_settled(spark, request, scale, k):
     assert recentred.to_numpy().sum() >= 0.98 * zones.cost.sum()
 
 
-def test_the_feature_table_follows_from_its_zones(spark, data):
-    sales = priced(data)
-    table = features.build_feature_table(spark, data).toPandas().set_index("id_mutation")
+def test_the_feature_table_follows_from_its_zones(spark, sample_or_dirty):
+    sales = priced(sample_or_dirty)
+    table = by_sale(features.build_feature_table(spark, sample_or_dirty))
     assert len(table) == len(sales)
     table = table.loc[sales.index]
     target = np.log1p(sales.prix_m2)
@@ -152,9 +168,9 @@ def test_the_feature_table_follows_from_its_zones(spark, data):
     assert (table.geo_cluster == -1).equals(sales.latitude.isna() | sales.longitude.isna())
 
 
-def test_the_model_beats_department_means_in_every_fold(spark, data):
-    sales = priced(data)
-    folds = modelling.cross_validate_price_model(spark, data).collect()
+def test_the_model_beats_department_means_in_every_fold(spark, sample_or_dirty):
+    sales = priced(sample_or_dirty)
+    folds = modelling.cross_validate_price_model(spark, sample_or_dirty).collect()
     block = len(sales) // 6
     assert [fold.n_train for fold in folds] == [len(sales) - k * block for k in (5, 4, 3, 2, 1)]
     for fold in folds:
@@ -162,23 +178,23 @@ def test_the_model_beats_department_means_in_every_fold(spark, data):
         assert fold.rmse < fold.baseline_rmse == pytest.approx(baseline_rmse(training, test))
 
 
-def test_the_model_beats_department_means_on_the_holdout(spark, data):
-    sales = priced(data)
+def test_the_model_beats_department_means_on_the_holdout(spark, sample_or_dirty):
+    sales = priced(sample_or_dirty)
     training, holdout = sales[: len(sales) * 85 // 100], sales[len(sales) * 85 // 100 :]
-    errors = modelling.evaluate_holdout(spark, data).toPandas().set_index(["section", "segment"])
-    overall = errors.loc["overall", "all"]
+    errors = modelling.evaluate_holdout(spark, sample_or_dirty).toPandas().set_index("segment")
+    overall = errors[errors.section == "overall"].loc["all"]
     assert overall.rmse < overall.baseline_rmse == pytest.approx(baseline_rmse(training, holdout))
     sizes = holdout.code_departement.value_counts()
-    assert errors.n["departement"].to_dict() == sizes[sizes >= 50].to_dict()
+    assert errors.n[errors.section == "departement"].to_dict() == sizes[sizes >= 50].to_dict()
     assert (errors.mae <= errors.rmse).all()
 
 
-def test_training_scoring_and_the_curve_describe_one_model(spark, data):
-    sales = priced(data)
+def test_training_scoring_and_the_curve_describe_one_model(spark, sample_or_dirty):
+    sales = priced(sample_or_dirty)
     training, validation = sales[: len(sales) * 9 // 10], sales[len(sales) * 9 // 10 :]
-    final = modelling.train_final_model(spark, data).toPandas().set_index("id_mutation")
-    scores = modelling.score_sales_residuals(spark, data).toPandas().set_index("id_mutation")
-    best = modelling.early_stopping_curve(spark, data).where("is_best").first()
+    final = by_sale(modelling.train_final_model(spark, sample_or_dirty))
+    scores = by_sale(modelling.score_sales_residuals(spark, sample_or_dirty))
+    best = modelling.early_stopping_curve(spark, sample_or_dirty).where("is_best").first()
 
     assert sorted(final.index) == sorted(validation.index)
     assert rmse(final.prix_m2, final.prix_m2_estime) < baseline_rmse(training, validation)
@@ -194,8 +210,25 @@ def test_location_matters_most(spark, small_data):
     assert most_used.feature in ("revenu_median_commune", "prix_m2_median_commune_te")
 
 
-def test_batch_and_stream_give_the_same_estimates(spark, small_data):
-    answers = streams.stream_estimate_properties(spark, small_data)
+def test_batch_and_stream_give_the_same_estimates(spark, sample_or_dirty):
+    answers = streams.stream_estimate_properties(spark, sample_or_dirty)
     estimated = answers.where("status = 'estimated'").drop("status")
-    in_batch = modelling.estimate_properties(spark, small_data)
+    in_batch = modelling.estimate_properties(spark, sample_or_dirty)
     assert_same_rows(estimated, in_batch.select(estimated.columns))
+
+
+def test_tuning_ranks_every_candidate_by_its_error(spark, dirty_data):
+    ranking = modelling.tune_price_model(spark, dirty_data).orderBy("rank_no").toPandas()
+    assert sorted(zip(ranking.depth, ranking.rate)) == [(3, 0.2), (3, 0.4), (5, 0.2), (5, 0.4)]
+    assert ranking.rmse_mean.is_monotonic_increasing
+    assert list(ranking.is_best) == [True, False, False, False]
+    assert ranking.rmse_mean[0] < ranking.baseline_rmse_mean[0]
+
+
+def test_the_diagnosis_describes_the_sales(spark, dirty_data):
+    report = modelling.diagnostic_report(spark, dirty_data).toPandas().set_index("section")
+    assert set(zip(report.stage, report.status)) == {("clean", "done")}
+    sales, summary = read(dirty_data, "home_sales"), json.loads(report.finding["summary"])
+    assert summary["n_rows"] == len(sales)
+    assert summary["prix_m2_median"] == pytest.approx(sales.prix_m2.median())
+    assert json.loads(report.finding["overall_errors"])["n"] == len(priced(dirty_data))
