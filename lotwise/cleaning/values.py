@@ -51,4 +51,4 @@ def priced_sales(sales: DataFrame) -> DataFrame:
     """The sales with a finite, positive price and surface, and their ``prix_m2``."""
     return sales.where(
         is_positive("valeur_fonciere") & is_positive("surface_reelle_bati")
-    ).withColumn("prix_m2", F.expr("valeur_fonciere / surface_reelle_bati"))
+    ).withColumn("prix_m2", F.try_divide("valeur_fonciere", "surface_reelle_bati"))

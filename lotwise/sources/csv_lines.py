@@ -5,7 +5,7 @@ has ``line_id``, ``file_id`` and ``line_text``. Each header is turned into the p
 wanted columns and joined to its lines, so files of any layout are parsed in a single pass.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +19,9 @@ from lotwise.schema import RAW_COLUMNS, RAW_NUMBER_COLUMNS
 # Field values that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
-# A quote inside a quoted field is doubled, and a backslash is an ordinary character.
-_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A comma and the field after it. A quote inside a quoted field is doubled, and a backslash is an
+# ordinary character. ``from_csv`` is no faster, and fails the whole job on one overlong line.
+_FIELD = r',("(?:[^"]++|"")*+"(?![^,])|[^,]*+)'
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,6 @@ class FileLayouts:
     """Where each raw column lies in each file that has a header."""
 
     files: Lookup
-    width: int
 
     @classmethod
     def from_headers(cls, headers: DataFrame, years: Iterable[int] | None = None) -> "FileLayouts":
@@ -36,14 +36,12 @@ class FileLayouts:
         usable = headers.where("header_text != ''")
         if years is not None:
             usable = usable.where(F.col("annee_source").isin(*years))
-        width = usable.agg(F.max(F.size(F.split("header_text", ",")))).first()[0] or 1
-        positions = F.transform(
+        positions = _pick(
+            "header_text",
             F.lit(list(RAW_COLUMNS)),
-            lambda name: F.array_position("_names", name).cast("int") - 1,
+            lambda fields, name: F.array_position(F.transform(fields, _unquoted), name) - 1,
         )
-        named = _with_fields(usable, "header_text", width, "_names")
-        layouts = named.select("file_id", "annee_source", positions.alias("_at"))
-        return cls(Lookup.of(layouts), width)
+        return cls(Lookup.of(usable.select("file_id", "annee_source", positions.alias("_at"))))
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Raw lots: ``line_id``, the raw columns and ``annee_source``.
@@ -83,9 +81,9 @@ class FileLayouts:
 
     def _texts(self, lines: DataFrame) -> DataFrame:
         known = self.files.attach(lines.where("trim(line_text) != ''"), ["file_id"], "inner")
-        split = _with_fields(known, "line_text", self.width, "_fields")
-        wanted = F.transform("_at", lambda position: _unless_missing(F.get("_fields", position)))
-        return split.withColumn("_wanted", wanted).selectExpr(
+        wanted = _pick("line_text", F.col("_at"), lambda fields, at: F.get(fields, at.cast("int")))
+        values = F.transform(F.transform(wanted, _unquoted), _unless_missing)
+        return known.withColumn("_wanted", values).selectExpr(
             "file_id",
             "line_id",
             *[f"_wanted[{index}] AS {name}" for index, name in enumerate(RAW_COLUMNS)],
@@ -93,12 +91,19 @@ class FileLayouts:
         )
 
 
-def _with_fields(rows: DataFrame, text: str, width: int, name: str) -> DataFrame:
-    """Add the first ``width`` fields of a line as an array."""
-    schema = ", ".join(f"f{index} string" for index in range(width))
-    fields = ", ".join(f"{name}.f{index}" for index in range(width))
-    record = rows.withColumn(name, F.from_csv(text, schema, _DIALECT))
-    return record.withColumn(name, F.expr(f"array({fields})"))
+def _pick(line: str, wanted: Column, choose: Callable[[Column, Column], Column]) -> Column:
+    """The array of ``choose(fields of the line, item)`` for each item of ``wanted``."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    fields = F.when(F.col(line).contains('"'), quoted).otherwise(F.split(line, ","))
+    # Binding the fields to a lambda variable splits the line once, and not once per item.
+    return F.transform(
+        F.array(fields), lambda bound: F.transform(wanted, lambda item: choose(bound, item))
+    )[0]
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
 def _unless_missing(field: Column) -> Column:

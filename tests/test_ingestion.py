@@ -87,6 +87,13 @@ def test_a_very_long_field_is_kept_whole(spark):
     assert layouts.parse(lines).first().adresse_nom_voie == street
 
 
+def test_no_line_can_fail_the_load(spark):
+    layouts, lines = one_file(
+        spark, "id_mutation,type_local", ["a,b" + ",x" * 30_000, 'c,"never closed', 'd,"x"y,"']
+    )
+    assert column(layouts.parse(lines), "id_mutation") == ["a", "c", "d"]
+
+
 def test_the_audit_tells_absent_missing_and_invalid_apart(spark):
     layouts, lines = one_file(
         spark, "date_mutation,latitude", ["2022-01-01,45", "2022-02-30,north", "NA", ""]
