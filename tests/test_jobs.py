@@ -113,3 +113,13 @@ def test_the_command_line_goes_from_files_to_an_estimate(spark, files, warehouse
 def test_the_command_line_reports_a_failure_in_one_line(spark, warehouse, caplog):
     assert main(["clean", warehouse.root]) == 1
     assert "No table has been written" in caplog.text
+
+
+def test_the_command_line_fails_when_a_year_cannot_be_reloaded(spark, files, warehouse, caplog):
+    assert main(["reload", warehouse.root, files, "--year", "1999"]) == 1
+    assert "1999 has not been reloaded" in caplog.text
+
+
+def test_the_command_line_runs_a_ready_made_query(spark, small_data, capsys):
+    assert main(["query", "price_seasonality", small_data]) == 0
+    assert "prix_m2_median" in capsys.readouterr().out

@@ -13,11 +13,12 @@ from lotwise.features.rows import with_row_features
 from lotwise.jobs import modelling, raw
 from lotwise.operators.lookup import Lookup
 from lotwise.plans import streams_sql, tables
+from lotwise.schema import SALE_SCHEMA
 from lotwise.sources.csv_lines import FileLayouts
 from lotwise.sources.documents import Document
 from lotwise.streaming import figures, lots, requests
 from lotwise.streaming.runner import arriving_files
-from tests.builders import TINY_BOOSTING
+from tests import builders
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 DELIVERIES = 3
@@ -108,7 +109,7 @@ def test_retried_requests_are_enriched_once(spark, small_data, warehouse, feed):
 
 
 def test_streamed_answers_equal_batch_estimates(spark, small_data, warehouse, feed):
-    modelling.train(tables.sales(spark, small_data), warehouse, TINY_BOOSTING)
+    modelling.train(tables.sales(spark, small_data), warehouse, builders.TINY_BOOSTING)
     asked = tables.requests(spark, small_data)
 
     feed(asked.union(asked), lambda rows: requests.answer_requests(rows, warehouse))
@@ -121,6 +122,23 @@ def test_streamed_answers_equal_batch_estimates(spark, small_data, warehouse, fe
     assert_same_rows(warehouse.table(requests.ANSWERS).read(), expected)
 
 
+def test_a_running_stream_publishes_after_every_delivery(spark, warehouse, tmp_path):
+    folder = tmp_path / "arriving"
+    folder.mkdir()
+    arriving = arriving_files(spark, str(folder), SALE_SCHEMA)
+    query = figures.track_market(arriving, warehouse, every="100 milliseconds")
+    try:
+        for delivered in (1, 2):
+            builders.sales(spark, {}).write.parquet(str(folder), mode="append")
+            # Twice, since the first call may return on a poll that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            current = warehouse.table(figures.MONTHLY_MARKET).read()
+            assert current.first().nb_transactions == delivered
+    finally:
+        query.stop()
+
+
 def test_answering_needs_a_model(spark, small_data, warehouse):
     with pytest.raises(FileNotFoundError, match="Nothing has been saved"):
         requests.answer_requests(tables.requests(spark, small_data), warehouse)
