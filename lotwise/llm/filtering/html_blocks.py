@@ -40,6 +40,8 @@ _FURNITURE_WORDS = set(
 _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are already beyond Unicode, so any further ones change nothing.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
@@ -70,8 +72,8 @@ def page_blocks(html: str) -> list[Block]:
     One line break is a space, and two in a row end a block. Unclosed elements are tolerated.
     """
     segmenter = _Segmenter()
-    # Browsers read "<![" as the start of a comment, where the standard library may raise.
-    segmenter.feed(html.replace("<![", "<! ["))
+    # The standard library may raise on "<![", which starts a comment, and on endless numbers.
+    segmenter.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     return segmenter.finish()
 
 
