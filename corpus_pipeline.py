@@ -22,7 +22,7 @@ from lotwise.plans.tables import read
 
 
 def keep_clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from the table ``labels`` finds likelier junk or toxic than clean."""
+    """Drop the documents that a model of the table ``labels`` finds unlikely to be clean."""
     ratings = quality.ratings_from_labels(read(spark, sf_dir, "labels"))
     graded = quality.grade_documents(_enclosed(docs), quality.fit_quality_model(docs, ratings))
     return graded.where("keep").select("row.*")
@@ -43,7 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its ``ids`` and its place in a training sequence."""
-    pieces = packing.cut_pieces(docs, Tokenizer.load(spark, BYTE_TOKENIZER), END_ID, SEQUENCE_LENGTH)
+    tokenizer = Tokenizer.load(spark, BYTE_TOKENIZER)
+    pieces = packing.cut_pieces(docs, tokenizer, END_ID, SEQUENCE_LENGTH)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH)
 
 

@@ -1,4 +1,4 @@
-"""Fingerprints whose likeness follows how well texts compress together (Raff and Nicholas, 2017)."""
+"""Fingerprints that are alike if texts compress well together (Raff and Nicholas, 2017)."""
 
 from functools import partial
 

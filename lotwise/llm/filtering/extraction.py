@@ -27,7 +27,7 @@ _PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Lengths are in characters. The densities suit short lists of stop words, as the default is."""
+    """Lengths are in characters. The densities suit a short list of stop words."""
 
     short_length: int = 70
     long_length: int = 200

@@ -81,7 +81,7 @@ class OrdinalModel:
 
 
 class _Likelihood:
-    """A rating's loss is a logistic loss at each of its two thresholds, and a term for their gap."""
+    """A rating's loss is a logistic loss at both of its thresholds, and a term for their gap."""
 
     def __init__(self, levels: np.ndarray):
         cuts = np.arange(levels.max())

@@ -21,7 +21,8 @@ JUNK, TOXIC, CLEAN = 0, 1, 2
 def ratings_from_labels(labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``grade`` from the flags ``quality`` and ``toxic``.
 
-    Text of low quality is JUNK. Other text is TOXIC or CLEAN. A needed flag that is null gives null.
+    Text of low quality is JUNK, and other text is TOXIC or CLEAN. A null in a flag that is needed
+    gives a null grade.
     """
     sound = F.when(F.col("toxic") != 0, TOXIC).when(F.col("toxic") == 0, CLEAN)
     grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") != 0, sound)

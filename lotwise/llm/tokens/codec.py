@@ -52,7 +52,8 @@ class Codec:
         if len(cuts) == 1:
             return texts.offsets, np.zeros(0, np.int32)
         known, encoded = self._known
-        chunks = pa.chunked_array([known, binaries(cuts, texts.data)]).dictionary_encode().chunks[-1]
+        known_first = pa.chunked_array([known, binaries(cuts, texts.data)])
+        chunks = known_first.dictionary_encode().chunks[-1]
         if len(new := chunks.dictionary[len(known) :].cast(pa.large_string())):
             encoded = pa.concat_arrays([encoded, self._encode_chunks(new)])
         if len(known) < _KNOWN_CHUNKS:

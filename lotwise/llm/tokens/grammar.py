@@ -23,7 +23,7 @@ MIN_USES = 4
 class Grammar:
     """``symbols`` expand to the sequence. Those below ``first_rule`` are ids.
 
-    Symbol ``first_rule + i`` stands for the two symbols ``rules[i]``, and so for ``lengths[i]`` ids.
+    Symbol ``first_rule + i`` stands for the two symbols ``rules[i]``, or ``lengths[i]`` ids.
     """
 
     first_rule: int
@@ -96,7 +96,7 @@ class _Sequence:
         skipped = overlapping[place % 2 == 0]
         uses = counts - np.bincount(kind[skipped], minlength=len(pairs))
 
-        # Ties are broken by a hash, so that a long repeat shrinks by a constant factor in each pass.
+        # A hash breaks ties, so that a long repeat shrinks by a constant factor in each pass.
         ranks = np.empty(len(pairs), np.int32)
         tie_break = (pairs.view(np.uint64) * GOLDEN >> 44).view(np.int64)
         ranks[stable_order(uses << 20 | tie_break)] = np.arange(1, len(pairs) + 1)
@@ -119,7 +119,7 @@ class _Sequence:
 
     def _frequent_pairs(self, n_symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each frequent pair as one number, its count, and all positions, pair by pair."""
-        left, right = self._symbols.take(self._live), self._symbols.take(self._after.take(self._live))
+        left, right = map(self._symbols.take, (self._live, self._after.take(self._live)))
         pairs, at = sort_with(left * np.int64(n_symbols) + right, self._live)
         reaches = pairs[MIN_USES - 1 :] == pairs[: 1 - MIN_USES]
         edges = np.flatnonzero(np.diff(reaches, prepend=False, append=False))

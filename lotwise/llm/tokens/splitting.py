@@ -17,7 +17,7 @@ import tokenizers
 
 from lotwise.llm.support.texts import Texts, is_white_space
 
-# In a byte-level vocabulary these bytes stand for themselves, and the others follow U+00FF in order.
+# In a byte-level vocabulary these bytes stand for themselves. The others follow U+00FF in order.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN = sorted(set(range(256)) - set(_VISIBLE))
 BYTE_OF = {chr(b): b for b in _VISIBLE} | {chr(256 + n): b for n, b in enumerate(_HIDDEN)}

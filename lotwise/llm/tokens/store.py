@@ -81,7 +81,7 @@ class TokenStore:
         return map_partitions(self._shards().where(overlaps), kernel, schema)
 
     def tokens(self, start: int, end: int) -> DataFrame:
-        """The ids at the positions from ``start`` up to ``end``: ``start`` and ``ids`` per shard."""
+        """The ids from position ``start`` up to ``end``, as ``start`` and ``ids`` per shard."""
         overlaps = (F.col("start") + F.col("n_tokens") > start) & (F.col("start") < end)
         shards = self._shards().where(overlaps & F.lit(start < end))
         kernel = partial(_read_tokens, start=start, end=end)

@@ -32,7 +32,8 @@ def named_codec(request, spark):
 @given(st.lists(TEXTS, min_size=10, max_size=20))
 def test_any_text_gets_the_ids_of_the_library(named_codec, texts):
     name, codec = named_codec
-    assert lists(*codec.encode(pa.array(texts))).to_pylist() == [library_ids(name, t) for t in texts]
+    encoded = lists(*codec.encode(pa.array(texts)))
+    assert encoded.to_pylist() == [library_ids(name, text) for text in texts]
 
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)

@@ -52,12 +52,14 @@ def test_block_rules_without_any_telling_markup(page, blocks):
 )
 def test_furniture_goes_even_if_it_reads_like_prose(furniture):
     article = f"<article><header><h1>Flood</h1></header><p>Up.</p>{furniture}<p>Down.</article>"
-    assert main_text(f'{furniture}<div class="has-sidebar">{article}</div>') == "Flood\n\nUp.\n\nDown."
+    page = f'{furniture}<div class="has-sidebar">{article}</div>'
+    assert main_text(page) == "Flood\n\nUp.\n\nDown."
     assert main_text(f"{furniture}<p>{LONG}</p>{furniture}") == LONG
 
 
 def test_references_white_space_and_unclosed_markup():
-    page = "<main><P>A&amp;B &lt;p&gt;\n\t caf&eacute;&#33;<b>bo<i>ld<br>on<br> <br>next<p>last<a hr"
+    page = "<main><P>A&amp;B &lt;p&gt;\n\t caf&eacute;&#33;<b>bo<i>ld"
+    page += "<br>on<br> <br>next<p>last<a hr"
     assert main_text(page) == "A&B <p> café!bold on\n\nnext\n\nlast"
 
 
@@ -72,7 +74,8 @@ def test_references_white_space_and_unclosed_markup():
     )
 )
 def test_no_markup_can_fail_the_extraction(parts):
-    assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))
+    blocks = main_text("".join(parts)).split("\n\n")
+    assert all(block == " ".join(block.split()) for block in blocks)
 
 
 def test_odd_pages(spark):

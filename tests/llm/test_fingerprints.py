@@ -26,10 +26,11 @@ def test_likeness_estimates_the_similarity_of_the_phrase_sets(spark):
     text = prose(800, 0)
     others = [text, text[:4_000] + prose(200, 1), prose(800, 2), text.upper(), ""]
     rows = [(key, text, other) for key, other in enumerate(others)]
-    pairs = literal_table(spark, [*rows, (8, "abc", "abd"), (9, None, "")], "k int, a string, b string")
+    rows += [(8, "abc", "abd"), (9, None, "")]
+    pairs = literal_table(spark, rows, "key int, a string, b string")
     described = with_fingerprints(pairs, {"of_a": "a", "of_b": "b"})
 
-    *estimates, short, empty = column(described.withColumn("near", likeness("of_a", "of_b")), "near")
+    *estimates, short, empty = column(described.withColumn("x", likeness("of_a", "of_b")), "x")
 
     exact = [len(phrases(text) & phrases(o)) / len(phrases(text) | phrases(o)) for o in others]
     assert estimates == pytest.approx(exact, abs=0.12)

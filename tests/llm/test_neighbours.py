@@ -77,7 +77,8 @@ def test_the_query_reaches_its_recall_with_exact_scores(spark, large_data):
     table = read(spark, large_data, "embeddings").orderBy("vec_id")
     matrix = np.array([row.embedding for row in table.collect()])
     truth = {(q, row): s for q, _, row, s in brute_force(matrix, range(0, len(matrix), 20), 20)}
-    found = {(q, row): s for q, _, row, s in queries.nearest_embeddings(spark, large_data).collect()}
+    result = queries.nearest_embeddings(spark, large_data)
+    found = {(query, row): score for query, _, row, score in result.collect()}
     both = found.keys() & truth.keys()
     assert len(found) == len(truth) and len(both) >= 0.9 * len(truth)
     assert all(math.isclose(found[pair], truth[pair], rel_tol=1e-12) for pair in both)

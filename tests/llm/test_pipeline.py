@@ -25,7 +25,8 @@ def insulting(text):
 
 def write_tables(spark, folder, rows, labels):
     table = documents(spark, rows, "keep", "spans", "kept", "row", "component_id", "length")
-    table.withColumn("n_chars", F.length("text").cast("long")).write.parquet(path(folder, "documents"))
+    table = table.withColumn("n_chars", F.length("text").cast("long"))
+    table.write.parquet(path(folder, "documents"))
     flags = literal_table(spark, labels, "doc_id long, quality int, toxic int")
     flags.write.parquet(path(folder, "labels"))
     return str(folder)
@@ -75,7 +76,7 @@ def test_only_the_later_passage_is_cut(outputs):
 
 
 def test_all_remaining_text_is_packed(outputs):
-    packed = b"".join(row.ids for row in sorted(outputs[4], key=lambda row: (row.doc_id, row.piece)))
+    packed = b"".join(row.ids for row in sorted(outputs[4]))
     texts = [row.text for row in sorted(outputs[3], key=lambda row: row.doc_id)]
     expected = [token for text in texts for token in (*library_ids(BYTE_TOKENIZER, text), END_ID)]
     assert np.frombuffer(packed, "<u4").tolist() == expected

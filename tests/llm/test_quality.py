@@ -69,7 +69,9 @@ def test_the_training_sample_is_bounded(spark, bound):
     assert len(model.grades) == 3
 
 
-@pytest.mark.parametrize(("rated", "outcome"), [([], (None, None, True)), ([(1, 0)], (0, 0, False))])
+@pytest.mark.parametrize(
+    ("rated", "outcome"), [([], (None, None, True)), ([(1, 0)], (0, 0, False))]
+)
 def test_models_of_no_grade_or_one(spark, rated, outcome):
     table = documents(spark, [(1, None)])
     model = quality.fit_quality_model(table, ratings(spark, rated))
