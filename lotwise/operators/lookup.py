@@ -1,7 +1,7 @@
 """Joining a table of per-key values to a large, skewed table."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +13,15 @@ from lotwise.runtime.scratch import checkpoint_and_count, checkpoint_and_measure
 
 # Once this many of the busiest keys are set apart, no other key holds more than 0.01% of the rows.
 HOT_KEYS = 10_000
+# Hot keys are found in a sample that has about this many rows of a key that just fills a task.
+_SAMPLED_PER_TASK = 100
 
 _RIGHT = "_right_"
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that is cheap to read again, with its size in bytes."""
+    """A table that is cheap to read again, with an upper bound of its size in bytes."""
 
     table: DataFrame
     size: int
@@ -32,36 +34,43 @@ class Lookup:
         return cls(computed, measured["_size"], measured)
 
     def select(self, *columns: Column | str) -> "Lookup":
-        return replace(self, table=self.table.select(*columns))
+        return Lookup(self.table.select(*columns), self.size)
 
     def where(self, condition: Column | str) -> "Lookup":
-        return replace(self, table=self.table.where(condition))
+        return Lookup(self.table.where(condition), self.size)
 
     def attach(
         self, rows: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
     ) -> DataFrame:
-        """Join the lookup to ``rows``, as a ``left`` or an ``inner`` join.
+        """Join the lookup to ``rows``: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
         A lookup within the broadcast limit is copied to the executors and ``rows`` are not
-        shuffled. Of a larger one, only the entries of keys that would overload a task are copied,
-        and the rows of all other keys are joined by a shuffle.
+        shuffled. A larger one is joined by a shuffle, in which the rows of each key that would
+        overload a task are spread over several, each with a copy of the key's entries.
         """
-        spark = rows.sparkSession
-        if self.size <= max_broadcast_bytes(spark):
+        if self._can_broadcast():
             return _broadcast_join(rows, self.table, keys, how, match_nulls)
 
-        sizes = rows.groupBy(*keys).count()
-        busiest = sizes.where(F.col("count") > max_task_rows(spark)).orderBy(F.desc("count"))
-        hot_keys, n_hot = checkpoint_and_count(busiest.limit(HOT_KEYS).select(*keys))
-        if not n_hot:
+        key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+        hot = _hot_keys(rows.select(key_hash.alias("_hash")))
+        if hot is None:
             return join_on(rows, self.table, keys, how, match_nulls)
 
-        hot_entries = _broadcast_join(self.table, hot_keys, keys, "left_semi", match_nulls=True)
-        hot_rows = _broadcast_join(rows, hot_keys, keys, "left_semi", match_nulls=True)
-        other_rows = _broadcast_join(rows, hot_keys, keys, "left_anti", match_nulls=True)
-        return _broadcast_join(hot_rows, hot_entries, keys, how, match_nulls).unionByName(
-            join_on(other_rows, self.table, keys, how, match_nulls)
-        )
+        def salted(table: DataFrame, salt: Column) -> DataFrame:
+            marked = table.join(F.broadcast(hot), key_hash == F.col("_hash"), "left")
+            return marked.withColumn("_salt", salt).drop("_hash", "_salts")
+
+        n_salts = F.coalesce("_salts", F.lit(1))
+        left = salted(rows, F.spark_partition_id() % n_salts)
+        right = salted(self.table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return join_on(left, right, [*keys, "_salt"], how, match_nulls).drop("_salt")
+
+    def _can_broadcast(self) -> bool:
+        """Part of a large lookup may be small, so it is measured by itself."""
+        limit = max_broadcast_bytes(self.table.sparkSession)
+        if self.size <= limit or self.measured:
+            return self.size <= limit
+        return self.table.agg(_size_in_bytes(self.table)).first()[0] <= limit
 
 
 def join_on(
@@ -72,6 +81,16 @@ def join_on(
     return _join(left, right, keys, how, [f"`{key}` {equals} `{_RIGHT}{key}`" for key in keys])
 
 
+def _hot_keys(hashes: DataFrame) -> DataFrame | None:
+    """The ``_hash`` and the number of ``_salts`` of the busiest keys: 16 bytes for each."""
+    task_rows = max_task_rows(hashes.sparkSession)
+    share = min(_SAMPLED_PER_TASK / task_rows, 1.0)
+    salts = F.ceil(F.count("*") / (share * task_rows)).alias("_salts")
+    loads = hashes.sample(share, seed=0).groupBy("_hash").agg(salts).where("_salts > 1")
+    hot, n_hot = checkpoint_and_count(loads.orderBy(F.desc("_salts")).limit(HOT_KEYS))
+    return hot if n_hot else None
+
+
 def _size_in_bytes(table: DataFrame) -> Column:
     """An aggregate that estimates the memory taken by rows of numbers, text and number arrays."""
     parts = [str(16 + 8 * len(table.columns))]

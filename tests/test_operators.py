@@ -59,6 +59,7 @@ def test_a_lookup_is_broadcast_only_within_its_byte_limit(spark):
     with session_settings(spark, limits):
         assert "SortMergeJoin" not in physical_plan(short.attach(rows, ["id"]))
         assert "SortMergeJoin" in physical_plan(long.attach(rows, ["id"]))
+        assert "SortMergeJoin" not in physical_plan(long.where("id < 3").attach(rows, ["id"]))
 
 
 def test_positions_have_no_gaps_even_inside_a_hot_leading_key(spark, either_plan):
