@@ -1,7 +1,7 @@
 """Jobs that fill and correct the raw table."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -9,13 +9,15 @@ from lotwise.cleaning.releases import as_first_release
 from lotwise.runtime.session import concurrently
 from lotwise.settings import DEFAULT_YEARS
 from lotwise.sources.increments import append_unseen
-from lotwise.sources.yearly_files import NoYearLoadedError, YearlyFiles
+from lotwise.sources.yearly_files import Readable, YearlyFiles
 from lotwise.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 UNIDENTIFIED_REVISIONS = "unidentified_revisions"
 
+_FILES_OF = "files of "
+
 
 def load_lots(lots: DataFrame, warehouse: Warehouse) -> None:
     """Make already parsed lots the raw table."""
@@ -26,7 +28,8 @@ def ingest(
     source: YearlyFiles, warehouse: Warehouse, years: int | Iterable[int] = DEFAULT_YEARS
 ) -> None:
     """Make the files of one or several years the raw table."""
-    load_lots(source.read(years), warehouse)
+    found = source.require(years)
+    warehouse.raw.replace(as_first_release(source.lots(found)), _receipts(found))
 
 
 def reload_year(source: YearlyFiles, warehouse: Warehouse, year: int) -> bool:
@@ -34,15 +37,60 @@ def reload_year(source: YearlyFiles, warehouse: Warehouse, year: int) -> bool:
 
     The other years are not rewritten, and the old year stays current unless the new one is whole.
     """
-    try:
-        lots = source.read(year)
-    except NoYearLoadedError:
+    if not (found := source.readable(source.find(year))):
         log.warning("Keeping the stored lots of %d", year)
         return False
-    warehouse.raw.replace_partitions(as_first_release(lots), [year])
+    warehouse.raw.replace_partitions(as_first_release(source.lots(found)), [year], _receipts(found))
     return True
 
 
+def catch_up(
+    source: YearlyFiles, warehouse: Warehouse, years: Iterable[int] = DEFAULT_YEARS
+) -> dict[int, str]:
+    """Add the lots of the files that no earlier run has loaded. Safe to repeat.
+
+    Stored lots stay as they are, merged releases included, and no loaded file is opened again. A
+    file that is missing or unreadable is tried again next time. Returns each year's outcome:
+    ``loaded`` now, ``kept`` from before, ``absent`` or ``unreadable``.
+    """
+    loaded = {year: _loaded_files(warehouse, year) for year in sorted(set(years))}
+    landed = [file for year in loaded for file in source.find(year)]
+    new = source.readable([file for file in landed if file.name not in loaded[file.year]])
+    if new:
+        splits = {year: sum(r["splits"] for r in known.values()) for year, known in loaded.items()}
+        warehouse.raw.append(as_first_release(source.lots(new, splits)), _receipts(new, loaded))
+    return (
+        dict.fromkeys(loaded, "absent")
+        | {file.year: "unreadable" for file in landed}
+        | {year: "kept" for year, known in loaded.items() if known}
+        | {item.file.year: "loaded" for item in new}
+    )
+
+
+def synchronise(
+    source: YearlyFiles, warehouse: Warehouse, years: Sequence[int] = DEFAULT_YEARS
+) -> None:
+    """Bring the raw table in line with the files, touching only the years whose files changed.
+
+    New files are added, and a year is reloaded if one of its loaded files was altered or replaced.
+    Everything is loaded anew only if the table has other columns or did not come from files.
+    """
+    marks = warehouse.raw.marks()
+    columns = ["line_id", *source.columns, "annee_source", "published_at"]
+    if not any(mark.startswith(_FILES_OF) for mark in marks) or warehouse.raw.columns() != columns:
+        ingest(source, warehouse, years)
+        return
+
+    def is_republished(year: int) -> bool:
+        known = {(name, r["stamp"]) for name, r in _loaded_files(warehouse, year).items()}
+        return bool(known) and not known <= {(f.name, f.stamp) for f in source.find(year)}
+
+    republished = set(filter(is_republished, years))
+    for year in sorted(republished):
+        reload_year(source, warehouse, year)
+    catch_up(source, warehouse, set(years) - republished)
+
+
 def upsert_revisions(revisions: DataFrame, warehouse: Warehouse) -> None:
     """Let later releases replace the sales that they restate. Safe to repeat.
 
@@ -60,3 +108,17 @@ def merge_revisions(revisions: DataFrame, warehouse: Warehouse) -> None:
     """Upsert later releases and rewrite the years they touch, so that reading needs no join."""
     upsert_revisions(revisions, warehouse)
     warehouse.raw.compact()
+
+
+def _loaded_files(warehouse: Warehouse, year: int) -> dict[str, dict]:
+    return warehouse.raw.marks().get(f"{_FILES_OF}{year}", {})
+
+
+def _receipts(new: Iterable[Readable], loaded: Mapping[int, dict] | None = None) -> dict[str, dict]:
+    """The table marks that list, by year and name, the files whose lots the table then holds."""
+    marks = {}
+    for item in new:
+        year = item.file.year
+        known = marks.setdefault(f"{_FILES_OF}{year}", dict(loaded[year] if loaded else {}))
+        known[item.file.name] = {"stamp": item.file.stamp, "splits": len(item.splits)}
+    return marks

@@ -1,10 +1,15 @@
 """What the stored raw table holds, for checking a load or a merge."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.dates import utc_date
 from lotwise.functions.numbers import finite
+from lotwise.runtime.literals import literal_table
+from lotwise.schema import REVISION_SCHEMA
+from lotwise.sources.stored_table import StoredTable
 
 
 def lots_by_source(stored: DataFrame) -> DataFrame:
@@ -17,6 +22,19 @@ def lots_by_source(stored: DataFrame) -> DataFrame:
     )
 
 
+def lots_by_year(raw: StoredTable, outcomes: Mapping[int, str]) -> DataFrame:
+    """Each year's ``outcome`` of a load, with the lots, revised lots and surface it now has."""
+    nothing = literal_table(raw.spark, [], REVISION_SCHEMA)
+    stored = raw.read() if raw.exists() else nothing
+    figures = stored.groupBy("annee_source").agg(
+        F.count("*").alias("n_lots"),
+        F.count("published_at").alias("n_revised"),
+        F.sum(finite("surface_reelle_bati")).alias("surface_total"),
+    )
+    years = literal_table(raw.spark, outcomes.items(), "annee_source bigint, outcome string")
+    return years.join(figures, "annee_source", "left").fillna(0, ["n_lots", "n_revised"])
+
+
 def release_status(stored: DataFrame, original: DataFrame) -> DataFrame:
     """Per sale, whether releases left it ``unchanged``, ``replaced`` it or ``inserted`` it.
 

@@ -92,21 +92,49 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"{path} has been written by another job")
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, unpacked if its name says so. An empty file gives ""."""
+    system, location = _locate(spark, path)
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings).getCodec(location)
+    stream = system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+        return (line or "").removeprefix("\ufeff")
+    finally:
+        stream.close()
+
+
+class NewFolder:
+    """A folder in ``parent`` under a name made up here, the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{unique_name()}"
+        self.path = f"{parent}/{self.name}"
+        self._system, self._location = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)
+
+    def remove_on_exit(self) -> None:
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder in ``parent``. Only that folder is removed when the application ends."""
-    path = f"{parent}/temporary-{unique_name()}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+    folder = NewFolder(spark, parent, "temporary-")
+    folder.remove_on_exit()
+    return folder.path
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder in ``parent`` that is removed again at the end of the block."""
-    path = create_temporary_folder(spark, parent)
+    folder = NewFolder(spark, parent, "temporary-")
     try:
-        yield path
+        yield folder.path
     finally:
-        system, location = _locate(spark, path)
-        system.delete(location, True)
+        folder.remove()

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 TASK_ROWS_SETTING = "spark.lotwise.maxRowsPerTask"
 BROADCAST_BYTES_SETTING = "spark.lotwise.maxBroadcastBytes"
 CONCURRENT_STEPS_SETTING = "spark.lotwise.maxConcurrentSteps"
+KEPT_VERSIONS_SETTING = "spark.lotwise.keptVersions"
 
 
 def max_task_rows(spark: SparkSession) -> int:
@@ -22,6 +23,11 @@ def max_concurrent_steps(spark: SparkSession) -> int:
     return int(spark.conf.get(CONCURRENT_STEPS_SETTING, "8"))
 
 
+def kept_versions(spark: SparkSession) -> int:
+    """How many versions of its table a stream keeps, for readers that are still at work."""
+    return max(int(spark.conf.get(KEPT_VERSIONS_SETTING, "10")), 1)
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the task limit. Reading stops at the first row too many."""
     return rows.select().offset(max_task_rows(rows.sparkSession)).isEmpty()

@@ -3,8 +3,12 @@
 Nothing is held only on an executor, so losing one costs at most the tasks it was running.
 """
 
+import atexit
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +19,7 @@ from lotwise.runtime import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -25,14 +30,29 @@ def scratch_root(spark: SparkSession) -> str:
         if not root:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            root = tempfile.mkdtemp(prefix="lotwise-")
+            own = tempfile.TemporaryDirectory(prefix="lotwise-", ignore_cleanup_errors=True)
+            atexit.register(own.cleanup)
+            root = own.name
         if not context.getCheckpointDir():
             context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the intermediate results that were made within it."""
+    with files.temporary_folder(spark, scratch_root(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
+    if _scope_folder.get():
+        return stage(rows)
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
 
@@ -54,6 +74,7 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into temporary Parquet, for large results that are read by column."""
     spark = rows.sparkSession
-    path = f"{files.create_temporary_folder(spark, scratch_root(spark))}/rows"
+    folder = _scope_folder.get() or files.create_temporary_folder(spark, scratch_root(spark))
+    path = f"{folder}/{files.unique_name()}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,5 +35,6 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     are inherited, so cancelling the caller's jobs cancels these too.
     """
     with ThreadPoolExecutor(max_concurrent_steps(spark)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [future.result() for future in futures]

@@ -1,4 +1,4 @@
-"""Parsing CSV lines whose files have different headers.
+"""Parsing CSV lines that arrive as a table or a stream, from files with different headers.
 
 Two tables go in: ``headers`` has ``file_id``, ``annee_source`` and ``header_text``, and ``lines``
 has ``line_id``, ``file_id`` and ``line_text``. Each header is turned into the positions of the
@@ -82,7 +82,7 @@ class FileLayouts:
     def _texts(self, lines: DataFrame) -> DataFrame:
         known = self.files.attach(lines.where("trim(line_text) != ''"), ["file_id"], "inner")
         wanted = _pick("line_text", F.col("_at"), lambda fields, at: F.get(fields, at.cast("int")))
-        values = F.transform(F.transform(wanted, _unquoted), _unless_missing)
+        values = F.transform(F.transform(wanted, _unquoted), unless_missing)
         return known.withColumn("_wanted", values).selectExpr(
             "file_id",
             "line_id",
@@ -106,5 +106,5 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def _unless_missing(field: Column) -> Column:
+def unless_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)

@@ -35,8 +35,10 @@ class Document:
     def exists(self) -> bool:
         return not self._is_absent(1)
 
-    def read(self) -> dict[str, Any]:
-        return json.loads(files.read_text(self.spark, self.current_file()))
+    def read(self, version: int | None = None) -> dict[str, Any]:
+        """The content of a version, by default the current one."""
+        path = self._file(version) if version else self.current_file()
+        return json.loads(files.read_text(self.spark, path))
 
     def publish(self, content: dict[str, Any], after: int | None = None) -> None:
         """Make ``content`` current. With ``after``, fail if that version is no longer the last."""

@@ -1,19 +1,24 @@
 """Parquet tables that a stopped job cannot leave half written.
 
 Every write goes to a new folder, and takes effect when a manifest that lists the folder is
-published. Nothing is overwritten or removed, so a job may read the table that it is replacing, and
-readers are never disturbed. A table has one writer at a time; a second one fails when it publishes.
+published. Nothing is overwritten, so a job may read the table that it is replacing. A table has one
+writer at a time. A second one fails when it publishes, unless both do so in the same instant on a
+file system whose rename replaces its target, as local disks and object stores do.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, fields, replace
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwise.operators.lookup import Lookup
 from lotwise.runtime import files
+from lotwise.runtime.limits import kept_versions
 from lotwise.runtime.literals import literal_table
+from lotwise.runtime.scratch import checkpoint
 from lotwise.sources.documents import Document
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -25,13 +30,22 @@ _SMALL_FOLDER_BYTES = 64 * 2**20
 
 @dataclass(frozen=True)
 class _Manifest:
-    """The folders that make up one version of a table, each with its size in bytes."""
+    """The folders that make up one version of a table, each with its size in bytes.
+
+    Changes only apply to the rows that were stored before them. So when rows are added while some
+    are pending, the folders so far move to ``earlier``, with the partitions that were replaced.
+    """
 
     version: int = 0
     schema: dict | None = None
     folders: dict[str, int] = field(default_factory=dict)
     change_folders: dict[str, int] = field(default_factory=dict)
-    last_batch: int | None = None
+    earlier: list[tuple[dict, dict, list]] = field(default_factory=list)
+    marks: dict[str, Any] = field(default_factory=dict)
+
+    def layers(self) -> list[tuple[dict, dict, list]]:
+        """From the oldest on: rows added, changes applied, and partitions then taken out."""
+        return [*self.earlier, (self.folders, self.change_folders, [])]
 
 
 class StoredTable:
@@ -44,6 +58,7 @@ class StoredTable:
         self._manifests = Document(spark, f"{path}/_manifests")
         # The underscore makes a plain Parquet read of ``path`` fail instead of mixing versions.
         self._data = f"{path}/_data"
+        self._written: list[files.NewFolder] = []
 
     def version(self) -> int:
         """A number that rises with every change, 0 before the first write."""
@@ -56,26 +71,48 @@ class StoredTable:
         manifest = self._existing_manifest()
         return self._scan(manifest, manifest.folders)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
-        self._publish(_Manifest(self.version(), rows.schema.jsonValue(), self._write(rows)))
+    def columns(self) -> list[str]:
+        return StructType.fromJson(self._existing_manifest().schema).names
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``. A batch of the stream that feeds the table is skipped if it comes again.
+    def marks(self) -> dict[str, Any]:
+        """What writers noted about their sources. It is published with the rows, in one step."""
+        return self._manifest().marks
 
-        The batch's number is published with its rows, so the two cannot disagree.
-        """
-        manifest = self._manifest()
-        if batch_id is not None:
-            if batch_id == manifest.last_batch:
-                return
-            manifest = replace(manifest, last_batch=batch_id)
-        manifest = self._swap(manifest, rows, ())
+    def replace(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> None:
+        """Make ``rows`` the whole content."""
+        manifest = _Manifest(self.version(), marks=dict(marks or {}))
+        self._publish(self._swap(manifest, rows, []))
+
+    def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> None:
+        """Add ``rows``, unless the table has their ``marks``, such as a stream's batch number."""
+        manifest, marks = self._manifest(), dict(marks or {})
+        if marks and manifest.marks | marks == manifest.marks:
+            return
+        manifest = self._swap(replace(manifest, marks=manifest.marks | marks), rows, [])
         self._publish(replace(manifest, folders=self._consolidated(manifest, manifest.folders)))
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[int | None]) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, values: Iterable[int | None], marks: Mapping[str, Any] | None = None
+    ) -> None:
         """Put ``rows`` in place of the given partitions. The files of the others stay in use."""
-        self._publish(self._swap(self._manifest(), rows, values))
+        manifest = self._manifest()
+        manifest = replace(manifest, marks=manifest.marks | dict(marks or {}))
+        self._publish(self._swap(manifest, rows, list(values)))
+
+    def remove_superseded(self) -> None:
+        """Remove the folders that this very object wrote and that no recent version lists."""
+        if len(self._written) <= kept_versions(self.spark):
+            return
+        recent = range(self.version(), 0, -1)[: kept_versions(self.spark)]
+        listed = {
+            name.partition("/")[0]
+            for version in recent
+            for folders, change_folders, _ in self._manifest(version).layers()
+            for name in folders | change_folders
+        }
+        for folder in [folder for folder in self._written if folder.name not in listed]:
+            folder.remove()
+            self._written.remove(folder)
 
     def partitions_of(self, rows: DataFrame) -> list[int | None]:
         """The partitions in which ``rows`` lie."""
@@ -83,12 +120,18 @@ class StoredTable:
 
     def within(self, rows: DataFrame, values: list[int | None]) -> DataFrame:
         """Those of ``rows`` that lie in the given partitions."""
-        partition = rows[self.partition_by]
-        return rows.where(partition.isin(values) | (partition.isNull() & (None in values)))
-
-    def _swap(
-        self, manifest: _Manifest, rows: DataFrame, values: Iterable[int | None]
-    ) -> _Manifest:
+        return rows.where(self._lies_in(values))
+
+    def _lies_in(self, values: list[int | None]) -> Column:
+        partition = F.col(self.partition_by)
+        named = partition.isNotNull() & partition.isin([v for v in values if v is not None])
+        return named | (partition.isNull() & (None in values))
+
+    def _swap(self, manifest: _Manifest, rows: DataFrame, values: list[int | None]) -> _Manifest:
+        if manifest.change_folders or manifest.earlier and values:
+            closed = manifest.folders, manifest.change_folders, values
+            earlier = [*manifest.earlier, closed]
+            manifest = replace(manifest, folders={}, change_folders={}, earlier=earlier)
         endings = tuple(
             f"/{self.partition_by}={_NULL_PARTITION if value is None else value}"
             for value in values
@@ -106,8 +149,8 @@ class StoredTable:
         return large | self._write(self._scan(manifest, small).hint("rebalance"))
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
-        folder = f"write={files.unique_name()}"
-        path = f"{self._data}/{folder}"
+        self._written.append(new := files.NewFolder(self.spark, self._data, "write="))
+        folder, path = new.name, new.path
         if self.partition_by not in rows.columns:
             rows.write.parquet(path)
             return {folder: files.total_size(self.spark, path)}
@@ -125,11 +168,13 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*[f"{self._data}/{name}" for name in folders]).select(schema.names)
 
-    def _manifest(self) -> _Manifest:
+    def _manifest(self, version: int | None = None) -> _Manifest:
         try:
-            return _Manifest(**self._manifests.read())
+            content = self._manifests.read(version)
         except FileNotFoundError:
             return _Manifest()
+        known = content.keys() & {item.name for item in fields(_Manifest)}
+        return _Manifest(**{name: content[name] for name in known})
 
     def _existing_manifest(self) -> _Manifest:
         manifest = self._manifest()
@@ -145,10 +190,11 @@ class StoredTable:
 class UpsertTable(StoredTable):
     """A partitioned table that takes changes at a cost proportional to the changes.
 
-    Changes are stored beside the rows and ``merge(rows, changes)`` is applied on reading. Once they
-    outweigh a quarter of the table they are folded in, so each row is rewritten only a few times
-    however small the batches are. ``merge`` must treat each ``key`` on its own and must ignore
-    changes that it has already applied: that makes a repeated upsert harmless.
+    The table always reads as if each upsert had been applied at once. Changes are stored beside the
+    rows, and on reading ``merge(rows, changes)`` is applied to the rows of the changed keys. Once
+    they outweigh a quarter of the table, what a read gives is written out, so each row is rewritten
+    only a few times however small the batches are. ``merge`` must treat each ``key`` on its own and
+    must ignore changes that it has already applied: that makes a repeated upsert harmless.
     """
 
     MAX_CHANGE_SHARE = 0.25
@@ -167,10 +213,15 @@ class UpsertTable(StoredTable):
 
     def read(self) -> DataFrame:
         manifest = self._existing_manifest()
-        rows = self._scan(manifest, manifest.folders)
-        if not manifest.change_folders:
-            return rows
-        return self.merge(rows, self._scan(manifest, manifest.change_folders))
+        rows = None
+        for folders, change_folders, replaced in manifest.layers():
+            added = self._scan(manifest, folders)
+            rows = added if rows is None else rows.unionByName(added)
+            if change_folders:
+                rows = self._changed(rows, self._scan(manifest, change_folders))
+            if replaced:
+                rows = rows.where(~self._lies_in(replaced))
+        return rows
 
     def upsert(self, changes: DataFrame) -> None:
         """Apply ``changes``, which have the table's columns. The next read shows them."""
@@ -181,23 +232,42 @@ class UpsertTable(StoredTable):
         pending = self._consolidated(manifest, manifest.change_folders | self._write(changes))
         manifest = replace(manifest, change_folders=pending)
         self._publish(manifest)
-        allowance = self.MAX_CHANGE_SHARE * sum(manifest.folders.values())
-        if sum(manifest.change_folders.values()) > allowance:
+        folders, change_folders, _ = _flattened(manifest)
+        if sum(change_folders.values()) > self.MAX_CHANGE_SHARE * sum(folders.values()):
             self.compact()
 
     def compact(self) -> None:
-        """Fold the stored changes in, rewriting only the partitions that they touch."""
+        """Store what a read gives, rewriting only the partitions that changes have touched."""
         manifest = self._manifest()
-        if not manifest.change_folders:
+        folders, change_folders, replaced = _flattened(manifest)
+        if not change_folders:
             return
-        rows = self._scan(manifest, manifest.folders)
-        changes = self._scan(manifest, manifest.change_folders)
-        keys = Lookup.of(changes.select(self.key).distinct())
-        restated = keys.attach(rows, [self.key], "inner", match_nulls=True)
-        touched = self.partitions_of(restated.unionByName(changes))
-        folded = self._swap(manifest, self.merge(self.within(rows, touched), changes), touched)
-        self._publish(replace(folded, change_folders={}))
-
-    def replace_partitions(self, rows: DataFrame, values: Iterable[int | None]) -> None:
-        self.compact()
-        super().replace_partitions(rows, values)
+        changes = self._scan(manifest, change_folders)
+        restated = self._keys_of(changes).attach(
+            self._scan(manifest, folders), [self.key], "left_semi", match_nulls=True
+        )
+        touched = [*self.partitions_of(restated.unionByName(changes)), *replaced]
+        plain = replace(manifest, folders=folders, change_folders={}, earlier=[])
+        self._publish(self._swap(plain, self.within(self.read(), touched), touched))
+
+    def _changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Only the rows of the changed keys are merged. The others pass through as they lie."""
+        keys = self._keys_of(changes)
+        affected, others = (
+            keys.attach(rows, [self.key], how, match_nulls=True)
+            for how in ("left_semi", "left_anti")
+        )
+        return others.unionByName(self.merge(checkpoint(affected), changes))
+
+    def _keys_of(self, changes: DataFrame) -> Lookup:
+        return Lookup.of(changes.select(self.key).distinct())
+
+
+def _flattened(manifest: _Manifest) -> tuple[dict[str, int], dict[str, int], list[int | None]]:
+    """The row folders, the change folders and the replaced partitions of all layers."""
+    all_folders, all_changes, all_replaced = {}, {}, []
+    for folders, change_folders, replaced in manifest.layers():
+        all_folders |= folders
+        all_changes |= change_folders
+        all_replaced += replaced
+    return all_folders, all_changes, all_replaced

@@ -1,7 +1,9 @@
 """Reading the yearly CSV files, plain or compressed, into raw lots."""
 
 import logging
-from collections.abc import Iterable
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -11,116 +13,149 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators.lookup import Lookup
-from lotwise.operators.ordering import close_gaps
 from lotwise.runtime import files
-from lotwise.runtime.scratch import stage
+from lotwise.runtime.literals import literal_table
 from lotwise.runtime.session import concurrently
+from lotwise.schema import RAW_COLUMNS
 from lotwise.settings import DEFAULT_YEARS
-from lotwise.sources.csv_lines import FileLayouts
+from lotwise.sources.csv_files import SPLIT, read_csv
 
 log = logging.getLogger(__name__)
 
 DEFAULT_PATTERN = "*{year}*.csv*"
 
-# A line's id is its year times this, plus its place in the load, so that a year that is loaded
-# again on its own still sorts between its neighbours.
+# A line's id is made of its year, the number of its split in that year and its place in the task,
+# so that a year that is loaded again on its own still sorts between its neighbours.
 _IDS_PER_YEAR = 10**15
+_IDS_PER_SPLIT = 2**31
+
+_YEAR_IN_NAME = re.compile(r"(?=((?:19|20)\d\d))")
+_GLOB_CHARACTER = re.compile(r"([\\*?\[\]{}])")
 
 
 class NoYearLoadedError(RuntimeError):
     """None of the requested years has a readable file."""
 
 
+class AmbiguousYearError(ValueError):
+    """A file's name fits more than one year."""
+
+
+@dataclass(frozen=True)
+class Landed:
+    """A file, or a folder of parts. Its ``stamp`` changes when it is published again."""
+
+    year: int
+    name: str
+    parts: tuple[str, ...]
+    stamp: str
+
+
+@dataclass(frozen=True)
+class Readable:
+    """A landed file that has been read through: its parts by header, and its splits in order."""
+
+    file: Landed
+    layouts: Mapping[str, list[str]]
+    splits: list[tuple[str, int]]
+
+
 @dataclass(frozen=True)
 class YearlyFiles:
     """The files in ``folder`` that match the glob ``pattern`` once ``{year}`` is filled in.
 
-    A match may also be a folder of part files, each with its own header. Large years should come
-    that way, or uncompressed, since one gzip file can only be unpacked by one task.
+    A star beside ``{year}`` does not match further digits, so ``sales_2022_v20240115.csv`` is a
+    file of 2022 alone. A match may also be a folder of part files, each with its own header. Large
+    years should come that way, or uncompressed, since one gzip file is read by one task. Only the
+    ``columns`` are kept; those that are not raw numbers are text.
     """
 
     spark: SparkSession
     folder: str
     pattern: str = DEFAULT_PATTERN
-
-    def find(self, year: int) -> list[files.FileInfo]:
-        """The files, or folders of parts, of one year."""
-        return files.glob(self.spark, f"{self.folder}/{self.pattern.replace('{year}', str(year))}")
-
-    def fingerprint(self, years: Iterable[int]) -> list[tuple[str, int, int]]:
-        """Paths, times and sizes, which change when a year is added or published again."""
-        return [
-            (entry.path, entry.modified, files.total_size(self.spark, entry.path))
-            for year in years
-            for entry in self.find(year)
-        ]
+    columns: Sequence[str] = tuple(RAW_COLUMNS)
 
     def read(self, years: int | Iterable[int] = DEFAULT_YEARS) -> DataFrame:
-        """The raw lots of one or several years, with ``line_id`` rising by year and line.
+        """The raw lots of one or several years, with ``line_id`` rising by year and line."""
+        return self.lots(self.require(years))
 
-        A year that is missing, unreadable or without a header is skipped with a warning.
-        """
+    def require(self, years: int | Iterable[int]) -> list[Readable]:
+        """The readable files of these years, of which there has to be one."""
         wanted = sorted({years} if isinstance(years, int) else set(years))
-        unpacked = concurrently(self.spark, *[partial(self._unpack, year) for year in wanted])
-        readable = {year: lines for year, lines in zip(wanted, unpacked) if lines is not None}
-        if not readable:
-            raise NoYearLoadedError(f"No readable file for {wanted} in {self.folder}")
-
-        lines = _with_line_ids(reduce(DataFrame.unionByName, readable.values()))
-        headers = Lookup.of(_first_lines(lines))
-        if not _years_with_header(headers.table, readable):
-            raise NoYearLoadedError(f"No file with a header for {wanted} in {self.folder}")
-
-        data_lines = (
-            headers.select("file_id", "header_id")
-            .attach(lines.select("line_id", "file_id", "line_text"), ["file_id"], "inner")
-            .where("line_id > header_id")
-        )
-        return FileLayouts.from_headers(headers.table).parse(data_lines)
-
-    def _unpack(self, year: int) -> DataFrame | None:
-        """Copy a year's lines to Parquet, which proves them readable and lets many tasks parse."""
-        paths = [entry.path for entry in self.find(year)]
-        if not paths:
+        if found := self.readable([file for year in wanted for file in self.find(year)]):
+            return found
+        raise NoYearLoadedError(f"No readable file for {wanted} in {self.folder}")
+
+    def find(self, year: int) -> list[Landed]:
+        """What has landed for one year, with a warning if nothing has. No file is opened."""
+        if not (entries := self._matches(year)):
             log.warning("Skipping %d: no file in %s", year, self.folder)
-            return None
-        lines = self.spark.read.text(paths).selectExpr(
-            f"{year}L AS annee_source",
-            f"concat('{year} ', _metadata.file_path) AS file_id",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
+        return [self._describe(year, entry) for entry in entries]
+
+    def readable(self, landed: Sequence[Landed]) -> list[Readable]:
+        """Those files that have a header and can be read to their end. The others get a warning."""
+        checked = concurrently(self.spark, *[partial(self._read_through, file) for file in landed])
+        return [file for file in checked if file]
+
+    def lots(
+        self, readable: Sequence[Readable], earlier_splits: Mapping[int, int] | None = None
+    ) -> DataFrame:
+        """The lots of these files. In each year, their ids follow those of its earlier splits."""
+        counts, numbered, tables = Counter(earlier_splits), [], []
+        for item in readable:
+            year = item.file.year
+            for split in item.splits:
+                numbered.append((*split, year * _IDS_PER_YEAR + counts[year] * _IDS_PER_SPLIT))
+                counts[year] += 1
+            for header, paths in item.layouts.items():
+                lines = read_csv(self.spark, _literally(paths), header, self.columns)
+                tables.append(lines.withColumn("annee_source", F.lit(year).cast("long")))
+        if max(counts.values()) > _IDS_PER_YEAR // _IDS_PER_SPLIT:
+            raise ValueError("A year has too many splits; raise spark.sql.files.maxPartitionBytes")
+
+        splits = literal_table(self.spark, numbered, "_file string, _start long, _first_id long")
+        first_ids = Lookup(splits, sum(len(path.encode()) + 40 for path, *_ in numbered))
+        lines = first_ids.attach(reduce(DataFrame.unionByName, tables), ["_file", "_start"])
+        first_id = F.coalesce("_first_id", F.raise_error("A file changed during the load"))
+        line_id = first_id + F.col("_serial") % _IDS_PER_SPLIT
+        return lines.select(line_id.alias("line_id"), *self.columns, "annee_source")
+
+    def _matches(self, year: int) -> list[files.FileInfo]:
+        pattern = self.pattern.replace("*{year}", "{,*[!0-9]}{year}")
+        pattern = pattern.replace("{year}*", "{year}{,[!0-9]*}").replace("{year}", str(year))
+        return files.glob(self.spark, f"{self.folder}/{pattern}")
+
+    def _describe(self, year: int, entry: files.FileInfo) -> Landed:
+        name = "/".join(entry.path.split("/")[-self.pattern.count("/") - 1 :])
+        for other in {year + 1, *map(int, _YEAR_IN_NAME.findall(name))} - {year}:
+            if entry in self._matches(other):
+                raise AmbiguousYearError(f"{name} fits both {year} and {other} in {self.pattern}")
+        parts = [entry]
+        if entry.is_folder:
+            listed = files.list_folder(self.spark, entry.path)
+            parts = [part for part in listed if not part.is_folder and part.name[0] not in "._"]
+        modified = max((part.modified for part in parts), default=0)
+        stamp = f"{modified} {files.total_size(self.spark, entry.path)}"
+        return Landed(year, name, tuple(part.path for part in parts), stamp)
+
+    def _read_through(self, file: Landed) -> Readable | None:
         try:
-            return stage(lines)
+            layouts = defaultdict(list)
+            for path in file.parts:
+                layouts[files.first_line(self.spark, path)].append(path)
+            if layouts.pop("", None) or not layouts:
+                log.warning("Skipping a file of %d: %s has no header", file.year, file.name)
+            # Each layout is split just as it will be when it is parsed.
+            lines = [self.spark.read.text(_literally(paths)) for paths in layouts.values()]
+            splits = [row for some in lines for row in some.selectExpr(*SPLIT).distinct().collect()]
         except (Py4JJavaError, PySparkException) as error:
-            if "FAILED_READ_FILE" not in str(error):
+            if not re.search("FAILED_READ_FILE|java.io.|ZipException", str(error)):
                 raise
-            log.warning("Skipping %d: cannot read %s", year, ", ".join(paths))
+            log.warning("Skipping a file of %d: cannot read %s", file.year, file.name)
             return None
+        return Readable(file, layouts, sorted(map(tuple, splits))) if layouts else None
 
 
-def _with_line_ids(lines: DataFrame) -> DataFrame:
-    numbered = close_gaps(lines, ["file_id", "block"], "serial")
-    return numbered.withColumn("line_id", F.col("annee_source") * _IDS_PER_YEAR + F.col("serial"))
-
-
-def _first_lines(lines: DataFrame) -> DataFrame:
-    return (
-        lines.where("block = 0")
-        .groupBy("file_id", "annee_source")
-        .agg(
-            F.min("line_id").alias("header_id"),
-            F.min_by("line_text", "line_id").alias("header_text"),
-        )
-    )
-
-
-def _years_with_header(headers: DataFrame, years: Iterable[int]) -> set[int]:
-    """The years that have a file with a header. Warns about every year that loses a file."""
-    found = headers.selectExpr("annee_source", "header_text != '' AS usable").distinct().collect()
-    loaded = {year for year, usable in found if usable}
-    damaged = {year for year, usable in found if not usable}
-    for year in sorted(damaged | (set(years) - loaded)):
-        log.warning("Skipping a file of %d: it has no header", year)
-    return loaded
+def _literally(paths: Iterable[str]) -> list[str]:
+    """Spark takes every path for a glob."""
+    return [_GLOB_CHARACTER.sub(r"\\\1", path) for path in paths]

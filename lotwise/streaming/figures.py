@@ -81,6 +81,7 @@ def _keep_current(
     return start(
         figures,
         lambda current, _: warehouse.table(name).replace(finish(current)),
+        [warehouse.table(name)],
         warehouse.stream_checkpoint(name),
         every,
         "complete",

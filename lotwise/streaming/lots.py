@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.cleaning.releases import as_first_release
 from lotwise.cleaning.screening import plausible_lots
-from lotwise.jobs.raw import upsert_revisions
+from lotwise.jobs.raw import UNIDENTIFIED_REVISIONS, upsert_revisions
 from lotwise.settings import DEFAULT_YEARS, CleaningRules
 from lotwise.sources.csv_lines import FileLayouts
-from lotwise.streaming.runner import start
+from lotwise.streaming.runner import start, stream_id
 from lotwise.warehouse import Warehouse
 
 
@@ -23,11 +23,13 @@ def ingest_lines(
 ) -> StreamingQuery:
     """Parse arriving CSV lines by the header of their file, and append each to the raw table."""
     layouts = FileLayouts.from_headers(headers, years)
+    checkpoint = warehouse.stream_checkpoint("lines")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.raw.append(as_first_release(layouts.parse(batch)), batch_id)
+        marks = {f"stream {stream_id(warehouse.spark, checkpoint)}": batch_id}
+        warehouse.raw.append(as_first_release(layouts.parse(batch)), marks)
 
-    return start(lines, store, warehouse.stream_checkpoint("lines"), every)
+    return start(lines, store, [warehouse.raw], checkpoint, every)
 
 
 def screen_lots(
@@ -43,6 +45,7 @@ def screen_lots(
     return start(
         plausible_lots(lots, rules),
         lambda batch, _: warehouse.screened.upsert(batch),
+        [warehouse.screened],
         warehouse.stream_checkpoint("screened"),
         every,
     )
@@ -55,6 +58,7 @@ def merge_revisions(
     return start(
         revisions,
         lambda batch, _: upsert_revisions(batch, warehouse),
+        [warehouse.raw, warehouse.table(UNIDENTIFIED_REVISIONS)],
         warehouse.stream_checkpoint("revisions"),
         every,
     )

@@ -55,6 +55,7 @@ def _handle_once(
     return start(
         tidy_requests(requests),
         lambda batch, _: table.append(handle(unseen_rows(batch, table, "request_id"))),
+        [table],
         warehouse.stream_checkpoint(name),
         every,
     )

@@ -5,12 +5,15 @@ this package gives the same table if a batch is applied twice, so a restart neit
 doubles rows. None uses a watermark: sales are filed years late, and all of them have to count.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwise.runtime import files
+from lotwise.runtime.scratch import scratch_scope
+from lotwise.sources.stored_table import StoredTable
 
 # A backlog is worked off in batches of this size, which bounds what a restart has to repeat.
 _BATCH_BYTES_PER_CORE = 2**30
@@ -33,22 +36,36 @@ def arriving_files(
     return reader.parquet(path)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The identity of a started stream. It survives restarts, and a new checkpoint has another."""
+    return json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
+
+
 def start(
     stream: DataFrame,
     store_batch: Callable[[DataFrame, int], None],
+    tables: Sequence[StoredTable],
     checkpoint: str,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each batch and its number to ``store_batch``.
+    """Hand each batch and its number to ``store_batch``, which writes to ``tables``.
 
     With an interval such as ``"1 minute"`` the query keeps running. Without one it works through
-    what has arrived and then ends, which suits a scheduled job.
+    what has arrived and then ends, which suits a scheduled job. After each batch, its intermediate
+    results and the table versions that have been superseded are removed.
     """
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            store_batch(batch, batch_id)
+        for table in tables:
+            table.remove_superseded()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(store_batch)
+        .foreachBatch(store_and_tidy)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

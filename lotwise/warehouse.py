@@ -30,6 +30,7 @@ class Warehouse:
         self.features = StoredTable(spark, f"{root}/features")
         self.feature_lookups = Bundle(spark, f"{root}/feature_lookups")
         self.model = Bundle(spark, f"{root}/model")
+        self._side_tables: dict[str, StoredTable] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -40,7 +41,8 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         """A side table, such as rejected lots or the figures that a stream keeps current."""
-        return StoredTable(self.spark, f"{self.root}/tables/{name}")
+        table = StoredTable(self.spark, f"{self.root}/tables/{name}")
+        return self._side_tables.setdefault(name, table)
 
     def report(self, name: str) -> Document:
         """A JSON document, such as the fold metrics or a stage's receipt."""
@@ -55,10 +57,13 @@ class Warehouse:
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which the stages are the views ``raw``, ``clean`` and ``features``."""
+        self.create_views()
+        return self.spark.sql(statement)
+
+    def create_views(self) -> None:
         for name, table in self.stages().items():
             if table.exists():
                 table.read().createOrReplaceTempView(name)
-        return self.spark.sql(statement)
 
 
 def _keep_first_lots(stored: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -3,17 +3,20 @@
 import csv
 import gzip
 import io
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotwise.jobs import raw
+from lotwise.jobs.stages import Stages
 from lotwise.runtime.literals import literal_table
 from lotwise.schema import RAW_COLUMNS
 from lotwise.sources.csv_lines import MISSING_TOKENS, FileLayouts
-from lotwise.sources.yearly_files import NoYearLoadedError, YearlyFiles
-from tests.builders import column, lots, session_settings
+from lotwise.sources.stored_table import UpsertTable
+from lotwise.sources.yearly_files import AmbiguousYearError, NoYearLoadedError, YearlyFiles
+from tests.builders import column, lots, physical_plan, revisions, session_settings
 from tests.comparison import assert_same_rows
 
 
@@ -71,7 +74,7 @@ def test_fields_are_found_by_name_and_text_stays_as_it_is(spark, either_plan):
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(*[st.text('ab ,"\\#é\t', max_size=6)] * 3), min_size=150, max_size=200))
-def test_whatever_a_csv_writer_writes_is_read_back(spark, records):
+def test_whatever_a_csv_writer_writes_is_read_back(spark, tmp_path_factory, records):
     text = io.StringIO()
     csv.writer(text).writerows(records)
     names = ["id_mutation", "nom_commune", "adresse_nom_voie"]
@@ -79,6 +82,10 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, records):
     expected = [[None if field in MISSING_TOKENS else field for field in row] for row in records]
     assert_same_rows(layouts.parse(lines).select(names), expected)
 
+    landing = tmp_path_factory.mktemp("written")
+    (landing / "2022.csv").write_text(f"{','.join(names)}\n{text.getvalue()}", "utf-8")
+    assert_same_rows(YearlyFiles(spark, str(landing)).read(2022).select(names), expected)
+
 
 def test_a_very_long_field_is_kept_whole(spark):
     street = 'A, "B" ' * 20_000
@@ -175,3 +182,112 @@ def test_reloading_replaces_one_year_or_nothing(spark, folder, source, warehouse
     (folder / "2024.csv.gz").write_bytes(gzip.compress(b"id_mutation\n"))
     assert raw.reload_year(source, warehouse, 2024)
     assert column(warehouse.raw.read(), "id_mutation") == ["old-2023"]
+
+
+def test_overlong_and_broken_lines_do_not_fail_a_file(folder, source):
+    street = "A, B " * 20_000
+    lines = ["a,b" + ",x" * 30_000, 'c,"never closed', 'd,"x"y,"', "   ", f'e,"{street}"', "#f"]
+    (folder / "2020 [copy].csv").write_text("\n".join(["id_mutation,adresse_nom_voie", *lines]))
+    loaded = source.read(2020)
+    assert column(loaded, "id_mutation") == ["a", "c", "d", "e", "#f"]
+    assert loaded.where("id_mutation = 'e'").first().adresse_nom_voie == street
+    assert "FileScan csv" in physical_plan(loaded)
+
+
+def test_a_file_has_exactly_one_year(folder, source):
+    (folder / "sales_2022_v20240115.csv").write_text("id_mutation\na\n")
+    assert column(source.read(), "annee_source") == [2022]
+    (folder / "sales_2020_2021.csv").write_text("id_mutation\nb\n")
+    with pytest.raises(AmbiguousYearError, match="both 2020 and 2021"):
+        source.read(2020)
+
+
+def test_only_the_listed_columns_are_read(folder, source):
+    (folder / "2020.csv").write_text("note,latitude,id_mutation\n007,1.5,a\nNA,x,b\n")
+    loaded = replace(source, columns=["latitude", "note", "absent"]).read(2020)
+    assert loaded.columns == ["line_id", "latitude", "note", "absent", "annee_source"]
+    assert_same_rows(loaded.drop("line_id"), [(1.5, "007", None, 2020), (None, None, None, 2020)])
+
+
+def test_a_new_year_keeps_merged_releases_and_a_skipped_year_is_retried(
+    spark, folder, source, warehouse
+):
+    def prices_after_a_run():
+        Stages(source, warehouse).run("ingest")
+        return dict(warehouse.raw.read().select("id_mutation", "valeur_fonciere").collect())
+
+    header = b"id_mutation,valeur_fonciere\n"
+    (folder / "2022.csv").write_bytes(header + b"a,1\n")
+    (folder / "2023.csv.gz").write_bytes(b"not gzip yet")
+    assert prices_after_a_run() == {"a": 1}
+    raw.merge_revisions(revisions(spark, {"id_mutation": "a", "valeur_fonciere": 999.0}), warehouse)
+
+    (folder / "2023.csv.gz").write_bytes(gzip.compress(header + b"b,2\n"))
+    (folder / "2024.csv").write_bytes(header + b"c,3\n")
+    assert prices_after_a_run() == {"a": 999, "b": 2, "c": 3}
+    (folder / "2024.csv").write_bytes(header + b"c,30\n")
+    assert prices_after_a_run() == {"a": 999, "b": 2, "c": 30}
+    assert warehouse.raw.read().count() == 3
+
+
+def test_catching_up_adds_only_the_new_files(folder, source, warehouse):
+    (folder / "2020.csv").write_text("id_mutation\na\n")
+    (folder / "2021.csv").touch()
+    outcomes = raw.catch_up(source, warehouse, [2020, 2021, 2022])
+    assert outcomes == {2020: "loaded", 2021: "unreadable", 2022: "absent"}
+    assert raw.catch_up(source, warehouse, [2020]) == {2020: "kept"}
+    assert warehouse.raw.version() == 1
+
+    (folder / "2020-addendum.csv").write_text("id_mutation\nb\n")
+    assert raw.catch_up(source, warehouse, [2020]) == {2020: "loaded"}
+    assert column(warehouse.raw.read(), "id_mutation", by="line_id") == ["a", "b"]
+    assert len(set(column(warehouse.raw.read(), "line_id"))) == 2
+
+
+@pytest.mark.parametrize("compact_after", [(0, 1, 2), (2,)])
+def test_compaction_never_changes_the_lots(
+    spark, folder, source, warehouse, monkeypatch, compact_after
+):
+    def stored():
+        return sorted(warehouse.raw.read().select("id_mutation", "annee_source").collect())
+
+    def sale(name, year, line_id=1):
+        return {"id_mutation": name, "annee_source": year, "line_id": line_id}
+
+    monkeypatch.setattr(UpsertTable, "MAX_CHANGE_SHARE", 100)
+    raw.load_lots(lots(spark, sale("a", 2023), sale("z", 2020)), warehouse)
+    (folder / "2023.csv").write_text("id_mutation\na\n")
+    steps = [
+        lambda: warehouse.raw.upsert(revisions(spark, sale("a", 2024), sale("gone", 2023, 2))),
+        lambda: raw.reload_year(source, warehouse, 2023),
+        lambda: warehouse.raw.upsert(revisions(spark, sale("b", 2021, 3))),
+    ]
+    contents = [
+        [("a", 2024), ("gone", 2023), ("z", 2020)],
+        [("a", 2023), ("a", 2024), ("z", 2020)],
+        [("a", 2023), ("a", 2024), ("b", 2021), ("z", 2020)],
+    ]
+    untouched = {name for name in warehouse.raw.read().inputFiles() if "=2020" in name}
+    for number, (step, expected) in enumerate(zip(steps, contents)):
+        step()
+        assert stored() == expected
+        if number in compact_after:
+            warehouse.raw.compact()
+            assert stored() == expected
+    assert untouched < set(warehouse.raw.read().inputFiles())
+
+
+def test_pending_revisions_neither_shuffle_nor_rewrite_other_lots(
+    spark, folder, source, warehouse, monkeypatch
+):
+    monkeypatch.setattr(UpsertTable, "MAX_CHANGE_SHARE", 100)
+    raw.load_lots(lots(spark, {}, {}), warehouse)
+    loaded = set(warehouse.raw.read().inputFiles())
+    warehouse.raw.upsert(revisions(spark, {"valeur_fonciere": 5.0}))
+    (folder / "2024.csv").write_text("id_mutation\nx\n")
+    raw.reload_year(source, warehouse, 2024)
+
+    current = warehouse.raw.read()
+    assert loaded < set(current.inputFiles())
+    assert "Exchange hashpartitioning" not in physical_plan(current)
+    assert column(current, "valeur_fonciere", by="id_mutation") == [5.0, 200_000.0, None]

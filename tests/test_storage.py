@@ -6,14 +6,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lotwise.jobs.scripts import run_script, run_script_file
 from lotwise.operators.ordering import first_per_key
+from lotwise.runtime.limits import KEPT_VERSIONS_SETTING
 from lotwise.runtime.literals import literal_table
 from lotwise.runtime.scratch import CHECKPOINT_SETTING, scratch_root, stage
 from lotwise.sources import stored_table
 from lotwise.sources.bundle import Bundle
 from lotwise.sources.stored_table import StoredTable, UpsertTable
 from lotwise.sources.tables import ParquetTable, best_stage, select_present
-from tests.builders import column, physical_plan
+from tests.builders import column, physical_plan, session_settings
 from tests.comparison import assert_same_rows
 
 
@@ -59,9 +61,20 @@ def test_an_empty_table_keeps_its_columns(table):
 
 
 def test_a_repeated_batch_is_appended_once(spark, table):
-    for batch_id, key in [(0, 4), (0, 4), (1, 5)]:
-        table.append(rows_of(spark, (key, 2020, 0)), batch_id)
-    assert column(table.read(), "key") == [1, 2, 3, 4, 5]
+    for stream, batch_id, key in [("a", 0, 4), ("a", 0, 4), ("b", 0, 5), ("a", 0, 4), ("a", 1, 6)]:
+        table.append(rows_of(spark, (key, 2020, 0)), {stream: batch_id})
+    assert column(table.read(), "key") == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_writer_removes_only_its_own_superseded_versions(spark, table):
+    (foreign,) = Path(table.path, "_data").iterdir()
+    writer = StoredTable(spark, table.path, "year")
+    with session_settings(spark, {KEPT_VERSIONS_SETTING: "2"}):
+        for value in range(4):
+            writer.replace(rows_of(spark, (1, 2020, value)))
+            writer.remove_superseded()
+    assert foreign.exists() and len(list(foreign.parent.iterdir())) == 3
+    assert column(writer.read(), "value") == [3]
 
 
 def test_small_appends_are_consolidated(spark, table, monkeypatch):
@@ -158,5 +171,17 @@ def test_stages_can_be_queried_in_sql(spark, warehouse):
     assert warehouse.sql("SELECT median(id) FROM features").first()[0] == 1.5
 
 
+def test_a_script_runs_its_queries_in_order(spark, warehouse, tmp_path):
+    warehouse.features.replace(spark.range(4))
+    script = tmp_path / "study.sql"
+    script.write_text(
+        "-- it's a count; nothing else\nSELECT count(*) FROM features;;\n"
+        "/* a; b */ SELECT 'x;--' AS `y;`, max(id) FROM features; -- the end"
+    )
+    assert [rows.first() for rows in run_script_file(str(script), warehouse)] == [(4,), ("x;--", 3)]
+    with pytest.raises(ValueError, match="Statement 2 is not a query"):
+        run_script("SELECT 1; INSERT OVERWRITE features SELECT 1", warehouse)
+
+
 def test_select_present_skips_absent_columns(table):
     assert select_present(table.read(), ["value", "absent", "key"]).columns == ["value", "key"]

@@ -1,5 +1,8 @@
 """Every stream is fed in several batches and out of order, and is stopped at the worst moment."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,12 +16,15 @@ from lotwise.features.rows import with_row_features
 from lotwise.jobs import modelling, raw
 from lotwise.operators.lookup import Lookup
 from lotwise.plans import streams_sql, tables
-from lotwise.schema import SALE_SCHEMA
+from lotwise.runtime.limits import KEPT_VERSIONS_SETTING
+from lotwise.runtime.scratch import scratch_root
+from lotwise.schema import LINE_SCHEMA, SALE_SCHEMA
 from lotwise.sources.csv_lines import FileLayouts
 from lotwise.sources.documents import Document
 from lotwise.streaming import figures, lots, requests
 from lotwise.streaming.runner import arriving_files
 from tests import builders
+from tests.builders import session_settings
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 DELIVERIES = 3
@@ -142,3 +148,29 @@ def test_a_running_stream_publishes_after_every_delivery(spark, warehouse, tmp_p
 def test_answering_needs_a_model(spark, small_data, warehouse):
     with pytest.raises(FileNotFoundError, match="Nothing has been saved"):
         requests.answer_requests(tables.requests(spark, small_data), warehouse)
+
+
+def test_the_first_batch_of_a_new_stream_is_stored(spark, small_data, warehouse, monkeypatch):
+    headers = tables.read(spark, small_data, "source_files")
+    lines = arriving_files(spark, tables.path(small_data, "source_lines"), LINE_SCHEMA)
+    lots.ingest_lines(lines, headers, warehouse).awaitTermination()
+    n_lots = warehouse.raw.read().count()
+    monkeypatch.setattr(warehouse, "stream_checkpoint", lambda name: f"{warehouse.root}/reset")
+    lots.ingest_lines(lines, headers, warehouse).awaitTermination()
+    assert warehouse.raw.read().count() == 2 * n_lots > 0
+
+
+def test_a_long_stream_leaves_few_versions_and_no_scratch(spark, warehouse, tmp_path):
+    folder = str(tmp_path / "arriving")
+    six = builders.sales(spark, *[{}] * 6)
+    six.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(folder)
+    scratch = Path(urlparse(scratch_root(spark)).path)
+    before = set(scratch.rglob("*"))
+    with session_settings(spark, {KEPT_VERSIONS_SETTING: "2", "spark.sql.shuffle.partitions": "1"}):
+        arriving = arriving_files(spark, folder, SALE_SCHEMA, max_files_per_batch=1)
+        figures.track_encodings(arriving, warehouse).awaitTermination()
+
+    table = warehouse.table(figures.LIVE_ENCODINGS)
+    assert (table.version(), table.read().first().n) == (6, 6)
+    assert len(list(Path(table.path, "_data").iterdir())) == 2
+    assert set(scratch.rglob("*")) <= before
