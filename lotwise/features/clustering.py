@@ -1,15 +1,14 @@
 """Fitting micro-zones to the sales' coordinates by k-means.
 
-Sales are first pooled into weighted map cells, whose number is bounded by the map and not by the
-table, and Spark ML clusters those. It cannot stop by cost, so the last iterations are aggregations
-over the sales themselves, repeated until moving the centres no longer pays. Often one is enough.
+Spark ML clusters the exact distinct places, each weighted by its number of sales. It stops by how
+far the centres move and cannot stop by cost, so further iterations follow as aggregations until
+they no longer pay. Mostly one is enough.
 """
 
 import logging
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +23,8 @@ log = logging.getLogger(__name__)
 
 _MIN_SALES_PER_ZONE = 10
 _FEWEST_ZONES = 50
-_POOLED_ITERATIONS = 10
 _SEEDING_STEPS = (2, 8)
-_MAX_COPIES = 100_000
-
-# Cell sizes in degrees, about 2 km and 200 m. The first that gives each zone enough cells is used.
-_CELL_SIZES = (0.02, 0.002)
-_CELLS_PER_ZONE = 10
-
-
-class _Pooled(NamedTuple):
-    """Rows of ``latitude``, ``longitude`` and ``weight``."""
-
-    points: DataFrame
-    n_points: int
-    n_sales: int
+_AXES = ("latitude", "longitude")
 
 
 def fit_zones(sales: DataFrame, settings: ZoneSettings = ZoneSettings()) -> Zones:
@@ -46,23 +32,22 @@ def fit_zones(sales: DataFrame, settings: ZoneSettings = ZoneSettings()) -> Zone
     if not 2 <= settings.zones <= MAX_ZONES:
         raise ValueError(f"The number of zones must be between 2 and {MAX_ZONES}")
     spark = sales.sparkSession
-    located = sales.select("latitude", "longitude").where(is_located())
-    pooled = _pool(located, _CELL_SIZES[0])
-    k = zone_count(pooled.n_sales, settings.zones)
-    enough = max(2 * k, min(_CELLS_PER_ZONE * k, pooled.n_sales // 2))
-    for finer in (*_CELL_SIZES[1:], None):
-        if pooled.n_points < enough:
-            pooled = _pool(located, finer)
-    if pooled.n_points <= k:
-        return _numbered(spark, sorted(pooled.points.drop("weight").collect()))
-
-    iterations = min(_POOLED_ITERATIONS, settings.max_iterations)
-    zones = _numbered(spark, _cluster(_vectors(pooled), k, iterations, settings.seed))
-    for _ in range(settings.max_iterations - iterations):
-        moved, saving, cost = _recentred(zones, located)
+    places, measured = checkpoint_and_measure(
+        sales.where(is_located()).groupBy(*_AXES).agg(F.count("*").alias("weight")),
+        places=F.count("*"),
+        sales=F.sum("weight"),
+    )
+    k = zone_count(measured["sales"] or 0, settings.zones)
+    if measured["places"] <= k:
+        return _numbered(spark, sorted(places.drop("weight").collect()))
+
+    places = spread_for_training(places, _AXES, measured["places"])
+    model = _cluster(places, k, settings)
+    zones = _numbered(spark, model.clusterCenters())
+    for _ in range(settings.max_iterations - model.summary.numIter):
+        zones, saving, cost = _recentred(zones, places)
         if saving <= settings.settled_gain * cost:
             break
-        zones = moved
     return zones
 
 
@@ -79,54 +64,26 @@ def _numbered(spark: SparkSession, centres: list) -> Zones:
     return Zones(spark, np.arange(len(centres)), centres)
 
 
-def _pool(located: DataFrame, cell_size: float | None) -> _Pooled:
-    """One point in the middle of each cell with sales or, without a size, at each distinct place.
-
-    The mean of a cell's sales would differ in its last bits with the order of the rows, and that
-    is enough to change which points the seeding draws.
-    """
-    if cell_size:
-        located = located.withColumns(
-            {axis: (F.floor(F.col(axis) / cell_size) + 0.5) * cell_size for axis in located.columns}
-        )
-    points, measured = checkpoint_and_measure(
-        located.groupBy(located.columns).agg(F.count("*").alias("weight")),
-        points=F.count("*"),
-        sales=F.sum("weight"),
+def _cluster(places: DataFrame, k: int, settings: ZoneSettings) -> KMeansModel:
+    """A few far places can use up a seeding step, so it may take more of them to get k centres."""
+    vectors = places.select(array_to_vector(F.array(*_AXES)).alias("features"), "weight")
+    k_means = KMeans(
+        k=k,
+        seed=settings.seed,
+        maxIter=settings.max_iterations,
+        tol=settings.tolerance,
+        weightCol="weight",
     )
-    return _Pooled(points, measured["points"], measured["sales"] or 0)
-
-
-def _vectors(pooled: _Pooled) -> DataFrame:
-    """Spark ML's input, with each heavy point split into copies that share its weight.
-
-    Its seeding ignores weights, and would otherwise give a city no more centres than a field.
-    """
-    copies = f"least(ceil(weight / {pooled.n_sales / pooled.n_points}D), {_MAX_COPIES})"
-    split = pooled.points.selectExpr(
-        "latitude",
-        "longitude",
-        f"explode(sequence(1L, {copies})) AS copy",
-        f"weight / {copies} AS weight",
-    )
-    spread = spread_for_training(split, ["latitude", "longitude", "copy"], 2 * pooled.n_points)
-    coordinates = array_to_vector(F.array("latitude", "longitude"))
-    return spread.select(coordinates.alias("features"), "weight")
-
-
-def _cluster(vectors: DataFrame, k: int, iterations: int, seed: int) -> list[np.ndarray]:
-    """Centres from Spark ML. A few far points can use up a seeding step, so it may take more."""
-    k_means = KMeans(k=k, seed=seed, maxIter=iterations, weightCol="weight")
     for steps in _SEEDING_STEPS:
-        centres = k_means.setInitSteps(steps).fit(vectors).clusterCenters()
-        if len(centres) == k:
+        model = k_means.setInitSteps(steps).fit(vectors)
+        if len(model.clusterCenters()) == k:
             break
-    return centres
+    return model
 
 
-def _recentred(zones: Zones, located: DataFrame) -> tuple[Zones, float, float]:
+def _recentred(zones: Zones, places: DataFrame) -> tuple[Zones, float, float]:
     """Each centre moved to the mean of its sales, what that saves, and the cost before the move."""
-    numbers, sizes, costs, means = zip(*sorted(zones.members(located).collect()))
+    numbers, sizes, costs, means = zip(*sorted(zones.members(places, F.col("weight")).collect()))
     moved = Zones(zones.spark, numbers, means)
     shifts = moved.centres - zones.centres[np.searchsorted(zones.numbers, moved.numbers)]
     return moved, np.dot(sizes, (shifts**2).sum(axis=1)), sum(costs)

@@ -38,11 +38,13 @@ def smoothed_mean(total: Column, n: Column, prior: Column, smoothing: Column | f
 def category_totals(sales: DataFrame, encodings: Sequence[Encoding] = ENCODINGS) -> DataFrame:
     """The count ``n`` and the ``total`` of the target per ``feature`` and ``category``.
 
-    Null categories are included, so the rows of any one feature add up to all sales.
+    Null categories are included, so the rows of any one feature add up to all sales. The sum is
+    taken in decimals, so that not even its last bit depends on how the sales are partitioned.
     """
     columns = [encoding.column for encoding in encodings]
     return (
         sales.selectExpr(TARGET, *[f"string({name}) AS {name}" for name in columns])
+        .withColumn(TARGET, F.col(TARGET).try_cast("decimal(18, 15)"))
         .dropna(subset=[TARGET])
         .unpivot(TARGET, columns, "feature", "category")
         .groupBy("feature", "category")
@@ -70,17 +72,18 @@ class TargetEncodings:
         """Smooth the output of :func:`category_totals`."""
         computed = Lookup.of(totals)
         one_feature = computed.table.where(F.col("feature") == encodings[0].column)
-        global_mean = one_feature.selectExpr("sum(total) / sum(n)").first()[0]
+        global_mean = one_feature.selectExpr("double(sum(total)) / sum(n)").first()[0]
 
         prior = F.lit(global_mean).cast("double")
         smoothing = F.coalesce(
             *[F.when(F.col("feature") == item.column, item.smoothing) for item in encodings]
         )
+        total = F.col("total").cast("double")
         values = computed.where("category IS NOT NULL").select(
             "feature",
             "category",
             "n",
-            smoothed_mean(F.col("total"), F.col("n"), prior, smoothing).alias("encoded"),
+            smoothed_mean(total, F.col("n"), prior, smoothing).alias("encoded"),
             prior.alias("global_mean"),
         )
         return cls(values, global_mean, encodings)

@@ -56,30 +56,43 @@ class FeatureLookups:
         that a property's features never depend on what is scored with it. For a fixed table, pass
         it as ``fill_gaps_from`` to use its own medians; its prices are not read.
         """
+        return cls.fit_transform(sales, zones, fill_gaps_from)[0]
+
+    @classmethod
+    def fit_transform(
+        cls,
+        sales: DataFrame,
+        zones: Zones | ZoneSettings = ZoneSettings(),
+        fill_gaps_from: DataFrame | None = None,
+    ) -> tuple["FeatureLookups", DataFrame]:
+        """Like :meth:`fit`, with the sales' own features. Each sale's zone is searched once."""
         require_columns(sales, (*PROPERTY_COLUMNS, "valeur_fonciere"), "fitting features")
         training = with_row_features(sales)
         typical = training if fill_gaps_from is None else fill_gaps_from
 
-        def zones_and_encodings() -> tuple[Zones, TargetEncodings]:
+        def zones_and_encodings() -> tuple[DataFrame, Zones, TargetEncodings]:
             fitted = zones if isinstance(zones, Zones) else fit_zones(training, zones)
-            return fitted, TargetEncodings.fit(fitted.assign(training))
+            zoned = fitted.assign_once(training)
+            return zoned, fitted, TargetEncodings.fit(zoned)
 
-        located, types, income, median_point = concurrently(
+        (zoned, *located), types, income, median_point = concurrently(
             sales.sparkSession,
             zones_and_encodings,
             lambda: TypeClasses.fit(training),
             lambda: IncomeProxy.fit(training, typical),
             lambda: MedianPoint.fit(typical),
         )
-        return cls(types, *located, income, median_point)
+        lookups = cls(types, *located, income, median_point)
+        return lookups, lookups._look_up(zoned)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add all model inputs to sales, or to properties without a price."""
         require_columns(rows, PROPERTY_COLUMNS, "building model inputs")
+        return self._look_up(self.zones.assign(with_row_features(rows)))
+
+    def _look_up(self, zoned: DataFrame) -> DataFrame:
         return (
-            rows.transform(with_row_features)
-            .transform(self.types.encode)
-            .transform(self.zones.assign)
+            zoned.transform(self.types.encode)
             .transform(self.income.attach)
             .transform(self.encodings.apply)
             .transform(self.median_point.fill)

@@ -7,11 +7,12 @@ import logging
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.nearest import nearest_centre
 from lotwise.functions.property import is_located
+from lotwise.runtime.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -68,25 +69,28 @@ class Zones:
         }
         return rows.withColumn("_nearest", nearest).withColumns(outcome).drop("_nearest")
 
-    def members(self, sales: DataFrame) -> DataFrame:
+    def members(self, sales: DataFrame, weight: Column | int = 1) -> DataFrame:
         """Per zone with sales: ``n_sales``, their squared distances as ``cost``, and their mean."""
+        weight = F.lit(weight)
+        means = [F.sum(weight * F.col(axis)) / F.sum(weight) for axis in ("latitude", "longitude")]
         return (
             self.assign_with_distance(sales.where(is_located()))
             .groupBy("geo_cluster")
             .agg(
-                F.count("*").alias("n_sales"),
-                F.sum("sq_distance").alias("cost"),
-                F.array(F.avg("latitude"), F.avg("longitude")).alias("mean"),
+                F.sum(weight).alias("n_sales"),
+                F.sum(weight * F.col("sq_distance")).alias("cost"),
+                F.array(*means).alias("mean"),
             )
         )
 
+    def assign_once(self, sales: DataFrame) -> DataFrame:
+        """Like :meth:`assign`, but stored for repeated use. Logs how many sales got a zone."""
+        coverage = Observation()
+        counts = F.count_if(F.col("geo_cluster") != NO_ZONE).alias("zoned"), F.count("*").alias("n")
+        zoned = stage(self.assign(sales).observe(coverage, *counts))
+        log.info("%(zoned)d of %(n)d sales have a zone", coverage.get)
+        return zoned
+
     def describe(self, sales: DataFrame) -> DataFrame:
         """The centres that have sales, with ``n_sales`` and ``cost``."""
         return F.broadcast(self.table()).join(self.members(sales).drop("mean"), "geo_cluster")
-
-
-def report_coverage(sales: DataFrame) -> tuple[int, int]:
-    """Log and return how many sales get a zone, and out of how many. No centre is searched."""
-    n_zoned, n_sales = sales.agg(F.count_if(is_located()), F.count("*")).first()
-    log.info("%d of %d sales have a zone", n_zoned, n_sales)
-    return n_zoned, n_sales

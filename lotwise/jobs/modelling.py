@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 
 from lotwise.cleaning.values import priced_sales
 from lotwise.features.lookups import FeatureLookups
-from lotwise.features.zones import report_coverage
 from lotwise.model import estimates, validation
 from lotwise.model.price_model import PriceModel
-from lotwise.model.timeline import DEFAULT_FOLDS
+from lotwise.model.timeline import DEFAULT_FOLDS, with_split_labels
 from lotwise.model.tuning import rank_candidates
 from lotwise.reports.performance import fold_report, holdout_report
 from lotwise.runtime.scratch import stage
@@ -38,13 +37,11 @@ def build_features(
 
     Each sale's own price is part of its encodings, so the table suits exploration, not testing.
     """
-    priced = priced_sales(sales)
-    lookups = FeatureLookups.fit(priced, zones)
+    lookups, features = FeatureLookups.fit_transform(priced_sales(sales), zones)
     concurrently(
         warehouse.spark,
         lambda: lookups.save(warehouse.feature_lookups),
-        lambda: warehouse.features.replace(lookups.transform(priced)),
-        lambda: report_coverage(priced),
+        lambda: warehouse.features.replace(features),
     )
 
 
@@ -53,9 +50,10 @@ def cross_validate(
     warehouse: Warehouse,
     settings: BoostingSettings = BoostingSettings(),
     n_folds: int = DEFAULT_FOLDS,
+    zones: ZoneSettings = ZoneSettings(),
 ) -> DataFrame:
     """Measure the model by time folds, publish the fold report, and return the folds."""
-    folds = validation.cross_validate(priced_sales(sales), settings, n_folds)
+    folds = validation.cross_validate(priced_sales(sales), settings, n_folds, zones)
     warehouse.report(FOLD_REPORT).publish_row(fold_report(folds))
     return folds
 
@@ -65,21 +63,25 @@ def train(
     warehouse: Warehouse,
     settings: BoostingSettings = BoostingSettings(),
     n_folds: int = 0,
+    zones: ZoneSettings = ZoneSettings(),
 ) -> None:
     """Train and save the served model, after cross-validating it unless ``n_folds`` is 0."""
-    steps = [lambda: PriceModel.fit(priced_sales(sales), settings)]
+    steps = [lambda: PriceModel.fit(priced_sales(sales), settings, zones)]
     if n_folds:
-        steps.append(lambda: cross_validate(sales, warehouse, settings, n_folds))
+        steps.append(lambda: cross_validate(sales, warehouse, settings, n_folds, zones))
     model, *_ = concurrently(warehouse.spark, *steps)
     model.save(warehouse.model)
     log.info("Saved a model of %d boosting rounds at %s", model.rounds_kept, warehouse.model.path)
 
 
 def evaluate(
-    sales: DataFrame, warehouse: Warehouse, settings: BoostingSettings = BoostingSettings()
+    sales: DataFrame,
+    warehouse: Warehouse,
+    settings: BoostingSettings = BoostingSettings(),
+    zones: ZoneSettings = ZoneSettings(),
 ) -> DataFrame:
     """Measure the model on the latest sales, publish the report, and return all its segments."""
-    errors = validation.holdout_errors(priced_sales(sales), settings)
+    errors = validation.holdout_errors(priced_sales(sales), settings, zones)
     warehouse.report(HOLDOUT_REPORT).publish_row(holdout_report(errors))
     return errors
 
@@ -89,9 +91,10 @@ def tune(
     warehouse: Warehouse,
     candidates: Sequence[BoostingSettings],
     n_folds: int = DEFAULT_FOLDS,
+    zones: ZoneSettings = ZoneSettings(),
 ) -> DataFrame:
     """Rank settings by time folds, and publish the best for :func:`tuned_settings` to find."""
-    ranking = rank_candidates(priced_sales(sales), candidates, n_folds)
+    ranking = rank_candidates(priced_sales(sales), candidates, n_folds, zones)
     ranked = [row.asDict() for row in ranking.collect()]
     if not ranked:
         raise ValueError(f"Too few sales for {n_folds} folds")
@@ -105,6 +108,12 @@ def tuned_settings(warehouse: Warehouse) -> BoostingSettings:
     return BoostingSettings(**warehouse.report(TUNING_REPORT).read()["best"])
 
 
+def estimated_sales(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The sales that trained the served model, with ``final_split`` and ``prix_m2_estime``."""
+    predicted = PriceModel.load(warehouse.model).predict(with_split_labels(priced_sales(sales)))
+    return predicted.withColumnRenamed("y_pred", "prix_m2_estime")
+
+
 def estimate(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store and return the served model's estimates. Unusable requests are stored apart."""
     model = PriceModel.load(warehouse.model)

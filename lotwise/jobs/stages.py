@@ -2,7 +2,8 @@
 
 A stage that finishes publishes a receipt of what it read and wrote. It is skipped for as long as
 that receipt still describes the warehouse. Outputs become visible only when whole, and the receipt
-comes last, so a stage that was stopped is simply run again.
+comes last, so a stage that was stopped is simply run again. Ingestion keeps its own receipt per
+file, so it runs every time and loads what is new, changed or was skipped before.
 """
 
 import hashlib
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from lotwise.jobs import clean, modelling, raw
 from lotwise.model.timeline import DEFAULT_FOLDS, TRAINING_SHARE, share_of
 from lotwise.runtime.literals import literal_table
-from lotwise.settings import DEFAULT_YEARS, BoostingSettings, CleaningRules
+from lotwise.settings import DEFAULT_YEARS, BoostingSettings, CleaningRules, ZoneSettings
 from lotwise.sources.yearly_files import YearlyFiles
 from lotwise.warehouse import Warehouse
 
@@ -32,10 +33,10 @@ class StageFailedError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Stage:
-    """``run`` does the work. ``state`` describes its current inputs, settings and outputs."""
+    """``run`` does the work. ``state`` describes its inputs, settings and outputs, if it can."""
 
     run: Callable[[], Outcome]
-    state: Callable[[], tuple]
+    state: Callable[[], tuple] = tuple
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,7 @@ class Stages:
     rules: CleaningRules = CleaningRules()
     settings: BoostingSettings = BoostingSettings()
     n_folds: int = DEFAULT_FOLDS
+    zones: ZoneSettings = ZoneSettings()
 
     def run(self, only: str | None = None, force: bool = False) -> DataFrame:
         """Run all stages in order, or ``only`` one, and return each one's rows and RMSE."""
@@ -55,15 +57,21 @@ class Stages:
             raise ValueError(f"Unknown stage {only!r}; choose from {', '.join(STAGE_NAMES)}")
         rows = [
             (number, name, *self._run_unless_done(name, stage, force))
-            for number, (name, stage) in enumerate(self._stages().items(), start=1)
+            for number, (name, stage) in enumerate(self._stages(force).items(), start=1)
             if only in (None, name)
         ]
         schema = "stage_no int, stage string, n_rows bigint, rmse double"
         return literal_table(self.warehouse.spark, rows, schema)
 
+    def study(self) -> DataFrame:
+        """Run the stages up to training, and return the cleaned sales with their estimates."""
+        for name in STAGE_NAMES[: STAGE_NAMES.index("train") + 1]:
+            self.run(name)
+        return modelling.estimated_sales(self.warehouse.clean.read(), self.warehouse)
+
     def _run_unless_done(self, name: str, stage: _Stage, force: bool) -> Outcome:
         receipts = self.warehouse.report(f"stage_{name}")
-        if not force and receipts.exists():
+        if not force and stage.state() and receipts.exists():
             receipt = receipts.read()
             if receipt["state"] == _digest(stage.state()):
                 log.info("Stage %s is up to date", name)
@@ -76,31 +84,29 @@ class Stages:
         receipts.publish({"state": _digest(stage.state()), "n_rows": n_rows, "rmse": rmse})
         return n_rows, rmse
 
-    def _stages(self) -> dict[str, _Stage]:
-        store = self.warehouse
+    def _stages(self, force: bool) -> dict[str, _Stage]:
+        store, model = self.warehouse, (self.settings, self.zones)
         evaluation = store.report(modelling.HOLDOUT_REPORT)
         return {
-            # Not the raw table's version: loading again would undo the releases merged since.
-            "ingest": _Stage(
-                self._ingest, lambda: (self.source.fingerprint(self.years), store.raw.exists())
-            ),
+            "ingest": _Stage(lambda: self._ingest(force)),
             "clean": _Stage(
                 self._clean, lambda: (store.raw.version(), self.rules, store.clean.version())
             ),
             "features": _Stage(
-                self._features, lambda: (store.clean.version(), store.features.version())
+                self._features,
+                lambda: (store.clean.version(), self.zones, store.features.version()),
             ),
             "train": _Stage(
                 self._train,
-                lambda: (store.clean.version(), self.settings, self.n_folds, store.model.version()),
+                lambda: (store.clean.version(), model, self.n_folds, store.model.version()),
             ),
             "evaluate": _Stage(
-                self._evaluate, lambda: (store.clean.version(), self.settings, evaluation.version())
+                self._evaluate, lambda: (store.clean.version(), model, evaluation.version())
             ),
         }
 
-    def _ingest(self) -> Outcome:
-        raw.ingest(self.source, self.warehouse, self.years)
+    def _ingest(self, anew: bool) -> Outcome:
+        (raw.ingest if anew else raw.synchronise)(self.source, self.warehouse, self.years)
         return self.warehouse.raw.read().count(), None
 
     def _clean(self) -> Outcome:
@@ -108,18 +114,18 @@ class Stages:
         return self.warehouse.clean.read().count(), None
 
     def _features(self) -> Outcome:
-        modelling.build_features(self.warehouse.clean.read(), self.warehouse)
+        modelling.build_features(self.warehouse.clean.read(), self.warehouse, self.zones)
         return self.warehouse.features.read().count(), None
 
     def _train(self) -> Outcome:
         sales = self.warehouse.clean.read()
-        modelling.train(sales, self.warehouse, self.settings, self.n_folds)
+        modelling.train(sales, self.warehouse, self.settings, self.n_folds, self.zones)
         folds = self.warehouse.report(modelling.FOLD_REPORT)
         rmse = folds.read()["rmse_mean"] if self.n_folds else None
         return share_of(sales.count(), TRAINING_SHARE), rmse
 
     def _evaluate(self) -> Outcome:
-        modelling.evaluate(self.warehouse.clean.read(), self.warehouse, self.settings)
+        modelling.evaluate(self.warehouse.clean.read(), self.warehouse, self.settings, self.zones)
         report = self.warehouse.report(modelling.HOLDOUT_REPORT).read()
         return report["n_holdout"], report["overall"]["rmse"]
 

@@ -40,13 +40,10 @@ def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(errors)
 
 
-def next_budget(fitted: int, idle: int, patience: int) -> int:
-    """How many rounds to try next, after an attempt that ended with ``idle`` ones without a gain.
-
-    Every attempt starts from the first tree, so there should be few of them, but a curve that has
-    begun to idle is about to stop.
-    """
-    return fitted * 3 // 2 if 5 * idle >= patience else fitted * 4
+def round_budgets(settings: BoostingSettings) -> list[int]:
+    """The rounds of each attempt: a probe, if it costs at most a quarter, and then the limit."""
+    probe = 2 * settings.patience
+    return [probe] * (4 * probe <= settings.max_rounds) + [settings.max_rounds]
 
 
 @dataclass(frozen=True)
@@ -82,8 +79,8 @@ def boost(training: DataFrame, validation: DataFrame, settings: BoostingSettings
     """Fit trees on rows that have the feature vector and the target.
 
     Spark's own early stopping gives up at the first round without a gain, and a fitted model cannot
-    be extended. So a growing number of rounds is fitted until the validation curve shows where a
-    patient run would have stopped. The seed makes each attempt repeat the one before.
+    be extended. So the rounds are fitted first, and the validation curve then shows where a patient
+    run would have stopped. One short probe spares the long fit where that is early.
     """
     regressor = GBTRegressor(
         featuresCol=FEATURES,
@@ -95,19 +92,20 @@ def boost(training: DataFrame, validation: DataFrame, settings: BoostingSettings
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.column_share)),
         minInstancesPerNode=settings.min_leaf_rows,
+        minInfoGain=settings.min_gain * GRADIENT_SCALE**2,
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    budget = 2 * settings.patience
-    while True:
-        budget = min(budget, settings.max_rounds)
+    for budget in round_budgets(settings):
         trees = regressor.setMaxIter(budget).fit(training)
         errors = _rmse_by_round(trees, validation)
         best, last = stopping_point(errors, settings.patience)
-        if last - best >= settings.patience or budget == settings.max_rounds:
-            log.info("Keeping %d of %d boosting rounds", best, last)
-            return Boosting(trees, training, validation, errors[:last], best)
-        budget = next_budget(budget, last - best, settings.patience)
+        if last - best >= settings.patience:
+            break
+    else:
+        log.warning("The limit of %d rounds ended training; more may lower the error", last)
+    log.info("Keeping %d of %d boosting rounds", best, last)
+    return Boosting(trees, training, validation, errors[:last], best)
 
 
 def _rmse_by_round(trees: GBTRegressionModel, rows: DataFrame) -> list[float]:

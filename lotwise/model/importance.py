@@ -13,14 +13,18 @@ def input_importance(model: Bundle) -> DataFrame:
     """Per input: ``n_splits``, mean ``gain`` and ``cover`` per split, and its share of the gains.
 
     ``gain`` is the reduction of the squared training loss, and ``cover`` the number of training
-    rows that reach a split. Both are read from the table of nodes that Spark ML saves.
+    rows that reach a split. Both are read from the table of nodes that Spark ML saves. That
+    describes each tree's own sample of the rows, so both are scaled up to all training rows. A tree
+    that is added at the rate r removes r * (2 - r) of what a full step would; the first has rate 1.
     """
     folder, details = model.current()
     nodes = model.spark.read.parquet(f"{require_part(model.spark, folder, TREES_FOLDER)}/data")
+    rate, row_share = details["settings"]["rate"], details["settings"]["row_share"]
+    effect = f"if(treeID = 0, 1, {rate * (2 - rate) / GRADIENT_SCALE**2}D)"
     splits = nodes.where("nodeData.leftChild >= 0").selectExpr(
         "nodeData.split.featureIndex AS position",
-        "nodeData.rawCount AS rows",
-        f"nodeData.gain * nodeData.rawCount / if(treeID = 0, 1, {GRADIENT_SCALE**2}D) AS saving",
+        f"nodeData.rawCount / {row_share}D AS rows",
+        f"nodeData.gain * nodeData.rawCount / {row_share}D * {effect} AS saving",
     )
     used = splits.groupBy("position").agg(
         F.count("*").alias("n_splits"), F.avg("saving").alias("gain"), F.avg("rows").alias("cover")

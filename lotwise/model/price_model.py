@@ -1,23 +1,28 @@
 """The price model: boosted trees on the log price per m², together with their lookups."""
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.features.lookups import FeatureLookups
+from lotwise.features.lookups import PROPERTY_COLUMNS, FeatureLookups
 from lotwise.model.boosting import FEATURES, PREDICTION, Boosting, boost, with_feature_vector
-from lotwise.model.timeline import TRAINING_SHARE, Timeline
-from lotwise.operators.spread import spread_for_training
+from lotwise.model.timeline import TRAINING_SHARE, Cut, Fold, Timeline
+from lotwise.operators.spread import spread_for_training, training_partitions
 from lotwise.runtime.session import concurrently
 from lotwise.schema import MODEL_INPUTS, TARGET
 from lotwise.settings import BoostingSettings, ZoneSettings
 from lotwise.sources.bundle import Bundle, require_part
+from lotwise.sources.tables import select_present
 
 TREES_FOLDER = "trees"
 
+_TRAINING_COLUMNS = ("id_mutation", "valeur_fonciere", "geo_cluster", *PROPERTY_COLUMNS)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -26,29 +31,42 @@ class TrainingSet:
     lookups: FeatureLookups
     training: DataFrame
     validation: DataFrame
+    n_partitions: int
 
     @classmethod
     def prepare(cls, sales: DataFrame, zones: ZoneSettings = ZoneSettings()) -> "TrainingSet":
         """Do all the work that does not depend on the boosting settings."""
         timeline = Timeline(sales)
-        if timeline.size < 2:
-            raise ValueError(f"Training needs at least 2 sales, and got {timeline.size}")
-        lookups, cut = concurrently(
-            sales.sparkSession,
-            lambda: FeatureLookups.fit(sales, zones),
-            lambda: timeline.cut_after(TRAINING_SHARE),
+        return cls._of(sales, timeline.size, partial(timeline.cut_after, TRAINING_SHARE), zones)
+
+    @classmethod
+    def of_fold(cls, sales: DataFrame, fold: Fold, zones: ZoneSettings) -> "TrainingSet":
+        """Prepare the training sales of a fold, which already knows their number and their cut."""
+        return cls._of(fold.split(sales)[0], fold.n_train, lambda: fold.last_fitted, zones)
+
+    @classmethod
+    def _of(
+        cls, sales: DataFrame, n_sales: int, find_cut: Callable[[], Cut], zones: ZoneSettings
+    ) -> "TrainingSet":
+        if n_sales < 2:
+            raise ValueError(f"Training needs at least 2 sales, and got {n_sales}")
+        needed = select_present(sales, _TRAINING_COLUMNS)
+        (lookups, features), cut = concurrently(
+            sales.sparkSession, partial(FeatureLookups.fit_transform, needed, zones), find_cut
         )
-        vectors = with_feature_vector(lookups.transform(sales)).select(
+        vectors = with_feature_vector(features).select(
             "id_mutation", FEATURES, TARGET, cut.includes().alias("trains")
         )
-        vectors = spread_for_training(vectors, ["id_mutation"], timeline.size)
-        return cls(lookups, vectors.where("trains"), vectors.where("NOT trains"))
+        vectors = spread_for_training(vectors, ["id_mutation"], n_sales)
+        sides = vectors.where("trains"), vectors.where("NOT trains")
+        return cls(lookups, *sides, training_partitions(n_sales))
 
     def boost(self, settings: BoostingSettings) -> Boosting:
         return boost(self.training, self.validation, settings)
 
     def fit(self, settings: BoostingSettings) -> "PriceModel":
-        return PriceModel(self.lookups, self.boost(settings).best_trees(), settings)
+        trees = self.boost(settings).best_trees()
+        return PriceModel(self.lookups, trees, settings, self.n_partitions)
 
 
 @dataclass(frozen=True)
@@ -58,6 +76,7 @@ class PriceModel:
     lookups: FeatureLookups
     trees: GBTRegressionModel
     settings: BoostingSettings
+    n_partitions: int | None = None
 
     @classmethod
     def fit(
@@ -96,6 +115,7 @@ class PriceModel:
                 "inputs": MODEL_INPUTS,
                 "settings": asdict(self.settings),
                 "rounds_kept": self.rounds_kept,
+                "n_partitions": self.n_partitions,
                 "lookups": lookups,
             }
 
@@ -113,4 +133,5 @@ class PriceModel:
             lambda: FeatureLookups.read(spark, folder, details["lookups"]),
             lambda: GBTRegressionModel.load(require_part(spark, folder, TREES_FOLDER)),
         )
-        return cls(lookups, trees, BoostingSettings(**details["settings"]))
+        settings = BoostingSettings(**details["settings"])
+        return cls(lookups, trees, settings, details.get("n_partitions"))

@@ -59,7 +59,10 @@ class Cut:
 
 @dataclass(frozen=True)
 class Fold:
-    """One expanding fold: it trains on all sales up to a cut and tests on the block after it."""
+    """One expanding fold: it trains on all sales up to a cut and tests on the block after it.
+
+    The training sales after ``last_fitted`` tell when to stop boosting.
+    """
 
     number: int
     n_train: int
@@ -67,6 +70,7 @@ class Fold:
     last_train: Cut
     first_test: Cut
     last_test: Cut
+    last_fitted: Cut
 
     def split(self, sales: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The training and the test sales."""
@@ -123,10 +127,21 @@ class Timeline:
         if not block:
             return []
         starts = range(self.size - count * block, self.size, block)
-        cuts = self.cuts_at(start + step for start in starts for step in (0, 1, block))
+        return self._folds(starts, block)
+
+    def holdout(self) -> Fold:
+        """The one fold that tests on the latest sales."""
+        start = share_of(self.size, BEFORE_HOLDOUT_SHARE)
+        if not start:
+            raise ValueError(f"A hold-out needs at least 2 sales, and got {self.size}")
+        return self._folds([start], self.size - start)[0]
+
+    def _folds(self, starts: Iterable[int], block: int) -> list[Fold]:
+        places = {n: (n, n + 1, n + block, share_of(n, TRAINING_SHARE)) for n in starts}
+        cuts = self.cuts_at(place for some in places.values() for place in some)
         return [
-            Fold(number, start, block, cuts[start], cuts[start + 1], cuts[start + block])
-            for number, start in enumerate(starts, start=1)
+            Fold(number, start, block, *map(cuts.get, places[start]))
+            for number, start in enumerate(places, start=1)
         ]
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.statistics import error_measures, rmse
 from lotwise.model.baselines import with_department_mean
-from lotwise.model.price_model import PriceModel, TrainingSet
-from lotwise.model.timeline import BEFORE_HOLDOUT_SHARE, DEFAULT_FOLDS, Fold, Timeline
+from lotwise.model.price_model import TrainingSet
+from lotwise.model.timeline import DEFAULT_FOLDS, Fold, Timeline
 from lotwise.reports.errors import MIN_SEGMENT_ROWS
 from lotwise.runtime.literals import literal_table
 from lotwise.runtime.scratch import checkpoint
@@ -51,7 +51,7 @@ def score_candidates(
         training, test = fold.split(sales)
         prepared, test = concurrently(
             sales.sparkSession,
-            partial(TrainingSet.prepare, training, zones),
+            partial(TrainingSet.of_fold, sales, fold, zones),
             partial(with_department_mean, test, training),
         )
 
@@ -78,10 +78,11 @@ def holdout_errors(
 
     The served model has seen those sales, so a separate one is fitted on the earlier ones.
     """
-    training, holdout = Timeline(sales).split(BEFORE_HOLDOUT_SHARE)
+    fold = Timeline(sales).holdout()
+    training, holdout = fold.split(sales)
     model, holdout = concurrently(
         sales.sparkSession,
-        partial(PriceModel.fit, training, settings, zones),
+        lambda: TrainingSet.of_fold(sales, fold, zones).fit(settings),
         partial(with_department_mean, holdout, training),
     )
     values = ["y_true", "y_pred", "y_baseline"]

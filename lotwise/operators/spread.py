@@ -1,22 +1,28 @@
 """Laying rows out for Spark ML, whose results depend on how its input is partitioned."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from lotwise.runtime.scratch import checkpoint
 
-# Iterative fits run hundreds of short stages: below this a task costs more than it computes.
-_MIN_TASK_ROWS = 20_000
+# Iterative fits run hundreds of short stages. So partitions and their rows grow alike, from two
+# partitions of 10,000 rows on, until a partition is as large as a task should be.
+_ROWS_PER_SQUARED_PARTITION = 5_000
 _MAX_TASK_ROWS = 1_000_000
 
 
+def training_partitions(n_rows: int) -> int:
+    """How many partitions a fit gets. The size of the cluster must play no part in it."""
+    return max(math.isqrt(n_rows // _ROWS_PER_SQUARED_PARTITION), n_rows // _MAX_TASK_ROWS, 1)
+
+
 def spread_for_training(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
     """Checkpoint ``rows`` in even partitions, placed and ordered by a unique ``key``.
 
-    Seeded draws then pick the same rows however the input was stored, and a task that is run again
-    after a failure sees exactly the rows it saw before.
+    Seeded draws then pick the same rows however the input was stored and however many cores there
+    are, and a task that is run again after a failure sees exactly the rows it saw before.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, n_rows // _MIN_TASK_ROWS), n_rows // _MAX_TASK_ROWS, 1)
-    return checkpoint(rows.repartition(partitions, *key).sortWithinPartitions(*key))
+    placed = rows.repartition(training_partitions(n_rows), *key)
+    return checkpoint(placed.sortWithinPartitions(*key))

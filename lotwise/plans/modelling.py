@@ -1,9 +1,13 @@
 """Queries that split the sales in time, and train, measure and apply the price model.
 
-Each query stands alone: one that needs the saved model trains it first, with the quick settings.
-Training is repeatable, so all of them work with the same model.
+Each query stands alone: one that needs the saved model trains it first. Its ``model`` arguments are
+``depth``, ``rate``, ``max_rounds`` or any other boosting setting; those not given have the values
+of the quick preset. Training is repeatable, so equal arguments give all queries the same model.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.jobs import diagnosis, modelling
@@ -15,15 +19,19 @@ from lotwise.model.timeline import TRAINING_SHARE, Timeline, fold_layout, with_s
 from lotwise.model.tuning import settings_grid
 from lotwise.plans import tables
 from lotwise.reports.errors import with_residuals
-from lotwise.settings import QUICK_BOOSTING
+from lotwise.settings import QUICK_BOOSTING, BoostingSettings
 from lotwise.sources.tables import ParquetTable
 from lotwise.warehouse import Warehouse
 
 
-def trained_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse that serves a quick model of the sales."""
+def boosting(**model: float) -> BoostingSettings:
+    return replace(QUICK_BOOSTING, **model)
+
+
+def trained_warehouse(spark: SparkSession, data_dir: str, **model: float) -> Warehouse:
+    """A new warehouse that serves a model of the sales."""
     warehouse = Warehouse.scratch(spark)
-    modelling.train(tables.sales(spark, data_dir), warehouse, QUICK_BOOSTING)
+    modelling.train(tables.sales(spark, data_dir), warehouse, boosting(**model))
     return warehouse
 
 
@@ -43,48 +51,54 @@ def cross_validate_commune_baseline(spark: SparkSession, data_dir: str) -> DataF
     return backtest_commune_encoding(tables.priced(spark, data_dir))
 
 
-def cross_validate_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_price_model(spark: SparkSession, data_dir: str, **model: float) -> DataFrame:
     """The model's errors on five time folds, with every lookup fitted inside the fold."""
     sales = tables.sales(spark, data_dir)
-    return modelling.cross_validate(sales, Warehouse.scratch(spark), QUICK_BOOSTING)
-
-
-def tune_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two depths and two rates, ranked over three time folds. The best settings are saved."""
-    candidates = settings_grid(QUICK_BOOSTING, depth=[3, 5], rate=[0.2, 0.4])
+    return modelling.cross_validate(sales, Warehouse.scratch(spark), boosting(**model))
+
+
+def tune_price_model(
+    spark: SparkSession,
+    data_dir: str,
+    depths: Sequence[int] = (3, 5),
+    rates: Sequence[float] = (0.2, 0.4),
+    **model: float,
+) -> DataFrame:
+    """Every depth with every rate, ranked over three time folds. The best settings are saved."""
+    candidates = settings_grid(boosting(**model), depth=depths, rate=rates)
     return modelling.tune(tables.sales(spark, data_dir), Warehouse.scratch(spark), candidates, 3)
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def early_stopping_curve(spark: SparkSession, data_dir: str, **model: float) -> DataFrame:
     """Training and validation error after each boosting round, and the round to keep."""
-    return TrainingSet.prepare(tables.priced(spark, data_dir)).boost(QUICK_BOOSTING).curve()
+    return TrainingSet.prepare(tables.priced(spark, data_dir)).boost(boosting(**model)).curve()
 
 
-def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_final_model(spark: SparkSession, data_dir: str, **model: float) -> DataFrame:
     """The saved model's estimates for the latest tenth of the sales, on which it stopped."""
-    model = PriceModel.load(trained_warehouse(spark, data_dir).model)
+    model = PriceModel.load(trained_warehouse(spark, data_dir, **model).model)
     _, validation = Timeline(tables.priced(spark, data_dir)).split(TRAINING_SHARE)
     estimated = model.predict(validation)
     return estimated.selectExpr("id_mutation", "prix_m2", "y_pred AS prix_m2_estime")
 
 
-def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_holdout(spark: SparkSession, data_dir: str, **model: float) -> DataFrame:
     """The model's errors on the latest 15% of the sales, overall and by segment."""
     sales = tables.sales(spark, data_dir)
-    return modelling.evaluate(sales, Warehouse.scratch(spark), QUICK_BOOSTING)
+    return modelling.evaluate(sales, Warehouse.scratch(spark), boosting(**model))
 
 
-def score_sales_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_sales_residuals(spark: SparkSession, data_dir: str, **model: float) -> DataFrame:
     """Every sale's estimate by the saved model, and its error."""
-    model = PriceModel.load(trained_warehouse(spark, data_dir).model)
+    model = PriceModel.load(trained_warehouse(spark, data_dir, **model).model)
     return with_residuals(model.score(tables.priced(spark, data_dir))).select(
         "id_mutation", "y_true", "y_pred", "residual", "pct_error", "abs_pct"
     )
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, **model: float) -> DataFrame:
     """How much the saved model uses each input, by splits, gain and cover."""
-    return input_importance(trained_warehouse(spark, data_dir).model)
+    return input_importance(trained_warehouse(spark, data_dir, **model).model)
 
 
 def normalise_estimate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,18 +112,21 @@ def rejected_estimate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("request_id", "problem")
 
 
-def estimate_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_properties(spark: SparkSession, data_dir: str, **model: float) -> DataFrame:
     """The saved model's price per m² and total price for every valid request."""
-    return modelling.estimate(tables.requests(spark, data_dir), trained_warehouse(spark, data_dir))
+    warehouse = trained_warehouse(spark, data_dir, **model)
+    return modelling.estimate(tables.requests(spark, data_dir), warehouse)
 
 
-def diagnostic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnostic_report(spark: SparkSession, data_dir: str, **model: float) -> DataFrame:
     """Every finding of the whole diagnosis, on the sales if they exist and else on the lots."""
     stages = {
         "clean": ParquetTable(spark, tables.path(data_dir, "home_sales")),
         "raw": ParquetTable(spark, tables.path(data_dir, "mutation_lots")),
     }
-    has_sales = stages["clean"].exists()
-    warehouse = trained_warehouse(spark, data_dir) if has_sales else Warehouse.scratch(spark)
+    if stages["clean"].exists():
+        warehouse = trained_warehouse(spark, data_dir, **model)
+    else:
+        warehouse = Warehouse.scratch(spark)
     diagnosis.diagnose(warehouse, stages)
     return diagnosis.findings(warehouse)

@@ -94,9 +94,9 @@ def stream_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select("request_id", "geo_cluster", INCOME, *encoded)
 
 
-def stream_estimate_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_estimate_properties(spark: SparkSession, data_dir: str, **model: float) -> DataFrame:
     """The saved model's answer to each arriving request."""
-    warehouse = trained_warehouse(spark, data_dir)
+    warehouse = trained_warehouse(spark, data_dir, **model)
     arriving = _stream(spark, data_dir, "estimate_requests", schema.REQUEST_SCHEMA)
     requests.answer_requests(arriving, warehouse).awaitTermination()
     return warehouse.table(requests.ANSWERS).read()

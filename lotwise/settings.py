@@ -52,11 +52,13 @@ class CleaningRules:
 class ZoneSettings:
     """How coordinates are clustered into micro-zones.
 
-    Fitting ends when one more iteration would save less than ``settled_gain`` of the cost.
+    Fitting ends before ``max_iterations`` once no centre moves by more than ``tolerance`` degrees
+    and an iteration saves less than ``settled_gain`` of the cost.
     """
 
     zones: int = 500
     max_iterations: int = 200
+    tolerance: float = 0.02
     settled_gain: float = 0.01
     seed: int = SEED
 
@@ -65,7 +67,8 @@ class ZoneSettings:
 class BoostingSettings:
     """Parameters of the boosted trees. The defaults are the production settings.
 
-    Training keeps the best round once ``patience`` more of them have brought no gain.
+    Training keeps the best round once ``patience`` more of them have brought no gain. A split
+    has to lower the mean squared residual of its rows by at least ``min_gain``.
     """
 
     max_rounds: int = 1500
@@ -74,6 +77,7 @@ class BoostingSettings:
     row_share: float = 0.8
     column_share: float = 0.75
     min_leaf_rows: int = 10
+    min_gain: float = 0.0
     patience: int = 50
     bins: int = 256
     seed: int = SEED
@@ -84,7 +88,9 @@ class BoostingSettings:
             raise ValueError(f"Counts must be positive and the depth at most 30: {self}")
         if not all(0 < share <= 1 for share in (self.rate, self.row_share, self.column_share)):
             raise ValueError(f"The rate and the shares must be above 0 and at most 1: {self}")
+        if not self.min_gain >= 0:
+            raise ValueError(f"The minimum gain must be 0 or more: {self}")
 
 
-# A small model that trains in seconds, for trials and for the ready-made queries.
-QUICK_BOOSTING = BoostingSettings(max_rounds=12, depth=4, rate=0.4, bins=64)
+# A small model that trains in seconds, for trials and as the default of the ready-made queries.
+QUICK_BOOSTING = BoostingSettings(max_rounds=12, depth=4, rate=0.4)

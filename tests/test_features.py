@@ -13,12 +13,14 @@ from lotwise.features.income import INCOME, IncomeProxy, commune_incomes
 from lotwise.features.lookups import FeatureLookups
 from lotwise.features.property_types import TypeClasses
 from lotwise.features.rows import with_row_features
-from lotwise.features.zones import Zones, report_coverage
+from lotwise.features.zones import Zones
 from lotwise.jobs import modelling
+from lotwise.runtime.limits import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from lotwise.runtime.literals import literal_table
+from lotwise.runtime.scratch import stage
 from lotwise.schema import MODEL_INPUTS, TARGET, MissingColumnsError
 from lotwise.settings import ZoneSettings
-from tests.builders import INF, NAN, column, day, market, physical_plan, sales
+from tests.builders import INF, NAN, column, day, market, physical_plan, sales, session_settings
 from tests.comparison import assert_same_rows
 
 FEW_ZONES = ZoneSettings(zones=5)
@@ -67,13 +69,15 @@ def test_types_are_numbered_in_order_and_unknown_ones_take_the_first(spark, eith
     assert column(classes.encode(asked), "type_local_encoded") == [6, 2, 0, 0]
 
 
-def test_zones_break_ties_low_and_skip_what_is_not_located(spark):
+def test_zones_break_ties_low_and_skip_what_is_not_located(spark, caplog):
     zones = Zones.from_table(centres(spark, (7, 0, 2), (3, 0, 0), (5, 0, 0), (1, NAN, 1)))
     table = sales(spark, at(0, 1), at(0, 0), at(-80, 170), at(None, 0), at(0, INF))
     zoned = zones.assign_with_distance(table)
     assert column(zoned, "geo_cluster") == [3, 3, 7, -1, -1]
     assert column(zoned, "sq_distance") == [1.0, 0.0, 80.0**2 + 168.0**2, None, None]
-    assert report_coverage(table) == (3, 5)
+    with caplog.at_level("INFO", "lotwise"):
+        zones.assign_once(table)
+    assert "3 of 5 sales have a zone" in caplog.text
     assert "Exchange" not in physical_plan(zoned)
 
 
@@ -186,6 +190,16 @@ def test_building_inputs_does_not_shuffle_the_sales(spark, lookups):
     assert "Exchange hashpartitioning" not in physical_plan(lookups.transform(sales(spark, {})))
 
 
+def test_oversized_lookups_still_scan_the_sales_once(spark, lookups):
+    table = stage(sales(spark, *market(40)))
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "0", TASK_ROWS_SETTING: "5"}):
+        features = lookups.transform(table)
+    plan = physical_plan(features)
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython")) == (1, 1)
+    assert "_salt" in plan
+    assert_same_rows(features, lookups.transform(table))
+
+
 def test_a_missing_input_column_is_named(spark, lookups):
     with pytest.raises(MissingColumnsError, match="surface_terrain"):
         lookups.transform(sales(spark, {}).drop("surface_terrain"))

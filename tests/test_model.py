@@ -1,16 +1,24 @@
 import math
 import shutil
+import statistics
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from lotwise.cleaning.values import priced_sales
 from lotwise.functions.statistics import rmse
 from lotwise.jobs import modelling
 from lotwise.model.baselines import with_department_mean
-from lotwise.model.boosting import PREDICTION, next_budget, stopping_point, with_feature_vector
+from lotwise.model.boosting import (
+    PREDICTION,
+    boost,
+    round_budgets,
+    stopping_point,
+    with_feature_vector,
+)
 from lotwise.model.estimates import Property, estimate_one, tidy_requests
 from lotwise.model.importance import input_importance
 from lotwise.model.price_model import PriceModel, TrainingSet
@@ -51,8 +59,29 @@ def test_training_stops_after_two_idle_rounds(errors, best, last):
     assert stopping_point(errors, patience=2) == (best, last)
 
 
-def test_the_budget_grows_less_once_the_curve_idles():
-    assert [next_budget(400, idle, patience=50) for idle in (0, 9, 10)] == [1_600, 1_600, 600]
+def test_at_most_one_probe_precedes_the_full_fit(prepared, monkeypatch, caplog):
+    fitted, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(
+        GBTRegressor, "fit", lambda self, rows: fitted.append(self.getMaxIter()) or fit(self, rows)
+    )
+    prepared.boost(BoostingSettings(max_rounds=9, depth=1, rate=0.1, patience=1, bins=16))
+    assert fitted == [2, 9]
+    assert "The limit of 9 rounds ended training" in caplog.text
+    assert round_budgets(BoostingSettings()) == [100, 1_500]
+
+
+def test_training_stops_after_fifty_idle_rounds(prepared):
+    no_split_pays = BoostingSettings(max_rounds=52, depth=1, row_share=1.0, min_gain=100.0)
+    # Every training price is the same, so the rounds after the first add exactly nothing.
+    constant = prepared.training.withColumn(TARGET, F.lit(8.0))
+    run = boost(constant, prepared.validation, no_split_pays)
+    assert (run.best_round, len(run.validation_rmse)) == (1, 51)
+
+
+def test_a_minimum_gain_leaves_out_weak_splits(prepared):
+    one_tree = BoostingSettings(max_rounds=1, depth=4, bins=16)
+    sizes = [prepared.fit(replace(one_tree, min_gain=g)).trees.totalNumNodes for g in (0, 0.005, 9)]
+    assert sizes[0] > sizes[1] > sizes[2] == 1
 
 
 @pytest.mark.parametrize("mistake", [{"patience": 0}, {"depth": 31}, {"rate": 0}, {"row_share": 2}])
@@ -72,12 +101,15 @@ def test_early_stopping_keeps_the_best_round(prepared, warehouse):
     PriceModel(prepared.lookups, run.best_trees(), OVERFITTING).save(warehouse.model)
     loaded = PriceModel.load(warehouse.model)
     assert loaded.rounds_kept == best.round_no
-    measured = loaded.trees.transform(prepared.validation).agg(rmse(TARGET, PREDICTION))
-    assert measured.first()[0] == pytest.approx(best.validation_rmse)
+    measured = [
+        loaded.trees.transform(rows).agg(rmse(TARGET, PREDICTION)).first()[0]
+        for rows in (prepared.training, prepared.validation)
+    ]
+    assert measured == pytest.approx([best.train_rmse, best.validation_rmse])
 
 
-def test_a_growing_budget_gives_the_same_curve_as_one_long_run(prepared):
-    steady = BoostingSettings(max_rounds=5, depth=1, rate=0.5, bins=16)
+def test_a_probe_gives_the_same_curve_as_one_long_run(prepared):
+    steady = BoostingSettings(max_rounds=8, depth=1, rate=0.1, bins=16)
     in_steps = prepared.boost(replace(steady, patience=1)).validation_rmse
     assert in_steps == pytest.approx(prepared.boost(steady).validation_rmse)
 
@@ -98,6 +130,19 @@ def test_gains_add_up_to_the_loss_that_the_trees_remove(prepared, warehouse):
     assert sorted(row.feature for row in rows) == sorted(MODEL_INPUTS)
 
 
+def test_gain_and_cover_allow_for_the_rate_and_the_row_share(prepared, warehouse):
+    model = prepared.fit(BoostingSettings(max_rounds=10, depth=1, rate=0.03, row_share=0.8))
+    model.save(warehouse.model)
+
+    used = input_importance(warehouse.model).where("n_splits > 0").collect()
+
+    scored = model.trees.transform(prepared.training)
+    before, after = scored.agg(F.var_pop(TARGET), rmse(TARGET, PREDICTION) ** 2).first()
+    gains = sum(row.gain * row.n_splits for row in used)
+    assert gains == pytest.approx(540 * (before - after), rel=0.06)
+    assert [row.cover for row in used] == pytest.approx([540] * len(used), rel=0.06)
+
+
 def test_a_saved_model_estimates_like_one_trained_again_on_shuffled_rows(table, served):
     priced = priced_sales(table)
     loaded = PriceModel.load(served.model)
@@ -160,6 +205,32 @@ def test_held_out_prices_do_not_influence_their_estimates(spark, warehouse):
     assert not warehouse.model.exists()
 
 
+def test_the_prices_of_a_test_block_do_not_influence_its_estimates(spark, warehouse):
+    def mean_estimate(price_m2):
+        """With one true price far above the estimates, the percent error gives their mean away."""
+        homes = market(200)
+        for home in homes[100:]:
+            home["valeur_fonciere"] = price_m2 * home["surface_reelle_bati"]
+        table, zones = sales(spark, *homes), ZoneSettings(zones=4)
+        fold = modelling.cross_validate(table, warehouse, TINY_BOOSTING, 1, zones).first()
+        return price_m2 * (1 - fold.mape / 100)
+
+    assert mean_estimate(50_000) == pytest.approx(mean_estimate(90_000))
+
+
+def test_an_estimate_shows_its_communes_income_and_its_departments_encoding(spark, served):
+    def prices(name=None, code=None):
+        homes = [home for home in market(600) if home.get(name) == code]
+        return np.array([home["valeur_fonciere"] / home["surface_reelle_bati"] for home in homes])
+
+    asked = requests(spark, {"code_departement": "10", "code_commune": "10003"})
+    *_, income, _, encoding = modelling.estimate(asked, served).first()
+
+    assert income == round(8 * statistics.median(prices("code_commune", "10003")) + 5_000)
+    own, overall = np.log1p(prices("code_departement", "10")), np.log1p(prices()).mean()
+    assert encoding == pytest.approx((own.sum() + 20 * overall) / (len(own) + 20), abs=5e-4)
+
+
 def test_tuning_saves_the_settings_with_the_lowest_error(table, warehouse):
     candidates = settings_grid(replace(TINY_BOOSTING, max_rounds=1), depth=[1, 4])
     ranking = modelling.tune(table, warehouse, candidates, n_folds=2)
