@@ -12,6 +12,7 @@ from lotwise.cleaning.trimming import trim, trim_bounds, with_trim_outcome
 from lotwise.functions.numbers import percent
 from lotwise.functions.property import price_per_m2
 from lotwise.operators.ordering import first_per_key
+from lotwise.runtime.scratch import stage
 from lotwise.settings import CleaningRules
 
 
@@ -25,13 +26,19 @@ def first_lots(lots: DataFrame, count_as: str | None = None) -> DataFrame:
 
 
 class Cleaning:
-    """The cleaning of one raw table. The trim bounds are computed once, on construction."""
+    """The cleaning of one raw table. The trim bounds are computed once, on construction.
+
+    The table is scanned twice: once for each lot's verdict and price, which serve the bounds and
+    the funnel, and once for the clean sales.
+    """
 
     def __init__(self, lots: DataFrame, rules: CleaningRules = CleaningRules(), exact: bool = True):
         self.lots = lots
         self.rules = rules
         self.plausible = plausible_lots(lots, rules)
-        self.bounds = trim_bounds(self.plausible, rules.trim, exact)
+        self._screened = with_verdict(lots, rules).withColumn("prix_m2", price_per_m2())
+        self._prices = stage(self._screened.select("verdict", "code_departement", "prix_m2"))
+        self.bounds = trim_bounds(self._prices.where(F.col("verdict") == KEPT), rules.trim, exact)
         self._has_sale_ids = "id_mutation" in lots.columns
 
     def sales(self) -> DataFrame:
@@ -42,14 +49,14 @@ class Cleaning:
     def funnel(self, n_sales: int | None = None) -> DataFrame:
         """The lots before and after each step, all counted in one scan.
 
-        Passing ``n_sales``, the size of the clean table, saves the shuffle that counts the sales.
+        Passing ``n_sales``, the size of the clean table, saves reading and shuffling the sale ids.
         """
-        screened = with_verdict(self.lots, self.rules).withColumn("prix_m2", price_per_m2())
+        count_sales = self._has_sale_ids and n_sales is None
+        screened = self._screened if count_sales else self._prices
         outcomes = with_trim_outcome(screened, self.bounds).withColumn(
             "verdict", F.expr(f"if(verdict = '{KEPT}' AND NOT within_bounds, 'trim', verdict)")
         )
         kept = F.col("verdict") == KEPT
-        count_sales = self._has_sale_ids and n_sales is None
         per_sale = [F.when(kept, F.col("id_mutation"))] if count_sales else []
         groups = outcomes.groupBy("verdict", *per_sale).count()
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotwise.cleaning.values import priced_sales, with_sale_date, with_usable_numbers
 from lotwise.features.lookups import PROPERTY_COLUMNS
@@ -81,14 +82,12 @@ def findings(warehouse: Warehouse) -> DataFrame:
     """
     sections = warehouse.report(DIAGNOSIS).read()["sections"]
     contents = literal_table(warehouse.spark, [entry.values() for entry in sections], _CONTENTS)
-    rows = [
-        section_table(warehouse, entry["section"])
-        .read()
-        .selectExpr(f"{entry['section_no']} AS section_no", "to_json(struct(*)) AS finding")
-        for entry in sections
-        if entry["status"] == "done"
-    ]
-    return contents.drop("n_rows").join(reduce(DataFrame.union, rows), "section_no", "left")
+    tables = [contents.where("coalesce(n_rows, 0) = 0").selectExpr("*", "string(NULL) AS finding")]
+    for entry in sections:
+        if entry["n_rows"]:
+            rows = section_table(warehouse, entry["section"]).read()
+            tables.append(rows.select(*map(F.lit, entry.values()), F.to_json(F.struct("*"))))
+    return reduce(DataFrame.union, tables).drop("n_rows")
 
 
 def _data_sections(stage_name: str, rows: DataFrame) -> list[Section]:

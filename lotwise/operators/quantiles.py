@@ -17,6 +17,7 @@ A quantile ``q`` lies at the zero-based position ``q * (n - 1)``, interpolated l
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.numbers import as_column
 from lotwise.operators.lookup import Lookup
 from lotwise.runtime.limits import fits_one_task, max_task_rows
+from lotwise.runtime.scratch import checkpoint
 
 MOMENTS = ("n", "mean", "std", "min", "max")
 
@@ -77,6 +79,44 @@ def weighted_median(rows: DataFrame, keys: Sequence[str], value: str, weight: st
     return found.select(*keys, F.expr("quantiles[0] AS median"))
 
 
+def cube_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The exact ``median`` of each group of :func:`cube_rows`.
+
+    The bands of the finest groups are counted once and added up. Only the few values in a band
+    that holds a median are then counted for each group that they belong to.
+    """
+    values = _values(rows, keys, value, F.lit(1))
+    if fits_one_task(values):
+        listed = cube_rows(values.groupBy(*keys).agg(F.collect_list("_value").alias("_all")), keys)
+        merged = F.sort_array(F.flatten(F.collect_list("_all")))
+        ranked = listed.groupBy(*keys).agg(merged.alias("_all"))
+        middle = [F.expr(f"_all[(size(_all) - {step}) DIV 2]") for step in (1, 0)]
+        return ranked.select(*keys, interpolate(*middle, F.lit(0.5)).alias("median"))
+    found = _interpolated(_find_by_counting(values, keys, [0.5], cube=True), keys, [0.5])
+    return found.select(*keys, F.expr("quantiles[0] AS median"))
+
+
+def cube_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once for every way to set some of its ``keys`` to null, which stands for all."""
+    choices = product(*[(key, f"NULL AS {key}") for key in keys])
+    groups = ", ".join(f"struct({', '.join(choice)})" for choice in choices)
+    others = rows.drop(*keys).columns
+    return rows.select(F.expr(f"inline(array_distinct(array({groups})))"), *others)
+
+
+def rounded_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Like :func:`summarise` for the ``median`` of positive values, rounded to a whole number.
+
+    One scan serves any size. All values in a band of half a unit round alike. So if the two middle
+    values share a band, any value there will do, and if not, each is at an end of its band.
+    """
+    values = _values(rows, keys, value, F.lit(1))
+    banded = values.withColumn("_band", F.expr("_value - _value % 0.5"))
+    middle = _band_brackets(_count_bands(banded, keys), keys, [0.5])
+    median = interpolate(F.min("_high"), F.max("_low"), F.lit(0.5))
+    return middle.groupBy(*keys, *MOMENTS).agg(F.round(median).alias("median"))
+
+
 def interpolate(below: Column, above: Column, fraction: Column) -> Column:
     """The point ``fraction`` of the way from ``below`` to ``above``; exact where they are equal."""
     return F.when(below == above, below).otherwise(below + (above - below) * fraction)
@@ -108,7 +148,7 @@ def _interpolated(
 
 
 def _find_by_counting(
-    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
+    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], cube: bool = False
 ) -> DataFrame:
     """Narrow brackets until each holds a single value.
 
@@ -121,13 +161,17 @@ def _find_by_counting(
     bins = F.expr(f"if(_low < _high AND {load} > 1, least(ceil(16 * {load}), {_MAX_BINS}), NULL)")
 
     banded = values.withColumn("_band", F.expr(_BAND))
-    brackets = _band_brackets(banded, keys, probabilities)
+    bands, members = _count_bands(banded, keys), None
+    if cube:
+        members = checkpoint(cube_rows(bands.withColumn("_own", F.struct(*keys)), keys))
+        bands = _merge_bands(members, keys)
+    brackets = _band_brackets(bands, keys, probabilities)
     settled = False
     while not settled:
         numbered = brackets.withColumns({"_id": F.monotonically_increasing_id(), "_bins": bins})
         current = Lookup.of(numbered, n_wide=F.count("_bins"))
         closed = current.table.where("_low = _high").drop("_id", "_bins")
-        brackets = _split(banded, current.where("_low < _high"), keys).unionByName(closed)
+        brackets = _split(banded, current.where("_low < _high"), keys, members).unionByName(closed)
         settled = current.measured["n_wide"] == 0
 
     return (
@@ -142,13 +186,31 @@ def _bin_totals() -> list[Column]:
     return [F.expr(total) for total in totals]
 
 
+def _count_bands(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return banded.groupBy(*keys, "_band").agg(
+        *_bin_totals(), F.expr("avg(_value) AS _mean"), F.expr("var_pop(_value) AS _variance")
+    )
+
+
+def _merge_bands(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def average(value: Column) -> Column:
+        return F.sum(F.col("_size") * value) / F.sum("_size")
+
+    mean = average(F.col("_mean"))
+    variance = average(F.col("_variance") + F.col("_mean") ** 2) - mean**2
+    return bands.groupBy(*keys, "_band").agg(
+        F.sum("_size").alias("_size"),
+        F.min("_low").alias("_low"),
+        F.max("_high").alias("_high"),
+        mean.alias("_mean"),
+        F.abs(variance).alias("_variance"),
+    )
+
+
 def _band_brackets(
-    banded: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
+    bands: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
     """The first brackets. The group's moments are merged from its bands, which saves a scan."""
-    bands = banded.groupBy(*keys, "_band").agg(
-        *_bin_totals(), F.expr("avg(_value) AS _mean"), F.expr("var_pop(_value) AS _variance")
-    )
     group = Window.partitionBy(*keys)
     totalled = bands.withColumns(
         {
@@ -167,9 +229,19 @@ def _band_brackets(
     return _holding_ranks(described.drop("_mean", "_variance"))
 
 
-def _split(banded: DataFrame, brackets: Lookup, keys: Sequence[str]) -> DataFrame:
-    """Count the values inside ``brackets`` in finer bins, and keep the bins with wanted ranks."""
-    limits = brackets.select(*keys, "_band", "_id", "_low", "_high", "_bins")
+def _split(
+    banded: DataFrame, brackets: Lookup, keys: Sequence[str], members: DataFrame | None
+) -> DataFrame:
+    """Count the values inside ``brackets`` in finer bins, and keep the bins with wanted ranks.
+
+    In a cube, ``members`` gives for each group and band the ``_own`` keys of the rows in it.
+    """
+    described = "_band", "_id", "_low", "_high", "_bins"
+    limits = brackets.select(*keys, *described)
+    if members is not None:
+        owners = members.select(*keys, "_band", "_own")
+        owned = limits.attach(owners, [*keys, "_band"], "inner", match_nulls=True)
+        limits = Lookup.of(owned.select("_own.*", *described))
     in_band = limits.attach(banded, [*keys, "_band"], "inner", match_nulls=True)
     inside = in_band.where("_value >= _low AND _value <= _high")
     bin_of_value = F.expr("coalesce(floor((_value - _low) / (_high - _low) * _bins), _value)")

@@ -10,7 +10,7 @@ from lotwise.functions.dates import quarter_start
 from lotwise.operators.histograms import histogram, stack_series, value_ranges
 from lotwise.operators.lookup import join_on
 from lotwise.operators.ordering import top_lists
-from lotwise.operators.quantiles import summarise
+from lotwise.operators.quantiles import cube_medians, cube_rows
 from lotwise.reports.market import median_prices
 from lotwise.runtime.scratch import checkpoint
 
@@ -44,30 +44,28 @@ def choices(sales: DataFrame) -> DataFrame:
 def totals(sales: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """Headline figures for one or all selected types together with one or all selected years.
 
-    Null stands for all, so the row with two nulls describes the whole selection. Medians cannot be
-    rolled up from smaller groups, so each sale is counted in all four choices that include it.
+    Null stands for all, so the row with two nulls describes the whole selection.
     """
     keys = ["type_local", "annee"]
-    rollups = """inline(array_distinct(array(
-        struct(type_local, annee), struct(type_local, NULL AS annee),
-        struct(NULL AS type_local, annee), struct(NULL AS type_local, NULL AS annee))))"""
-    chosen = (
-        selection.apply(sales)
-        .withColumn("annee", F.year("date_mutation"))
-        .selectExpr("date_mutation", "prix_m2", "surface_reelle_bati", rollups)
+    chosen = selection.apply(sales).withColumn("annee", F.year("date_mutation"))
+    finest = chosen.groupBy(keys).agg(
+        F.count("*").alias("n"),
+        F.min("date_mutation").alias("first"),
+        F.max("date_mutation").alias("last"),
     )
-    periods = chosen.groupBy(keys).agg(
-        F.count("*").alias("nb_transactions"),
-        F.min("date_mutation").alias("first_date"),
-        F.max("date_mutation").alias("last_date"),
-    )
-    measures = {"prix_m2_median": "prix_m2", "surface_median": "surface_reelle_bati"}
-    medians = (
-        summarise(stack_series(chosen, measures, keys), [*keys, "series"], "value", {"median": 0.5})
+    figures = (
+        cube_rows(finest, keys)
         .groupBy(keys)
-        .agg(*[F.expr(f"max(if(series = '{name}', median, NULL)) AS {name}") for name in measures])
+        .agg(
+            F.sum("n").alias("nb_transactions"),
+            F.min("first").alias("first_date"),
+            F.max("last").alias("last_date"),
+        )
     )
-    return join_on(periods, medians, keys, "left", match_nulls=True)
+    for name, value in ("prix_m2_median", "prix_m2"), ("surface_median", "surface_reelle_bati"):
+        medians = cube_medians(chosen, keys, value).withColumnRenamed("median", name)
+        figures = join_on(figures, medians, keys, "left", match_nulls=True)
+    return figures
 
 
 def top_departments(

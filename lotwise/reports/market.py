@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.dates import month_start, quarter_label
 from lotwise.functions.property import surface_band
 from lotwise.operators.ordering import top
-from lotwise.operators.quantiles import summarise
+from lotwise.operators.quantiles import rounded_medians, summarise
 
 # Above this coefficient of variation, in percent, a département is too mixed to model well.
 ALERT_CV = 80.0
@@ -19,10 +19,14 @@ def median_prices(sales: DataFrame, *keys: str) -> DataFrame:
     return summarise(sales, keys, "prix_m2", {"median": 0.5})
 
 
+def _whole_euro_medians(sales: DataFrame, *keys: str) -> DataFrame:
+    return rounded_medians(sales, keys, "prix_m2")
+
+
 def prices_by_department_and_type(sales: DataFrame) -> DataFrame:
     """Count, median, mean and spread in whole euros, dearest first."""
     keys = ["code_departement", "type_local"]
-    figures = median_prices(sales, *keys).selectExpr(
+    figures = _whole_euro_medians(sales, *keys).selectExpr(
         *keys,
         "n AS nb_transactions",
         _ROUNDED_MEDIAN,
@@ -35,7 +39,7 @@ def prices_by_department_and_type(sales: DataFrame) -> DataFrame:
 def dearest_communes(sales: DataFrame, size: int = 20, min_sales: int = 50) -> DataFrame:
     """The communes with the highest median among those with enough sales for it to be telling."""
     communes = (
-        median_prices(sales, "code_commune")
+        _whole_euro_medians(sales, "code_commune")
         .where(F.col("n") >= min_sales)
         .selectExpr("code_commune", "n AS nb_ventes", _ROUNDED_MEDIAN)
     )
@@ -45,7 +49,8 @@ def dearest_communes(sales: DataFrame, size: int = 20, min_sales: int = 50) -> D
 def monthly_prices(sales: DataFrame) -> DataFrame:
     """Volume and median per calendar month and type."""
     keys = ["mois_debut", "type_local"]
-    months = median_prices(sales.withColumn("mois_debut", month_start("date_mutation")), *keys)
+    dated = sales.withColumn("mois_debut", month_start("date_mutation"))
+    months = _whole_euro_medians(dated, *keys)
     return months.selectExpr(*keys, "n AS nb_transactions", _ROUNDED_MEDIAN).orderBy(keys)
 
 
@@ -53,13 +58,13 @@ def prices_by_surface_band(sales: DataFrame) -> DataFrame:
     """Volume and median per size band and type."""
     keys = ["tranche_surface", "type_local"]
     banded = sales.withColumn("tranche_surface", surface_band("surface_reelle_bati"))
-    bands = median_prices(banded, *keys).selectExpr(*keys, "n AS nb", _ROUNDED_MEDIAN)
+    bands = _whole_euro_medians(banded, *keys).selectExpr(*keys, "n AS nb", _ROUNDED_MEDIAN)
     return bands.orderBy("type_local", "tranche_surface")
 
 
 def seasonality(sales: DataFrame) -> DataFrame:
     """Volume and median per month of the year, all years together."""
-    months = median_prices(sales.withColumn("mois", F.month("date_mutation")), "mois")
+    months = _whole_euro_medians(sales.withColumn("mois", F.month("date_mutation")), "mois")
     return months.selectExpr("mois", "n AS nb_transactions", _ROUNDED_MEDIAN).orderBy("mois")
 
 

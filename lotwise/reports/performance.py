@@ -7,6 +7,7 @@ from lotwise.functions.statistics import error_measures
 from lotwise.reports.errors import ACCURACY
 
 LISTED_DEPARTMENTS = 10
+MAX_FOLDS = 100_000
 
 
 def errors_by_fold(scored: DataFrame) -> DataFrame:
@@ -25,9 +26,14 @@ def fold_spread() -> list[Column]:
 
 
 def fold_report(folds: DataFrame) -> DataFrame:
-    """The spread of the measures over the folds, and the list of ``folds`` in order."""
-    fields = ["fold", *folds.drop("fold").columns]
-    return folds.agg(*fold_spread(), F.sort_array(F.collect_list(F.struct(fields))).alias("folds"))
+    """The spread of the measures over the folds, and the list of ``folds`` in order.
+
+    The report is one row, so computing it fails if there are more than ``MAX_FOLDS`` folds.
+    """
+    listed = F.sort_array(F.collect_list(F.struct("fold", *folds.drop("fold").columns)))
+    refusal = F.raise_error(f"A fold report holds at most {MAX_FOLDS} folds")
+    checked = F.when(F.count("*") > MAX_FOLDS, refusal).otherwise(listed)
+    return folds.limit(MAX_FOLDS + 1).agg(*fold_spread(), checked.alias("folds"))
 
 
 def fold_rows(report: DataFrame) -> DataFrame:

@@ -140,9 +140,15 @@ def distinct_coverage(lots: DataFrame, precision: int = 14) -> DataFrame:
             for name, source in COVERAGE_COLUMNS.items()
         ],
     )
-    return slices.rollup("annee_source").agg(
-        F.sum("n_lots").alias("n_lots"),
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in COVERAGE_COLUMNS],
+    # A row without a year or a sketch gives even an empty table its total.
+    nothing = literal_table(lots.sparkSession, [(0,)], "n_lots bigint")
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in COVERAGE_COLUMNS]
+    return (
+        slices.unionByName(nothing, allowMissingColumns=True)
+        .rollup("annee_source")
+        .agg(F.sum("n_lots").alias("n_lots"), *estimates, F.grouping_id().alias("is_total"))
+        .where("is_total = 1 OR n_lots > 0")
+        .drop("is_total")
     )
 
 
