@@ -8,6 +8,7 @@ from lotwise.cli import commands
 from lotwise.jobs.stages import STAGE_NAMES
 from lotwise.model.timeline import DEFAULT_FOLDS
 from lotwise.plans.catalogue import ready_made_queries
+from lotwise.schema import RAW_COLUMNS
 from lotwise.settings import DEFAULT_YEARS
 from lotwise.sources.yearly_files import DEFAULT_PATTERN
 
@@ -35,20 +36,23 @@ def build_parser() -> ArgumentParser:
 
 
 def _add_loading_commands(add: Callable[..., ArgumentParser]) -> None:
-    run = add(commands.run, "run the stages that are out of date", _files, _years, _model, _folds)
+    everything = _files, _years, _rules, _model, _folds
+    run = add(commands.run, "run the stages that are out of date", *everything)
     run.add_argument("--stage", choices=STAGE_NAMES, help="run only this stage")
     run.add_argument("--force", action="store_true", help="run stages that are up to date too")
 
     add(commands.ingest, "load yearly CSV files as the raw table", _files, _years)
+    add(commands.catch_up, "add the yearly files that are not loaded yet", _files, _years)
+    add(commands.study, "go from yearly files to estimated sales", *everything)
     reload = add(commands.reload, "replace one year of the raw table", _files)
     reload.add_argument("--year", type=int, required=True)
     merge = add(commands.merge, "upsert later releases into the raw table")
     merge.add_argument("revisions", help="Parquet table of restated lots")
 
-    clean = add(commands.clean, "write the clean table", _input)
+    clean = add(commands.clean, "write the clean table", _input, _rules)
     clean.add_argument("--approximate", action="store_true", help="trim by approximate quantiles")
     clean.add_argument("--keep-rejected", action="store_true", help="store the rejected lots too")
-    add(commands.refresh, "update the clean table and list the sales that changed", _input)
+    add(commands.refresh, "update the clean table and list the changed sales", _input, _rules)
 
     stream = add(commands.stream, "keep a table current from arriving Parquet files")
     stream.add_argument("name", choices=commands.STREAM_SCHEMAS)
@@ -59,7 +63,7 @@ def _add_loading_commands(add: Callable[..., ArgumentParser]) -> None:
 
 
 def _add_model_commands(add: Callable[..., ArgumentParser]) -> None:
-    add(commands.features, "write the feature table and its lookups", _input)
+    add(commands.features, "write the feature table and its lookups", _input, _zones)
     add(commands.train, "cross-validate, then train the served model", _input, _model, _folds)
     add(commands.cross_validate, "measure the model by time folds", _input, _model, _folds)
     add(commands.evaluate, "measure the model on the latest sales", _input, _model)
@@ -93,6 +97,8 @@ def _add_reading_commands(add: Callable[..., ArgumentParser]) -> None:
     report.add_argument("name", help="such as cleaning_funnel, cross_validation or evaluation")
     sql = add(commands.sql, "run Spark SQL over the views raw, clean and features")
     sql.add_argument("statement")
+    script = add(commands.script, "run a file of SQL queries over the same views")
+    script.add_argument("file")
     query = add(commands.query, "run a ready-made query over a folder of Parquet tables")
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
     query.add_argument("data", help="folder of the tables")
@@ -107,6 +113,22 @@ def _common(command: ArgumentParser) -> None:
 def _files(command: ArgumentParser) -> None:
     command.add_argument("files", help="folder of the yearly CSV files")
     command.add_argument("--pattern", default=DEFAULT_PATTERN, help="glob with {year} in it")
+    command.add_argument("--columns", nargs="+", default=list(RAW_COLUMNS), help="columns to read")
+    command.add_argument("--extra-columns", nargs="+", default=[], help="further ones, as text")
+
+
+def _rules(command: ArgumentParser) -> None:
+    limits = {"type": float, "nargs": 2, "metavar": ("LOW", "HIGH")}
+    for name in ("surface", "price", "price-m2", "quantiles", "mixed-quantiles"):
+        command.add_argument(f"--{name}", **limits)
+    for name in ("max-rooms", "max-land-ratio", "mixed-above-cv"):
+        command.add_argument(f"--{name}", type=float)
+    for name in ("natures", "types"):
+        command.add_argument(f"--{name}", nargs="+")
+
+
+def _zones(command: ArgumentParser) -> None:
+    command.add_argument("--zones", type=int, help="number of micro-zones")
 
 
 def _years(command: ArgumentParser) -> None:
@@ -126,3 +148,5 @@ def _model(command: ArgumentParser) -> None:
     command.add_argument("--depth", type=int)
     command.add_argument("--rate", type=float)
     command.add_argument("--max-rounds", type=int)
+    command.add_argument("--min-gain", type=float, help="least gain per row that a split needs")
+    _zones(command)

@@ -3,6 +3,7 @@
 import json
 from argparse import Namespace
 from dataclasses import fields, replace
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,21 +11,23 @@ from lotwise import schema
 from lotwise.cleaning.values import priced_sales, with_sale_date
 from lotwise.features.lookups import FeatureLookups
 from lotwise.jobs import clean as cleaning_jobs
-from lotwise.jobs import diagnosis, modelling, raw
+from lotwise.jobs import diagnosis, modelling, raw, scripts
 from lotwise.jobs.stages import Stages
 from lotwise.model.estimates import Property, estimate_one
 from lotwise.model.importance import input_importance
 from lotwise.model.price_model import PriceModel
 from lotwise.model.tuning import settings_grid
 from lotwise.plans.catalogue import ready_made_queries
-from lotwise.reports import dashboard, market
-from lotwise.settings import QUICK_BOOSTING, BoostingSettings
+from lotwise.reports import dashboard, inventory, market
+from lotwise.settings import QUICK_BOOSTING, BoostingSettings, CleaningRules, TrimRule, ZoneSettings
 from lotwise.sources.stored_table import StoredTable
 from lotwise.sources.yearly_files import NoYearLoadedError, YearlyFiles
 from lotwise.streaming import figures, lots, requests
 from lotwise.streaming.runner import arriving_files
 from lotwise.warehouse import Warehouse
 
+Settings = TypeVar("Settings")
+
 VIEWS = {
     "choices": dashboard.choices,
     "totals": dashboard.totals,
@@ -52,10 +55,17 @@ STREAM_SCHEMAS = {
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _stages(spark, args).run(args.stage, args.force)
+
+
+def study(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _stages(spark, args).study()
+
+
+def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
-    source, settings = _files(spark, args), _boosting(warehouse, args)
-    stages = Stages(source, warehouse, args.years, settings=settings, n_folds=args.folds)
-    return stages.run(args.stage, args.force)
+    outcomes = raw.catch_up(_files(spark, args), warehouse, args.years)
+    return inventory.lots_by_year(warehouse.raw, outcomes).orderBy("annee_source")
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -74,44 +84,45 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def clean(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     raw_lots = _input(warehouse.raw, args)
-    cleaning_jobs.clean(raw_lots, warehouse, exact=not args.approximate)
+    cleaning_jobs.clean(raw_lots, warehouse, _rules(args), exact=not args.approximate)
     if args.keep_rejected:
-        cleaning_jobs.store_rejected_lots(raw_lots, warehouse)
+        cleaning_jobs.store_rejected_lots(raw_lots, warehouse, _rules(args))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
-    return cleaning_jobs.refresh(_input(warehouse.raw, args), warehouse)
+    return cleaning_jobs.refresh(_input(warehouse.raw, args), warehouse, _rules(args))
 
 
 def features(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
-    modelling.build_features(_input(warehouse.clean, args), warehouse)
+    modelling.build_features(_input(warehouse.clean, args), warehouse, _zones(args))
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     sales = _input(warehouse.clean, args)
-    modelling.train(sales, warehouse, _boosting(warehouse, args), args.folds)
+    modelling.train(sales, warehouse, _boosting(warehouse, args), args.folds, _zones(args))
     return input_importance(warehouse.model)
 
 
 def cross_validate(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
-    sales = _input(warehouse.clean, args)
-    return modelling.cross_validate(sales, warehouse, _boosting(warehouse, args), args.folds)
+    sales, settings = _input(warehouse.clean, args), _boosting(warehouse, args)
+    return modelling.cross_validate(sales, warehouse, settings, args.folds, _zones(args))
 
 
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     candidates = settings_grid(_boosting(warehouse, args), depth=args.depths, rate=args.rates)
-    return modelling.tune(_input(warehouse.clean, args), warehouse, candidates, args.folds)
+    sales = _input(warehouse.clean, args)
+    return modelling.tune(sales, warehouse, candidates, args.folds, _zones(args))
 
 
 def evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     sales = _input(warehouse.clean, args)
-    errors = modelling.evaluate(sales, warehouse, _boosting(warehouse, args))
+    errors = modelling.evaluate(sales, warehouse, _boosting(warehouse, args), _zones(args))
     return errors.orderBy("n", ascending=False)
 
 
@@ -148,6 +159,15 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return Warehouse(spark, args.warehouse).sql(args.statement)
 
 
+def script(spark: SparkSession, args: Namespace) -> None:
+    results = scripts.run_script_file(args.file, Warehouse(spark, args.warehouse))
+    for number, rows in enumerate(results, start=1):
+        if args.output:
+            rows.write.parquet(f"{args.output}/statement-{number}")
+        else:
+            rows.show(args.rows, truncate=False)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     rows = arriving_files(spark, args.folder, STREAM_SCHEMAS[args.name], args.max_files)
@@ -179,7 +199,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _files(spark: SparkSession, args: Namespace) -> YearlyFiles:
-    return YearlyFiles(spark, args.files, args.pattern)
+    return YearlyFiles(spark, args.files, args.pattern, (*args.columns, *args.extra_columns))
 
 
 def _input(default: StoredTable, args: Namespace) -> DataFrame:
@@ -191,5 +211,26 @@ def _boosting(warehouse: Warehouse, args: Namespace) -> BoostingSettings:
         preset = modelling.tuned_settings(warehouse)
     else:
         preset = QUICK_BOOSTING if args.preset == "quick" else BoostingSettings()
-    given = {name: getattr(args, name) for name in ("depth", "rate", "max_rounds")}
-    return replace(preset, **{name: value for name, value in given.items() if value is not None})
+    return _overridden(preset, args)
+
+
+def _rules(args: Namespace) -> CleaningRules:
+    return _overridden(CleaningRules(trim=_overridden(TrimRule(), args)), args)
+
+
+def _zones(args: Namespace) -> ZoneSettings:
+    return _overridden(ZoneSettings(), args)
+
+
+def _stages(spark: SparkSession, args: Namespace) -> Stages:
+    warehouse = Warehouse(spark, args.warehouse)
+    settings = _rules(args), _boosting(warehouse, args), args.folds, _zones(args)
+    return Stages(_files(spark, args), warehouse, args.years, *settings)
+
+
+def _overridden(settings: Settings, args: Namespace) -> Settings:
+    """``settings`` with each field that an option of the same name gives."""
+    options = {field.name: getattr(args, field.name, None) for field in fields(settings)}
+    given = {name: value for name, value in options.items() if value is not None}
+    listed = {name: tuple(value) for name, value in given.items() if isinstance(value, list)}
+    return replace(settings, **given | listed)

@@ -1,9 +1,16 @@
 """Queries about prices and volumes."""
 
+from functools import reduce
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotwise.jobs.modelling import build_features
+from lotwise.jobs.scripts import run_script
 from lotwise.plans import tables
 from lotwise.reports import dashboard, market
+from lotwise.warehouse import Warehouse
 
 
 def price_by_department_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +81,28 @@ def dashboard_quarterly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by type in 80 shared bins of price per m²."""
     return dashboard.price_histogram(tables.priced(spark, data_dir))
+
+
+def run_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the five statements of ``market_tables.sql``, over the stored feature table."""
+    warehouse = Warehouse.scratch(spark)
+    build_features(tables.sales(spark, data_dir), warehouse)
+    script = resources.files(__package__).joinpath("market_tables.sql").read_text("utf-8")
+    results = [
+        rows.withColumn("statement_no", F.lit(number))
+        for number, rows in enumerate(run_script(script, warehouse), start=1)
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), results).select(
+        "statement_no",
+        "row_no",
+        "code_departement",
+        "code_commune",
+        "type_local",
+        "mois_debut",
+        "tranche_surface",
+        "mois",
+        "n",
+        "prix_m2_median",
+        "prix_m2_moyen",
+        "prix_m2_std",
+    )

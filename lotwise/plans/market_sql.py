@@ -110,3 +110,20 @@ DASHBOARD_PRICE_HISTOGRAM = f"""
         SELECT *, unnest(range(80)) AS bin FROM (SELECT DISTINCT type_local, lo, hi FROM scaled))
     SELECT type_local, bin::INT AS bin, lo + bin * (hi - lo) / 80 AS bin_start, coalesce(n, 0) AS n
     FROM grid LEFT JOIN counts USING (type_local, bin)"""
+
+_SCRIPT = (
+    (PRICE_BY_DEPARTMENT_TYPE, "nb_transactions", "-prix_m2_median, code_departement, type_local"),
+    (TOP_PRICED_COMMUNES, "nb_ventes", "rank_no"),
+    (MONTHLY_PRICE_BY_TYPE, "nb_transactions", "mois_debut, type_local"),
+    (PRICE_BY_SURFACE_BAND, "nb", "type_local, tranche_surface"),
+    (PRICE_SEASONALITY, "nb_transactions", "mois"),
+)
+_SCRIPT_ROWS = " UNION ALL BY NAME ".join(
+    f"""SELECT {number} AS statement_no, row_number() OVER (ORDER BY {order})::INT AS row_no,
+               {count} AS n, * FROM ({statement})"""
+    for number, (statement, count, order) in enumerate(_SCRIPT, start=1)
+)
+RUN_SQL_SCRIPT = f"""
+    SELECT statement_no, row_no, code_departement, code_commune, type_local, mois_debut,
+           tranche_surface, mois, n, prix_m2_median, prix_m2_moyen, prix_m2_std
+    FROM ({_SCRIPT_ROWS})"""
