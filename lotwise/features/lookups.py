@@ -72,7 +72,7 @@ class FeatureLookups:
 
         def zones_and_encodings() -> tuple[DataFrame, Zones, TargetEncodings]:
             fitted = zones if isinstance(zones, Zones) else fit_zones(training, zones)
-            zoned = fitted.assign_once(training)
+            zoned = fitted.assign_once(training).drop("sq_distance")
             return zoned, fitted, TargetEncodings.fit(zoned)
 
         (zoned, *located), types, income, median_point = concurrently(

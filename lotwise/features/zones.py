@@ -84,10 +84,10 @@ class Zones:
         )
 
     def assign_once(self, sales: DataFrame) -> DataFrame:
-        """Like :meth:`assign`, but stored for repeated use. Logs how many sales got a zone."""
+        """Like :meth:`assign_with_distance`, but stored. Logs how many sales got a zone."""
         coverage = Observation()
         counts = F.count_if(F.col("geo_cluster") != NO_ZONE).alias("zoned"), F.count("*").alias("n")
-        zoned = stage(self.assign(sales).observe(coverage, *counts))
+        zoned = stage(self.assign_with_distance(sales).observe(coverage, *counts))
         log.info("%(zoned)d of %(n)d sales have a zone", coverage.get)
         return zoned
 

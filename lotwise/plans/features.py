@@ -9,7 +9,6 @@ from lotwise.features.income import INCOME, IncomeProxy, commune_incomes
 from lotwise.features.lookups import FeatureLookups
 from lotwise.features.property_types import TypeClasses
 from lotwise.features.rows import CALENDAR_FEATURES, SIZE_AND_PRICE_FEATURES, with_row_features
-from lotwise.features.zones import report_coverage
 from lotwise.functions.property import is_located
 from lotwise.jobs import modelling
 from lotwise.model.estimates import distinct_requests
@@ -47,9 +46,8 @@ def fit_geo_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_geo_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest of the supplied centres for every sale."""
-    sales = tables.sales(spark, data_dir)
-    zoned = tables.supplied_zones(spark, data_dir).assign_with_distance(sales)
-    report_coverage(sales)
+    sales = tables.sales(spark, data_dir).select("id_mutation", "latitude", "longitude")
+    zoned = tables.supplied_zones(spark, data_dir).assign_once(sales)
     return zoned.select("id_mutation", "geo_cluster", "sq_distance")
 
 
@@ -134,7 +132,7 @@ def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = tables.priced(spark, data_dir)
-    return FeatureLookups.fit(sales, tables.supplied_zones(spark, data_dir)).transform(sales)
+    return FeatureLookups.fit_transform(sales, tables.supplied_zones(spark, data_dir))[1]
 
 
 def _holdout_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
