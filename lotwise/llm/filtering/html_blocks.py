@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import filterfalse
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -25,7 +26,7 @@ _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th"
 _ENDS |= dict.fromkeys(["td", "th"], {"td", "th"})
 
 # Page furniture by element, by ARIA role, and by a word of a class name or id.
-_FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = set("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = set(
     """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
     search""".split()
@@ -37,7 +38,7 @@ _FURNITURE_WORDS = set(
     widget""".split()
 )
 # Names such as "has-sidebar" or "tag-social" describe the content instead of labelling furniture.
-_DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S*")
+_DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are already beyond Unicode, so any further ones change nothing.
@@ -61,6 +62,7 @@ class _Context(NamedTuple):
     parent: int = 0
     region: int = ANYWHERE
     furniture: bool = False
+    form: bool = False
     header: bool = False
     unseen: bool = False
     link: bool = False
@@ -134,7 +136,8 @@ class _Segmenter(HTMLParser):
         unseen = outer.unseen or tag in _UNSEEN_TAGS or bool(hidden)
         if tag not in _BLOCK_TAGS:
             link = outer.link or tag == "a" and "href" in attributes
-            return outer._replace(unseen=unseen or labelled, link=link)
+            in_code = self._n_open["pre"] or self._n_open["code"]  # Where comments are content.
+            return outer._replace(unseen=unseen or labelled and not in_code, link=link)
 
         self._n_elements += 1
         region, furniture = outer.region, outer.furniture or labelled or tag in _FURNITURE_TAGS
@@ -142,9 +145,11 @@ class _Segmenter(HTMLParser):
             region, furniture = max(region, IN_MAIN), False
         elif "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
             region = IN_ARTICLE
+        # Some sites wrap the whole page in a form, which then says nothing about the content.
+        form = tag == "form" or outer.form and region == outer.region
         header = outer.header or "header" in (tag, attributes.get("id"), attributes.get("class"))
         number, link = self._n_elements, outer.link
-        return _Context(tag, number, outer.number, region, furniture, header, unseen, link)
+        return _Context(tag, number, outer.number, region, furniture, form, header, unseen, link)
 
     def _line_break(self) -> None:
         if self._after_break and not self._context.unseen:
@@ -157,7 +162,7 @@ class _Segmenter(HTMLParser):
             inside = self._context
             # Of a header inside the content, the headline belongs to the text.
             headline = inside.region > ANYWHERE and inside.tag in HEADINGS
-            furniture = inside.furniture or inside.header and not headline
+            furniture = inside.furniture or inside.form or inside.header and not headline
             density = self._n_linked / sum(map(len, words))
             self._blocks.append(
                 Block(" ".join(words), density, inside.tag, inside.parent, inside.region, furniture)
@@ -169,5 +174,5 @@ def _labels_furniture(role: str, attributes: dict[str, str | None]) -> bool:
     if not attributes:
         return False
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))
+    words = _NAME_WORD.findall(" ".join(filterfalse(_DESCRIPTIVE_NAME.search, names.split())))
     return role in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))

@@ -57,6 +57,11 @@ def test_furniture_goes_even_if_it_reads_like_prose(furniture):
     assert main_text(f"{furniture}<p>{LONG}</p>{furniture}") == LONG
 
 
+def test_a_form_around_the_page_and_comments_in_code_are_no_furniture():
+    code = '<pre>x = 1 <span class="comment"># one</span></pre>'
+    assert main_text(f"<form>Search<article>{code}</article></form>") == "x = 1 # one"
+
+
 def test_references_white_space_and_unclosed_markup():
     page = "<main><P>A&amp;B &lt;p&gt;\n\t caf&eacute;&#33;<b>bo<i>ld"
     page += "<br>on<br> <br>next<p>last<a hr"
