@@ -73,7 +73,7 @@ def with_repeated_spans(documents: DataFrame, method: Method) -> DataFrame:
         excerpts = counts.revisit(partial(_cut_excerpts, method=method, crowded=crowded), _EXCERPTS)
         by_key = excerpts.repartition(counts.n_shards, "key")
         repeats = map_partitions(
-            by_key.sortWithinPartitions("key", "doc_id", "start"),
+            by_key.sortWithinPartitions("key", "doc_id", "start", "lead"),
             partial(_find_repeats, method=method),
             "doc_id long, start int, end int",
         )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.support.arrays import binaries, run_openings, runs
 from lotwise.llm.support.kernels import SLICE_BYTES, Columns, map_partitions, slices
-from lotwise.llm.support.tables import Settle, task_bytes, text_column
+from lotwise.llm.support.tables import Settle, identified_texts, task_bytes
 from lotwise.llm.support.texts import Texts
 
 # Gives the well-mixed 64-bit keys of some texts, and which of these occurrences are indexed.
@@ -57,9 +57,7 @@ class KeyCounts:
     @classmethod
     def of(cls, documents: DataFrame, keys_of: KeysOf, settle: Settle) -> "KeyCounts":
         spark = documents.sparkSession
-        documents = documents.where("doc_id IS NOT NULL").select(
-            F.col("doc_id").cast("long").alias("doc_id"), text_column().alias("text")
-        )
+        documents = identified_texts(documents)
         size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         to_fill_cores = min(spark.sparkContext.defaultParallelism, size // SLICE_BYTES)
         n = max(size // task_bytes(spark) + 1, to_fill_cores)
@@ -96,7 +94,8 @@ class KeyCounts:
             return ()
 
         both = self.documents.unionByName(self.replies, allowMissingColumns=True)
-        ordered = both.repartitionById(n, "shard").sortWithinPartitions("doc_id", F.desc("text"))
+        dealt = both.repartitionById(n, "shard")
+        ordered = dealt.sortWithinPartitions("doc_id", F.desc("text"), "task")
         return map_partitions(ordered, revisit_shard, schema)
 
 

@@ -25,6 +25,12 @@ def text_column(name: str = "text") -> Column:
     return F.col(name).cast("string")
 
 
+def identified_texts(documents: DataFrame) -> DataFrame:
+    """Only ``doc_id`` and ``text``, of the rows that have an id."""
+    typed = F.col("doc_id").cast("long").alias("doc_id"), text_column().alias("text")
+    return documents.where("doc_id IS NOT NULL").select(*typed)
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without a ``key``. Of those that share one, keep the greatest ``content``."""
     rank = "_" + max(rows.columns, key=len)
