@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.support.arrays import binaries, expand, offsets_of, run_openings, runs
 from lotwise.llm.support.kernels import Columns, map_partitions, slices
-from lotwise.llm.support.tables import one_row_per_id, settle, text_column, workspace
+from lotwise.llm.support.tables import identified_texts, one_row_per_id, settle, workspace
 from lotwise.llm.tokens.bins import best_fit_decreasing, lower_bound
 from lotwise.llm.tokens.bpe import BATCH_BYTES, Tokenizer
 
@@ -31,12 +31,13 @@ def cut_pieces(
     and ``text`` are read. Rows without an id are left out, and of rows that share one, the greatest
     text counts. A task needs memory in proportion to the longest text.
     """
-    documents = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), text_column().alias("text")
-    )
+    documents = identified_texts(documents)
+    # Looking at the ids alone spares the texts a shuffle.
+    if not documents.groupBy("doc_id").count().where("count > 1").isEmpty():
+        documents = one_row_per_id(documents)
     kernel = partial(_cut, tokenizer=tokenizer, end_id=end_id, capacity=capacity)
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return map_partitions(one_row_per_id(documents), kernel, schema)
+    return map_partitions(documents, kernel, schema)
 
 
 def pack(
