@@ -4,7 +4,7 @@ A store is a folder of two Parquet tables. ``shards`` has one row per run of who
 ``doc_ids``, the ``offsets`` of their ids, and a Re-Pair grammar of those ids as ``first_rule``,
 ``rules``, expansion ``lengths`` and ``symbols``. Each of the last three is one byte that gives the
 width of its numbers, then the lowest byte of every number, then the next one, and so on. A shard
-follows ``part_offset`` ids of its ``part``, which is one file. ``parts`` gives the ``part_start``
+follows ``part_offset`` ids of its ``part``, which is one file. ``parts`` gives the start and end
 of each file in the whole corpus; it is written last, so a store that has it is complete.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.support.arrays import binaries, run_openings, runs
 from lotwise.llm.support.kernels import Columns, map_partitions, slices
-from lotwise.llm.support.tables import one_row_per_id, text_column
+from lotwise.llm.support.tables import identified_texts, one_row_per_id
 from lotwise.llm.tokens.bpe import BATCH_BYTES, Tokenizer
 from lotwise.llm.tokens.grammar import Grammar
 from lotwise.runtime.literals import literal_table
@@ -31,6 +31,7 @@ _SHARDS = (
     " doc_ids array<long>, offsets array<long>,"
     " first_rule long, rules binary, lengths binary, symbols binary"
 )
+_PARTS = "part int, part_start long, part_end long"
 # Rows are large, so row groups are kept small enough for a reader to skip most of them.
 _WRITE_OPTIONS = {
     "compression": "zstd",
@@ -57,19 +58,16 @@ class TokenStore:
         Rows without an id are left out, and of rows that share one, the greatest text is stored.
         An empty table gives an empty store. An existing store is never replaced.
         """
-        documents = documents.where("doc_id IS NOT NULL").select(
-            F.col("doc_id").cast("long").alias("doc_id"), text_column().alias("text")
-        )
-        ordered = one_row_per_id(documents.repartitionByRange("doc_id"))
+        ordered = one_row_per_id(identified_texts(documents).repartitionByRange("doc_id"))
         kernel = partial(_compress, tokenizer=tokenizer, end_id=end_id, shard_tokens=shard_tokens)
         shards = map_partitions(ordered.sortWithinPartitions("doc_id"), kernel, _SHARDS)
         shards.write.options(**_WRITE_OPTIONS).parquet(f"{self.path}/shards")
 
         # One row per task that wrote a file.
         sizes = sorted(self._stored_shards().groupBy("part").sum("n_tokens").collect())
-        starts = accumulate((size for _, size in sizes), initial=0)
-        parts = [(part, start) for (part, _), start in zip(sizes, starts)]
-        index = literal_table(self.spark, parts, "part int, part_start long")
+        ends = accumulate(size for _, size in sizes)
+        parts = [(part, end - size, end) for (part, size), end in zip(sizes, ends)]
+        index = literal_table(self.spark, parts, _PARTS)
         index.coalesce(1).write.parquet(f"{self.path}/parts")
         return self
 
@@ -83,15 +81,20 @@ class TokenStore:
     def tokens(self, start: int, end: int) -> DataFrame:
         """The ids from position ``start`` up to ``end``, as ``start`` and ``ids`` per shard."""
         overlaps = (F.col("start") + F.col("n_tokens") > start) & (F.col("start") < end)
-        shards = self._shards().where(overlaps & F.lit(start < end))
+        parts = self._parts().where((F.col("part_end") > start) & (F.col("part_start") < end))
+        in_those_files = F.col("part").between(*parts.agg(F.min("part"), F.max("part")).first())
+        shards = self._shards().where(in_those_files & overlaps & F.lit(start < end))
         kernel = partial(_read_tokens, start=start, end=end)
         return map_partitions(shards, kernel, "start long, ids binary")
 
     def _stored_shards(self) -> DataFrame:
         return self.spark.read.schema(_SHARDS).parquet(f"{self.path}/shards")
 
+    def _parts(self) -> DataFrame:
+        return self.spark.read.schema(_PARTS).parquet(f"{self.path}/parts")
+
     def _shards(self) -> DataFrame:
-        shards = self._stored_shards().join(self.spark.read.parquet(f"{self.path}/parts"), "part")
+        shards = self._stored_shards().join(self._parts(), "part")
         return shards.withColumn("start", F.col("part_start") + F.col("part_offset"))
 
 
