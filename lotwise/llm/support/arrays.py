@@ -6,7 +6,9 @@ import pyarrow as pa
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where groups of these sizes start when laid end to end, followed by the total."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    offsets[1:] = sizes
+    return offsets.cumsum(out=offsets)
 
 
 def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -25,7 +27,7 @@ def run_openings(values: np.ndarray) -> np.ndarray:
 def runs(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the size of each run, given where runs open."""
     starts = np.flatnonzero(opens)
-    return starts, np.diff(starts, append=len(opens))
+    return starts, np.concatenate([starts[1:], [len(opens)]]) - starts
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
@@ -45,6 +47,23 @@ def sort_with(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
     return packed >> bits, packed & ((1 << bits) - 1)
 
 
+def gather(
+    offsets: np.ndarray, values: np.ndarray, groups: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the values of the chosen ``groups``, laid end to end."""
+    starts = offsets.take(groups)
+    return gather_ranges(values, starts, offsets[1:].take(groups) - starts)
+
+
+def gather_ranges(
+    values: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    placed = offsets_of(sizes)
+    sources = np.repeat(starts - placed[:-1], sizes)
+    sources += np.arange(len(sources))
+    return placed, values.take(sources)
+
+
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

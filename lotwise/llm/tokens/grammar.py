@@ -7,6 +7,7 @@ import numpy as np
 
 from lotwise.llm.support.arrays import (
     expand,
+    gather,
     offsets_of,
     run_openings,
     runs,
@@ -36,31 +37,36 @@ class Grammar:
         """Replace frequent pairs by new symbols, until no pair is frequent.
 
         Each pass replaces all pairs that are more frequent than both of the pairs they overlap.
-        Only a pair that was frequent, or that holds a new symbol, is counted in the next pass.
         """
-        first_rule = int(ids.max(initial=0)) + 1
-        rules, lengths = [np.empty((0, 2), np.int64)], np.ones(first_rule, np.int32)
+        first_rule = n = int(ids.max(initial=0)) + 1
+        rules, lengths = [np.empty((0, 2), np.int64)], np.ones(n + len(ids) // MIN_USES, np.int32)
         sequence = _Sequence(ids)
-        while len(pairs := sequence.replace_frequent_pairs(len(lengths))):
+        while len(pairs := sequence.replace_frequent_pairs(n)):
             rules.append(pairs)
-            lengths = np.append(lengths, lengths[pairs[:, 0]] + lengths[pairs[:, 1]])
-        return cls(first_rule, np.concatenate(rules), lengths[first_rule:], sequence.symbols())
+            lengths[n : n + len(pairs)] = lengths[pairs[:, 0]] + lengths[pairs[:, 1]]
+            n += len(pairs)
+        return cls(first_rule, np.concatenate(rules), lengths[first_rule:n], sequence.symbols())
 
     def expand(self, start: int, end: int) -> np.ndarray:
         """The ids from ``start`` up to ``end``. Symbols outside that range are not expanded."""
         first, last = np.searchsorted(self._starts, [start + 1, end])
-        symbols, at = self.symbols[first - 1 : last], self._starts[first - 1 : last] - start
-        ids = np.empty(end - start, "<u4")
+        symbols, skipped = self.symbols[first - 1 : last], start - self._starts[first - 1]
+        used = np.zeros(len(self._all_lengths), bool)
+        used[symbols] = True
+        return gather(*self._spell(used), symbols)[1][skipped : skipped + end - start]
+
+    def _spell(self, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets and the ids of the ``used`` symbols, each expanded once, level by level."""
+        offsets = offsets_of(self._all_lengths * used)
+        symbols, ids = np.flatnonzero(used), np.empty(offsets[-1], "<u4")
+        at = offsets[symbols]
         while len(symbols):
-            lengths = self._all_lengths[symbols]
-            wanted = (at < len(ids)) & (at + lengths > 0)
-            done = np.flatnonzero(wanted & (lengths == 1))
-            ids[at[done]] = symbols[done]
-            opened = np.flatnonzero(wanted & (lengths > 1))
-            left, right = self.rules.take(symbols[opened] - self.first_rule, axis=0).T
-            symbols, at = np.concatenate([left, right]), at[opened]
+            is_id = symbols < self.first_rule
+            ids[at[is_id]] = symbols[is_id]
+            left, right = self.rules[symbols[~is_id] - self.first_rule].T
+            symbols, at = np.concatenate([left, right]), at[~is_id]
             at = np.concatenate([at, at + self._all_lengths[left]])
-        return ids
+        return offsets, ids
 
     @cached_property
     def _all_lengths(self) -> np.ndarray:
@@ -72,57 +78,75 @@ class Grammar:
 
 
 class _Sequence:
-    """Symbols as a linked list, with the positions whose pair may still be frequent."""
+    """Symbols at the position of their first id, and in order the pairs that may be frequent.
+
+    A new symbol is at most as often beside another as its own end was. So a pair that is rare once
+    stays rare, whatever replaces its two sides, and is never counted again.
+    """
 
     def __init__(self, ids: np.ndarray):
         self._symbols = ids.astype(np.int32)
-        places = np.arange(len(ids) + 1, dtype=np.int32)
-        self._before, self._after = places - 1, places + 1
-        self._live = places[:-2].astype(np.intp)
+        places = np.arange(len(ids), dtype=np.int32)
+        sides = self._symbols[:-1], self._symbols[1:], places[:-1], places[1:]
+        self._pairs = tuple(values.copy() for values in sides)
 
     def symbols(self) -> np.ndarray:
         return self._symbols.compress(self._symbols >= 0)
 
     def replace_frequent_pairs(self, n_symbols: int) -> np.ndarray:
         """One pass. Returns the pairs that became the symbols from ``n_symbols`` on."""
-        symbols, before, after = self._symbols, self._before, self._after
-        pairs, counts, at = self._frequent_pairs(n_symbols)
-        firsts, following = offsets_of(counts)[:-1], after.take(at)
-        kind = np.repeat(np.arange(len(pairs)), counts)
-
-        # In a run of one symbol only every other pair can be replaced, so only those are counted.
-        overlapping = np.flatnonzero((following[:-1] == at[1:]) & (kind[:-1] == kind[1:])) + 1
-        _, place = expand(runs(run_openings(overlapping - np.arange(len(overlapping))))[1])
-        skipped = overlapping[place % 2 == 0]
-        uses = counts - np.bincount(kind[skipped], minlength=len(pairs))
-
-        # A hash breaks ties, so that a long repeat shrinks by a constant factor in each pass.
-        ranks = np.empty(len(pairs), np.int32)
-        tie_break = (pairs.view(np.uint64) * GOLDEN >> 44).view(np.int64)
-        ranks[stable_order(uses << 20 | tie_break)] = np.arange(1, len(pairs) + 1)
-        own, priority = np.repeat(ranks, counts), np.zeros(len(after), np.int32)
-        own[skipped] = -1
-        priority[at] = own
-        wins = (own > priority.take(before.take(at))) & (own > priority.take(following))
-        pays = np.add.reduceat(wins, firsts) >= MIN_USES
-        chosen = np.flatnonzero(wins & np.repeat(pays, counts))
-
-        replaced, absorbed = at.take(chosen), following.take(chosen)
-        symbols[replaced] = (n_symbols + np.cumsum(pays) - 1).take(kind.take(chosen))
-        symbols[absorbed] = -1
-        after[replaced] = following = after.take(absorbed)
-        before[following] = replaced
-        preceding = before.take(replaced)
-        live = np.append(at, preceding.compress((preceding >= 0) & (priority.take(preceding) == 0)))
-        self._live = live.compress((symbols.take(live) >= 0) & (after.take(live) < len(symbols)))
-        return np.column_stack(np.divmod(pairs[pays], n_symbols))
-
-    def _frequent_pairs(self, n_symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each frequent pair as one number, its count, and all positions, pair by pair."""
-        left, right = map(self._symbols.take, (self._live, self._after.take(self._live)))
-        pairs, at = sort_with(left * np.int64(n_symbols) + right, self._live)
-        reaches = pairs[MIN_USES - 1 :] == pairs[: 1 - MIN_USES]
-        edges = np.flatnonzero(np.diff(reaches, prepend=False, append=False))
-        firsts, counts = edges[::2], edges[1::2] - edges[::2] + MIN_USES - 1
-        wanted = np.arange(counts.sum()) + np.repeat(firsts - offsets_of(counts)[:-1], counts)
-        return pairs.take(firsts), counts, at.take(wanted)
+        left, right, left_at, right_at = self._pairs
+        overlaps = np.zeros(len(left) + 1, bool)  # Whether each pair overlaps the one before it.
+        overlaps[1:-1] = right_at[:-1] == left_at[1:]
+        ranked, rank, counted = _rank_pairs(left, right, overlaps, n_symbols)
+
+        priority = rank * counted
+        wins, beats_next = priority > 0, priority[:-1] > priority[1:]
+        wins[:-1] &= beats_next | ~overlaps[1:-1]
+        wins[1:] &= ~(beats_next & overlaps[1:-1])
+        chosen = np.flatnonzero(wins)
+        won = rank.take(chosen).astype(np.intp)
+        pays = np.bincount(won, minlength=len(ranked) + 1) >= MIN_USES
+        paying = np.flatnonzero(pays.take(won))
+        chosen, new = chosen.take(paying), (n_symbols + np.cumsum(pays) - 1).take(won.take(paying))
+
+        at = left_at.take(chosen)
+        self._symbols[at], self._symbols[right_at.take(chosen)] = new, -1
+        behind, ahead = (np.flatnonzero(overlaps.take(chosen + step)) for step in (0, 1))
+        right[chosen.take(behind) - 1] = new.take(behind)
+        following = chosen.take(ahead) + 1
+        left[following], left_at[following] = new.take(ahead), at.take(ahead)
+        rank[chosen] = 0
+        remaining = np.flatnonzero(rank > 0)
+        self._pairs = tuple(values.take(remaining) for values in self._pairs)
+        return np.column_stack(np.divmod(ranked[pays[1:]], n_symbols))
+
+
+def _rank_pairs(
+    left: np.ndarray, right: np.ndarray, overlaps: np.ndarray, n_symbols: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The frequent pairs as one number each, rarest first.
+
+    With them come each occurrence's rank, from 1 or 0 if it is rare, and whether it was counted.
+    """
+    pairs, at = sort_with(left * np.int64(n_symbols) + right, np.arange(len(left)))
+    reaches = np.concatenate([[False], pairs[MIN_USES - 1 :] == pairs[: 1 - MIN_USES], [False]])
+    edges = np.flatnonzero(reaches[1:] != reaches[:-1])
+    edges[1::2] += MIN_USES - 1
+    frequent, uses = pairs.take(edges[::2]), edges[1::2] - edges[::2]
+
+    # In a run of one symbol only every other pair can be replaced, so only those are counted.
+    twins = left == right
+    chained = np.flatnonzero(twins[1:] & twins[:-1] & overlaps[1:-1]) + 1
+    _, place = expand(runs(run_openings(chained - np.arange(len(chained))))[1])
+    skipped, counted = chained[place % 2 == 0], np.ones(len(left), bool)
+    counted[skipped] = False
+    skipped = np.sort(left[skipped] * np.int64(n_symbols + 1))
+    uses -= np.searchsorted(skipped, frequent, "right") - np.searchsorted(skipped, frequent)
+
+    # A hash breaks ties, so that a long repeat shrinks by a constant factor in each pass.
+    order = stable_order(uses << 20 | (frequent.view(np.uint64) * GOLDEN >> 44).view(np.int64))
+    by_stretch, rank = np.zeros(len(edges) + 1, np.int32), np.empty(len(left), np.int32)
+    by_stretch[2 * order + 1] = np.arange(1, len(order) + 1)
+    rank[at] = np.repeat(by_stretch, np.diff(edges, prepend=0, append=len(left)))
+    return frequent[order], rank, counted
