@@ -13,7 +13,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-_PADDING = bytes(8)
+_PADDING = bytes(16)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -32,7 +32,7 @@ def is_white_space(codes: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Texts:
-    """UTF-8 texts end to end, and eight bytes of padding. Text ``i`` starts at ``offsets[i]``."""
+    """UTF-8 texts end to end, and some zeros as padding. Text ``i`` starts at ``offsets[i]``."""
 
     data: bytes
     offsets: np.ndarray
@@ -64,8 +64,10 @@ class Texts:
         return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
 
     def octets_at(self, starts: np.ndarray) -> np.ndarray:
-        """The same as ``octets[starts]``. NumPy gathers raw bytes faster than unaligned numbers."""
-        return self.octets.view("V8")[starts].view("<u8")
+        """The same as ``octets[starts]``. Two aligned reads are faster than one that is not."""
+        aligned = np.frombuffer(self.data, "<u8", len(self.data) // 8)
+        index, shift = starts >> 3, ((starts & 7) << 3).view(np.uint64)
+        return aligned.take(index) >> shift | aligned[1:].take(index) << 64 - shift
 
     def lower(self) -> "Texts":
         """With A-Z, and no other letters, in lower case."""
@@ -84,17 +86,18 @@ class Texts:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte range, which depends on its content alone."""
         lengths = ends - starts
-        hashes = mix(self._read(starts, lengths) + lengths.astype(np.uint64) * GOLDEN)
+        hashes = mix(self.read(starts, lengths) + lengths.astype(np.uint64) * GOLDEN)
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         owner, nth = expand(further)
         owner = long[owner]
         at = starts[owner] + 8 * (nth + 1)
-        parts = mix(self._read(at, ends[owner] - at) - nth.astype(np.uint64) * GOLDEN)
+        parts = mix(self.read(at, ends[owner] - at) - nth.astype(np.uint64) * GOLDEN)
         hashes[long] += np.add.reduceat(parts, offsets_of(further)[:-1])
         return hashes
 
-    def _read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Up to eight bytes of each range, as a little-endian number."""
         return self.octets_at(starts) & _LOW_BYTES.take(lengths, mode="clip")
 
 

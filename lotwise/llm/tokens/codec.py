@@ -6,13 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lotwise.llm.support.arrays import binaries, lists, offsets_of, unlist
+from lotwise.llm.support.arrays import binaries, gather, lists, offsets_of, unlist
+from lotwise.llm.support.kernels import slices
 from lotwise.llm.support.texts import Texts
+from lotwise.llm.tokens.chunk_cache import UNKNOWN, ChunkCache
 from lotwise.llm.tokens.pair_index import GAP, Merges, PairIndex
 from lotwise.llm.tokens.splitting import BYTE_OF, Splitter
 
-# Chunks whose ids are remembered between batches. The frequent ones are among the first to be seen.
-_KNOWN_CHUNKS = 2**19
+# The text whose chunks are looked up and spelled out at a time, within the CPU cache.
+_PIECE_BYTES = 2**17
 
 
 class Codec:
@@ -43,23 +45,26 @@ class Codec:
             spellings[token_id] = bytes(map(BYTE_OF.get, token)) if as_bytes else token.encode()
         self._spellings = pa.array([*spellings, None], pa.large_binary())
         self._separator = pa.scalar(b"" if decoder else b" ", pa.large_binary())
-        self._known = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self._cache = ChunkCache()
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each text start, and the ids of all texts."""
-        texts = Texts.of(texts)
-        cuts = self._splitter.chunk_offsets(texts)
-        if len(cuts) == 1:
-            return texts.offsets, np.zeros(0, np.int32)
-        known, encoded = self._known
-        known_first = pa.chunked_array([known, binaries(cuts, texts.data)])
-        chunks = known_first.dictionary_encode().chunks[-1]
-        if len(new := chunks.dictionary[len(known) :].cast(pa.large_string())):
-            encoded = pa.concat_arrays([encoded, self._encode_chunks(new)])
-        if len(known) < _KNOWN_CHUNKS:
-            self._known = chunks.dictionary[:_KNOWN_CHUNKS], encoded[:_KNOWN_CHUNKS]
-        offsets, ids = unlist(encoded.take(chunks.indices))
-        return offsets[np.searchsorted(cuts, texts.offsets)], ids.to_numpy()
+        self._cache.make_room()
+        pieces, unknown = [], [pa.array([], pa.large_binary())]
+        for table in slices([pa.table({"text": texts})], "text", _PIECE_BYTES):
+            piece = Texts.of(table["text"])
+            cuts = self._splitter.chunk_offsets(piece)
+            entries = self._cache.find(Texts(piece.data, cuts))
+            pieces.append((np.searchsorted(cuts, piece.offsets), entries))
+            unknown.append(binaries(cuts, piece.data).take(np.flatnonzero(entries == UNKNOWN)))
+
+        sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for (first_chunks, entries), new in zip(pieces, self._learn(unknown)[1:]):
+            entries[entries == UNKNOWN] = new
+            offsets, values = self._cache.spell(entries)
+            sizes.append(np.diff(offsets[first_chunks]))
+            ids.append(values)
+        return offsets_of(np.concatenate(sizes)), np.concatenate(ids)
 
     def decode(self, rows: pa.Array | pa.ChunkedArray) -> list[str]:
         """The text of each list of ids. Null and unknown ids are skipped."""
@@ -73,7 +78,14 @@ class Codec:
         joined = pc.binary_join(lists(offsets, tokens), self._separator)
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
-    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+    def _learn(self, unknown: list[pa.Array]) -> list[np.ndarray]:
+        """Encode the distinct chunks of all these arrays together, and return their entries."""
+        chunks = pa.concat_arrays(unknown).dictionary_encode()
+        encoded = self._encode_chunks(chunks.dictionary.cast(pa.large_string()))
+        entries = self._cache.add(Texts.of(chunks.dictionary), *encoded)
+        return np.split(entries[chunks.indices.to_numpy()], np.cumsum(list(map(len, unknown))))[:-1]
+
+    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         plain, words = self._splitter.plain_words(chunks)
         words = Texts.of(words)
         ends = words.offsets[1:]
@@ -83,11 +95,10 @@ class Codec:
         symbols = np.concatenate([np.insert(symbols, ends, GAP), *others])
         sizes = np.append(np.diff(words.offsets) + 1, np.fromiter(map(len, others), np.int64))
 
-        symbols = PairIndex(symbols, self._merges).merge_all()
-        tokens = np.flatnonzero(symbols != GAP)
-        offsets = np.searchsorted(tokens, offsets_of(sizes))
+        starts, ids = PairIndex(symbols, self._merges).merge_all()
+        offsets = np.searchsorted(starts, offsets_of(sizes))
         place = np.where(plain, np.cumsum(plain), len(words) + np.cumsum(~plain)) - 1
-        return lists(offsets, symbols[tokens].astype(np.int32)).take(place)
+        return gather(offsets, ids, place)
 
     def _symbols_of(self, chunk: str) -> np.ndarray:
         symbols = []

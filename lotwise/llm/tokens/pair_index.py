@@ -3,10 +3,11 @@
 import heapq
 
 import numpy as np
+import pandas as pd
 
 from lotwise.llm.support.arrays import expand, run_openings, runs
 
-# Ends each word, and takes the place of a symbol that has merged into its left neighbour.
+# Ends each word, and fills the inside of a token.
 GAP = -1
 
 
@@ -18,70 +19,74 @@ class Merges:
         made_at[table[:, 2]] = ranks = np.arange(len(table))
         if (made_at[table[:, :2]] >= ranks[:, None]).any():
             raise ValueError("A merge must rank after those that make its two parts")
-        self.rows = table.tolist()
-        pairs = table[:, 0] << 32 | table[:, 1]
-        self._ranks = np.argsort(pairs)
-        self._pairs = np.append(pairs[self._ranks], np.iinfo(np.int64).max)
+        self.table = table
+        self.first_use = np.full(len(made_at), len(table))
+        np.minimum.at(self.first_use, table[:, :2], ranks[:, None])
+        self.n_bytes = [1] * len(made_at)
+        for left, right, merged in table.tolist():
+            self.n_bytes[merged] = self.n_bytes[left] + self.n_bytes[right]
+        self._pairs = pd.Index(table[:, 0] << 32 | table[:, 1])
 
-    def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of these pairs can merge, and the ranks of those that can."""
-        pairs = left.astype(np.int64) << 32 | right
-        at = self._pairs.searchsorted(pairs)
-        known = self._pairs[at] == pairs
-        return known, self._ranks[at[known]]
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair, or -1 if it cannot merge."""
+        return self._pairs.get_indexer(left.astype(np.int64) << 32 | right)
 
 
 class PairIndex:
-    """Words as one linked list of symbols, and for each pair that can merge, all its positions.
+    """Words end to end with a symbol per byte, and for each pair that can merge all its positions.
 
     A merge only makes pairs of a later rank. So applying the ranks that occur in ascending order,
     each at all its positions at once, gives every word the tokens that it would get by itself.
+
+    A token keeps its id at its first and its last byte. The position of a pair is where its right
+    token starts, so that the two ids lie side by side there.
     """
 
     def __init__(self, symbols: np.ndarray, merges: Merges):
         self._symbols, self._merges = symbols.astype(np.int32), merges
-        everywhere = np.arange(len(symbols))
-        self._before, self._after = everywhere - 1, np.roll(everywhere, -1)
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._file(everywhere)
+        self._file(np.arange(len(symbols)))
 
-    def merge_all(self) -> np.ndarray:
-        """The symbols after all merges, each token at the position of its first byte."""
-        symbols, before, after = self._symbols, self._before, self._after
+    def merge_all(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each token starts once all merges are done, and its id."""
+        symbols, merges = self._symbols, self._merges
+        starts_token = symbols != GAP
         while self._active:
-            rank = heapq.heappop(self._active)
-            left, right, merged = self._merges.rows[rank]
-            at = np.concatenate(self._positions.pop(rank))
-            at = at[symbols[at] == left]
-            at = at[symbols[after[at]] == right]
-            if not len(at):
-                continue
-            if left == right:
-                at = self._without_overlaps(np.unique(at))
-            absorbed = after[at]
-            symbols[at], symbols[absorbed] = merged, GAP
-            after[at] = following = after[absorbed]
-            before[following] = at
-            self._file(np.concatenate([before[at], at]))
-        return symbols
+            # The lists are updated once a rank is due that one of the new tokens is a part of.
+            changed, due = [], len(merges.table)
+            while self._active and self._active[0] < due:
+                rank = heapq.heappop(self._active)
+                left, right, merged = merges.table[rank].tolist()
+                at = self._occurrences(rank, left, right)
+                start, end = at - merges.n_bytes[left], at + merges.n_bytes[right]
+                starts_token[at] = False
+                symbols[at - 1] = symbols[at] = GAP
+                symbols[start] = symbols[end - 1] = merged
+                changed += start, end
+                due = min(due, merges.first_use[merged])
+            self._file(np.concatenate(changed))
+        starts = np.flatnonzero(starts_token)
+        return starts, symbols.take(starts)
+
+    def _occurrences(self, rank: int, left: int, right: int) -> np.ndarray:
+        """The listed positions that still hold the pair. Of overlapping ones, every other."""
+        at = np.concatenate(self._positions.pop(rank))
+        at = at.compress((self._symbols.take(at - 1) == left) & (self._symbols.take(at) == right))
+        if left != right:
+            return at
+        at = np.unique(at)
+        run_start = at - self._merges.n_bytes[left] * np.arange(len(at))
+        return at[expand(runs(run_openings(run_start))[1])[1] % 2 == 0]
 
     def _file(self, at: np.ndarray) -> None:
-        """List the pairs that start here. Entries that go stale are dropped when they come up."""
-        known, ranks = self._merges.find(self._symbols[at], self._symbols[self._after[at]])
-        if not len(ranks):
-            return
-        entries = ranks << 32 | at[known]
-        entries.sort()
+        ranks = self._merges.ranks(self._symbols.take(at - 1), self._symbols.take(at))
+        entries = np.sort((ranks << 32 | at).compress(ranks >= 0))
+        entries = entries.compress(run_openings(entries))
         ranks, at = entries >> 32, entries & 0xFFFFFFFF
-        starts = run_openings(ranks).nonzero()[0].tolist()
+        starts = np.flatnonzero(run_openings(ranks)).tolist()
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(at)]):
             if rank not in self._positions:
                 self._positions[rank] = []
                 heapq.heappush(self._active, rank)
             self._positions[rank].append(at[start:end])
-
-    def _without_overlaps(self, at: np.ndarray) -> np.ndarray:
-        """In a run of one symbol, every other pair merges, starting with the leftmost."""
-        _, place = expand(runs(np.append(True, self._after[at[:-1]] != at[1:]))[1])
-        return at[place % 2 == 0]

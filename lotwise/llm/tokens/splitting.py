@@ -69,8 +69,10 @@ class Splitter:
         cuts[:-2] = last
         cuts[1:-1] |= last & (this != 0x20)
 
-        # Between an ASCII letter and any other ASCII character.
+        # Between a Latin letter and an ASCII character that is none. All characters that start
+        # with the byte C3 are letters, except the signs for times and divided by.
         letter = (codes | 0x20) - np.uint8(ord("a")) < 26
+        letter[1:] |= (this == 0xC3) & (following | 0x20 != 0xB7)
         cuts[1:-1] |= letter[:-1] & ~letter[1:] & (following < 0x80)
 
         for content in self.added:
