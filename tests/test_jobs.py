@@ -4,8 +4,10 @@ from dataclasses import replace
 import pytest
 
 from lotwise.cli import main
+from lotwise.features.lookups import FeatureLookups
 from lotwise.jobs import diagnosis, modelling, raw
 from lotwise.jobs.stages import STAGE_NAMES, StageFailedError, Stages
+from lotwise.model.price_model import PriceModel
 from lotwise.settings import CleaningRules
 from lotwise.sources.yearly_files import YearlyFiles
 from tests.builders import NAN, TINY_BOOSTING, column, lots, market, requests, revisions, sales
@@ -110,6 +112,29 @@ def test_the_command_line_goes_from_files_to_an_estimate(spark, files, warehouse
     assert column(spark.read.parquet(exported), "status") == ["estimated", "rejected"]
 
 
+def test_a_study_takes_columns_limits_zones_and_a_minimum_gain(spark, files, warehouse, tmp_path):
+    options = "--extra-columns note --price-m2 2000 4000 --mixed-above-cv 80 --zones 4"
+    options += f" --min-gain 0.001 --folds 0 --output {tmp_path}/study"
+    assert main(["study", warehouse.root, files, *options.split(), *TINY_MODEL]) == 0
+
+    studied = spark.read.parquet(f"{tmp_path}/study").collect()
+    assert len(studied) == warehouse.clean.read().count() > 50
+    assert all(2_000 <= sale.prix_m2 <= 4_000 and sale.prix_m2_estime > 0 for sale in studied)
+    assert {sale.geo_cluster for sale in studied} == {0, 1, 2, 3}
+    assert len(FeatureLookups.load(warehouse.feature_lookups).zones.numbers) == 4
+    assert all("note" in table.columns() for table in warehouse.stages().values())
+    assert PriceModel.load(warehouse.model).settings.min_gain == 0.001
+
+
+def test_the_command_line_catches_up_and_runs_a_script(spark, files, warehouse, tmp_path, capsys):
+    assert main(["catch-up", warehouse.root, files]) == 0
+    assert "|loaded |300" in capsys.readouterr().out
+    (tmp_path / "two.sql").write_text("SELECT count(*) AS n FROM raw; SELECT 'done'")
+    assert main(["script", warehouse.root, str(tmp_path / "two.sql")]) == 0
+    shown = capsys.readouterr().out
+    assert 0 < shown.index("|300|") < shown.index("|done|")
+
+
 def test_the_command_line_reports_a_failure_in_one_line(spark, warehouse, caplog):
     assert main(["clean", warehouse.root]) == 1
     assert "No table has been written" in caplog.text
