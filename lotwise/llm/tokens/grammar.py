@@ -4,16 +4,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 
-from lotwise.llm.support.arrays import (
-    expand,
-    gather,
-    offsets_of,
-    run_openings,
-    runs,
-    sort_with,
-    stable_order,
-)
+from lotwise.llm.support.arrays import expand, gather, offsets_of, run_openings, runs, stable_order
 from lotwise.llm.support.texts import GOLDEN
 
 # A rule stores three numbers and each use of it saves one.
@@ -86,67 +79,61 @@ class _Sequence:
 
     def __init__(self, ids: np.ndarray):
         self._symbols = ids.astype(np.int32)
-        places = np.arange(len(ids), dtype=np.int32)
-        sides = self._symbols[:-1], self._symbols[1:], places[:-1], places[1:]
-        self._pairs = tuple(values.copy() for values in sides)
+        self._left_at, self._right_at = np.arange(len(ids) - 1), np.arange(1, len(ids))
+        self._left, self._right = self._symbols[:-1], self._symbols[1:]
 
     def symbols(self) -> np.ndarray:
         return self._symbols.compress(self._symbols >= 0)
 
     def replace_frequent_pairs(self, n_symbols: int) -> np.ndarray:
         """One pass. Returns the pairs that became the symbols from ``n_symbols`` on."""
-        left, right, left_at, right_at = self._pairs
-        overlaps = np.zeros(len(left) + 1, bool)  # Whether each pair overlaps the one before it.
-        overlaps[1:-1] = right_at[:-1] == left_at[1:]
-        ranked, rank, counted = _rank_pairs(left, right, overlaps, n_symbols)
-
-        priority = rank * counted
-        wins, beats_next = priority > 0, priority[:-1] > priority[1:]
-        wins[:-1] &= beats_next | ~overlaps[1:-1]
-        wins[1:] &= ~(beats_next & overlaps[1:-1])
-        chosen = np.flatnonzero(wins)
-        won = rank.take(chosen).astype(np.intp)
-        pays = np.bincount(won, minlength=len(ranked) + 1) >= MIN_USES
-        paying = np.flatnonzero(pays.take(won))
-        chosen, new = chosen.take(paying), (n_symbols + np.cumsum(pays) - 1).take(won.take(paying))
+        symbols, left_at, right_at = self._symbols, self._left_at, self._right_at
+        overlaps_next = right_at[:-1] == left_at[1:]
+        ranked, rank, skipped = _rank_pairs(self._left, self._right, overlaps_next, n_symbols)
+
+        remains = rank >= 0
+        rank[skipped] = -1
+        wins, beats_next = rank >= 0, rank[:-1] > rank[1:]
+        wins[:-1] &= beats_next | ~overlaps_next
+        wins[1:] &= ~(beats_next & overlaps_next)
+        chosen = wins.nonzero()[0]
+        won = rank.take(chosen)
+        pays = np.bincount(won, minlength=len(ranked)) >= MIN_USES
+        chosen = chosen[paying := pays.take(won)]
 
         at = left_at.take(chosen)
-        self._symbols[at], self._symbols[right_at.take(chosen)] = new, -1
-        behind, ahead = (np.flatnonzero(overlaps.take(chosen + step)) for step in (0, 1))
-        right[chosen.take(behind) - 1] = new.take(behind)
-        following = chosen.take(ahead) + 1
-        left[following], left_at[following] = new.take(ahead), at.take(ahead)
-        rank[chosen] = 0
-        remaining = np.flatnonzero(rank > 0)
-        self._pairs = tuple(values.take(remaining) for values in self._pairs)
-        return np.column_stack(np.divmod(ranked[pays[1:]], n_symbols))
+        symbols[at] = (pays.cumsum(dtype=np.int32) + (n_symbols - 1)).take(won[paying])
+        symbols[right_at.take(chosen)] = -1
+        remains[chosen] = False
+        moved = np.append(overlaps_next, False).take(chosen).nonzero()[0]
+        left_at[1:][chosen.take(moved)] = at.take(moved)
+        remaining = remains.nonzero()[0]
+        self._left_at, self._right_at = left_at.take(remaining), right_at.take(remaining)
+        self._left, self._right = symbols.take(self._left_at), symbols.take(self._right_at)
+        return np.column_stack(np.divmod(ranked[pays].astype(np.int64), n_symbols))
 
 
 def _rank_pairs(
-    left: np.ndarray, right: np.ndarray, overlaps: np.ndarray, n_symbols: int
+    left: np.ndarray, right: np.ndarray, overlaps_next: np.ndarray, n_symbols: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The frequent pairs as one number each, rarest first.
 
-    With them come each occurrence's rank, from 1 or 0 if it is rare, and whether it was counted.
+    With them come each occurrence's place in that list, or -1, and those that were not counted.
     """
-    pairs, at = sort_with(left * np.int64(n_symbols) + right, np.arange(len(left)))
-    reaches = np.concatenate([[False], pairs[MIN_USES - 1 :] == pairs[: 1 - MIN_USES], [False]])
-    edges = np.flatnonzero(reaches[1:] != reaches[:-1])
-    edges[1::2] += MIN_USES - 1
-    frequent, uses = pairs.take(edges[::2]), edges[1::2] - edges[::2]
+    narrowest = np.uint32 if n_symbols <= 2**16 else np.uint64
+    pairs = left.view(np.uint32) * narrowest(n_symbols) + right.view(np.uint32)
 
     # In a run of one symbol only every other pair can be replaced, so only those are counted.
-    twins = left == right
-    chained = np.flatnonzero(twins[1:] & twins[:-1] & overlaps[1:-1]) + 1
-    _, place = expand(runs(run_openings(chained - np.arange(len(chained))))[1])
-    skipped, counted = chained[place % 2 == 0], np.ones(len(left), bool)
-    counted[skipped] = False
-    skipped = np.sort(left[skipped] * np.int64(n_symbols + 1))
-    uses -= np.searchsorted(skipped, frequent, "right") - np.searchsorted(skipped, frequent)
-
+    counted, skipped = pairs, ((pairs[1:] == pairs[:-1]) & overlaps_next).nonzero()[0] + 1
+    if len(skipped):
+        _, place = expand(runs(run_openings(skipped - np.arange(len(skipped))))[1])
+        counted = np.delete(pairs, skipped := skipped[place % 2 == 0])
+
+    ordered = np.sort(counted)
+    reaches = np.concatenate([[False], ordered[MIN_USES - 1 :] == ordered[: 1 - MIN_USES], [False]])
+    first, after = (reaches[1:] != reaches[:-1]).nonzero()[0].reshape(-1, 2).T
+    frequent = ordered.take(first)
     # A hash breaks ties, so that a long repeat shrinks by a constant factor in each pass.
-    order = stable_order(uses << 20 | (frequent.view(np.uint64) * GOLDEN >> 44).view(np.int64))
-    by_stretch, rank = np.zeros(len(edges) + 1, np.int32), np.empty(len(left), np.int32)
-    by_stretch[2 * order + 1] = np.arange(1, len(order) + 1)
-    rank[at] = np.repeat(by_stretch, np.diff(edges, prepend=0, append=len(left)))
-    return frequent[order], rank, counted
+    tie_break = (frequent * GOLDEN >> 44).view(np.int64)
+    ranked = frequent[stable_order((after - first) << 20 | tie_break)]
+    return ranked, pd.Index(ranked).get_indexer(pairs), skipped
