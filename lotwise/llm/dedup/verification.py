@@ -113,13 +113,16 @@ class _Block:
         return self.components[rows[similar]], common[similar] / union[similar]
 
     def connect(self, component: int, others: np.ndarray) -> None:
-        root = int(others[0])
+        root = self._root(component)
         self.components[np.isin(self.components, others)] = root
-        self._merged_into |= dict.fromkeys([self._root(component), *others[1:].tolist()], root)
+        self._merged_into |= dict.fromkeys(others.tolist(), root)
 
     def _root(self, component: int) -> int:
+        passed = []
         while component in self._merged_into:
+            passed.append(component)
             component = self._merged_into[component]
+        self._merged_into |= dict.fromkeys(passed, component)
         return component
 
 

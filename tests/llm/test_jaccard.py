@@ -4,6 +4,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lotwise.llm import queries, queries_sql
@@ -99,6 +100,26 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
     assert_same_rows(components, expected)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_block_spans_its_components_with_few_links(seed):
+    draw = random.Random(seed)
+    sets = [sorted(draw.sample(range(24), 16)) for _ in range(40)]
+    rows = [
+        {"block": 0, "visitor": visitor, "component": key, "n_shingles": 16}
+        | {"tokens": sets[key], "signatures": sets[key]}
+        for visitor in (False, True)
+        for key in draw.sample(range(40), 40)
+    ]
+    found = verification._verify_blocks([pa.Table.from_pylist(rows)], Fraction(2, 3), True)
+    links = [link for some in found for link in zip(some["a"], some["b"])]
+
+    pairs = itertools.combinations(range(40), 2)
+    similar = [(a, b) for a, b in pairs if len({*sets[a], *sets[b]}) < 20]
+    label = smallest_reachable(range(40), similar)
+    assert smallest_reachable(range(40), links) == label
+    assert len(links) == 40 - len(set(label.values())) > 20
+
+
 def test_a_graph_beyond_one_task_is_contracted(spark):
     nodes = random.Random(1).sample(range(-500, 500), 400)
     links = [*zip(nodes[:150], nodes[1:151]), *[(nodes[200], other) for other in nodes[201:330]]]
