@@ -1,8 +1,8 @@
 """Verifying the candidates of a similarity join in blocks, without making a row for each pair.
 
-Documents that share signatures settle in one *home*, which is cut into blocks of a bounded size. A
-document that has candidates in a home is sent once to each of its blocks, where it is compared
-with all its candidates there by counting bits.
+Documents that share signatures are hosted in one *home*, and a document that has candidates there
+visits it. Both the hosts and the visitors of a home are cut into shares of a bounded size. In a
+block, one share of each meets, and candidates are compared by counting bits.
 """
 
 from collections.abc import Iterator
@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.support.arrays import expand, unlist
 from lotwise.llm.support.kernels import Columns, hosts_and_visitors, map_partitions, slices
-from lotwise.llm.support.tables import Settle
+from lotwise.llm.support.tables import Settle, task_bytes
 
 # A set weighs its tokens and a fixed amount, which limits both sides of a block's bit matrix.
-_BLOCK_WEIGHT = 2**17
 _SET_WEIGHT = 64
+_MAX_SHARE_WEIGHT = 2**17
+# A block has two shares, and each token comes with about one signature of eight bytes.
+_TASK_BYTES_PER_WEIGHT = 32
 
 
 def verified_links(
@@ -41,26 +43,17 @@ def verified_links(
         .groupBy("signature", "home")
         .agg(F.max("indexed").alias("indexed_there"))
     )
-    visits = (
-        postings.where("component != major")
-        .join(reach, "signature")
-        .where("indexed OR indexed_there")
-        .select("doc_id", "component", "home", F.lit(True).alias("visitor"))
-        .distinct()
-    )
-    stays = homes.select("doc_id", "component", "home", F.lit(False).alias("visitor"))
-    weight = F.sum(F.least(F.col("n_shared") + _SET_WEIGHT, F.lit(_BLOCK_WEIGHT)))
-    sizes = settle(homes.groupBy("home").agg(F.ceil(weight / _BLOCK_WEIGHT).alias("n_blocks")))
-    own_block = F.array(F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-    all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    placed = (
-        stays.unionByName(visits)
-        .join(sizes, "home")
-        .join(sets.select("doc_id", "n_shingles", "tokens", "signatures"), "doc_id")
-        .withColumn("block", F.explode(F.when(F.col("visitor"), all_blocks).otherwise(own_block)))
-        .withColumn("block", F.xxhash64("home", "block"))
-        .select("block", "visitor", "component", "n_shingles", "tokens", "signatures")
+    described = "doc_id", "component", "n_shared", "home"
+    visits = postings.where("component != major").join(reach, "signature")
+    visits = visits.where("indexed OR indexed_there").select(*described).distinct()
+    roles = settle(
+        homes.select(*described, F.lit(False).alias("visitor")).unionByName(
+            visits.withColumn("visitor", F.lit(True))
+        )
     )
+    contents = sets.where("digest IS NOT NULL").drop("n_shared")
+    placed = _with_blocks(roles).join(contents, "doc_id").withColumn("block", F.explode("blocks"))
+    placed = placed.select("block", "visitor", "component", "n_shingles", "tokens", "signatures")
     return map_partitions(
         placed.repartition("block").sortWithinPartitions("block", "visitor"),
         partial(_verify_blocks, threshold=threshold, spanning=spanning),
@@ -68,6 +61,22 @@ def verified_links(
     )
 
 
+def _with_blocks(roles: DataFrame) -> DataFrame:
+    """Add the ``blocks`` in which a document's share meets each share of the other side."""
+    limit = min(task_bytes(roles.sparkSession) // _TASK_BYTES_PER_WEIGHT + 1, _MAX_SHARE_WEIGHT)
+    visitor, weight = F.col("visitor"), F.least(F.col("n_shared") + _SET_WEIGHT, F.lit(limit))
+    shares = roles.groupBy("home").agg(
+        F.ceil(F.sum(F.when(~visitor, weight)) / limit).alias("n_hosting"),
+        F.ceil(F.sum(F.when(visitor, weight)) / limit).alias("n_visiting"),
+    )
+    hosting, visiting = (F.pmod(F.xxhash64("doc_id"), n) + 1 for n in ("n_hosting", "n_visiting"))
+    every = partial(F.sequence, F.lit(1))
+    as_visitor = F.transform(every("n_hosting"), lambda share: F.xxhash64("home", share, visiting))
+    as_host = F.transform(every("n_visiting"), lambda share: F.xxhash64("home", hosting, share))
+    visited = roles.join(shares.where("n_visiting > 0"), "home")
+    return visited.withColumn("blocks", F.when(visitor, as_visitor).otherwise(as_host))
+
+
 class _BitSets:
     """Sets of numbers as the rows of a bit matrix."""
 

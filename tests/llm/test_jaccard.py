@@ -81,7 +81,7 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
     random.Random(0).shuffle(texts)
     rows = [*enumerate(texts), *odd_rows(), (900, edited(prose(30_000, "long"), 100, 0))]
 
-    monkeypatch.setattr(verification, "_BLOCK_WEIGHT", 2_000)
+    monkeypatch.setattr(verification, "_MAX_SHARE_WEIGHT", 2_000)
     with session_settings(spark, {TASK_BYTES_SETTING: "200000"}):
         table = documents(spark, rows, "n_shingles", "component_id", "shard", "tokens")
         join = JaccardJoin(table, class_limits=(4, 40))
