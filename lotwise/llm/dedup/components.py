@@ -15,14 +15,14 @@ from lotwise.runtime.limits import max_task_rows
 def connected_components(links: DataFrame, settle: Settle = settle) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, for the links ``a`` to ``b``.
 
-    A node that is the smallest of its component may be left out. Each batch of links is first
-    reduced to a forest. Then nodes merge into a pseudo-random neighbour, which shrinks any graph,
-    long chains and large stars alike, by a constant factor per step, until what is left is within
-    the row limit of one task.
+    A node that is the smallest of its component may be left out. In each step, every batch of links
+    is reduced to a forest, and nodes merge into a pseudo-random neighbour. That shrinks any graph,
+    long chains and large stars alike, by a constant factor. Once the links that are left have been
+    counted to be within the row limit of a task, one task finishes them.
     """
-    links = settle(map_partitions(links.select("a", "b"), _forest_per_batch, "a long, b long"))
-    merges = []
+    links, merges = settle(links.select("a", "b")), []
     while links.count() > max_task_rows(links.sparkSession):
+        links = settle(map_partitions(links, _forest_per_batch, "a long, b long"))
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         draw_a, draw_b = (F.xxhash64(F.lit(len(merges)), end) for end in "ab")
         winner = F.when(draw_a < draw_b, F.col("a")).otherwise(F.col("b"))
