@@ -52,7 +52,8 @@ def verified_links(
         )
     )
     contents = sets.where("digest IS NOT NULL").drop("n_shared")
-    placed = _with_blocks(roles).join(contents, "doc_id").withColumn("block", F.explode("blocks"))
+    placed = _with_blocks(roles, settle).join(contents, "doc_id")
+    placed = placed.withColumn("block", F.explode("blocks"))
     placed = placed.select("block", "visitor", "component", "n_shingles", "tokens", "signatures")
     return map_partitions(
         placed.repartition("block").sortWithinPartitions("block", "visitor"),
@@ -61,7 +62,7 @@ def verified_links(
     )
 
 
-def _with_blocks(roles: DataFrame) -> DataFrame:
+def _with_blocks(roles: DataFrame, settle: Settle) -> DataFrame:
     """Add the ``blocks`` in which a document's share meets each share of the other side."""
     limit = min(task_bytes(roles.sparkSession) // _TASK_BYTES_PER_WEIGHT + 1, _MAX_SHARE_WEIGHT)
     visitor, weight = F.col("visitor"), F.least(F.col("n_shared") + _SET_WEIGHT, F.lit(limit))
@@ -73,7 +74,8 @@ def _with_blocks(roles: DataFrame) -> DataFrame:
     every = partial(F.sequence, F.lit(1))
     as_visitor = F.transform(every("n_hosting"), lambda share: F.xxhash64("home", share, visiting))
     as_host = F.transform(every("n_visiting"), lambda share: F.xxhash64("home", hosting, share))
-    visited = roles.join(shares.where("n_visiting > 0"), "home")
+    # Spark splits a hot key of a join only if neither side is aggregated in the same stage.
+    visited = roles.join(settle(shares.where("n_visiting > 0")), "home")
     return visited.withColumn("blocks", F.when(visitor, as_visitor).otherwise(as_host))
 
 
