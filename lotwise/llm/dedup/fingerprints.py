@@ -1,6 +1,6 @@
 """Fingerprints that are alike if texts compress well together (Raff and Nicholas, 2017)."""
 
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +55,11 @@ def likeness(ours: Column | str, theirs: Column | str, size: int = SIGNATURE_SIZ
 
 
 def _fingerprint(table: pa.Table, size: int) -> Columns:
+    """Equal texts of a batch, in whichever column, are parsed once."""
+    signature = cache(lambda text: _smallest_hashes(phrases(text or ""), size))
+
     def signatures(texts: pa.ChunkedArray) -> pa.ListArray:
-        rows = [_smallest_hashes(phrases(text or ""), size) for text in texts.to_pylist()]
+        rows = list(map(signature, texts.to_pylist()))
         return lists(offsets_of([len(row) for row in rows]), np.concatenate(rows))
 
     return {name: signatures(table[name]) for name in table.column_names}
