@@ -1,6 +1,8 @@
 """Fingerprints that are alike if texts compress well together (Raff and Nicholas, 2017)."""
 
-from functools import cache, partial
+from bisect import bisect_left
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,7 @@ SIGNATURE_SIZE = 128
 
 def phrases(text: str) -> set[str]:
     """The Lempel-Ziv dictionary: from left to right, each shortest piece that is not in it yet."""
-    dictionary, phrase = set(), ""
-    for character in text:
-        phrase += character
-        if phrase not in dictionary:
-            dictionary.add(phrase)
-            phrase = ""
+    _parse(text, dictionary := set(), "")
     return dictionary
 
 
@@ -55,14 +52,39 @@ def likeness(ours: Column | str, theirs: Column | str, size: int = SIGNATURE_SIZ
 
 
 def _fingerprint(table: pa.Table, size: int) -> Columns:
-    """Equal texts of a batch, in whichever column, are parsed once."""
-    signature = cache(lambda text: _smallest_hashes(phrases(text or ""), size))
+    columns = {name: table[name].fill_null("").to_pylist() for name in table.column_names}
+    distinct = sorted(set().union(*columns.values()))
+    known = {t: _smallest_hashes(d, size) for t, d in zip(distinct, _dictionaries(distinct))}
 
-    def signatures(texts: pa.ChunkedArray) -> pa.ListArray:
-        rows = list(map(signature, texts.to_pylist()))
+    def signatures(texts: list[str]) -> pa.ListArray:
+        rows = [known[text] for text in texts]
         return lists(offsets_of([len(row) for row in rows]), np.concatenate(rows))
 
-    return {name: signatures(table[name]) for name in table.column_names}
+    return {name: signatures(texts) for name, texts in columns.items()}
+
+
+def _dictionaries(texts: list[str]) -> Iterator[set[str]]:
+    """The phrases of each of these sorted texts. A start that two of them share is parsed once."""
+    done, dictionary, phrase = 0, set(), ""
+    for text, following in zip(texts, [*texts[1:], ""]):
+        shared = bisect_left(range(1, len(text) + 1), True, key=lambda n: text[:n] != following[:n])
+        resumed = 0, set(), ""
+        if shared >= done:
+            done, phrase = shared, _parse(text[done:shared], dictionary, phrase)
+            resumed = done, dictionary.copy(), phrase
+        _parse(text[done:], dictionary, phrase)
+        yield dictionary
+        done, dictionary, phrase = resumed
+
+
+def _parse(text: str, dictionary: set[str], phrase: str) -> str:
+    """Go on from an unfinished ``phrase``, and return the one that is unfinished at the end."""
+    for character in text:
+        phrase += character
+        if phrase not in dictionary:
+            dictionary.add(phrase)
+            phrase = ""
+    return phrase
 
 
 def _smallest_hashes(dictionary: set[str], size: int) -> np.ndarray:

@@ -17,8 +17,10 @@ def test_a_fingerprint_is_the_smallest_hashes_of_the_whole_text(spark):
         digests = {xxhash.xxh32_digest(phrase.encode()) for phrase in phrases(text or "")}
         return sorted(int.from_bytes(digest, signed=True) for digest in digests)[:128]
 
-    result = with_fingerprints(documents(spark, odd_rows(), "fingerprint", "other"))
-    assert_same_rows(result, [(key, text, smallest(text), "mine") for key, text in odd_rows()])
+    alike = [(n, prose(50, 0)[: n % 7 * 30] + prose(n % 4, n)) for n in range(40)]
+    rows = odd_rows() + alike
+    result = with_fingerprints(documents(spark, rows, "fingerprint", "other"))
+    assert_same_rows(result, [(key, text, smallest(text), "mine") for key, text in rows])
     assert with_fingerprints(documents(spark, [])).isEmpty()
 
 
