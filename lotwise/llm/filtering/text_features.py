@@ -13,6 +13,9 @@ FEATURE_BITS = 18
 # Added to a text's length, so that the few words of a short text do not weigh too much.
 _LENGTH_PRIOR = 20
 
+# Cutting words short is a stemmer for any language that inflects by endings.
+_STEM_BYTES = 5
+
 # All small letters (and bytes beyond ASCII), all capitals and all digits look alike in a shape.
 _SHAPE = np.arange(256, dtype=np.uint8)
 _SHAPE[128:] = _SHAPE[list(string.ascii_lowercase.encode())] = ord("a")
@@ -24,9 +27,9 @@ _IS_ALPHANUMERIC = np.isin(_SHAPE, list(b"0Aa")).tobytes()
 def hashed_features(texts: Texts) -> SparseRows:
     """The square root of each feature's count per word.
 
-    Features are the words without their case and punctuation, and the shapes of the words as they
-    are written: the kinds of the first and the last two bytes, and whether it repeats the word
-    before it.
+    Features are the words without their case and punctuation, their stems, which carry a weight
+    over to forms that no rated text has, and the shapes of the words as they are written: the kinds
+    of the first and the last two bytes, and whether it repeats the word before it.
     """
     written = Words.of(texts)
     text = np.repeat(np.arange(len(texts)), written.counts)
@@ -36,8 +39,11 @@ def hashed_features(texts: Texts) -> SparseRows:
 
     in_word = np.frombuffer(texts.data.translate(_IS_ALPHANUMERIC), bool, len(texts.codes))
     bare = Words.of(texts.lower(), in_word)
-    text = np.concatenate([text, np.repeat(np.arange(len(texts)), bare.counts)])
-    columns = np.concatenate([mix(shapes), bare.hashes]) >> 64 - FEATURE_BITS
+    bare_text = np.repeat(np.arange(len(texts)), bare.counts)
+    has_stem = bare.ends - bare.starts >= _STEM_BYTES
+    stems = bare.texts.read(bare.starts[has_stem], _STEM_BYTES)
+    text = np.concatenate([text, bare_text, bare_text[has_stem]])
+    columns = np.concatenate([mix(shapes), bare.hashes, mix(stems)]) >> 64 - FEATURE_BITS
 
     entries = np.sort(text << FEATURE_BITS | columns.view(np.int64))
     firsts, counts = runs(run_openings(entries))

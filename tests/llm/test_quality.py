@@ -62,6 +62,18 @@ def test_unseen_and_odd_documents_are_graded(spark):
         assert (round(row.expected_grade), row.keep) == (row.doc_id % 3, row.doc_id % 3 == 2)
 
 
+def test_an_unseen_form_of_a_rated_word_counts(spark):
+    def text(key):
+        form = "".join(chr(ord("a") + int(digit)) for digit in str(key))
+        return prose(80, key) + f" nitwit{form}" * (key % 2)
+
+    table = documents(spark, [(key, text(key)) for key in range(160)])
+    rated = ratings(spark, [(key, 2 - key % 2) for key in range(120)])
+    graded = quality.grade_documents(table, quality.fit_quality_model(table, rated))
+    kept = column(graded.where("keep AND doc_id >= 120"), "doc_id")
+    assert sorted(kept) == list(range(120, 160, 2))
+
+
 @pytest.mark.parametrize("bound", [{"max_documents": 3}, {"max_entries": 6}])
 def test_the_training_sample_is_bounded(spark, bound):
     table = documents(spark, [(key, "word") for key in range(20)])
@@ -85,7 +97,7 @@ def test_held_out_accuracy(spark, large_data):
     model = quality.fit_quality_model(table, rated.where("doc_id % 4 != 0"))
     held_out = quality.grade_documents(table.join(rated.where("doc_id % 4 = 0"), "doc_id"), model)
     kept = dict(held_out.groupBy("grade").agg(F.avg(F.col("keep").cast("int"))).collect())
-    assert kept[quality.JUNK] < 0.03 and kept[quality.TOXIC] < 0.2 and kept[quality.CLEAN] > 0.99
+    assert kept[quality.JUNK] < 0.03 and kept[quality.TOXIC] < 0.04 and kept[quality.CLEAN] > 0.99
 
 
 def test_the_query_grades_every_document(spark, small_data):
