@@ -16,8 +16,8 @@ from lotwise.features.rows import with_row_features
 from lotwise.jobs import modelling, raw
 from lotwise.operators.lookup import Lookup
 from lotwise.plans import streams_sql, tables
+from lotwise.runtime import scratch
 from lotwise.runtime.limits import KEPT_VERSIONS_SETTING
-from lotwise.runtime.scratch import scratch_root
 from lotwise.schema import LINE_SCHEMA, SALE_SCHEMA
 from lotwise.sources.csv_lines import FileLayouts
 from lotwise.sources.documents import Document
@@ -160,12 +160,23 @@ def test_the_first_batch_of_a_new_stream_is_stored(spark, small_data, warehouse,
     assert warehouse.raw.read().count() == 2 * n_lots > 0
 
 
-def test_a_long_stream_leaves_few_versions_and_no_scratch(spark, warehouse, tmp_path):
+@pytest.fixture
+def scratch_files(spark, tmp_path, monkeypatch):
+    """List this session's intermediate files, apart from those of others that share its folder."""
+    scratch.scratch_root(spark)
+    folders = tmp_path / "scratch", Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.lotwise.test.scratch")
+    with session_settings(spark, {scratch.CHECKPOINT_SETTING: str(folders[0])}):
+        yield lambda: {path for folder in folders for path in folder.rglob("*")}
+
+
+def test_a_long_stream_leaves_few_versions_and_no_scratch(
+    spark, warehouse, tmp_path, scratch_files
+):
     folder = str(tmp_path / "arriving")
     six = builders.sales(spark, *[{}] * 6)
     six.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(folder)
-    scratch = Path(urlparse(scratch_root(spark)).path)
-    before = set(scratch.rglob("*"))
+    before = scratch_files()
     with session_settings(spark, {KEPT_VERSIONS_SETTING: "2", "spark.sql.shuffle.partitions": "1"}):
         arriving = arriving_files(spark, folder, SALE_SCHEMA, max_files_per_batch=1)
         figures.track_encodings(arriving, warehouse).awaitTermination()
@@ -173,4 +184,4 @@ def test_a_long_stream_leaves_few_versions_and_no_scratch(spark, warehouse, tmp_
     table = warehouse.table(figures.LIVE_ENCODINGS)
     assert (table.version(), table.read().first().n) == (6, 6)
     assert len(list(Path(table.path, "_data").iterdir())) == 2
-    assert set(scratch.rglob("*")) <= before
+    assert scratch_files() <= before
