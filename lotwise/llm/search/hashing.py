@@ -1,7 +1,7 @@
 """Multiprobe p-stable hashing (Datar et al., 2004; Lv et al., 2007) for inner products."""
 
 import heapq
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, cached_property
 
 import numpy as np
@@ -38,6 +38,10 @@ class HashTables:
     n_probes: int = 1
     seed: int = 0
 
+    def split(self) -> list["HashTables"]:
+        """Each table by itself, with the buckets and probes that it has here."""
+        return [replace(self, n_tables=1, seed=self.seed + step) for step in range(self.n_tables)]
+
     def buckets(self, points: np.ndarray) -> np.ndarray:
         """The bucket of each point in each table."""
         return mix(self._keys(np.floor(self._positions(points))))
@@ -62,10 +66,11 @@ class HashTables:
 
     @cached_property
     def _random(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        random = np.random.default_rng(self.seed)
-        lines = random.standard_normal((self.dimension, self.n_tables * self.n_hashes))
-        shifts = random.random((self.n_tables, self.n_hashes))
-        return lines, shifts, random.integers(2**63, size=(self.n_tables, self.n_hashes + 1))
+        draws = [np.random.default_rng(table.seed) for table in self.split()]
+        lines = np.hstack([draw.standard_normal((self.dimension, self.n_hashes)) for draw in draws])
+        shifts = np.stack([draw.random(self.n_hashes) for draw in draws])
+        multipliers = np.stack([draw.integers(2**63, size=self.n_hashes + 1) for draw in draws])
+        return lines, shifts, multipliers
 
     def _positions(self, points: np.ndarray) -> np.ndarray:
         lines, shifts, _ = self._random

@@ -16,14 +16,19 @@ from lotwise.llm.search.ranking import matrix_of, merge_candidates, search_cells
 from lotwise.llm.search.tuning import tune
 from lotwise.llm.support.arrays import expand, lists, run_openings, stable_order
 from lotwise.llm.support.kernels import Columns, map_partitions, slices
-from lotwise.llm.support.tables import one_row_per_id, settle, task_bytes
+from lotwise.llm.support.tables import one_row_per_id, settle, task_bytes, workspace
 from lotwise.llm.support.texts import mix
+from lotwise.runtime.literals import literal_table
 
 log = logging.getLogger(__name__)
 
 # Once this many of the largest buckets are split, no other holds more than 0.001% of all entries.
 _SPLIT_BUCKETS = 100_000
-_ENTRIES = "cell long, visitor boolean, vec_id long, embedding {}, buckets array<long>"
+_ENTRIES = (
+    "cell long, visitor boolean, vec_id long, embedding {}, buckets array<long>, floor double"
+)
+_CANDIDATES = "query_id long, vec_ids array<long>, scores array<double>"
+_NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 
 class NeighbourSearch:
@@ -62,7 +67,7 @@ class NeighbourSearch:
         fewer than ``k`` rows is answered by :meth:`exact`.
         """
         queries = settle(self._usable_queries(queries))
-        found = settle(self._search(queries, self._tune(queries, recall, n_tables, sample_size)))
+        found = self._search(queries, self._tune(queries, recall, n_tables, sample_size))
         served = found.where(F.col("rank") == self._k).select(F.col("query_id").alias("vec_id"))
         wanting = queries.join(served, "vec_id", "left_anti")
         if wanting.isEmpty():
@@ -96,22 +101,35 @@ class NeighbourSearch:
         return tables
 
     def _search(self, queries: DataFrame, tables: HashTables) -> DataFrame:
-        cell_rows = max(task_bytes(queries.sparkSession) // (8 * self._length), 1)
-        n_cells = self._n_rows // cell_rows + 1
-        router = _Router(tables, self._max_norm, n_cells, self._shares(tables, cell_rows))
+        """Probe one table after the other, and store the best neighbours so far after each.
+
+        So the vectors are on disk in one table's order at a time, and a lost executor costs at most
+        that table. A query brings its k-th best score along, and later tables return nothing worse.
+        """
+        spark = queries.sparkSession
+        cell_rows = max(task_bytes(spark) // (8 * self._length), 1)
+        n_cells, shares = self._n_rows // cell_rows + 1, self._shares(tables, cell_rows)
+        *earlier, last = (_Router(one, self._max_norm, n_cells, shares) for one in tables.split())
+        found = literal_table(spark, [], _NEIGHBOURS)
+        with workspace(spark) as settle_briefly:
+            for router in earlier:
+                found = settle_briefly(self._improved(found, queries, router))
+            return settle(self._improved(found, queries, last))
+
+    def _improved(self, found: DataFrame, queries: DataFrame, router: "_Router") -> DataFrame:
+        """The best of the neighbours ``found`` so far and of the candidates in one more table."""
+        floors = found.where(F.col("rank") == self._k).selectExpr("query_id AS vec_id", "score")
+        queries = queries.join(floors, "vec_id", "left").select(
+            "vec_id", "embedding", F.coalesce("score", F.lit(-np.inf)).alias("floor")
+        )
         rows = map_partitions(self._rows, router.place, _ENTRIES.format(self._rows.dtypes[1][1]))
         visits = map_partitions(queries, router.visit, _ENTRIES.format(queries.dtypes[1][1]))
         cells = rows.unionByName(visits).repartition("cell").sortWithinPartitions("cell", "visitor")
-        candidates = map_partitions(
-            cells,
-            partial(search_cells, k=self._k),
-            "query_id long, vec_ids array<long>, scores array<double>",
-        )
-        return map_partitions(
-            candidates.repartition("query_id").sortWithinPartitions("query_id"),
-            partial(merge_candidates, k=self._k),
-            "query_id long, rank int, vec_id long, score double",
+        candidates = map_partitions(cells, partial(search_cells, k=self._k), _CANDIDATES).union(
+            found.select("query_id", F.array("vec_id"), F.array("score"))
         )
+        by_query = candidates.repartition("query_id").sortWithinPartitions("query_id")
+        return map_partitions(by_query, partial(merge_candidates, k=self._k), _NEIGHBOURS)
 
     def _shares(self, tables: HashTables, cell_rows: int) -> pd.Series:
         """Into how many shares each bucket is split that would overfill a cell."""
@@ -133,9 +151,9 @@ def recall_of(found: DataFrame, truth: DataFrame) -> float:
 
 @dataclass(frozen=True)
 class _Router:
-    """Spreads each table's buckets over cells. A query goes once to each cell that it probes."""
+    """Spreads one table's buckets over cells. A query goes once to each cell that it probes."""
 
-    tables: HashTables
+    table: HashTables
     max_norm: float
     n_cells: int
     shares: pd.Series
@@ -143,20 +161,18 @@ class _Router:
     def place(self, batches: Iterator[pa.Table]) -> Iterator[Columns]:
         for rows in slices(batches, "embedding"):
             points = lift_rows(matrix_of(rows["embedding"]), self.max_norm)
-            draws = mix(rows["vec_id"].to_numpy()).view(np.int64)
-            for table, buckets in enumerate(self.tables.buckets(points).view(np.int64).T):
-                buckets = buckets + draws % self._n_shares(buckets)
-                own = lists(np.arange(len(rows) + 1), buckets)
-                yield _entries(rows, self._cells(table, buckets), False, own)
+            buckets = self.table.buckets(points).view(np.int64).ravel()
+            buckets += mix(rows["vec_id"].to_numpy()).view(np.int64) % self._n_shares(buckets)
+            own = lists(np.arange(len(rows) + 1), buckets)
+            yield _entries(rows, buckets % self.n_cells, False, own)
 
     def visit(self, batches: Iterator[pa.Table]) -> Iterator[Columns]:
-        for queries in slices(batches, "embedding", 2**17):
-            probes = self.tables.probes(lift_queries(matrix_of(queries["embedding"])))
+        for queries in slices(batches, "embedding"):
+            probes = self.table.probes(lift_queries(matrix_of(queries["embedding"])))
             buckets = probes.view(np.int64).ravel()
             probe, share = expand(self._n_shares(buckets))
-            query, table, _ = np.unravel_index(probe, probes.shape)
-            buckets = buckets[probe] + share
-            cells = self._cells(table, buckets)
+            query, buckets = probe // probes.shape[-1], buckets[probe] + share
+            cells = buckets % self.n_cells
             order = stable_order(visit := cells * len(queries) + query)
             firsts = np.flatnonzero(run_openings(visit[order]))
             probed = lists(np.append(firsts, len(order)), buckets[order])
@@ -165,13 +181,16 @@ class _Router:
     def _n_shares(self, buckets: np.ndarray) -> np.ndarray:
         return self.shares.reindex(buckets, fill_value=1).to_numpy()
 
-    def _cells(self, table: int | np.ndarray, buckets: np.ndarray) -> np.ndarray:
-        return table * self.n_cells + buckets % self.n_cells
-
 
 def _entries(rows: pa.Table, cells: np.ndarray, visitor: bool, buckets: pa.Array) -> Columns:
-    vectors = {"vec_id": rows["vec_id"], "embedding": rows["embedding"]}
-    return {"cell": cells, "visitor": np.full(len(rows), visitor), "buckets": buckets, **vectors}
+    return {
+        "cell": cells,
+        "visitor": np.full(len(rows), visitor),
+        "vec_id": rows["vec_id"],
+        "embedding": rows["embedding"],
+        "buckets": buckets,
+        "floor": rows["floor"] if visitor else pa.nulls(len(rows)),
+    }
 
 
 def _bucket_sizes(

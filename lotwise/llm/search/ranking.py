@@ -19,7 +19,10 @@ def matrix_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def search_cells(tables: Iterator[pa.Table], k: int) -> Iterator[Columns]:
-    """For each query that visits a cell, the best ``k`` rows in the buckets that it probes."""
+    """For each query that visits a cell, the best ``k`` rows in the buckets that it probes.
+
+    Rows that score below the query's ``floor`` are left out, since it already has ``k`` better.
+    """
     for cell, queries in hosts_and_visitors(slices(tables, "embedding"), "cell", _Cell):
         yield cell.search(queries, k)
 
@@ -47,7 +50,8 @@ class _Cell:
 
     def search(self, queries: pa.Table, k: int) -> Columns:
         query_ids, vectors = queries["vec_id"].to_numpy(), matrix_of(queries["embedding"])
-        query, row = self._contenders(vectors, *unlist(queries["buckets"]), k + 1)
+        floors = queries["floor"].to_numpy()
+        query, row = self._contenders(vectors, floors, *unlist(queries["buckets"]), k + 1)
         other = self._ids[row] != query_ids[query]
         query, row = query[other], row[other]
         scores = np.zeros(len(query))
@@ -59,14 +63,16 @@ class _Cell:
         return {"query_id": query[place == 0], **found}
 
     def _contenders(
-        self, vectors: np.ndarray, offsets: np.ndarray, probed: pa.Array, n: int
+        self, vectors: np.ndarray, floors: np.ndarray, offsets: np.ndarray, probed: pa.Array, n: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and a row that include each query's best ``n``."""
+        """Pairs of a query and a row that include each query's best ``n`` from its floor up."""
         slack = _ROUNDING * self._max_norm * np.linalg.norm(vectors, axis=1)
-        best = np.full((len(vectors), n), -np.inf)
+        best = np.repeat(floors[:, None], n, axis=1)
         found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
         for asking, start, size in self._visits(offsets, probed.to_numpy()):
             scores = vectors[asking] @ self._vectors[start : start + size].T
+            hopeful = scores.max(axis=1) >= best[asking, 0] - slack[asking]
+            asking, scores = asking[hopeful], scores[hopeful]
             best[asking] = np.partition(np.hstack([best[asking], scores]), -n)[:, -n:]
             who, row = np.nonzero(scores >= (best[asking, 0] - slack[asking])[:, None])
             found.append((asking[who], start + row, scores[who, row]))

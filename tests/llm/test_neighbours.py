@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from lotwise.llm import queries
-from lotwise.llm.search.hashing import HashTables
+from lotwise.llm.search.hashing import HashTables, lift_queries, lift_rows
 from lotwise.llm.search.neighbours import NeighbourSearch, recall_of
 from lotwise.llm.support.tables import TASK_BYTES_SETTING
 from lotwise.plans.tables import read
@@ -41,6 +41,26 @@ def test_earlier_probes_find_more_neighbours():
     assert success.sum() > 0.9 > 0.5 > success[0]
 
 
+def test_tables_probed_in_turn_give_the_best_of_all_their_candidates(spark, monkeypatch):
+    # Small whole numbers make many scores tie with the k-th best of the earlier tables.
+    matrix = np.random.default_rng(2).choice([-2.0, -1.0, 1.0, 2.0], (600, 6))
+    tables = HashTables(7, n_tables=3, n_hashes=5, width=1.5, n_probes=3)
+    homes = tables.buckets(lift_rows(matrix, np.linalg.norm(matrix, axis=1).max()))
+    probes = tables.probes(lift_queries(matrix))
+    expected = []
+    for query in range(0, 600, 10):
+        met = (homes[:, :, None] == probes[query]).any(axis=(1, 2))
+        ranked = [found[2:] for found in brute_force(matrix, [query], 600) if met[found[2]]]
+        expected += [(query, rank, *found) for rank, found in enumerate(ranked[:5], start=1)]
+    assert expected != list(brute_force(matrix, range(0, 600, 10), 5))
+
+    monkeypatch.setattr(NeighbourSearch, "_tune", lambda *_: tables)
+    table = vectors(spark, enumerate(matrix.tolist()))
+    with session_settings(spark, {TASK_BYTES_SETTING: str(50 * 8 * 6)}):
+        found = NeighbourSearch(table, k=5).approximate(table.where("vec_id % 10 = 0"))
+    assert_same_rows(found, expected)
+
+
 def test_recall_with_unequal_norms_and_a_hot_vector(spark):
     draw = np.random.default_rng(1)
     matrix = draw.normal(size=(1_500, 16)) + 2 * draw.normal(size=(15, 16)).repeat(100, axis=0)
