@@ -37,7 +37,7 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
     def main_text(self, html: str) -> str:
-        blocks = page_blocks(html)
+        blocks = self._without_teasers(page_blocks(html))
         region = self._content_region(blocks)
         if region > ANYWHERE:
             blocks = [block for block in blocks if block.region >= region and not block.furniture]
@@ -47,6 +47,13 @@ class BlockRules:
         kept = _inherit(blocks, labels, inside_content=region > ANYWHERE)
         return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
+    def _without_teasers(self, blocks: list[Block]) -> list[Block]:
+        """Beside the article with the headline, those that open with a link lead to other pages."""
+        own = {block.article for block in blocks if block.article and block.tag == "h1"}
+        openings = {block.article: block for block in reversed(blocks) if block.article and own}
+        teasers = {n for n, b in openings.items() if b.link_density > self.max_link_density} - own
+        return [block for block in blocks if block.article not in teasers]
+
     def _content_region(self, blocks: list[Block]) -> int:
         """The narrowest marked region that has the headline, or a third of the plain text."""
         plain = [b for b in blocks if not b.furniture and b.link_density <= self.max_link_density]
@@ -59,8 +66,11 @@ class BlockRules:
 
     def _label(self, block: Block, region: int) -> Label:
         """The first pass, which looks at one block alone."""
-        if block.furniture or block.link_density > self.max_link_density:
+        if block.furniture:
             return Label.BAD
+        if block.link_density > self.max_link_density:
+            # An article's own headline or paragraph may be one link, unlike its lists and boxes.
+            return Label.SHORT if region == IN_ARTICLE and block.tag in _PROSE_TAGS else Label.BAD
         if region == ANYWHERE and "©" in block.text and len(block.text) < self.long_length:
             return Label.BAD
         if len(block.text) < self.short_length:

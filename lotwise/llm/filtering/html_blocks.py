@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import filterfalse
 from typing import NamedTuple
@@ -32,10 +33,17 @@ _FURNITURE_ROLES = set(
     search""".split()
 )
 _FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe
-    widget""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+    commentlist comments consent cookie cookies footer masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply share sharing sidebar signup
+    social sponsor sponsored subscribe topbar widget""".split()
+)
+_HEADER_NAME = re.compile(r"(?<!\S)(?:(?:global|main|page|site|top)[-_]?)?header(?!\S)", re.I)
+# A heading that opens the readers' comments, in English, French, German or Spanish.
+_DISCUSSION_HEADING = re.compile(
+    r"(?:\d+ |readers?['’]? |user )?(?:comments|commentaires|kommentare|comentarios)[ :(\d)]*"
+    r"|\d+ (?:comment|replies|reply|responses?)|leave a (?:comment|reply)",
+    re.I,
 )
 # Names such as "has-sidebar" or "tag-social" describe the content instead of labelling furniture.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]")
@@ -46,12 +54,20 @@ _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
+    """``parent``, ``article`` and ``suspect`` number elements around the text, or are 0.
+
+    The article is the outermost one. The suspect is the innermost form, or element with a name that
+    suggests furniture.
+    """
+
     text: str
     link_density: float
     tag: str
     parent: int
     region: int
     furniture: bool
+    article: int
+    suspect: int
 
 
 class _Context(NamedTuple):
@@ -62,6 +78,8 @@ class _Context(NamedTuple):
     parent: int = 0
     region: int = ANYWHERE
     furniture: bool = False
+    article: int = 0
+    suspect: int = 0
     form: bool = False
     header: bool = False
     unseen: bool = False
@@ -76,7 +94,18 @@ def page_blocks(html: str) -> list[Block]:
     segmenter = _Segmenter()
     # The standard library may raise on "<![", which starts a comment, and on endless numbers.
     segmenter.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
-    return segmenter.finish()
+    blocks = segmenter.finish()
+    cleared = {0, *_wrappers(blocks)}
+    return [b if b.suspect in cleared else b._replace(furniture=True) for b in blocks]
+
+
+def _wrappers(blocks: list[Block]) -> set[int]:
+    """The suspects that only lay the page out: they hold the headline and most of the text."""
+    sizes: Counter[int] = Counter()
+    for block in blocks:
+        sizes[block.suspect] += 0 if block.furniture else len(block.text) * (1 - block.link_density)
+    headlines = [block for block in blocks if block.tag == "h1"]
+    return {b.suspect for b in headlines if sizes[b.suspect] - len(b.text) > sizes[0]}
 
 
 class _Segmenter(HTMLParser):
@@ -88,6 +117,7 @@ class _Segmenter(HTMLParser):
         self._parts: list[str] = []
         self._n_linked = self._n_elements = 0
         self._after_break = False
+        self._discussion: _Context | None = None
 
     def finish(self) -> list[Block]:
         if not re.match(r"<[A-Za-z/!?]", self.rawdata):  # Markup that is cut off is not text.
@@ -115,6 +145,9 @@ class _Segmenter(HTMLParser):
             closed, context = self._open[-1]
             if closed in _BLOCK_TAGS and not context.unseen:
                 self._end_block()
+            if self._discussion and closed in _BLOCK_TAGS:
+                if context.number == self._discussion.parent:
+                    self._discussion = None
             self._open.pop()
             self._n_open[closed] -= 1
 
@@ -131,25 +164,32 @@ class _Segmenter(HTMLParser):
     def _inside(self, tag: str, attributes: dict[str, str | None]) -> _Context:
         outer = self._context
         role = (attributes.get("role") or "").lower()
-        labelled = tag not in ("html", "body") and _labels_furniture(role, attributes)
+        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+        named = tag not in ("html", "body") and _names_furniture(names)
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         unseen = outer.unseen or tag in _UNSEEN_TAGS or bool(hidden)
         if tag not in _BLOCK_TAGS:
             link = outer.link or tag == "a" and "href" in attributes
             in_code = self._n_open["pre"] or self._n_open["code"]  # Where comments are content.
+            labelled = named or role in _FURNITURE_ROLES
             return outer._replace(unseen=unseen or labelled and not in_code, link=link)
 
         self._n_elements += 1
-        region, furniture = outer.region, outer.furniture or labelled or tag in _FURNITURE_TAGS
+        number, region, article = self._n_elements, outer.region, outer.article
+        furniture = outer.furniture or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
+        suspect, form = outer.suspect, outer.form
         if "main" in (tag, role):
-            region, furniture = max(region, IN_MAIN), False
+            region, furniture, suspect, named = max(region, IN_MAIN), False, 0, False
         elif "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
-            region = IN_ARTICLE
-        # Some sites wrap the whole page in a form, which then says nothing about the content.
-        form = tag == "form" or outer.form and region == outer.region
-        header = outer.header or "header" in (tag, attributes.get("id"), attributes.get("class"))
-        number, link = self._n_elements, outer.link
-        return _Context(tag, number, outer.number, region, furniture, form, header, unseen, link)
+            region, article = IN_ARTICLE, article or number
+        if named or tag == "form":
+            suspect, form = number, not named and not suspect
+        elif form and region > outer.region:
+            # Some sites wrap the whole page in a form, which then says nothing about the content.
+            suspect, form = 0, False
+        header = outer.header or tag == "header" or bool(_HEADER_NAME.search(names))
+        place = tag, number, outer.number, region
+        return _Context(*place, furniture, article, suspect, form, header, unseen, outer.link)
 
     def _line_break(self) -> None:
         if self._after_break and not self._context.unseen:
@@ -159,20 +199,30 @@ class _Segmenter(HTMLParser):
 
     def _end_block(self) -> None:
         if words := "".join(self._parts).split():
-            inside = self._context
+            inside, text = self._context, " ".join(words)
+            if inside.tag in HEADINGS:
+                self._follow_heading(inside, text)
             # Of a header inside the content, the headline belongs to the text.
             headline = inside.region > ANYWHERE and inside.tag in HEADINGS
-            furniture = inside.furniture or inside.form or inside.header and not headline
+            furniture = inside.furniture or bool(self._discussion) or inside.header and not headline
             density = self._n_linked / sum(map(len, words))
-            self._blocks.append(
-                Block(" ".join(words), density, inside.tag, inside.parent, inside.region, furniture)
-            )
+            place = inside.tag, inside.parent, inside.region, furniture
+            self._blocks.append(Block(text, density, *place, inside.article, inside.suspect))
         self._parts, self._n_linked = [], 0
 
+    def _follow_heading(self, heading: _Context, text: str) -> None:
+        """Comments run from their heading to the end of its parent, or to its next equal there."""
+        opening = self._discussion
+        if opening and heading.parent == opening.parent and heading.tag <= opening.tag:
+            self._discussion = None
+        if heading.tag == "h1":
+            self._discussion = None
+        elif not self._discussion and _DISCUSSION_HEADING.fullmatch(text):
+            # A count of comments that links to them may stand right above the article.
+            self._discussion = None if self._n_linked else heading
+
 
-def _labels_furniture(role: str, attributes: dict[str, str | None]) -> bool:
-    if not attributes:
-        return False
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+@lru_cache(2**10)
+def _names_furniture(names: str) -> bool:
     words = _NAME_WORD.findall(" ".join(filterfalse(_DESCRIPTIVE_NAME.search, names.split())))
-    return role in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))

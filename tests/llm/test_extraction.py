@@ -18,6 +18,7 @@ LONG = " ".join(["The river rose in the night, and by morning it had covered the
 MEDIUM = "Nobody in the village could remember when the water had last been as high as this."
 KEYWORDS = "cheap flights hotels cars insurance loans mortgages phones laptops shoes watches"
 LINKS = '<ul><li><a href="/a">Home</a><li><a href="/b">News of the day</a></ul>'
+DISCUSSION_TITLES = "3 Comments", "Kommentare (2)", "Leave a Reply"
 
 main_text = BlockRules().main_text
 
@@ -45,6 +46,10 @@ def test_block_rules_without_any_telling_markup(page, blocks):
     [
         *[f"<{tag}><p>{LONG}</p></{tag}>" for tag in ("nav", "aside", "footer", "form", "header")],
         *[f'<div class="x {name}"><p>{LONG}</div>' for name in ("ad-slot", "cookieNotice")],
+        *[f'<div class="{name}"><p>{LONG}</div>' for name in ("site-header", "commentlist")],
+        *[f"<div><h3>{title}</h3><div><p>{LONG}</div></div>" for title in DISCUSSION_TITLES],
+        f'<div class="sidebar"><form><article><p>{LONG}</article></form></div>',
+        '<div class="banner"><h1>The Daily River</h1></div>',
         f'<section id="comments"><article><p>{LONG}</p></article></section>',
         f'<div role="navigation">{LONG}</div><p style="display: none">{LONG}</p>',
         f'<script>var s = "<p>{LONG}</p>";</script><style>p {{}}</style><!-- {LONG} -->',
@@ -62,6 +67,33 @@ def test_a_form_around_the_page_and_comments_in_code_are_no_furniture():
     assert main_text(f"<form>Search<article>{code}</article></form>") == "x = 1 # one"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="content-sidebar-wrap"><article>{}</article>{}</div>',
+        '<div class="page menu-closed">{}{}</div>',
+        '<article class="post comments-open">{}{}</article>',
+        "<form><div>{}</div>{}</form>",
+    ],
+)
+def test_a_wrapper_of_the_headline_and_most_text_is_no_furniture(layout):
+    sidebar = f'<div class="sidebar"><p>{MEDIUM} {LONG}</div>'
+    assert main_text(layout.format(f"<h1>Flood</h1><p>{LONG}</p>", sidebar)) == f"Flood\n\n{LONG}"
+
+
+def test_comments_end_at_the_next_section_and_do_not_start_at_a_link_to_them():
+    page = f'<article><h1>Flood</h1><h4><a href="#c">2 comments</a></h4><p>{LONG}'
+    page += f"<h2>Comments</h2><h3>A reader</h3><p>{MEDIUM}<h2>Update</h2><p>It fell.</article>"
+    assert main_text(page).split("\n\n") == ["Flood", "2 comments", LONG, "Update", "It fell."]
+
+
+def test_links_in_the_article_stay_and_teasers_of_other_articles_go():
+    own = f'<h1><a href="/">Flood</a></h1><p>{LONG}<p><a href="/r">The full report</a>{LINKS}'
+    teaser = f'<h3><a href="/other">Drought</a></h3><p>{MEDIUM}'
+    page = f"<main><article>{own}</article><article>{teaser}</article></main>"
+    assert main_text(page) == f"Flood\n\n{LONG}\n\nThe full report"
+
+
 def test_references_white_space_and_unclosed_markup():
     page = "<main><P>A&amp;B &lt;p&gt;\n\t caf&eacute;&#33;<b>bo<i>ld"
     page += "<br>on<br> <br>next<p>last<a hr"
