@@ -10,6 +10,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import Protocol
 
 import numpy as np
@@ -30,6 +31,7 @@ SPANS = "array<struct<start: int, end: int>>"
 _EXCERPTS = "key long, doc_id long, start int, end int, lead int, text binary"
 _BYTES_PER_EXCERPT = 256
 _REMEMBERED_EXCERPTS = 2**19
+_EXCERPTS_AT_ONCE = 2**15
 
 Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -40,8 +42,8 @@ class Method(Protocol):
     def anchors(self, texts: Texts) -> tuple[np.ndarray, np.ndarray | bool]:
         """The key of each anchor, and whether it is indexed."""
 
-    def excerpts(self, doc_ids: np.ndarray, texts: Texts, totals: Totals) -> pa.Table:
-        """An excerpt for each anchor that is repeated."""
+    def excerpts(self, doc_ids: np.ndarray, texts: Texts, totals: Totals) -> Iterator[pa.Table]:
+        """An excerpt for each anchor that is repeated, in corpus order."""
 
     def windows(self, excerpts: pa.Table) -> pa.Table:
         """An excerpt for each window of these, keyed by its whole content."""
@@ -64,6 +66,16 @@ def excerpt_table(
     return pa.table(columns)
 
 
+def repeated_anchors(keys: np.ndarray, totals: Totals) -> Iterator[np.ndarray]:
+    """The places of the ``keys`` that are repeated, a bounded number at a time.
+
+    A run of one letter or word has an anchor at every step, and excerpts many times its own size.
+    """
+    for first in range(0, len(keys), _EXCERPTS_AT_ONCE):
+        if len(hits := np.flatnonzero(totals.of(keys[first : first + _EXCERPTS_AT_ONCE]))):
+            yield first + hits
+
+
 def with_repeated_spans(documents: DataFrame, method: Method) -> DataFrame:
     """One row per id, with ``spans``: the maximal runs that repeated windows cover, in order."""
     spark = documents.sparkSession
@@ -88,8 +100,8 @@ def _cut_excerpts(
     tables: Iterator[pa.Table], totals: Totals, method: Method, crowded: int
 ) -> Iterator[Columns]:
     sent_excerpts, sent_windows = set(), set()
-    for table in tables:
-        excerpts = method.excerpts(table["doc_id"].to_numpy(), Texts.of(table["text"]), totals)
+    cut = (method.excerpts(t["doc_id"].to_numpy(), Texts.of(t["text"]), totals) for t in tables)
+    for excerpts in chain.from_iterable(cut):
         excerpts, copies = _set_copies_apart(excerpts, sent_excerpts)
         split = totals.of(excerpts["key"].to_numpy()) > crowded
         yield pa.concat_tables([copies, excerpts.filter(~split)])

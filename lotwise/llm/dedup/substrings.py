@@ -1,5 +1,6 @@
 """Removing repeated runs of words, found through fixed-block anchors (Bentley and McIlroy)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.llm.dedup.repeats import Spans, excerpt_table, with_repeated_spans
+from lotwise.llm.dedup.repeats import Spans, excerpt_table, repeated_anchors, with_repeated_spans
 from lotwise.llm.support.arrays import binaries, expand, offsets_of, unlist
 from lotwise.llm.support.kernels import Columns, add_columns
 from lotwise.llm.support.key_counts import Totals
@@ -55,16 +56,16 @@ class BlockAnchors:
         _, start, keys = Words.of(texts).windows(self.block)
         return keys, start % self.block == 0
 
-    def excerpts(self, doc_ids: np.ndarray, texts: Texts, totals: Totals) -> pa.Table:
+    def excerpts(self, doc_ids: np.ndarray, texts: Texts, totals: Totals) -> Iterator[pa.Table]:
         words = Words.of(texts)
         text, at, keys = words.windows(self.block)
-        hits = np.flatnonzero(totals.of(keys))
-        start = np.maximum(at[hits] - self.block + 1, 0)
-        end = np.minimum(at[hits] + self.window, words.counts[text[hits]])
-        whole = end - start >= self.window
-        hits, start, end = hits[whole], start[whole], end[whole]
-        content = words.cut(text[hits], start, end)
-        return excerpt_table(keys[hits], doc_ids[text[hits]], start, end, content, at[hits] - start)
+        for hits in repeated_anchors(keys, totals):
+            start = np.maximum(at[hits] - self.block + 1, 0)
+            end = np.minimum(at[hits] + self.window, words.counts[text[hits]])
+            whole = end - start >= self.window
+            hits, start, end = hits[whole], start[whole], end[whole]
+            content, lead = words.cut(text[hits], start, end), at[hits] - start
+            yield excerpt_table(keys[hits], doc_ids[text[hits]], start, end, content, lead)
 
     def windows(self, excerpts: pa.Table) -> pa.Table:
         words = Words.of(Texts.of(excerpts["text"]))

@@ -1,5 +1,6 @@
 """Removing repeated runs of bytes, found as neighbours in a suffix array."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.dedup.difference_cover import PERIOD, sorted_buckets
-from lotwise.llm.dedup.repeats import Spans, excerpt_table, with_repeated_spans
+from lotwise.llm.dedup.repeats import Spans, excerpt_table, repeated_anchors, with_repeated_spans
 from lotwise.llm.support.arrays import expand, run_openings, runs, unlist
 from lotwise.llm.support.kernels import Columns, add_columns
 from lotwise.llm.support.key_counts import Totals
@@ -53,12 +54,12 @@ class SuffixBuckets:
     def anchors(self, texts: Texts) -> tuple[np.ndarray, bool]:
         return self._runs(texts)[0], True
 
-    def excerpts(self, doc_ids: np.ndarray, texts: Texts, totals: Totals) -> pa.Table:
+    def excerpts(self, doc_ids: np.ndarray, texts: Texts, totals: Totals) -> Iterator[pa.Table]:
         found = self._runs(texts)
-        shared = totals.of(found[0]) > 0
-        keys, text, start, end = (values[shared] for values in found)
-        base = texts.offsets[text]
-        return excerpt_table(keys, doc_ids[text], start - base, end - base, texts.cut(start, end))
+        for hits in repeated_anchors(found[0], totals):
+            keys, text, start, end = (values[hits] for values in found)
+            base, content = texts.offsets[text], texts.cut(start, end)
+            yield excerpt_table(keys, doc_ids[text], start - base, end - base, content)
 
     def windows(self, excerpts: pa.Table) -> pa.Table:
         texts = Texts.of(excerpts["text"])
@@ -98,7 +99,9 @@ class SuffixBuckets:
         end = start + size + self.window - 1
         inside = end <= texts.offsets[text + 1]
         at = minimizer[start[inside]].astype(np.int64)
-        return texts.hashes(at, at + length), text[inside], start[inside], end[inside]
+        stretches = np.array_split(at, len(at) // _STRETCH + 1)
+        keys = np.concatenate([texts.hashes(some, some + length) for some in stretches])
+        return keys, text[inside], start[inside], end[inside]
 
     def _minimizers(self, texts: Texts, first: int, count: int, length: int) -> np.ndarray:
         """Where the leftmost minimizer of each of ``count`` consecutive windows starts."""

@@ -1,6 +1,8 @@
 import hashlib
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +13,8 @@ from hypothesis import strategies as st
 from lotwise.llm import queries, queries_sql
 from lotwise.llm.dedup import repeats
 from lotwise.llm.dedup.difference_cover import COVER, PERIOD, sorted_buckets
-from lotwise.llm.dedup.substrings import remove_repeated_words
-from lotwise.llm.dedup.suffixes import remove_repeated_bytes
+from lotwise.llm.dedup.substrings import BlockAnchors, remove_repeated_words
+from lotwise.llm.dedup.suffixes import SuffixBuckets, remove_repeated_bytes
 from lotwise.llm.support.tables import TASK_BYTES_SETTING
 from lotwise.llm.support.texts import Texts
 from lotwise.plans.tables import read
@@ -106,6 +108,28 @@ def test_an_odd_window_of_words(spark, rows):
     test_removed_words_equal_brute_force(spark, rows, None, window=7)
 
 
+@pytest.mark.parametrize(
+    ("remove", "unit"), [(remove_repeated_bytes, "x"), (remove_repeated_words, "again ")]
+)
+def test_a_long_run_of_one_unit_keeps_only_the_first(spark, remove, unit):
+    cut = remove(documents(spark, [(1, unit * 100_000), (2, unit * 40_000)])).orderBy("doc_id")
+    found = [(row.text, row.spans) for row in cut.collect()]
+    assert found == [(unit.strip(), [(1, 100_000)]), ("", [(0, 40_000)])]
+
+
+@pytest.mark.parametrize(("method", "unit"), [(SuffixBuckets(100), "x"), (BlockAnchors(20), "so ")])
+def test_the_excerpts_of_a_long_run_are_never_all_in_memory(method, unit, n_units=500_000):
+    table = pa.table({"doc_id": [1], "text": [unit * n_units]})
+    totals = SimpleNamespace(of=lambda keys: np.full(len(keys), n_units))
+    tracemalloc.start()
+    try:
+        n_sent = sum(map(len, repeats._cut_excerpts([table], totals, method, crowded=n_units)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_sent < 100 and peak < 200 * n_units
+
+
 def test_what_is_left_keeps_its_layout(spark):
     texts = ["a b c", "x\n\na  b\tc y\nz", " p\nq a b c \n", "\na b c\n"]
     cut = remove_repeated_words(documents(spark, enumerate(texts)), window=3)
