@@ -42,13 +42,16 @@ def category_totals(sales: DataFrame, encodings: Sequence[Encoding] = ENCODINGS)
     taken in decimals, so that not even its last bit depends on how the sales are partitioned.
     """
     columns = [encoding.column for encoding in encodings]
+    rows = sales.select(*columns, F.col(TARGET).try_cast("decimal(18, 15)").alias("total"))
+    rows, count, total = rows.dropna(subset=["total"]), F.count("*"), F.sum("total").alias("total")
+    if not sales.isStreaming:
+        # Adding up each place first saves a row per sale and encoding. A stream aggregates once.
+        rows, count = rows.groupBy(*columns).agg(count.alias("n"), total), F.sum("n")
     return (
-        sales.selectExpr(TARGET, *[f"string({name}) AS {name}" for name in columns])
-        .withColumn(TARGET, F.col(TARGET).try_cast("decimal(18, 15)"))
-        .dropna(subset=[TARGET])
-        .unpivot(TARGET, columns, "feature", "category")
+        rows.withColumns({name: F.col(name).cast("string") for name in columns})
+        .unpivot(rows.drop(*columns).columns, columns, "feature", "category")
         .groupBy("feature", "category")
-        .agg(F.count("*").alias("n"), F.sum(TARGET).alias("total"))
+        .agg(count.alias("n"), total)
     )
 
 
