@@ -15,8 +15,8 @@ from lotwise.model.price_model import PriceModel
 from lotwise.reports import dashboard, distributions, errors, market, profile, target
 from lotwise.reports.checklist import quality_checklist
 from lotwise.runtime.literals import literal_table
-from lotwise.runtime.scratch import stage
-from lotwise.runtime.session import concurrently
+from lotwise.runtime.scratch import checkpoint, stage
+from lotwise.runtime.session import concurrently, once
 from lotwise.schema import MODEL_INPUTS, TARGET
 from lotwise.sources.bundle import Bundle
 from lotwise.sources.stored_table import StoredTable
@@ -42,19 +42,20 @@ class Section:
     skipped_because: str | None = None
 
 
-def diagnose(warehouse: Warehouse, stages: Mapping[str, Table] | None = None) -> DataFrame:
+def diagnose(
+    warehouse: Warehouse,
+    stages: Mapping[str, Table] | None = None,
+    train: Callable[[], None] | None = None,
+) -> DataFrame:
     """Store every section that can be built, then publish and return the table of contents.
 
     The data comes from the best of ``stages``, by default the warehouse's own, and the model is the
-    served one. Sections are independent, so they run side by side.
+    one served after ``train``, if given, has run. Sections are independent, so they run side by
+    side, and those on the data do not wait for training or scoring.
     """
+    spark = warehouse.spark
     stage_name, rows = best_stage(stages or warehouse.stages())
-    no_scores = _why_not_scored(rows, warehouse.model)
-    scored = None if no_scores else _scored_sales(rows, warehouse.model)
-    sections = [
-        *_data_sections(stage_name, rows),
-        *_model_sections(rows, scored, no_scores, warehouse.model),
-    ]
+    data_sections = _data_sections(stage_name, rows)
 
     def store(number: int, section: Section) -> tuple:
         if section.skipped_because:
@@ -64,8 +65,19 @@ def diagnose(warehouse: Warehouse, stages: Mapping[str, Table] | None = None) ->
         table.replace(section.build())
         return number, section.name, stage_name, "done", None, table.read().count()
 
-    steps = [partial(store, number, section) for number, section in enumerate(sections, start=1)]
-    contents = literal_table(warehouse.spark, concurrently(warehouse.spark, *steps), _CONTENTS)
+    def store_all(sections: Sequence[Section], first: int) -> list[tuple]:
+        return concurrently(spark, *[partial(store, *item) for item in enumerate(sections, first)])
+
+    def diagnose_model() -> list[tuple]:
+        if train:
+            train()
+        no_scores = _why_not_scored(rows, warehouse.model)
+        scored = None if no_scores else _scored_sales(rows, warehouse.model)
+        sections = _model_sections(rows, scored, no_scores, warehouse.model)
+        return store_all(sections, len(data_sections) + 1)
+
+    of_data, of_model = concurrently(spark, partial(store_all, data_sections, 1), diagnose_model)
+    contents = literal_table(spark, of_data + of_model, _CONTENTS)
     warehouse.report(DIAGNOSIS).publish({"sections": [row.asDict() for row in contents.collect()]})
     return contents
 
@@ -133,6 +145,7 @@ def _model_sections(
         return Section(name, lambda: report(scored), no_scores)
 
     features = rows if scored is None else scored
+    spread = once(lambda: checkpoint(errors.residual_spread(scored)))
     return [
         Section(
             "input_correlations",
@@ -142,8 +155,8 @@ def _model_sections(
         Section("input_importance", lambda: input_importance(model), _why_no_model(model)),
         of_scored("overall_errors", errors.overall_errors),
         of_scored("residual_histograms", errors.residual_histograms),
-        of_scored("residual_spread", errors.residual_spread),
-        of_scored("residual_scatter", errors.scatter_grids),
+        Section("residual_spread", spread, no_scores),
+        of_scored("residual_scatter", lambda scored: errors.scatter_grids(scored, spread=spread())),
         of_scored("errors_by_segment", errors.errors_by_segment),
         of_scored("department_bias", errors.department_bias),
         of_scored("errors_by_price_band", errors.errors_by_price_band),

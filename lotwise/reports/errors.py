@@ -156,13 +156,14 @@ def residual_spread(scored: DataFrame) -> DataFrame:
     )
 
 
-def scatter_grids(scored: DataFrame, bins: int = 50) -> DataFrame:
+def scatter_grids(scored: DataFrame, bins: int = 50, spread: DataFrame | None = None) -> DataFrame:
     """Estimate against truth, and residual against estimate, as counts in a grid of cells.
 
     A scatter plot of all sales would be solid ink. The axes are those of :func:`residual_spread`,
-    points beyond them count in the outermost cells, and empty cells are left out.
+    points beyond them count in the outermost cells, and empty cells are left out. Pass that
+    ``spread`` if it is at hand, to save searching for its quantiles again.
     """
-    limits = residual_spread(scored).fillna(0.0).first()
+    limits = (residual_spread(scored) if spread is None else spread).fillna(0.0).first()
 
     def axis(name: str, value: str, low: float, high: float) -> list[Column]:
         number = bin_number(value, F.lit(low), F.lit(high), F.lit(bins))
