@@ -215,3 +215,17 @@ def test_saved_lookups_give_the_stored_features_again(spark, warehouse):
     loaded = FeatureLookups.load(warehouse.feature_lookups)
     assert_same_rows(loaded.transform(priced_sales(table)), stored)
     assert_same_rows(loaded.transform(stored).select(stored.columns), stored)
+
+
+def test_fitting_stores_zones_without_the_features_that_a_row_gives_by_itself(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        "lotwise.features.zones.stage", lambda rows: stored.extend(rows.columns) or stage(rows)
+    )
+    table = priced_sales(sales(spark, *market(60), {"surface_terrain": NAN, **at(INF, None)}))
+
+    lookups, features = FeatureLookups.fit_transform(table, FEW_ZONES)
+
+    assert stored == [*table.columns, "geo_cluster", "sq_distance"]
+    assert features.columns == lookups.transform(table).columns
+    assert_same_rows(features, lookups.transform(table))
